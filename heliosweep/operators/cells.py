@@ -83,7 +83,7 @@ class Cells:
         cells = f"explode(if(axis IS NULL, array(cell), transform({parts}, part -> {_child('part')})))"
         reached = rows.selectExpr("*", "'' AS cell")
         for level in self.levels:
-            reached = level.attach(reached, row_id=row_id).where(is_near).select(*rows.columns, *named(cell=cells))
+            reached = level.attach(reached, "left", row_id).where(is_near).select(*rows.columns, *named(cell=cells))
         return reached
 
 

@@ -33,6 +33,9 @@ class Lookup:
         """Join to ``rows``: by broadcast if the count allows it, else with hot keys salted by ``row_id``."""
         if self.n_rows <= BROADCAST_ROWS.of(rows):
             return rows.join(F.broadcast(self.frame), self.keys, how)
+        if rows.isStreaming:
+            # A stream's hot keys cannot be counted in advance; its batches are bounded instead.
+            return rows.join(self.frame, self.keys, how)
         return salted_join(rows, self.frame, self.keys, how, row_id)
 
 
