@@ -1,0 +1,4 @@
+import os
+
+# OpenBLAS's thread pool can deadlock once the process has forked, as it does to start Spark.
+os.environ["OPENBLAS_NUM_THREADS"] = "1"

@@ -21,6 +21,10 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # The tests run thousands of tiny jobs, so planning and compiling are what they wait for.
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         # Far from UTC, so that nothing can rely on the session's zone.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .getOrCreate()
