@@ -18,10 +18,16 @@ NOISE = 1e-4
 LOG_LIMIT = 3
 LOG_GRID = tuple(itertools.product(range(-LOG_LIMIT, LOG_LIMIT + 1), repeat=2))
 
-_POINTS_AT_ONCE = 256
+_POINTS_AT_ONCE = 128
+_BAND = 96
+# Coordinates are limited to this, where the kernel has long been zero, so that their squares stay finite.
 _FAR = 1e9
+# Tuning ends when changing a setting by a tenth adds less than this to the log likelihood.
 _PROBE = math.log(1.1)
-_WORTHWHILE_GAIN = 0.01
+_WORTHWHILE_GAIN = 0.05
+_LONGEST_LEAP = 8
+# Tuning moves the amplitude, the length scale, and both along the ridge of constant a²/l⁵.
+_DIRECTIONS = ((0, 1), (1, 0), (1, 2.5))
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -32,8 +38,14 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def matern(distance: np.ndarray, length_scale: float, amplitude: float = 1.0) -> np.ndarray:
-    s = distance * (math.sqrt(5) / length_scale)
-    return ((s / 3 + 1) * s + 1) * np.exp(-s) * amplitude**2
+    """a²(1 + s + s²/3)·exp(-s) with s = √5·distance/l, computed in place because the matrices are large."""
+    minus_s = distance * (-math.sqrt(5) / length_scale)
+    result = minus_s - 3
+    result *= minus_s
+    result += 3
+    result *= np.exp(minus_s, out=minus_s)
+    result *= amplitude**2 / 3
+    return result
 
 
 class Process:
@@ -43,8 +55,10 @@ class Process:
         self.points, self.length_scale, self.amplitude = points, length_scale, amplitude
         self.best = values.max()
         covariance = self.prior(points, points) + NOISE * np.eye(len(points))
-        self._whitener = _invert_lower(np.linalg.cholesky(covariance))
-        self.weights = self._whitener @ values
+        whitener = _invert_lower(np.linalg.cholesky(covariance))
+        self.weights = whitener @ values
+        # Bands of rows without their trailing zeros halve the work of every prediction.
+        self._bands = [whitener[row : row + _BAND, : row + _BAND] for row in range(0, len(points), _BAND)]
 
     def prior(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return matern(distances(a, b), self.length_scale, self.amplitude)
@@ -52,8 +66,8 @@ class Process:
     def whiten(self, points: np.ndarray) -> Iterator[np.ndarray]:
         """L⁻¹k for each point, where LLᵀ is the observations' covariance, in blocks of rows."""
         for start in range(0, len(points), _POINTS_AT_ONCE):
-            block = points[start : start + _POINTS_AT_ONCE].clip(-_FAR, _FAR)
-            yield self.prior(block, self.points) @ self._whitener.T
+            k = self.prior(self.points, points[start : start + _POINTS_AT_ONCE].clip(-_FAR, _FAR))
+            yield np.vstack([band @ k[: band.shape[1]] for band in self._bands]).T
 
     def predict(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Mean and standard deviation at each point."""
@@ -71,7 +85,7 @@ class Belief:
         known = np.concatenate([v.T for v in process.whiten(points)], axis=1, out=self._whitened[: self._rank])
         self._mean = process.weights @ known
         self._variance = process.amplitude**2 - np.einsum("ij,ij->j", known, known)
-        self.best = process.best
+        self.best, self.settings = process.best, (process.length_scale, process.amplitude)
 
     def scores(self, rule: str) -> np.ndarray:
         return score(rule, self._mean, np.sqrt(np.maximum(self._variance, 0)), self.best)
@@ -134,40 +148,29 @@ class Tuner:
     def tune(self, points: np.ndarray, values: np.ndarray, start: tuple[float, float]) -> tuple[float, float]:
         at = likelihood(points, values)
         allowance = -len(values) * math.log(2 * math.pi * NOISE) / 2
-        best = _climb(at, np.log(start).clip(-LOG_LIMIT, LOG_LIMIT))
+        best = np.log(start).clip(-LOG_LIMIT, LOG_LIMIT)
         for node in LOG_GRID:
             if self._ceilings[node] + allowance > at(*best):
                 self._ceilings[node] = at(*node) - allowance
-                if at(*node) > at(*best):
-                    best = _climb(at, np.array(node, dtype=float))
-        return math.exp(best[0]), math.exp(best[1])
+                best = max(best, node, key=lambda settings: at(*settings))
+        return tuple(map(math.exp, _climb(at, np.array(best, dtype=float))))
 
 
 def _climb(at: Callable[[float, float], float], here: np.ndarray) -> np.ndarray:
-    """Go uphill within the limits by fitting a quadratic to nearby values, until no probe gains."""
-    probes = _PROBE * np.array([(0, 1), (0, -1), (1, 0), (1, 1), (-1, 0), (-1, -1)])
-    ticks = np.linspace(-1, 1, 41)
-    mesh = np.stack(np.meshgrid(ticks * np.abs(ticks), ticks * np.abs(ticks)), axis=-1).reshape(-1, 2)
-
-    def terms(steps: np.ndarray) -> np.ndarray:
-        return np.column_stack([steps, steps**2, steps.prod(axis=1)])
-
-    while True:
-        height = at(*here)
-        shape = np.linalg.lstsq(terms(probes), [at(*(here + probe)) - height for probe in probes])[0]
-        moves = list((here + probes).clip(-LOG_LIMIT, LOG_LIMIT))
-        for reach in (1.5, 0.4):
-            reachable = (here + reach * mesh).clip(-LOG_LIMIT, LOG_LIMIT)
-            promised = terms(reachable - here) @ shape
-            if promised.max() <= _WORTHWHILE_GAIN:
-                break
-            moves.append(reachable[promised.argmax()])
-            if at(*moves[-1]) > height:
-                break
-        best = max(moves, key=lambda move: at(*move))
-        if at(*best) <= height + _WORTHWHILE_GAIN:
-            return here
-        here = best
+    """Go uphill within the limits, one direction after another, until no probe in any direction gains."""
+    directions, n_level = itertools.cycle(_PROBE * np.array(_DIRECTIONS)), 0
+    while n_level < len(_DIRECTIONS):
+        step, height = next(directions), at(*here)
+        moves = [(here + sign * step).clip(-LOG_LIMIT, LOG_LIMIT) for sign in (-1, 1)]
+        behind, ahead = (at(*move) for move in moves)
+        if max(behind, ahead) <= height + _WORTHWHILE_GAIN:
+            n_level += 1
+            continue
+        # Also try the top of the parabola through the three values, if need be a nearer point towards it.
+        leap = np.clip((ahead - behind) / max(2 * (2 * height - behind - ahead), 1e-9), -_LONGEST_LEAP, _LONGEST_LEAP)
+        moves.append((here + leap * step).clip(-LOG_LIMIT, LOG_LIMIT))
+        here, n_level = max(moves, key=lambda move: at(*move)), 0
+    return here
 
 
 def _invert_lower(factor: np.ndarray) -> np.ndarray:
