@@ -1,0 +1,70 @@
+"""Boosted trees for large training sets: fitted by Spark ML and read back as a tree table."""
+
+from functools import partial
+from typing import TYPE_CHECKING
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from heliosweep.functions.sql import named
+from heliosweep.runtime import TASK_FIT_ROWS, concurrently, parallelism, scratch_folder
+from heliosweep.sources.filesystem import literal_path
+from heliosweep.sources.store import Store
+
+if TYPE_CHECKING:
+    from heliosweep.models.boosting import Boosted
+
+
+def fit_distributed(learner: "Boosted", examples: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Fit the models listed in ``sizes`` with their ``n_rows``, several at a time, each over the cluster."""
+    spark = examples.sparkSession
+    folder = scratch_folder(spark, "boosted")
+    # With a folder per model, each fit reads only its own rows.
+    examples = Store(spark).write("examples", examples, partition_by=["model_id"])
+
+    def fit_one(model_id: int, n_rows: int) -> None:
+        # Row samples follow the partitions, so these are made the same for any input layout.
+        n_partitions = max(parallelism(examples), n_rows // TASK_FIT_ROWS.of(examples))
+        rows = examples.where(f"model_id = {model_id}").repartition(n_partitions, "run_id")
+        features = array_to_vector(F.expr("transform(point, x -> coalesce(x, 0D))")).alias("features")
+        training = rows.sortWithinPartitions("run_id").select("actual", features)
+        _estimator(learner.sized_for(n_rows)).fit(training).save(f"{folder}/{model_id}")
+
+    concurrently(spark, (partial(fit_one, size.model_id, size.n_rows) for size in sizes.toLocalIterator()))
+    return _saved_ensembles(spark, literal_path(folder))
+
+
+def _estimator(settings: "Boosted") -> GBTRegressor:
+    return GBTRegressor(
+        labelCol="actual",
+        maxIter=settings.n_trees,
+        maxDepth=settings.depth,
+        # Spark ML's gradient of the squared error is twice the residual.
+        stepSize=settings.rate / 2,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        minInstancesPerNode=settings.min_leaf,
+        maxBins=settings.n_bins,
+        seed=settings.seed,
+    )
+
+
+def _saved_ensembles(spark: SparkSession, folder: str) -> DataFrame:
+    """The tree table of ensembles saved as ``<folder>/<model_id>``."""
+    keys = ["model_id", "tree_no"]
+    model_id = "bigint(element_at(split(_metadata.file_path, '/'), -3)) AS model_id"
+    nodes = spark.read.parquet(f"{folder}/*/data").selectExpr(model_id, "treeID AS tree_no", "nodeData")
+    weights = spark.read.parquet(f"{folder}/*/treesMetadata").selectExpr(model_id, "*").toDF(*keys, "about", "weight")
+    trees = nodes.groupBy(*keys).agg(*named(nodes="array_sort(collect_list(nodeData))"))
+    return trees.join(weights, keys).select(
+        *keys,
+        *named(
+            feature="nodes.split.featureIndex",
+            left="nodes.leftChild",
+            right="nodes.rightChild",
+            value="transform(nodes, n -> coalesce(get(n.split.leftCategoriesOrThreshold, 0), weight * n.prediction))",
+            cover="transform(nodes, n -> double(n.rawCount))",
+        ),
+    )

@@ -117,7 +117,8 @@ def score(rule: str, mean: np.ndarray, std: np.ndarray, best: float) -> np.ndarr
 
 def likelihood(points: np.ndarray, values: np.ndarray) -> Callable[[float, float], float]:
     """The log marginal likelihood as a function of the logarithms of length scale and amplitude."""
-    n, apart = len(values), distances(points, points)
+    # Differences, unlike the quicker ``distances``, put equal points at exactly 0, which the fit term is sensitive to.
+    n, apart = len(values), np.sqrt(sum((axis[:, None] - axis) ** 2 for axis in points.T))
     correlation = lru_cache(3)(lambda log_length: matern(apart, math.exp(log_length)))
     # With the values as an extra row, the factor's last row is L⁻¹y, and no system needs solving.
     bordered = np.empty((n + 1, n + 1))
@@ -166,7 +167,7 @@ def _climb(at: Callable[[float, float], float], here: np.ndarray) -> np.ndarray:
         if max(behind, ahead) <= height + _WORTHWHILE_GAIN:
             n_level += 1
             continue
-        # Also try the top of the parabola through the three values, if need be a nearer point towards it.
+        # Also leap towards the top of the parabola through the three values.
         leap = np.clip((ahead - behind) / max(2 * (2 * height - behind - ahead), 1e-9), -_LONGEST_LEAP, _LONGEST_LEAP)
         moves.append((here + leap * step).clip(-LOG_LIMIT, LOG_LIMIT))
         here, n_level = max(moves, key=lambda move: at(*move)), 0

@@ -12,6 +12,11 @@ from pyspark.sql.types import IntegralType, StructType
 
 from heliosweep.runtime import ship_package
 
+# More tasks than this in one stage would only burden the scheduler; each then takes more groups in turn.
+_MAX_TASKS = 200_000
+# Tasks between groups that differ by one in an outer id; a prime, so that it suits any number of tasks.
+_STRIDE = 11
+
 # A kernel returns its output by column name: arrays, matrices for array columns, or scalars to repeat.
 type Columns = dict[str, Any]
 type Kernel = Callable[..., Columns | None]
@@ -68,7 +73,7 @@ def apply_groups(
         key_columns = {name: value.as_py() for name, value in zip(keys, key)}
         return to_table(columns and {**columns, **key_columns}, arrow_schema)
 
-    first, *second = (_dealt(frame, keys, max(n_tasks, 1)) for frame in frames)
+    first, *second = (_dealt(frame, keys, min(max(n_tasks, 1), _MAX_TASKS)) for frame in frames)
     if second:
         return first.cogroup(*second).applyInArrow(lambda key, rows, side: run(key, rows, side), schema)
     return first.applyInArrow(lambda key, rows: run(key, rows), schema)
@@ -78,7 +83,8 @@ def _dealt(frame: DataFrame, keys: Sequence[str], n_tasks: int) -> GroupedData:
     """Group so that consecutive ids go to different tasks; plain hashing piles few groups up unevenly."""
     ids = [key for key in keys if isinstance(frame.schema[key].dataType, IntegralType)]
     hashed = ", ".join(f"{key} DIV {n_tasks}" if key in ids else key for key in keys)
-    task = " + ".join(f"{term} % {n_tasks}" for term in (f"xxhash64({hashed})", *ids))
+    offsets = (f"{key} % {n_tasks} * {_STRIDE**place}" for place, key in enumerate(reversed(ids)))
+    task = " + ".join([f"xxhash64({hashed}) % {n_tasks}", *offsets])
     frame = frame.selectExpr("*", f"int(pmod({task}, {n_tasks})) AS task")
     # Fresh column identities keep the two sides of a cogroup apart when they share a source.
     return frame.toDF(*frame.columns).repartitionById(n_tasks, F.expr("task")).groupBy(*keys, "task")

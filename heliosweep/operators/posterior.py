@@ -16,7 +16,16 @@ from heliosweep.functions import acquisition
 from heliosweep.functions.draws import SEED
 from heliosweep.functions.sql import named
 from heliosweep.models.gaussian_process import LOG_GRID, NOISE, Process, Tuner, likelihood, score
-from heliosweep.operators.kernels import Columns, Kernel, apply_groups, columns_of, matrix, output_schema, scalar, vector
+from heliosweep.operators.kernels import (
+    Columns,
+    Kernel,
+    apply_groups,
+    columns_of,
+    matrix,
+    output_schema,
+    scalar,
+    vector,
+)
 from heliosweep.operators.metrics import ERRORS
 from heliosweep.operators.slices import Slices
 from heliosweep.operators.space import SearchSpace
@@ -133,7 +142,8 @@ class StudyModels:
                 "log_likelihood": likelihood(points, values)(np.log(length_scale), np.log(amplitude)),
             }
 
-        return self._per_study(kernel, "n_observed bigint, length_scale double, amplitude double, log_likelihood double")
+        added = "n_observed bigint, length_scale double, amplitude double, log_likelihood double"
+        return self._per_study(kernel, added)
 
     def surfaces(self, n_ticks: int = 60, anchors: Sequence[str] = ("best", "midpoint")) -> DataFrame:
         """Mean, deviation and ``ei`` on a square grid over the first two axes.
@@ -171,7 +181,8 @@ class StudyModels:
         unobserved = unobserved_runs(self.space.candidates, self.observed)
         settings = unobserved.groupBy("study_id", "point").agg(*named(run_id="min(run_id)", n_runs="count(*)"))
         added = "acquisition string, score double, post_mean double, post_std double"
-        leaders = self.space.slices.apply(settings, self.observed, kernel, output_schema(settings, settings.columns, added))
+        schema = output_schema(settings, settings.columns, added)
+        leaders = self.space.slices.apply(settings, self.observed, kernel, schema)
         winner = "max_by(struct(score, run_id, post_mean, post_std, point), struct(score, ~run_id))"
         winners = leaders.groupBy("study_id", "acquisition").agg(*named(n_candidates="sum(n_runs)", winner=winner))
         return winners.select("study_id", "acquisition", "n_candidates", "winner.*")

@@ -54,8 +54,8 @@ class Slices:
         """The rows of groups that fit one slice."""
         return rows if self.oversize is None else self.oversize.attach(rows, "left_anti")
 
-    def large(self, rows: DataFrame) -> DataFrame:
-        return rows.limit(0) if self.oversize is None else self.oversize.attach(rows, "left_semi")
+    def large(self, rows: DataFrame, row_id: str = "run_id") -> DataFrame:
+        return rows.limit(0) if self.oversize is None else self.oversize.attach(rows, "left_semi", row_id)
 
     def assign(self, rows: DataFrame, fraction: str, row_id: str = "run_id") -> DataFrame:
         """Add ``slice``, which rises with ``fraction``, a number spread evenly from 0 to 1."""

@@ -104,7 +104,8 @@ class SearchSpace:
         axes = self.axes().join(self.absorbers(), "study_id")
         return attach_table(axes, param_bounds, ["absorber", "feature"], "study_id").select(
             *("study_id", "param_no", "param_name", "feature", "is_logged", "data_lo", "data_hi"),
-            *named(lo="coalesce(lo, data_lo)", hi="coalesce(hi, data_hi)", is_overridden="lo IS NOT NULL"),
+            *named({end: finite(f"coalesce({end}, data_{end})") for end in ("lo", "hi")}),
+            *named(is_overridden="lo IS NOT NULL"),
         )
 
     def resolve(self, param_bounds: DataFrame) -> DataFrame:
@@ -131,7 +132,7 @@ class SearchSpace:
     def within_bounds(self, param_bounds: DataFrame) -> DataFrame:
         """The runs scaled to their study's bounds as ``u`` columns, and how many of those lie outside."""
         ends = {
-            f"bound_{end}{i}": f"max(if(param_no = {i}, {finite(end)}, NULL))"
+            f"bound_{end}{i}": f"max(if(param_no = {i}, {end}, NULL))"
             for i in range(1, len(self.parameters) + 1)
             for end in ("lo", "hi")
         }

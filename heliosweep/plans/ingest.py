@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from heliosweep.jobs import ingest
 from heliosweep.operators import merging
 from heliosweep.operators.validation import audit_files
-from heliosweep.runtime import concurrently, materialise, scratch_folder
+from heliosweep.runtime import concurrently, materialise, scratch_folder, spread
 from heliosweep.schema import METRICS, PARAMETERS, RUN_VALUES
 from heliosweep.sources import csv, deliveries, iv
 from heliosweep.sources.store import Store
@@ -55,7 +55,8 @@ def upsert_corrected_sweeps(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def distinct_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every set of runs stored with equal values: the copy to keep, the last copy and their number."""
-    return merging.copies(read_as_stored(spark, data_dir, "sweep_runs")).select("run_id", "study_id", "last_run_id", "n_copies")
+    copies = merging.copies(read_as_stored(spark, data_dir, "sweep_runs"))
+    return copies.select("run_id", "study_id", "last_run_id", "n_copies")
 
 
 def load_csv_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -83,6 +84,6 @@ def _parsed_and_store(spark: SparkSession, data_dir: str, out_dir: str | None) -
 
     def copy_runs() -> None:
         if store.find("runs") is None and has_table(spark, data_dir, "sweep_runs"):
-            store.write("runs", read_as_stored(spark, data_dir, "sweep_runs"))
+            store.write("runs", spread(read_as_stored(spark, data_dir, "sweep_runs")))
 
     return concurrently(spark, [parse, copy_runs])[0], store

@@ -25,7 +25,8 @@ def saved_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     models = SavedModels(read_table(spark, data_dir, "model_trees"))
     pairs = rows_of({"target": text(name), "actual": name, "predicted": f"pred_{name}"} for name in TARGETS)
     predicted = models.predict(_runs(spark, data_dir), ["run_id", "study_id", *TARGETS])
-    return metrics.regression_metrics(predicted.selectExpr("study_id", "family", pairs), ["study_id", "target", "family"])
+    paired = predicted.selectExpr("study_id", "family", pairs)
+    return metrics.regression_metrics(paired, ["study_id", "target", "family"])
 
 
 def saved_model_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -24,7 +24,8 @@ def score_recipes(
 
     def handle(batch: DataFrame) -> None:
         new = sinks.unseen(store, "scored_recipes", batch, ["recipe_id"])
-        scored = models.predict(new, kept) if has_models else new.select(*kept, *named(dict.fromkeys(predictions, double(None))))
+        unscored = new.select(*kept, *named(dict.fromkeys(predictions, double(None))))
+        scored = models.predict(new, kept) if has_models else unscored
         flagged = records.attach(scored, "left", "recipe_id").select(
             *kept, *predictions, "study_best", *named(is_promising="coalesce(pred_pce_pct > study_best, false)")
         )

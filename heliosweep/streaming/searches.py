@@ -26,7 +26,9 @@ def track_progress(evaluations: DataFrame, store: Store, interval: str | None =
     return sinks.start(evaluations, handle, store, "search_progress", interval)
 
 
-def suggest_next(evaluations: DataFrame, space: SearchSpace, store: Store, interval: str | None = None) -> StreamingQuery:
+def suggest_next(
+    evaluations: DataFrame, space: SearchSpace, store: Store, interval: str | None = None
+) -> StreamingQuery:
     """Keep in ``suggestions`` the run of each study that promises the greatest improvement."""
 
     def handle(batch: DataFrame) -> None:

@@ -67,19 +67,21 @@ def sweep_runs() -> list[dict]:
         *({THICKNESS: value} for value in (None, NAN, INF)),
         *({DEFECT: 1e5, HTL: 0.05}, {DEFECT: 1e14, HTL: 0.08}, {DEFECT: 1.2345678901234567e18}),
     ]
-    runs += [device(2, step, 0.2 + step % 9 / 8, 10.0 ** (13 + step % 5)) | change for step, change in enumerate(changes)]
+    runs += [device(2, i, 0.2 + i % 9 / 8, 10.0 ** (13 + i % 5)) | change for i, change in enumerate(changes)]
     runs += [device(3, 1, absorber=None)]
     runs += [device(4, step, simulation_failed=True) for step in (1, 2)]
     runs += [device(-5, step, step / 10, absorber="Bb", pce_pct=7.0) for step in range(1, 16)]
     parsed_alike = {ACCEPTOR: None, BUFFER: None, DONOR: None, BANDGAP: None, **dict(zip(TARGETS, (0.9, 20, 70, 12.6)))}
     runs += [device(6, step, 0.5, source_file="known") | parsed_alike for step in (1, 2, 2, 3)]
-    return [run | {"run_id": 3 * i - 10, "simulated_at": START + timedelta(minutes=7 * i)} for i, run in enumerate(runs)]
+    pause = timedelta(minutes=7)
+    return [run | {"run_id": 3 * i - 10, "simulated_at": START + i * pause} for i, run in enumerate(runs)]
 
 
 def block(step: int, lines=("p-absorber (L2)>>thickness[µm]:\t 5.0e-01",), voc="0.9", eta="12.6", of=" of 4") -> str:
     metrics = f"Voc = {voc} Volt\n" * (voc is not None) + f"Jsc=2.0E+01 mA/cm2\nFF =\t70\t%\neta = {eta} %\n"
     section = "**Batch parameters**\n" + "".join(f"{line}\n" for line in lines)
-    return f"Batch simulation # 2  step  {step}{of}\ncell temperature: 300 K\n\n{section}\n    v(V)  j\n 0 -20\n\n{metrics}\n"
+    head = f"Batch simulation # 2  step  {step}{of}\ncell temperature: 300 K\n"
+    return "\n".join([head, section, "    v(V)  j\n 0 -20\n", metrics, ""])
 
 
 def iv_files() -> list[dict]:
@@ -128,7 +130,7 @@ def csv_exports() -> list[dict]:
         "",
         "\nunknown\n1\n",
     ]
-    return [{"export_id": i, "study_id": i % 2, "written_at": START, "content": text} for i, text in enumerate(contents)]
+    return [{"export_id": i, "study_id": i % 2, "written_at": START, "content": c} for i, c in enumerate(contents)]
 
 
 def sweep_plans() -> list[dict]:
@@ -137,7 +139,8 @@ def sweep_plans() -> list[dict]:
 
     grid = [axis(n=8), axis(ACCEPTOR, 1e13, 1e18, 7, "log"), axis(BUFFER, 0.02, 0.2), axis(DONOR, 1e15, 1e17, 3, "log")]
     unusable = [[], [None], [axis(), axis()], [axis("other")], [axis(None)], [axis(n=0)], [axis(n=None)]]
-    unusable += [[axis(lo=NAN)], [axis(hi=INF)], [axis(lo=0.0, spacing="log")], [axis(spacing="Log")], [axis(spacing=None)]]
+    unusable += [[axis(lo=NAN)], [axis(hi=INF)], [axis(lo=0.0, spacing="log")]]
+    unusable += [[axis(spacing="Log")], [axis(spacing=None)]]
     plans = [(1, "grid", grid), (1, "grid", grid), (1, "never run", grid[:3]), (4, "grid", [axis(lo=2.0, hi=1.0)])]
     plans += [(99, "lone", [axis(HTL, n=1), axis(BANDGAP, -1.0, 1.0)]), *((2, "grid", axes) for axes in unusable)]
     return [{"plan_id": i, "study_id": s, "source_file": name, "axes": axes} for i, (s, name, axes) in enumerate(plans)]
@@ -150,7 +153,7 @@ def evaluations(runs: list[dict]) -> list[dict]:
     unknown = [{"run_id": None, "pce_pct": NAN}, {"run_id": 10**12, "pce_pct": 26.0}, of(3)[0]]
     asked = {1: of(1)[::9] + of(1)[:1], 2: unknown + of(2)[::3], 3: of(3), 4: of(4), -5: of(-5)[:2], 77: unknown[:1]}
     log = [
-        {"study_id": study_id, "n_eval": n + n // 10, "run_id": run["run_id"], "pce_pct": run["pce_pct"], "evaluated_at": START}
+        run | {"study_id": study_id, "n_eval": n + n // 10, "evaluated_at": START}
         for study_id, entries in asked.items()
         for n, run in enumerate(entries, 1)
     ]
@@ -160,7 +163,8 @@ def evaluations(runs: list[dict]) -> list[dict]:
 def recipes(runs: list[dict]) -> list[dict]:
     rng = np.random.default_rng(5)
     wanted = [device(1, 0, rng.uniform(0, 2), 10 ** rng.uniform(12, 19), rng.uniform(0, 0.25)) for _ in range(70)]
-    wanted += [runs[0], runs[500], device(1, 0, 0.3), device(3, 0, 5.0), device(4, 0), device(88, 0), device(-5, 0, 0.25)]
+    wanted += [runs[0], runs[500], device(1, 0, 0.3), device(3, 0, 5.0)]
+    wanted += [device(4, 0), device(88, 0), device(-5, 0, 0.25)]
     wanted += [device(s, 0) | {name: v} for s in (1, 2) for name in (ACCEPTOR, BANDGAP) for v in (None, NAN, -INF, 0.0)]
     rows = [recipe | {"recipe_id": i, "submitted_at": START} for i, recipe in enumerate(wanted)]
     return rows + rows[::5]
@@ -168,7 +172,8 @@ def recipes(runs: list[dict]) -> list[dict]:
 
 def random_tree(rng: np.random.Generator, depth: int) -> list[dict]:
     """Nodes with the right branch listed first, thresholds on stored values, and features used repeatedly."""
-    thresholds = {THICKNESS: (0.2, 0.5, 1.0), ACCEPTOR: (1e14, 1e15), BUFFER: (0.1,), DONOR: (0.0, 1e16), DEFECT: (1e6,)}
+    thresholds = {THICKNESS: (0.2, 0.5, 1.0), ACCEPTOR: (1e14, 1e15), BUFFER: (0.1,)}
+    thresholds |= {DONOR: (0.0, 1e16), DEFECT: (1e6,)}
     nodes = []
 
     def grow(levels: int) -> int:
@@ -196,6 +201,7 @@ def model_trees() -> list[dict]:
     }
     models = [(model, depth) for model, trees in depths.items() for depth in trees]
     return [
-        {"tree_id": i, "target": target, "family": family, "weight": rng.uniform(0.1, 0.6), "nodes": random_tree(rng, depth)}
+        {"tree_id": i, "target": target, "family": family}
+        | {"weight": rng.uniform(0.1, 0.6), "nodes": random_tree(rng, depth)}
         for i, ((target, family), depth) in enumerate(models)
     ]

@@ -84,4 +84,5 @@ def shapley_values(worth: dict[frozenset, np.ndarray]) -> pd.DataFrame:
 
 def interaction(worth: dict[frozenset, np.ndarray], a: str, b: str) -> np.ndarray:
     others = [s for s in worth if not s & {a, b}]
-    return sum((worth[s | {a, b}] - worth[s | {a}] - worth[s | {b}] + worth[s]) / (12 * math.comb(5, len(s))) for s in others)
+    joint = {s: worth[s | {a, b}] - worth[s | {a}] - worth[s | {b}] + worth[s] for s in others}
+    return sum(effect / (12 * math.comb(5, len(s))) for s, effect in joint.items())

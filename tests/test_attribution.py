@@ -17,10 +17,11 @@ class Explained:
 
     def __init__(self, tables: Tables):
         self.tables, self.runs = tables, tables.stated("clean_runs").set_index("run_id").sort_index()
-        trees = sorted((tree for tree in tables.rows("model_trees") if tree["family"] == "boosted"), key=lambda t: t["target"])
+        trees = [tree for tree in tables.rows("model_trees") if tree["family"] == "boosted"]
+        trees.sort(key=lambda tree: tree["target"])
         models = itertools.groupby(trees, lambda tree: tree["target"])
         self.worth = {target: brute_force.worth_of_sets(list(model), self.runs) for target, model in models}
-        self.values = {t: brute_force.shapley_values(worth).set_index(self.runs.index) for t, worth in self.worth.items()}
+        self.values = {t: brute_force.shapley_values(w).set_index(self.runs.index) for t, w in self.worth.items()}
 
     def importance(self, target: str) -> pd.Series:
         return self.values[target].abs().mean().sort_values(key=lambda means: -means.round(9), kind="stable")
@@ -82,7 +83,8 @@ def test_sampled_importance_keeps_its_tolerance(known, monkeypatch, pilot_runs):
 def test_summary_report(known, tmp_path):
     [found] = known.tables.run(analysis.summary_report, tmp_path).itertuples(index=False)
     runs, shares = known.runs, 100 * known.importance("pce_pct") / known.importance("pce_pct").sum()
-    best, [model] = runs.pce_pct.idxmax(), known.tables.stated("saved_model_summary").query("target == 'pce_pct' and is_best").itertuples()
+    [model] = known.tables.stated("saved_model_summary").query("target == 'pce_pct' and is_best").itertuples()
+    best = runs.pce_pct.idxmax()
     assert tuple(found) == pytest.approx(
         (
             *(len(runs), runs.pce_pct.min(), runs.pce_pct.max(), runs.pce_pct.mean()),

@@ -50,7 +50,8 @@ def test_recipes_get_the_transform_of_the_runs(tables):
 
 
 def test_any_numeric_column_becomes_a_feature(spark, tmp_path):
-    parameters = {"ETL doping.v2 [1/cm3]": "pow(10, id)", "layers": "int(id % 3)", "huge": "1.1e18", "empty": "double(NULL)"}
+    parameters = {"ETL doping.v2 [1/cm3]": "pow(10, id)", "layers": "int(id % 3)"}
+    parameters |= {"huge": "1.1e18", "empty": "double(NULL)"}
     columns = [f"{value} AS `{name}`" for name, value in parameters.items()]
     runs = spark.range(15).selectExpr("id AS run_id", "id AS step", "'a' AS note", "double(id) AS pce_pct", *columns)
     assert detect_parameters(runs) == list(parameters)
@@ -92,7 +93,8 @@ def test_stable_split_has_about_the_right_shares(sample):
     found = sample.run(queries.stable_split)
     assert (found.fold.isna() == (found.split == "test")).all()
     shares = np.array([0.16] * 5 + [0.2])
-    assert (np.abs(found.fold.fillna(5).value_counts().sort_index() - shares * len(found)) <= 2 * len(found) ** 0.5).all()
+    counts = found.fold.fillna(5).value_counts().sort_index()
+    assert (np.abs(counts - shares * len(found)) <= 2 * len(found) ** 0.5).all()
 
 
 @pytest.mark.parametrize(

@@ -26,7 +26,9 @@ def studies(tables):
 def expected(studies) -> pd.DataFrame:
     """The posterior and the scores at every run of the modelled studies."""
     return pd.concat(
-        runs.join(brute_force.posterior(seen, runs[C])).assign(is_observed=runs.index.isin(seen.index), best_pce=seen.pce_pct.max())
+        runs.join(brute_force.posterior(seen, runs[C])).assign(
+            is_observed=runs.index.isin(seen.index), best_pce=seen.pce_pct.max()
+        )
         for runs, seen in studies.values()
     ).sort_index()
 
@@ -50,13 +52,15 @@ def test_holdout_error(tables, studies, expected):
         held = runs[~runs.is_observed]
         miss = held.pce_pct - held.post_mean
         r2 = 1 - (miss**2).mean() / held.pce_pct.var(ddof=0) if held.pce_pct.nunique() > 1 else math.nan
-        figures = [len(runs) - len(held), len(held), miss.abs().mean(), (miss**2).mean() ** 0.5, r2, held.post_std.mean()]
+        errors = [miss.abs().mean(), (miss**2).mean() ** 0.5, r2]
+        figures = [len(runs) - len(held), len(held), *errors, held.post_std.mean()]
         assert_close(found.loc[study_id], figures, 1e-7)
 
 
 def test_next_simulations_are_the_best_unobserved_runs(tables, expected):
     found, candidates = tables.run(queries.next_simulations), expected[~expected.is_observed]
-    assert sorted(zip(found.study_id, found.acquisition)) == sorted((s, r) for s in set(candidates.study_id) for r in RULES)
+    wanted = [(study_id, rule) for study_id in set(candidates.study_id) for rule in RULES]
+    assert sorted(zip(found.study_id, found.acquisition)) == sorted(wanted)
     for pick in found.itertuples():
         runs = candidates[candidates.study_id == pick.study_id]
         chosen = runs.loc[pick.run_id]
@@ -68,10 +72,12 @@ def test_next_simulations_are_the_best_unobserved_runs(tables, expected):
 
 def test_recipes_are_predicted_by_their_own_study(tables, studies):
     found = tables.run(queries.gp_predict_recipes).set_index("recipe_id")
-    recipes = to_pandas(space_of(tables.spark, tables.folder).locate(recipes_of(tables.spark, tables.folder), "recipe_id"))
+    space = space_of(tables.spark, tables.folder)
+    recipes = to_pandas(space.locate(recipes_of(tables.spark, tables.folder), "recipe_id"))
     assert sorted(found.index) == sorted({recipe["recipe_id"] for recipe in tables.rows("recipes")})
     for study_id, rows in recipes.groupby("study_id"):
-        wanted = brute_force.posterior(studies[study_id][1], np.stack(rows.point))[MOMENTS] if study_id in studies else math.nan
+        points = np.stack(rows.point)
+        wanted = brute_force.posterior(studies[study_id][1], points)[MOMENTS] if study_id in studies else math.nan
         assert_close(found.loc[rows.recipe_id, MOMENTS], wanted, 1e-7)
 
 
@@ -81,7 +87,8 @@ def test_likelihood_grid(tables, studies):
     for row in found.itertuples():
         seen = studies[row.study_id][1]
         assert row.n_observed == len(seen)
-        assert_close(row.log_likelihood, brute_force.log_likelihood(seen, *np.exp([row.log_length, row.log_amplitude])), 1e-3)
+        settings = np.exp([row.log_length, row.log_amplitude])
+        assert_close(row.log_likelihood, brute_force.log_likelihood(seen, *settings), 1e-3)
 
 
 def test_tuned_kernels_are_optimal(tables, studies):
@@ -143,7 +150,8 @@ def test_overlong_logs_are_refused(spark, odd):
 def test_rules_agree_in_sql_and_numpy_also_at_the_extremes(spark):
     mean = np.append(np.linspace(-45, 55, 401), [4, 6, 6])
     std = np.append(np.ones(401), [0, 1e-8, 2e-8])
-    found = to_pandas(with_scores(spark.createDataFrame(pd.DataFrame({"post_mean": mean, "post_std": std, "best_pce": 5.0}))))
+    posterior = pd.DataFrame({"post_mean": mean, "post_std": std, "best_pce": 5.0})
+    found = to_pandas(with_scores(spark.createDataFrame(posterior)))
     for rule in RULES:
         assert_close(found[rule], score(rule, mean, std, 5.0), 1e-13)
     assert_close(found.p_improve[:401], [math.erfc((5.01 - m) / math.sqrt(2)) / 2 for m in mean[:401]], 1e-14)

@@ -72,7 +72,8 @@ def test_rows_without_identity_are_set_aside_once(odd, tmp_path):
     for _ in range(2):
         odd.run(queries.upsert_corrected_sweeps, tmp_path)
     rows = pd.concat([odd.stated(name)[["source_file", "step"]] for name in ("finite_runs", "ingest_iv_files")])
-    assert Store(odd.spark, tmp_path).read("without_identity").count() == (rows.source_file.isna() | (rows.step < 0)).sum()
+    n_unnamed = (rows.source_file.isna() | (rows.step < 0)).sum()
+    assert Store(odd.spark, tmp_path).read("without_identity").count() == n_unnamed
 
 
 def test_merged_runs_keep_their_ids(odd, tmp_path):

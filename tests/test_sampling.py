@@ -38,7 +38,8 @@ def test_result_does_not_depend_on_the_layout(spark, odd, reordered, name):
 
 @pytest.mark.parametrize("name", ["train_test_split", "stable_split", "surrogate_per_study"])
 def test_other_studies_do_not_matter(odd, tmp_path, name):
-    alone = odd.changed(tmp_path, sweep_runs=lambda rows: [row for row in rows if row["study_id"] == 2]).run(QUERIES[name])
+    one_study = odd.changed(tmp_path, sweep_runs=lambda rows: [row for row in rows if row["study_id"] == 2])
+    alone = one_study.run(QUERIES[name])
     together = odd.run(QUERIES[name])
     assert_same_rows(together[together.run_id.isin(alone.run_id)], alone)
 
@@ -106,5 +107,6 @@ def test_distinct_settings_are_estimated_closely(tables):
 
 
 def test_a_null_keeps_its_place_in_a_setting(spark):
-    runs = spark.range(400_000).selectExpr("1 AS study_id", "if(id % 2 = 0, id, NULL) AS a", "if(id % 2 = 1, id - 1, NULL) AS b")
+    mirrored = ["if(id % 2 = 0, id, NULL) AS a", "if(id % 2 = 1, id - 1, NULL) AS b"]
+    runs = spark.range(400_000).selectExpr("1 AS study_id", *mirrored)
     assert profiles.approx_settings(runs.union(runs), ["a", "b"]).first().n_settings == pytest.approx(400_000, rel=0.03)
