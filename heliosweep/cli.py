@@ -1,17 +1,24 @@
 """The command line: ``python -m heliosweep --help``, or ``spark-submit heliosweep/__main__.py`` on a cluster."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from heliosweep.functions.acquisition import ACQUISITIONS
-from heliosweep.jobs import analysis, search
+from heliosweep.jobs import analysis, ingest, search
+from heliosweep.operators.search import STARTS
 from heliosweep.operators.splits import TEST_SHARE
 from heliosweep.plans.catalog import QUERIES
+from heliosweep.schema import detect_parameters, with_values
+from heliosweep.sources import deliveries
+from heliosweep.sources.files import watch_files
 from heliosweep.sources.store import Store
 from heliosweep.sources.tables import SCHEMAS
+from heliosweep.streaming.ingest import ingest_files
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -29,21 +36,32 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("heliosweep", description="Analyse parametric sweeps of solar-cell simulations.")
     commands = parser.add_subparsers(required=True)
+    study = argparse.ArgumentParser(add_help=False)
+    study.add_argument("--out", required=True, help="the folder for all outputs")
+    study.add_argument("--absorber", help="the material, which sets the physical efficiency limit")
 
-    analyse = commands.add_parser("analyse", help="go from raw result files to a report")
+    analyse = commands.add_parser("analyse", parents=[study], help="go from raw result files to a report")
     analyse.add_argument("paths", nargs="*", help="*.iv files, or folders to look for them in")
-    analyse.add_argument("--out", required=True, help="the folder for all outputs")
-    analyse.add_argument("--absorber", help="the material, which sets the physical efficiency limit")
     analyse.add_argument("--absorbers", help="a Parquet table of materials and their limits")
     analyse.add_argument("--test-share", type=float, default=TEST_SHARE)
     analyse.add_argument("--merge", action="store_true", help="add to the runs already stored in --out")
     analyse.add_argument("--stages", nargs="+", choices=analysis.STAGES, default=analysis.STAGES)
     analyse.set_defaults(run=_analyse)
 
+    load = commands.add_parser("import-csv", parents=[study], help="merge CSV tables into the stored runs")
+    load.add_argument("paths", nargs="+", help="*.csv files, or folders to look for them in")
+    load.set_defaults(run=_import_csv)
+
+    watch = commands.add_parser("watch", parents=[study], help="collect new steps from files arriving in a folder")
+    watch.add_argument("folder")
+    watch.add_argument("--every", help="how often to look, such as '1 minute'; by default, stop when caught up")
+    watch.set_defaults(run=_watch)
+
     optimise = commands.add_parser("search", help="find the best device among the clean runs of an analysis")
     optimise.add_argument("--out", required=True, help="the folder that 'analyse' wrote to")
     optimise.add_argument("--bounds", help="a Parquet table of physical bounds per material")
     optimise.add_argument("--rule", choices=ACQUISITIONS, default="ei")
+    optimise.add_argument("--start", choices=STARTS, default="random")
     optimise.add_argument("--n-init", type=int, help="evaluations before the search is guided")
     optimise.add_argument("--n-guided", type=int, help="guided evaluations")
     optimise.set_defaults(run=_search)
@@ -56,24 +74,39 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _analyse(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    options = analysis.Options(arguments.stages, arguments.merge, arguments.test_share)
-    absorbers = spark.read.parquet(arguments.absorbers) if arguments.absorbers else None
-    store = analysis.analyse_files(spark, arguments.paths, arguments.out, arguments.absorber, absorbers, options)
+def _analyse(spark: SparkSession, given: argparse.Namespace) -> None:
+    options = analysis.Options(given.stages, given.merge, given.test_share)
+    absorbers = spark.read.parquet(given.absorbers) if given.absorbers else None
+    store = analysis.analyse_files(spark, given.paths, given.out, given.absorber, absorbers, options)
     if "report" in options.stages:
         store.read("report").drop("best_device", "model_metrics", "importance").show(truncate=False, vertical=True)
 
 
-def _search(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    store = Store(spark, arguments.out)
-    bounds = spark.read.schema(SCHEMAS["param_bounds"]).parquet(*filter(None, [arguments.bounds]))
-    search.search(store, bounds, rule=arguments.rule, n_init=arguments.n_init, n_guided=arguments.n_guided)
+def _import_csv(spark: SparkSession, given: argparse.Namespace) -> None:
+    store = Store(spark, given.out)
+    ingest.merge(ingest.load_csv_files(given.paths, store, absorber=given.absorber), store)
+
+
+def _watch(spark: SparkSession, given: argparse.Namespace) -> None:
+    store, parse = Store(spark, given.out), partial(deliveries.folder_blocks, absorber=given.absorber)
+    files = watch_files(spark, given.folder, deliveries.PATTERN)
+    ingest_files(files, parse, store.find("runs"), store, given.every).awaitTermination()
+
+
+def _search(spark: SparkSession, given: argparse.Namespace) -> None:
+    store = Store(spark, given.out)
+    clean = store.read("clean")
+    bounds = spark.read.schema(SCHEMAS["param_bounds"]).parquet(*filter(None, [given.bounds]))
+    parameters = with_values(clean, detect_parameters(clean))
+    search.search(store, bounds, parameters, given.rule, given.start, given.n_init, given.n_guided)
     store.read("search/optima").show(truncate=False, vertical=True)
 
 
-def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    result = QUERIES[arguments.name](spark, arguments.data_dir)
-    if arguments.out:
-        Store(spark, arguments.out).write(arguments.name, result)
+def _query(spark: SparkSession, given: argparse.Namespace) -> None:
+    query = QUERIES[given.name]
+    outputs = {"out_dir": given.out} if "out_dir" in inspect.signature(query).parameters else {}
+    result = query(spark, given.data_dir, **outputs)
+    if given.out:
+        Store(spark, given.out).write(f"results/{given.name}", result)
     else:
         result.show()

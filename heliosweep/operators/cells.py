@@ -7,7 +7,6 @@ runs cell by cell, however large the group is.
 import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame
 from heliosweep.functions.draws import uniform
 from heliosweep.functions.numbers import ceil_div
 from heliosweep.functions.sql import array, named
-from heliosweep.operators.joins import Lookup
+from heliosweep.operators.joins import Lookup, union_all
 from heliosweep.runtime import SLICE_ROWS
 
 _MAX_PARTS = 16
@@ -65,7 +64,7 @@ class Cells:
         return len(self.levels) > 1
 
     def to_frame(self) -> DataFrame:
-        return reduce(DataFrame.unionByName, (level.frame for level in self.levels))
+        return union_all(level.frame for level in self.levels)
 
     def place(self, rows: DataFrame, row_id: str = "run_id") -> DataFrame:
         """Add ``cell``, the uncut cell in whose region each row's ``point`` lies."""

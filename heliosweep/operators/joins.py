@@ -1,7 +1,8 @@
-"""Joins and row expansion that stay balanced when one key holds a large share of the rows."""
+"""Joins, unions and row expansion that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -67,6 +68,11 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, r
     return left.join(right.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all frames, matched by column name. Columns that a frame lacks are null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+
+
 def expand(rows: DataFrame, count: str, name: str, row_id: Sequence[str]) -> DataFrame:
     """Repeat each row ``count`` times, numbered from 0 in ``name``. Long runs are spread over tasks."""
     size = SLICE_ROWS.of(rows)

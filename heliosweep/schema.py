@@ -1,8 +1,12 @@
 """The column groups of a sweep table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
+from heliosweep.functions.sql import quoted
+
 PARAMETERS = (
     "absorber_thickness_um",
     "absorber_shallow_acceptor_density_1percm3",
@@ -20,7 +24,11 @@ RUN_VALUES = ("study_id", "absorber", "source_file", "step", *PARAMETERS, *METRI
 LINEAGE = ("run_id", "file_id", "block_no", "export_id", "row_no", "simulated_at", "written_at")
 
 # Every name that the library gives a meaning of its own; any other numeric column is a swept parameter.
-RESERVED = frozenset((*RUN_VALUES, *LINEAGE, "limit_pct", "verdict", "split", "study")) - set(PARAMETERS)
+_ADDED = ("path", "status", "line", "limit_pct", "verdict", "split", "study", "point")
+RESERVED = frozenset((*RUN_VALUES, *LINEAGE, *_ADDED)) - set(PARAMETERS)
+
+# Files that name more different parameters than this cannot be meant as one table.
+MAX_COLUMNS = 5_000
 
 
 def detect_parameters(runs: DataFrame) -> list[str]:
@@ -31,6 +39,12 @@ def detect_parameters(runs: DataFrame) -> list[str]:
     return found
 
 
+def with_values(frame: DataFrame, names: Sequence[str]) -> list[str]:
+    """Those of some columns that are not null throughout."""
+    counts = frame.selectExpr("count(*)", *(f"count({quoted(name)})" for name in names)).first()[1:]
+    return [name for name, count in zip(names, counts) if count]
+
+
 def targets_of(frame: DataFrame) -> list[str]:
     """The targets that a table has."""
     return [target for target in TARGETS if target in frame.columns]

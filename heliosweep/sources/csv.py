@@ -3,48 +3,56 @@
 Spark's CSV reader applies one header to all files, so loading matches each file's own header instead.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from heliosweep.functions.numbers import parse_decimal, parse_integer
 from heliosweep.functions.sql import array, named, quoted, rows_of, text
 from heliosweep.operators.cleaning import with_finite_numbers
-from heliosweep.schema import METRICS, PARAMETERS
+from heliosweep.schema import MAX_COLUMNS, METRICS, PARAMETERS, RESERVED
 from heliosweep.sources.files import cut_records
 from heliosweep.sources.store import Store
 
-_COLUMNS = ("source_file", "step", *PARAMETERS, *METRICS, "simulation_failed")
 _LINE_END = r"\r?\n|\r\z"
 _FIRST_LINE = r"\A\uFEFF?(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)"
 _FIELD = r'((?:[^",]++|"[^"]*+")*+),'
 
 
-def parse_lines(files: DataFrame) -> DataFrame:
+def parse_lines(files: DataFrame, parameters: Sequence[str] = PARAMETERS) -> DataFrame:
     """One row per non-empty line after the header, with its file's columns other than ``content``.
 
-    ``status`` is 'unclosed_quote', 'field_count' or 'accepted'. Columns match the header by name in any
-    case and order. Absent columns, empty fields and unreadable values are null.
+    ``status`` is 'unclosed_quote' or 'field_count' for a rejected ``line``, else 'accepted'. Columns match
+    the header by name in any case and order. Absent columns, empty fields and unreadable values are null.
     """
-    header = _fields(f"lower(regexp_extract(string(content), r'{_FIRST_LINE}'))")
-    places = array(f"nullif(int(array_position(header, {text(name)})), 0)" for name in _COLUMNS)
-    headed = files.select("*", *named(header=header)).select("*", *named(n_fields="size(header)", places=places))
+    readers = {"source_file": str, "step": parse_integer}
+    readers |= dict.fromkeys((*parameters, *METRICS), parse_decimal) | {"simulation_failed": _parse_flag}
+    places = array(f"nullif(int(array_position(header, {text(name)})), 0)" for name in readers)
+    headed = files.select("*", *named(header=_header())).select("*", *named(n_fields="size(header)", places=places))
     lines = cut_records(headed.drop("header"), f"array_remove(split(string(content), r'{_LINE_END}'), '')")
     kept = [name for name in files.columns if name not in ("content", "length")]
 
-    cells = {name: f"nullif(try_element_at(fields, places[{i}]), '')" for i, name in enumerate(_COLUMNS)}
+    cells = {f"cell{i}": f"nullif(try_element_at(fields, places[{i}]), '')" for i in range(len(readers))}
     status = """CASE WHEN (length(record) - length(replace(record, '"'))) % 2 = 1 THEN 'unclosed_quote'
                      WHEN size(fields) != n_fields THEN 'field_count' ELSE 'accepted' END"""
     # Behind a generator a line is split once; in a projection, each later filter would repeat it.
-    split = lines.selectExpr("*", rows_of([{"fields": _fields("record")}])).select("*", *named(cells))
+    split = lines.selectExpr("*", rows_of([{"fields": _fields("record")}])).select("*", *named(cells, status=status))
     return split.select(
         *kept,
-        *named(row_no="bigint(record_no)", status=status, line="record"),
-        "source_file",
-        *named(step=parse_integer("step")),
-        *named({name: parse_decimal(name) for name in (*PARAMETERS, *METRICS)}),
-        *named(simulation_failed="CASE lower(simulation_failed) WHEN 'true' THEN true WHEN 'false' THEN false END"),
+        *named(row_no="bigint(record_no)", status="status", line="if(status = 'accepted', NULL, record)"),
+        *named({name: read(cell) for (name, read), cell in zip(readers.items(), cells)}),
     )
 
 
+def header_parameters(files: DataFrame) -> list[str]:
+    """The names, in lower case, of all columns in any header that have no fixed meaning."""
+    columns = files.selectExpr(f"posexplode({_header()}) AS (place, name)").groupBy("name")
+    found = columns.agg(*named(place="min(place)")).orderBy("place", "name").take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"The headers name over {MAX_COLUMNS} columns; some files may lack a header")
+    return [column.name for column in found if column.name and column.name not in RESERVED]
+
+
 def export_by_study(runs: DataFrame, store: Store, name: str, order: list[str]) -> DataFrame:
     """Write CSV with one folder per study and sorted files, and return it as read back.
 
@@ -58,6 +66,14 @@ def export_by_study(runs: DataFrame, store: Store, name: str, order: list[str])
     return store.write(name, ordered, "csv", partition_by=["study"]).drop("study")
 
 
+def _header() -> str:
+    return _fields(f"lower(regexp_extract(string(content), r'{_FIRST_LINE}'))")
+
+
+def _parse_flag(token: str) -> str:
+    return f"CASE lower({token}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+
+
 def _fields(line: str) -> str:
     """The fields of a line, with enclosing quotes removed and doubled quotes made single."""
     unquoted = """if(field LIKE '"%"', replace(substring(field, 2, length(field) - 2), '""', '"'), field)"""

@@ -56,7 +56,7 @@ def read_files(spark: SparkSession, paths: list[str], pattern: str) -> DataFrame
     return reader.schema(_FILE_SCHEMA).load([literal_path(path) for path in paths])
 
 
-def watch_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int) -> DataFrame:
+def watch_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int = 10_000) -> DataFrame:
     """``read_files`` as a stream of the files that arrive below a folder."""
     reader = spark.readStream.format("binaryFile").options(
         pathGlobFilter=pattern, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"

@@ -6,27 +6,40 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
-from tests.support import TIGHT_LIMITS, Tables, session_options
+from tests.support import TIGHT_LIMITS, Tables, session_options, thorough
+
+# The tests run thousands of tiny jobs, for which generating code and starting tasks is most of the time.
+QUICK_SESSION = {
+    "spark.default.parallelism": 4,
+    "spark.python.sql.dataFrameDebugging.enabled": False,
+    "spark.sql.codegen.cache.maxEntries": 5_000,
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.codegen.wholeStage": False,
+}
 
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.001", help="the folder below TEST_DATA_DIR that holds the sample tables")
+    parser.addoption("--thorough", action="store_true", help="also run each test on further tables and limits")
+
+
+def pytest_collection_modifyitems(config, items):
+    if not config.getoption("thorough"):
+        config.hook.pytest_deselected(items=[item for item in items if item.get_closest_marker("thorough")])
+        items[:] = [item for item in items if not item.get_closest_marker("thorough")]
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> SparkSession:
+def spark(tmp_path_factory, pytestconfig) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        # The tests run thousands of tiny jobs, so planning and compiling are what they wait for.
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
         # Far from UTC, so that nothing can rely on the session's zone.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
+        .config(map={} if pytestconfig.getoption("thorough", default=True) else QUICK_SESSION)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -52,7 +65,7 @@ def tight_limits(spark) -> Iterator[None]:
         yield
 
 
-@pytest.fixture(params=["sample", "odd", "odd, sliced"])
+@pytest.fixture(params=["odd", pytest.param("sample", marks=thorough), pytest.param("odd, sliced", marks=thorough)])
 def tables(request) -> Tables:
     if request.param.endswith("sliced"):
         request.getfixturevalue("tight_limits")

@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,6 +23,11 @@ from heliosweep.sources.tables import SCHEMAS
 TIGHT_LIMITS = {runtime.SLICE_ROWS.key: 48, runtime.TASK_FILE_BYTES.key: 1_000}
 NO_BROADCASTS = {runtime.BROADCAST_ROWS.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 
+# The ``tables`` fixture runs all but its first variant only with --thorough; these marks change that.
+thorough = pytest.mark.thorough
+ALSO_SAMPLE = pytest.mark.parametrize("tables", ["odd", "sample", pytest.param("odd, sliced", marks=thorough)], True)
+ALSO_SLICED = pytest.mark.parametrize("tables", ["odd", "odd, sliced", pytest.param("sample", marks=thorough)], True)
+
 X, Z, C, S = (numbered(prefix, len(PARAMETERS)) for prefix in "xzcs")
 
 

@@ -10,7 +10,7 @@ from heliosweep import cli
 from heliosweep.jobs import analysis, report
 from heliosweep.models.boosting import Boosted
 from heliosweep.plans.analysis import run_full_analysis
-from heliosweep.schema import PARAMETERS, TARGETS
+from heliosweep.schema import PARAMETERS, TARGETS, detect_parameters
 from heliosweep.sources.store import MissingOutputError, Store
 from tests.awkward import block, device
 
@@ -77,9 +77,28 @@ def test_command_line_merges_files_and_searches_them(spark, tmp_path, capsys):
     assert (optimum.gap, optimum.n_evals, optimum.savings_pct, optimum.xy_thickness_um) == (0, 25, 72.2, 0.9)
 
 
+def test_command_line_imports_csv_with_its_own_parameters(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Xy_thickness_um,note,PCE_pct,Voc_V\n0.5,ok,10,0.5\n0.7,ok,11,0.6\n0.7,ok,11,0.6\n")
+    (tmp_path / "b.csv").write_text("PCE_pct,xy_thickness_um,gap v1.2\n12,0.9,1.3\n")
+    out = tmp_path / "out"
+    cli.main(["import-csv", str(tmp_path / "a.csv"), str(tmp_path / "b.csv"), "--out", str(out)])
+    runs = Store(spark, out).read("runs")
+    assert detect_parameters(runs) == ["xy_thickness_um", "gap v1.2"]
+    assert sorted((run.run_id, run.xy_thickness_um) for run in runs.collect()) == [(1, 0.5), (2, 0.7), (4, 0.9)]
+
+
+def test_command_line_watches_a_folder(spark, tmp_path):
+    command = ["watch", str(tmp_path / "inbox"), "--out", str(tmp_path / "out")]
+    for drop, thicknesses in (("first", [0.3]), ("again, longer", [0.3, 0.5])):
+        (tmp_path / "inbox" / drop).mkdir(parents=True)
+        write_sweep(tmp_path / "inbox" / drop / "sweep.iv", thicknesses)
+        cli.main(command)
+    assert Store(spark, tmp_path / "out").read("added_runs").count() == 30 + 2
+
+
 def test_command_line_runs_queries_and_reports_missing_input(odd, tmp_path, capsys):
     cli.main(["query", "distinct_runs", odd.folder, "--out", str(tmp_path)])
-    assert Store(odd.spark, tmp_path).read("distinct_runs").count() == len(odd.stated("distinct_runs"))
+    assert Store(odd.spark, tmp_path).read("results/distinct_runs").count() == len(odd.stated("distinct_runs"))
     with pytest.raises(SystemExit):
         cli.main(["analyse", str(tmp_path), "--out", str(tmp_path)])
     assert "No *.iv file found" in capsys.readouterr().err

@@ -27,7 +27,7 @@ class Explained:
         return self.values[target].abs().mean().sort_values(key=lambda means: -means.round(9), kind="stable")
 
 
-@pytest.fixture(scope="module", params=["sample", "odd"])
+@pytest.fixture(scope="module", params=["odd", pytest.param("sample", marks=pytest.mark.thorough)])
 def known(request) -> Explained:
     return Explained(request.getfixturevalue(request.param))
 

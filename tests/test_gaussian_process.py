@@ -11,7 +11,7 @@ from heliosweep.plans.inputs import recipes_of, space_of
 from heliosweep.runtime import OBSERVED_RUNS
 from heliosweep.schema import PARAMETERS
 from tests import brute_force
-from tests.support import C, assert_close, session_options, to_pandas
+from tests.support import ALSO_SLICED, C, assert_close, session_options, to_pandas
 
 MOMENTS = ["post_mean", "post_std"]
 RULES = ["ei", "ucb", "p_improve"]
@@ -57,6 +57,7 @@ def test_holdout_error(tables, studies, expected):
         assert_close(found.loc[study_id], figures, 1e-7)
 
 
+@ALSO_SLICED
 def test_next_simulations_are_the_best_unobserved_runs(tables, expected):
     found, candidates = tables.run(queries.next_simulations), expected[~expected.is_observed]
     wanted = [(study_id, rule) for study_id in set(candidates.study_id) for rule in RULES]
@@ -110,6 +111,7 @@ def test_surfaces(tables, studies):
         assert_close(grid[[*MOMENTS, "ei"]], brute_force.posterior(seen, points)[[*MOMENTS, "ei"]], 1e-6)
 
 
+@ALSO_SLICED
 def test_sparse_fit_solves_its_least_squares_problem(tables, studies):
     found = tables.run(queries.gp_full_sweep_fit).set_index("run_id")
     assert len(found) == sum(len(runs) for runs, _ in studies.values())

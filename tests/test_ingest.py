@@ -90,7 +90,7 @@ def test_merging_into_nothing(odd, tmp_path):
 
 def test_rejected_csv_lines_are_kept(odd, tmp_path):
     odd.run(queries.load_csv_exports, tmp_path)
-    assert sorted(map(tuple, Store(odd.spark, tmp_path).read("quarantine").collect())) == [
+    assert sorted(map(tuple, Store(odd.spark, tmp_path).read("csv_quarantine").collect())) == [
         (2, 3, "field_count", "3,0.5"),
         (2, 4, "field_count", "4,0.5,false,"),
         (2, 5, "unclosed_quote", '5,"0.5,true'),

@@ -14,22 +14,12 @@ def reordered(odd, tmp_path_factory):
     return odd.changed(tmp_path_factory.mktemp("reordered"), sweep_runs=lambda rows: rows[1::2] + rows[::2][::-1])
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "active_search",
-        "boosted_surrogate",
-        "compare_acquisitions",
-        "forest_surrogate",
-        "kfold_assignment",
-        "latin_hypercube_design",
-        "neural_surrogate",
-        "prepare_features",
-        "propose_off_grid_point",
-        "random_search_trials",
-        "train_test_split",
-    ],
-)
+QUICK = ["kfold_assignment", "latin_hypercube_design", "random_search_trials", "train_test_split"]
+LONG = ["active_search", "compare_acquisitions", "prepare_features", "propose_off_grid_point"]
+LONG += ["boosted_surrogate", "forest_surrogate", "neural_surrogate"]
+
+
+@pytest.mark.parametrize("name", [*QUICK, *(pytest.param(name, marks=pytest.mark.thorough) for name in LONG)])
 def test_result_does_not_depend_on_the_layout(spark, odd, reordered, name):
     with session_options(spark, {"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.enabled": "false"}):
         other = reordered.run(QUERIES[name])
