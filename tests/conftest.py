@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
-from tests.support import TIGHT_LIMITS, Tables, session_options, thorough
+from tests.support import SAMPLE, SLICED, TIGHT_LIMITS, Tables, session_options
 
 # The tests run thousands of tiny jobs, for which generating code and starting tasks is most of the time.
 QUICK_SESSION = {
@@ -65,7 +65,7 @@ def tight_limits(spark) -> Iterator[None]:
         yield
 
 
-@pytest.fixture(params=["odd", pytest.param("sample", marks=thorough), pytest.param("odd, sliced", marks=thorough)])
+@pytest.fixture(params=["odd", SAMPLE, SLICED])
 def tables(request) -> Tables:
     if request.param.endswith("sliced"):
         request.getfixturevalue("tight_limits")

@@ -23,10 +23,10 @@ from heliosweep.sources.tables import SCHEMAS
 TIGHT_LIMITS = {runtime.SLICE_ROWS.key: 48, runtime.TASK_FILE_BYTES.key: 1_000}
 NO_BROADCASTS = {runtime.BROADCAST_ROWS.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 
-# The ``tables`` fixture runs all but its first variant only with --thorough; these marks change that.
-thorough = pytest.mark.thorough
-ALSO_SAMPLE = pytest.mark.parametrize("tables", ["odd", "sample", pytest.param("odd, sliced", marks=thorough)], True)
-ALSO_SLICED = pytest.mark.parametrize("tables", ["odd", "odd, sliced", pytest.param("sample", marks=thorough)], True)
+# The ``tables`` fixture runs these two variants only with --thorough, unless a test has one of the marks below.
+SAMPLE, SLICED = (pytest.param(variant, marks=pytest.mark.thorough) for variant in ("sample", "odd, sliced"))
+ALSO_SAMPLE = pytest.mark.parametrize("tables", ["odd", "sample", SLICED], indirect=True)
+ALSO_SLICED = pytest.mark.parametrize("tables", ["odd", SAMPLE, "odd, sliced"], indirect=True)
 
 X, Z, C, S = (numbered(prefix, len(PARAMETERS)) for prefix in "xzcs")
 
