@@ -1,6 +1,7 @@
 """Exact nearest-neighbour join within studies, comparing each point only with the cells around it."""
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -13,30 +14,21 @@ from heliosweep.runtime import materialise
 
 # Runs whose distances differ by no more than this are equally near.
 _TIE = 1e-9
-_DISTANCES_AT_ONCE = 1 << 16
+_DISTANCES_AT_ONCE = 1 << 20
+_CELL = ["study_id", "cell"]
 
 
 def nearest_runs(queries: DataFrame, space: SearchSpace, query_id: str) -> DataFrame:
     """For each ``point`` in ``queries``, the ``run_id``, ``distance`` and ``pce_pct`` of its study's nearest run.
 
-    Among equally near runs the lowest id wins. Queries of studies without runs give no row. If a study
-    has several cells, a query's own cell yields a radius, and only cells within it are searched.
+    Among equally near runs the lowest id wins. Queries of studies without runs give no row.
     """
     keys = ["study_id", query_id]
-    settings = space.candidates.groupBy("study_id", "point").agg(
-        *named(run_id="min(run_id)", pce_pct="min_by(pce_pct, run_id)")
-    )
-    queries = queries.select(*keys, "point")
+    queries = materialise(queries.select(*keys, "point"))
     if space.slices.oversize is None:
-        contenders = _search(queries, settings, ["study_id"], query_id)
+        contenders = _search(queries, space.candidates, ["study_id"], query_id)
     else:
-        settings = materialise(settings)
-        cells = Cells.build(settings, ["study_id"], len(space.parameters))
-        settings = cells.place(settings)
-        at_home = _search(cells.place(queries, query_id), settings, ["study_id", "cell"], query_id)
-        radii = at_home.groupBy(*keys, "point").agg(*named(radius=f"min(distance) * (1 + 1e-12) + {double(2 * _TIE)}"))
-        visits = cells.within(radii, "radius", query_id).drop("radius")
-        contenders = _search(visits, settings, ["study_id", "cell"], query_id)
+        contenders = _search_by_cell(queries, space, query_id)
     ranked = contenders.select("*", *named(least=f"min(distance) OVER (PARTITION BY {', '.join(keys)})"))
     return (
         ranked.where(f"distance <= least + {double(_TIE)}")
@@ -45,26 +37,40 @@ def nearest_runs(queries: DataFrame, space: SearchSpace, query_id: str) -> DataF
     )
 
 
-def _search(queries: DataFrame, settings: DataFrame, keys: list[str], query_id: str) -> DataFrame:
-    queries = materialise(queries)
-    schema = output_schema(queries, ["study_id", query_id, "point"], "run_id bigint, distance double, pce_pct double")
-    return Slices.of(queries, keys).apply(queries, settings, _contenders, schema, query_id)
+def _search_by_cell(queries: DataFrame, space: SearchSpace, query_id: str) -> DataFrame:
+    """Search each query's own cell, which yields a radius, and then the other cells within that radius."""
+    first_copy = named(run_id="min(run_id)", pce_pct="min_by(pce_pct, run_id)")
+    crowded = materialise(space.slices.large(space.candidates).groupBy("study_id", "point").agg(*first_copy))
+    cells = Cells.build(crowded, ["study_id"], len(space.parameters))
+    runs = cells.place(crowded.unionByName(space.slices.small(space.candidates)))
+
+    at_home = materialise(_search(cells.place(queries, query_id), runs, _CELL, query_id))
+    radius = f"min(distance) * (1 + 1e-12) + {double(2 * _TIE)}"
+    radii = at_home.where("cell != ''").groupBy(*queries.columns, *named(home="cell")).agg(*named(radius=radius))
+    visits = materialise(cells.within(radii, "radius", query_id).where("cell != home").drop("radius", "home"))
+    return at_home.unionByName(_search(visits, cells.place(crowded), _CELL, query_id))
+
+
+def _search(queries: DataFrame, runs: DataFrame, keys: list[str], query_id: str) -> DataFrame:
+    schema = output_schema(queries, queries.columns, "run_id bigint, distance double, pce_pct double")
+    return Slices.of(queries, keys).apply(queries, runs, _contenders, schema, query_id)
 
 
-def _contenders(queries: pa.Table, settings: pa.Table) -> Columns | None:
+def _contenders(queries: pa.Table, runs: pa.Table) -> Columns | None:
     """The runs of one cell that may still win: those tied for nearest and nearer than all with lower ids."""
-    if not settings.num_rows:
+    if not runs.num_rows:
         return None
-    settings = settings.sort_by("run_id")
-    origins, axes = matrix(queries, "point"), np.ascontiguousarray(matrix(settings, "point").T)
-    found, step = [], max(1, _DISTANCES_AT_ONCE // settings.num_rows)
+    runs = runs.sort_by("run_id")
+    origins, points = matrix(queries, "point"), matrix(runs, "point")
+    half_squares, found, step = (points * points).sum(axis=1) / 2, [], max(1, _DISTANCES_AT_ONCE // len(points))
     for start in range(0, len(origins), step):
+        # A matrix product orders the runs quickly but roughly; only those near the front are measured exactly.
         block = origins[start : start + step]
-        distances = np.sqrt(sum((block[:, [i]] - values) ** 2 for i, values in enumerate(axes)))
-        is_record = np.ones(distances.shape, dtype=bool)
-        is_record[:, 1:] = distances[:, 1:] < np.minimum.accumulate(distances, axis=1)[:, :-1]
-        query, run = np.nonzero(is_record & (distances <= distances.min(axis=1, keepdims=True) + _TIE))
-        found.append((start + query, run, distances[query, run]))
+        rough, slack = half_squares - block @ points.T, 4 * _TIE * (1 + np.abs(block)).sum(axis=1, keepdims=True)
+        query, run = np.nonzero(~(rough > rough.min(axis=1, keepdims=True) + slack))
+        distance = pd.Series(np.linalg.norm(block[query] - points[run], axis=1))
+        is_record = ~(distance >= distance.groupby(query).cummin().groupby(query).shift())
+        found.append((start + query[is_record], run[is_record], distance[is_record]))
     query, run, distance = map(np.concatenate, zip(*found))
-    runs = {name: vector(settings, name)[run] for name in ("run_id", "pce_pct")}
-    return columns_of(queries.take(query)) | runs | {"distance": distance}
+    figures = {name: vector(runs, name)[run] for name in ("run_id", "pce_pct")}
+    return columns_of(queries.take(query)) | figures | {"distance": distance}

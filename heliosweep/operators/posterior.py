@@ -29,10 +29,7 @@ from heliosweep.operators.kernels import (
 from heliosweep.operators.metrics import ERRORS
 from heliosweep.operators.slices import Slices
 from heliosweep.operators.space import SearchSpace
-from heliosweep.runtime import OBSERVED_RUNS, SLICE_ROWS, materialise
-
-# A slice's Gram matrix is large, so slices that produce one are this many times the usual size.
-_GRAM_SLICE_FACTOR = 8
+from heliosweep.runtime import OBSERVED_RUNS, materialise
 
 # The off-grid search: random points screened, how many of them are climbed from, and the step lengths tried.
 _SCREENED, _CLIMBERS = 1_024, 8
@@ -233,8 +230,7 @@ class StudyModels:
             mean, variance = map(np.concatenate, zip(*blocks))
             return columns_of(rows) | {"fit_mean": mean, "fit_std": np.sqrt(np.maximum(variance, 0))}
 
-        runs = self.space.candidates
-        slices = Slices.from_sizes(self.space.studies.frame, ["study_id"], _GRAM_SLICE_FACTOR * SLICE_ROWS.of(runs))
+        runs, slices = self.space.candidates, self.space.slices
         partial = output_schema(runs, ["study_id"], "slice bigint, sums array<double>")
         totals = slices.add_up(slices.apply(runs, self.observed, gram, partial))
         schema = output_schema(runs, ["run_id", "study_id", "pce_pct"], "fit_mean double, fit_std double")

@@ -1,7 +1,6 @@
 """What jobs ask of the session: size limits, shared scratch space and durable intermediate results."""
 
 import atexit
-import io
 import shutil
 import tempfile
 import threading
@@ -13,13 +12,11 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from heliosweep.sources.filesystem import Location
-
 _MAX_CONCURRENT_JOBS = 8
-_setup = threading.RLock()
+_setup = threading.Lock()
 _shipped_to = weakref.WeakSet()
 
 
@@ -38,8 +35,9 @@ class Limit:
 SLICE_ROWS = Limit("spark.heliosweep.sliceRows", 20_000)
 # Rows up to which a lookup table is broadcast; larger ones are joined with salted keys.
 BROADCAST_ROWS = Limit("spark.heliosweep.broadcastRows", 200_000)
-# Rows up to which a boosted model is fitted inside a task; larger sets go to Spark ML.
-TASK_FIT_ROWS = Limit("spark.heliosweep.taskFitRows", 250_000)
+# Rows up to which a boosted model is fitted inside a task; larger sets go to Spark ML. Up to
+# this size (about 150 MB), one core is done before Spark ML has scheduled its thousands of jobs.
+TASK_FIT_ROWS = Limit("spark.heliosweep.taskFitRows", 2_000_000)
 # Bytes up to which a file is parsed by the task that read it; records of larger files are dealt out.
 TASK_FILE_BYTES = Limit("spark.heliosweep.taskFileBytes", 4 << 20)
 # Observed runs per study that an exact Gaussian process accepts; its memory grows with their square.
@@ -72,13 +70,13 @@ def ship_package(spark: SparkSession) -> None:
     with _setup:
         if context in _shipped_to or not package.is_dir():
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
+        # Spark serves the archive from the application's own folder, as it does for --py-files.
+        folder = Path(SparkFiles.getRootDirectory()) / f"{package.name}-source"
+        folder.mkdir(exist_ok=True)
+        with zipfile.ZipFile(folder / f"{package.name}.zip", "w") as archive:
             for module in package.rglob("*.py"):
-                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        file = Location(spark, f"{scratch_folder(spark, package.name)}.zip")
-        file.publish(content.getvalue())
-        context.addPyFile(file.uri())
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        context.addPyFile(archive.filename)
         _shipped_to.add(context)
 
 
