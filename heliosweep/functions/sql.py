@@ -13,8 +13,8 @@ def quoted(name: str) -> str:
 
 
 def text(value: str) -> str:
-    """A string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal. The dollar sign is escaped too, because Spark substitutes variables in SQL text."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
 
 
 def double(value: float | None) -> str:

@@ -5,6 +5,7 @@ import csv
 import pandas as pd
 import pytest
 
+from heliosweep.functions.sql import text
 from heliosweep.jobs import ingest
 from heliosweep.operators.validation import check_rules
 from heliosweep.plans import design
@@ -124,6 +125,11 @@ def test_unusable_plans_are_reported_with_their_problem(odd, tmp_path):
     }
 
 
+def test_labels_from_files_stay_literal_in_sql(spark):
+    label = "it's \\ ${system:user.dir} \\% \t µ"
+    assert spark.range(1).selectExpr(text(label)).first()[0] == label
+
+
 def test_validation_names_missing_columns(spark):
     runs = spark.range(1).selectExpr("1D AS voc_v", "1D AS jsc_ma", "1D AS ff_pct")
     with pytest.raises(ValueError, match="missing: pce_pct, absorber_thickness_um"):
