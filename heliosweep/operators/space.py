@@ -61,7 +61,8 @@ class SearchSpace:
     def locate(self, settings: DataFrame, row_id: str = "run_id") -> DataFrame:
         """Add ``point``. Unknown values lie at 0.5, constant axes at 0, and nothing is clipped."""
         point = array(
-            f"coalesce(({value} - lo{i}) / if(hi{i} > lo{i}, hi{i} - lo{i}, double('inf')) + 0, {_MIDPOINT})"
+            f"""CASE WHEN {value} IS NULL OR lo{i} IS NULL THEN {_MIDPOINT} WHEN lo{i} = hi{i} THEN 0D
+                     ELSE ({value} - lo{i}) / (hi{i} - lo{i}) END"""
             for i, value in self._axis_values()
         )
         return self.studies.attach(settings, "left", row_id).select(*map(quoted, settings.columns), *named(point=point))

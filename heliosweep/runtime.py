@@ -73,7 +73,7 @@ def ship_package(spark: SparkSession) -> None:
         # Spark serves the archive from the application's own folder, as it does for --py-files.
         folder = Path(SparkFiles.getRootDirectory()) / f"{package.name}-source"
         folder.mkdir(exist_ok=True)
-        with zipfile.ZipFile(folder / f"{package.name}.zip", "w") as archive:
+        with zipfile.ZipFile(folder / f"{package.name}-{uuid.uuid4().hex}.zip", "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
         context.addPyFile(archive.filename)

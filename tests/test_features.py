@@ -6,6 +6,7 @@ import pytest
 
 from heliosweep.jobs import prepare
 from heliosweep.operators import splits
+from heliosweep.operators.features import FeatureTransform
 from heliosweep.plans import features as queries
 from heliosweep.schema import PARAMETERS, TARGETS, detect_parameters
 from heliosweep.sources.store import MissingOutputError, Store
@@ -65,6 +66,12 @@ def test_any_numeric_column_becomes_a_feature(spark, tmp_path):
     assert_close(found[["x1", "x2"]], np.column_stack([found.run_id, found.run_id % 3]))
 
 
+def test_medians_can_be_learned_from_training_rows_alone(spark):
+    runs = spark.range(11).selectExpr("id AS run_id", "if(id < 10, double(id), NULL) AS width")
+    [feature] = FeatureTransform.fit(runs, ["width"], scale_on="run_id < 3", impute_on="run_id < 4").features
+    assert (feature.median, feature.mean) == (1.5, 1.0)
+
+
 def test_an_absent_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="sweep_runs"):
         queries.prepare_features(spark, str(tmp_path))
