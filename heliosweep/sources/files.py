@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from heliosweep.functions.sql import named, text
 from heliosweep.runtime import TASK_FILE_BYTES, spread
@@ -58,10 +59,13 @@ def read_files(spark: SparkSession, paths: list[str], pattern: str) -> DataFrame
 
 def watch_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int = 10_000) -> DataFrame:
     """``read_files`` as a stream of the files that arrive below a folder."""
-    reader = spark.readStream.format("binaryFile").options(
-        pathGlobFilter=pattern, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"
-    )
-    return reader.schema(_FILE_SCHEMA).load(literal_path(folder))
+    reader = file_stream(spark, files_per_batch).options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    return reader.format("binaryFile").schema(_FILE_SCHEMA).load(literal_path(folder))
+
+
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes files of any age; by default, Spark ignores those a week older than the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 def cut_records(files: DataFrame, pieces: str) -> DataFrame:

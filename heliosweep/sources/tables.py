@@ -33,19 +33,20 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared columns."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_table_path(spark, data_dir, name))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(spark, data_dir, name))
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with whatever columns its files have, for jobs that inspect the schema."""
-    return spark.read.parquet(_table_path(spark, data_dir, name))
+    return spark.read.parquet(table_path(spark, data_dir, name))
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     return Location(spark, f"{data_dir}/{name}.parquet").exists()
 
 
-def _table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a table is, in the form that Spark's readers take. Fails if it is absent."""
     if not has_table(spark, data_dir, name):
         raise FileNotFoundError(f"There is no table '{name}' in {data_dir}")
     return literal_path(f"{data_dir}/{name}.parquet")
