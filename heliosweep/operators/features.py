@@ -76,7 +76,8 @@ class FeatureTransform:
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the ``x`` and ``z`` columns. Values that have no logarithm are imputed like missing ones."""
         places = list(enumerate(self.features, 1))
-        filled = rows.select("*", *named({f"x{i}": feature.filled for i, feature in places}))
+        kept = map(quoted, rows.drop(*numbered("x", len(places)), *numbered("z", len(places))).columns)
+        filled = rows.select(*kept, *named({f"x{i}": feature.filled for i, feature in places}))
         return filled.select("*", *named({f"z{i}": feature.scaled(f"x{i}") for i, feature in places}))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:

@@ -50,22 +50,22 @@ def attach_table(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id:
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, row_id: str) -> DataFrame:
     """A shuffle join that deals each hot key's rows over many tasks and repeats its lookup rows to match."""
-    key_hash = f"xxhash64({', '.join(keys)}) AS key_hash"
+    key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
     size = SLICE_ROWS.of(rows)
-    heaviest = rows.selectExpr(key_hash).groupBy("key_hash").count().where(f"count > {size}")
+    heaviest = rows.selectExpr(key_hash).groupBy("_key_hash").count().where(f"count > {size}")
     hot = materialise(
         heaviest.orderBy(F.desc("count"))
         .limit(_HOT_KEYS)
-        .select("key_hash", *named(n_salts=f"least({ceil_div('count', size)}, {_HOT_KEYS})"))
+        .select("_key_hash", *named(_n_salts=f"least({ceil_div('count', size)}, {_HOT_KEYS})"))
     )
 
     def salted(frame: DataFrame, salt: str) -> DataFrame:
-        marked = frame.selectExpr("*", key_hash).join(F.broadcast(hot), "key_hash", "left")
-        return marked.select("*", *named(salt=salt)).drop("key_hash", "n_salts")
+        marked = frame.selectExpr("*", key_hash).join(F.broadcast(hot), "_key_hash", "left")
+        return marked.select("*", *named(_salt=salt)).drop("_key_hash", "_n_salts")
 
-    left = salted(rows, f"pmod(xxhash64({row_id}), coalesce(n_salts, 1))")
-    right = salted(lookup, "explode(sequence(0, coalesce(n_salts, 1) - 1))")
-    return left.join(right.hint("merge"), [*keys, "salt"], how).drop("salt")
+    left = salted(rows, f"pmod(xxhash64({row_id}), coalesce(_n_salts, 1))")
+    right = salted(lookup, "explode(sequence(0, coalesce(_n_salts, 1) - 1))")
+    return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

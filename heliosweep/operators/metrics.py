@@ -41,7 +41,8 @@ def summarise_folds(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
 def with_best(summary: DataFrame, model: str, score: str) -> DataFrame:
     """Add ``is_best``, true for the one model of each target with the highest score."""
     preference = f"nullif(array_position({array(map(text, _PREFERRED))}, {model}), 0)"
-    order = f"{score} DESC NULLS LAST, {preference} NULLS LAST, {model}"
+    # Scores that differ only by the order of summation are a tie.
+    order = f"round({score}, 12) DESC NULLS LAST, {preference} NULLS LAST, {model}"
     return summary.select("*", *named(is_best=f"row_number() OVER (PARTITION BY target ORDER BY {order}) = 1"))
 
 

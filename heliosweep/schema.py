@@ -24,7 +24,7 @@ RUN_VALUES = ("study_id", "absorber", "source_file", "step", *PARAMETERS, *METRI
 LINEAGE = ("run_id", "file_id", "block_no", "export_id", "row_no", "simulated_at", "written_at")
 
 # Every name that the library gives a meaning of its own; any other numeric column is a swept parameter.
-_ADDED = ("path", "status", "line", "limit_pct", "verdict", "split", "study", "point")
+_ADDED = ("path", "status", "line", "origin", "sq_limit_pct", "limit_pct", "verdict", "split", "study", "point")
 RESERVED = frozenset((*RUN_VALUES, *LINEAGE, *_ADDED)) - set(PARAMETERS)
 
 # Files that name more different parameters than this cannot be meant as one table.

@@ -62,6 +62,7 @@ def sweep_runs() -> list[dict]:
         *({"pce_pct": value} for value in (None, NAN, INF, -INF, -1.0, 0.0, -0.0, 25.0, 25.0, 25.01, 40.0)),
         *({"absorber": name, "pce_pct": 30.0} for name in (None, "aa", "Aa ", "", "Bb", "Cc")),
         *({"source_file": name} for name in (None, None, "", ' a "b", é ', "two\nlines", "back\\slash", "cr\r\nlf\r")),
+        *({"source_file": name} for name in ('"', '""', '\\"', "#", " ", "null", "\t")),
         *({"simulation_failed": flag} for flag in (True, None, False)),
         *({"step": -1}, {"ff_pct": 101.0}, {"jsc_ma": NAN}, {"jsc_ma": None}, {"voc_v": INF}, {DONOR: 0.0}),
         *({THICKNESS: value} for value in (None, NAN, INF)),
@@ -94,7 +95,7 @@ def iv_files() -> list[dict]:
         "ETL-buffer (L3)>>anion/cation ratio: 1d",
         "lamp power v1.2 `a`[%]: 80",
         "it's a \\ thing: 1e999",
-        "Step: 7",
+        *("Step: 7", "start: 1", "sweep: 2", "origin: 3"),
         ": 3",
         "no colon here",
     )

@@ -51,7 +51,7 @@ def test_recipes_get_the_transform_of_the_runs(tables):
 
 
 def test_any_numeric_column_becomes_a_feature(spark, tmp_path):
-    parameters = {"ETL doping.v2 [1/cm3]": "pow(10, id)", "layers": "int(id % 3)"}
+    parameters = {"ETL doping.v2 [1/cm3]": "pow(10, id)", "x1": "int(id % 3)"}
     parameters |= {"huge": "1.1e18", "empty": "double(NULL)"}
     columns = [f"{value} AS `{name}`" for name, value in parameters.items()]
     runs = spark.range(15).selectExpr("id AS run_id", "id AS step", "'a' AS note", "double(id) AS pce_pct", *columns)
