@@ -7,8 +7,9 @@ import numpy as np
 
 # The program is solved once it is provably within this share of the optimum, or within half a sequence.
 _GAP = 1e-4
-_MAX_PRICINGS = 2_000
-_ROUNDINGS = 4
+_MAX_PRICINGS = 100
+_ROUNDINGS = 6
+_JITTER = 1e-4
 _EPSILON = 1e-9
 
 
@@ -26,8 +27,8 @@ def whole_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list
         found, amounts = relaxed_patterns(sizes[present], left[present], capacity)
         patterns = np.zeros((len(found), len(sizes)), np.int64)
         patterns[:, present] = found
-        floors = np.floor(amounts + 1e-6).astype(np.int64)
-        round_up = [(index, 1) for index in np.argsort(floors - amounts) if amounts[index] - floors[index] > 1e-6]
+        floors = np.floor(amounts + 10 * _JITTER).astype(np.int64)
+        round_up = [(index, 1) for index in np.argsort(floors - amounts) if amounts[index] - floors[index] > 10 * _JITTER]
         uses = np.zeros(len(patterns), np.int64)
         for index, wanted in [*enumerate(floors), *round_up]:
             members = patterns[index] > 0
@@ -41,11 +42,13 @@ def whole_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list
 def relaxed_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The fewest sequences that hold ``demand`` if patterns may be used in fractions: patterns and their amounts.
 
-    This is the revised simplex method, started from patterns of one size each. The dual prices of the sizes go to a
+    This is the revised simplex method, started from greedy patterns. The dual prices of the sizes go to a
     knapsack, whose fillings enter the basis for as long as they are worth more than one sequence.
     """
-    basis = np.diag(capacity // sizes)
-    inverse = np.diag(1 / basis.diagonal())
+    # Slightly uneven demands keep the simplex method from stalling on ties.
+    demand = demand + np.random.default_rng(0).uniform(0, _JITTER, len(sizes))
+    basis = _greedy_basis(sizes, demand, capacity)
+    inverse = np.linalg.inv(basis.T)
     amounts, prices = inverse @ demand, inverse.sum(axis=0)
     bound = demand @ sizes / capacity
     for _ in range(_MAX_PRICINGS):
@@ -71,6 +74,21 @@ def relaxed_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tu
     return basis, amounts
 
 
+def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
+    """First fit decreasing in fractions. Each pattern is used until one of its sizes runs out, so they form a basis."""
+    left, basis = demand.copy(), np.zeros((len(sizes), len(sizes)), np.int64)
+    remaining = np.arange(len(sizes))
+    for pattern in basis:
+        room = capacity
+        while fitting := np.searchsorted(sizes[remaining], room, side="right"):
+            pattern[remaining[fitting - 1]], room = divmod(room, sizes[remaining[fitting - 1]])
+        members = np.flatnonzero(pattern)
+        scarcest = members[(left[members] / pattern[members]).argmin()]
+        left -= left[scarcest] / pattern[scarcest] * pattern
+        remaining = remaining[remaining != scarcest]
+    return basis
+
+
 def best_fillings(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """For each of the ascending ``sizes``, the pattern of the highest total price that contains it."""
     best = np.zeros(capacity + 1)
