@@ -188,9 +188,10 @@ def _article(core: Element, sizes: Sizes, threshold: float) -> list[Element]:
         return [core]
 
     def belongs(sibling: Element) -> bool:
-        if sibling.tag in HEADINGS:
-            return sibling.tag == "h1" and not sizes[core].has_headline
-        named_alike = _labels(sibling) == _labels(core) and bool(_labels(core) or not sizes[core].has_headline)
+        if sizes[sibling].has_headline:
+            return not sizes[core].has_headline and sizes[sibling].link_share < 0.5
+        name = core.attributes.get("class")
+        named_alike = sibling.attributes.get("class") == name and bool(name or not sizes[core].has_headline)
         return sibling.tag == core.tag and named_alike and sizes[sibling].density >= threshold
 
     return [sibling for sibling in core.parent.children() if sibling is core or belongs(sibling)]
