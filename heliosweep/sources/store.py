@@ -3,20 +3,28 @@
 Every write goes to a new numbered folder, such as ``clean/v000002``, and counts only once its manifest
 is there. Readers take the newest complete version, so a rerun replaces an output without deleting
 anything, and a job can rewrite the very table that it reads. An output has one writer at a time.
+
+Appends and upserts write only their own rows. Whenever eight folders of like age have gathered, they are
+merged into one, so an output of n batches has about log n folders.
 """
 
 import json
 import re
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from heliosweep.functions.sql import named, quoted
 from heliosweep.runtime import scratch_folder
 from heliosweep.sources.filesystem import Location, literal_path
 
 _MANIFEST = "_manifest.json"
+_MERGED_AT_ONCE = 8
+_BUCKET = "study_bucket"
+_ROWS_PER_BUCKET, _LEAST_BUCKETS, _MOST_BUCKETS = 2_000_000, 4, 65_536
 
 # CSV as in RFC 4180, with text kept exactly as it is.
 _CSV = {
@@ -40,6 +48,9 @@ class _Manifest:
     format: str
     schema: dict
     versions: list[str]
+    merges: dict[str, int] = field(default_factory=dict)  # how often a folder's rows have been merged
+    keys: list[str] = field(default_factory=list)  # of rows equal in these, the newest counts
+    buckets: int = 0  # the number of partitions by a hash of the study
 
 
 class Store:
@@ -59,14 +70,38 @@ class Store:
         version = self._write_version(name, frame, format, partition_by, options)
         return self._publish(name, _Manifest(format, frame.schema.jsonValue(), [version]))
 
+    def write_by_study(self, name: str, frame: DataFrame) -> DataFrame:
+        """Replace a Parquet output, laid out so that ``read_studies`` opens few files. Appends keep the layout."""
+        buckets = min(max(frame.count() // _ROWS_PER_BUCKET, _LEAST_BUCKETS), _MOST_BUCKETS)
+        manifest = _Manifest("parquet", frame.schema.jsonValue(), [], buckets=buckets)
+        return self._publish(name, replace(manifest, versions=[self._write_part(name, frame, manifest)]))
+
+    def is_by_study(self, name: str) -> bool:
+        manifest = self._manifest(name)
+        return bool(manifest and manifest.buckets)
+
+    def read_studies(self, name: str, studies: DataFrame) -> DataFrame:
+        """The partitions of an output of ``write_by_study`` that hold some ``study_id``s, with whatever else is there."""
+        manifest = self._manifest(name)
+        buckets = [row[0] for row in studies.selectExpr(_bucket_of(manifest)).distinct().collect()]
+        return self._load(name, manifest, buckets)
+
     def append(self, name: str, frame: DataFrame) -> DataFrame:
         """Add rows to a Parquet output and return all of it. New columns are null in earlier rows."""
-        schema, versions = frame.schema, []
-        if current := self._manifest(name):
-            schema = self._load(name, current).unionByName(frame, allowMissingColumns=True).schema
-            versions = current.versions
-        version = self._write_version(name, frame, "parquet", (), {})
-        return self._publish(name, _Manifest("parquet", schema.jsonValue(), [*versions, version]))
+        return self.upsert(name, frame, [])
+
+    def upsert(self, name: str, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Like ``append``, but the rows replace those with the same ``keys``. Null keys match each other."""
+        current = self._manifest(name)
+        schema = self._load(name, current).unionByName(frame, allowMissingColumns=True).schema if current else frame.schema
+        manifest = replace(current or _Manifest("parquet", {}, []), schema=schema.jsonValue(), keys=list(keys))
+        kept, merges, version = manifest.versions, 0, self._write_part(name, frame, manifest)
+        while [manifest.merges.get(old) for old in kept[1 - _MERGED_AT_ONCE :]] == [merges] * (_MERGED_AT_ONCE - 1):
+            kept, young = kept[: 1 - _MERGED_AT_ONCE], [*kept[1 - _MERGED_AT_ONCE :], version]
+            version = self._write_part(name, self._load(name, replace(manifest, versions=young)).hint("rebalance"), manifest)
+            merges += 1
+        counts = {old: count for old, count in manifest.merges.items() if old in kept} | {version: merges}
+        return self._publish(name, replace(manifest, versions=[*kept, version], merges=counts))
 
     def find(self, name: str) -> DataFrame | None:
         """An output, or None if it was never written to the end."""
@@ -103,13 +138,30 @@ class Store:
         writer.save(self.path(f"{name}/{version}"), partitionBy=list(partition_by) or None)
         return version
 
+    def _write_part(self, name: str, frame: DataFrame, manifest: _Manifest) -> str:
+        if manifest.buckets:
+            frame = frame.select("*", *named({_BUCKET: _bucket_of(manifest)})).hint("rebalance", _BUCKET)
+        return self._write_version(name, frame, "parquet", [_BUCKET] * bool(manifest.buckets), {})
+
     def _publish(self, name: str, manifest: _Manifest) -> DataFrame:
         file = Location(self.spark, self.path(f"{name}/{manifest.versions[-1]}/{_MANIFEST}"))
         file.publish(json.dumps(asdict(manifest)).encode())
         return self._load(name, manifest)
 
-    def _load(self, name: str, manifest: _Manifest) -> DataFrame:
+    def _load(self, name: str, manifest: _Manifest, buckets: list[int] | None = None) -> DataFrame:
         schema = StructType.fromJson(manifest.schema).toNullable()
-        reader = self.spark.read.format(manifest.format).options(**_OPTIONS[manifest.format]).schema(schema)
-        frame = reader.load([literal_path(self.path(f"{name}/{version}")) for version in manifest.versions])
+        stored = StructType(schema.fields.copy()).add(_BUCKET, "integer") if manifest.buckets else schema
+        reader = self.spark.read.format(manifest.format).options(**_OPTIONS[manifest.format]).schema(stored)
+        folders = [literal_path(self.path(f"{name}/{version}")) for version in manifest.versions]
+        parts = (reader.load(folder).selectExpr("*", f"{age} AS _age") for age, folder in enumerate(reversed(folders)))
+        frame = reduce(DataFrame.union, parts) if len(folders) > 1 else reader.load(folders)
+        if buckets is not None:
+            frame = frame.where(frame[_BUCKET].isin(buckets))
+        if manifest.keys and len(folders) > 1:
+            newest = f"min_by(struct({', '.join(map(quoted, schema.names))}), _age)"
+            frame = frame.groupBy(*manifest.keys).agg(*named(_newest=newest)).select("_newest.*")
         return frame if frame.columns == schema.names else frame.to(schema)
+
+
+def _bucket_of(manifest: _Manifest) -> str:
+    return f"pmod(hash(bigint(study_id)), {manifest.buckets})"

@@ -42,4 +42,4 @@ def track_quality(runs: DataFrame, absorbers: DataFrame, store: Store, interval:
 
 
 def _keep(figures: DataFrame, keys: list[str], store: Store, name: str, interval: str | None) -> StreamingQuery:
-    return sinks.start(figures, lambda changed: sinks.upsert(store, name, changed, keys), store, name, interval)
+    return sinks.start(figures, lambda changed: store.upsert(name, changed, keys), store, name, interval)

@@ -34,6 +34,25 @@ def test_appended_rows_may_bring_new_columns(spark, tmp_path):
     assert sorted(map(tuple, both.collect())) == [(0, "a", None), (1, None, 2.0)]
 
 
+def test_upserts_write_only_their_rows_and_are_merged_in_time(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    for batch in range(9):
+        rows = spark.range(1, numPartitions=1).selectExpr(f"nullif({batch % 3}, 0) AS key", f"{batch} AS batch")
+        latest = store.upsert("latest", rows, ["key"])
+    assert dict(latest.collect()) == {None: 6, 1: 7, 2: 8}
+    assert [spark.read.parquet(folder).count() for folder in store.folders("latest")] == [3, 1]
+
+
+def test_reading_some_studies_prunes_the_partitions_of_the_others(spark, tmp_path, capsys):
+    store, runs = Store(spark, tmp_path), spark.range(40).toDF("study_id")
+    store.write_by_study("runs", runs)
+    assert store.append("runs", runs).columns == ["study_id"]
+    some = store.read_studies("runs", runs.where("study_id = 7"))
+    some.explain("formatted")
+    assert capsys.readouterr().out.count("PartitionFilters: [isnotnull(study_bucket") == 2
+    assert some.where("study_id = 7").count() == 2 and some.count() < 40
+
+
 def test_scratch_space_is_the_sessions_shared_folder(spark, tmp_path):
     with session_options(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with session_options(spark, {"spark.checkpoint.dir": tmp_path}):
