@@ -3,10 +3,15 @@
 ``purpose`` separates the streams: the same row and seed give independent draws for different purposes.
 """
 
+import numpy as np
+
 from heliosweep.functions.sql import text
 
 SEED = 42
 
+# The increment and the multipliers of SplitMix64 (Steele, Lea and Flood, 2014).
+_SPLITMIX = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+
 
 def random_key(purpose: str, *keys: str, seed: int = SEED) -> str:
     """A uniform bigint. For a single bigint key the hash is one-to-one, so distinct ids never tie."""
@@ -20,3 +25,12 @@ def as_fraction(key: str) -> str:
 
 def uniform(purpose: str, *keys: str, seed: int = SEED) -> str:
     return as_fraction(random_key(purpose, *keys, seed=seed))
+
+
+def uniform_array(keys: np.ndarray, stream: int, seed: int = SEED) -> np.ndarray:
+    """Within a task: a number from 0 to below 1 for each key, independent between streams."""
+    increment, first, second = _SPLITMIX
+    mixed = keys.astype(np.uint64) * increment + (seed * first + (int(stream) + 1) * second) % 2**64
+    mixed = (mixed ^ mixed >> 30) * first
+    mixed = (mixed ^ mixed >> 27) * second
+    return (mixed >> 11).view(np.int64) * 2.0**-53

@@ -1,0 +1,122 @@
+"""Growing the lower parts of a forest's trees, each of which has a bounded number of rows."""
+
+import itertools
+from typing import NamedTuple
+
+import numpy as np
+
+from heliosweep.models.crowns import Crowns
+from heliosweep.models.trees import Tree
+
+_TARGET_LEVELS = 2**24
+
+
+class _Sample(NamedTuple):
+    rows: np.ndarray
+    runs: np.ndarray  # the different runs behind a draw, which is what a leaf's least size counts
+    times: np.ndarray
+    total: np.ndarray  # times the target's level
+
+
+class _Splits(NamedTuple):
+    nodes: np.ndarray
+    gains: np.ndarray
+    last_left: np.ndarray
+    first_right: np.ndarray
+
+
+class Grower:
+    """Grows branches on some settings. All nodes of a level are split together, with a sort per try."""
+
+    def __init__(self, x: np.ndarray, y: np.ndarray, n_runs: np.ndarray, min_leaf: int, n_tried: int):
+        self._y, self._n_runs, self._min_leaf, self._n_tried = y, n_runs, min_leaf, n_tried
+        self._varies = np.ptp(x, axis=0) > 0
+        # Feature f of row r is at f * n + r. Whole-numbered targets make all sums, and so all ties, exact.
+        self._values = x.T.ravel()
+        self._ranks = np.concatenate([np.unique(column, return_inverse=True)[1] for column in x.T])
+        self._levels = np.rint((y - y.min()) / (np.ptp(y) or 1) * _TARGET_LEVELS).astype(np.int64)
+
+    def grow(
+        self, crowns: Crowns, trees: np.ndarray, counts: np.ndarray, weight: float, rng: np.random.Generator
+    ) -> list[Tree]:
+        """Continue the crowns of some trees. ``counts`` says how often each of them draws each setting.
+
+        Parts of a crown that no draw reaches become leaves of value 0, since they are grown elsewhere.
+        """
+        (node, rows), times = np.nonzero(counts), counts[counts > 0]
+        sample = _Sample(rows, np.minimum(times, self._n_runs[rows]), times, times * self._levels[rows])
+        draws, ends_in = np.arange(len(rows)), np.empty(len(rows), dtype=np.intp)
+        owner, is_usable = np.arange(len(trees)), np.tile(self._varies, (len(trees), 1))
+        levels, n_above, in_crown = [], 0, trees
+        while len(owner):
+            ends_in[draws] = n_above + node
+            is_given = (crowns.feature[in_crown] >= 0) & (np.bincount(node, minlength=len(owner)) > 0)
+            free = np.flatnonzero(~is_given[node])
+            feature, threshold = self._split_level(sample, draws[free], node[free], is_usable, rng)
+            feature[is_given], threshold[is_given] = (part[in_crown[is_given]] for part in (crowns.feature, crowns.threshold))
+            below = np.where(is_given[:, None], crowns.left[in_crown, None] + [0, 1], in_crown[:, None])
+            in_crown = below[feature >= 0].ravel()
+            levels.append((owner, feature, threshold))
+            is_split, n_above = feature >= 0, n_above + len(owner)
+            staying = np.flatnonzero(is_split[node])
+            draws, node = draws[staying], node[staying]
+            goes_right = self._values[(feature * len(self._y))[node] + rows[draws]] > threshold[node]
+            node = (2 * is_split.cumsum() - 2)[node] + goes_right
+            owner, is_usable = owner[is_split].repeat(2), is_usable[is_split].repeat(2, axis=0)
+
+        owner, feature, value = map(np.concatenate, zip(*levels))
+        totals, sizes = (np.bincount(ends_in, tally, len(owner)) for tally in (times * self._y[rows], times))
+        value = np.where(feature < 0, weight * totals / np.maximum(sizes, 1), value)
+        members = np.split(owner.argsort(kind="stable"), np.bincount(owner).cumsum()[:-1])
+        return [Tree.in_level_order(feature[nodes], value[nodes], np.empty(0)) for nodes in members]
+
+    def _split_level(
+        self, sample: _Sample, draws: np.ndarray, node: np.ndarray, is_usable: np.ndarray, rng: np.random.Generator
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's feature (-1 for a leaf) and threshold. Features that fail are struck from ``is_usable``."""
+        n_nodes = len(is_usable)
+        feature, threshold, gain = np.full(n_nodes, -1), np.zeros(n_nodes), np.zeros(n_nodes)
+        untried = is_usable & (np.bincount(node, sample.runs[draws], n_nodes) >= 2 * self._min_leaf)[:, None]
+        # Each node tries its features in the order of random lots; a lot of 0 is spent.
+        lots, everywhere = untried * (1 + rng.random(untried.shape, dtype=np.float32)), np.arange(n_nodes)
+        for turn in itertools.count():
+            tried = lots.argmax(axis=1)
+            # Beyond the usual number, features are tried only where none has allowed a split yet.
+            is_trying = (lots[everywhere, tried] > 0) & ((turn < self._n_tried) | (feature < 0))
+            if not is_trying.any():
+                return feature, threshold
+            staying, starts = np.flatnonzero(is_trying[node]), tried * len(self._y)
+            draws, node = draws[staying], node[staying]
+            found = self._best_splits(sample, draws, node, starts)
+            lots[everywhere, tried] = 0
+            is_usable[is_trying, tried[is_trying]] = False
+            is_usable[found.nodes, tried[found.nodes]] = True
+            nodes, gains, *border = (column[found.gains > gain[found.nodes]] for column in found)
+            below, above = (self._values[starts[nodes] + rows] for rows in border)
+            middle = below / 2 + above / 2
+            feature[nodes], gain[nodes], threshold[nodes] = tried[nodes], gains, np.where(middle < above, middle, below)
+
+    def _best_splits(self, sample: _Sample, draws: np.ndarray, node: np.ndarray, starts: np.ndarray) -> _Splits:
+        """For each node that can split on the feature at ``starts``, the split that removes most variance."""
+        # Node, rank of the value and draw share one integer, which sorts faster than any indirect sort.
+        bits = max(len(self._y), len(sample.rows)).bit_length()
+        keys = np.sort(node << 2 * bits | self._ranks[starts[node] + sample.rows[draws]] << bits | draws)
+        draws, keys = keys & (1 << bits) - 1, keys >> bits
+        # From here on, an entry stands for all draws of a node that have the same value.
+        ends = np.append(np.flatnonzero(keys[1:] != keys[:-1]), len(keys) - 1)
+        node = keys[ends] >> bits
+        lasts = np.append(np.flatnonzero(node[1:] != node[:-1]), len(node) - 1)
+        firsts = np.append(0, lasts[:-1] + 1)
+        group = np.repeat(np.arange(len(lasts)), lasts + 1 - firsts)
+
+        def sides(tally: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            through = tally[draws].cumsum()[ends]
+            totals = through[lasts]
+            return through - np.append(0, totals[:-1])[group], totals[group] - through
+
+        (n_left, n_right), (w_left, w_right), (y_left, y_right) = map(sides, (sample.runs, sample.times, sample.total))
+        gap = y_left / w_left - y_right / np.maximum(w_right, 1)
+        gains = gap * gap * w_left * w_right * (np.minimum(n_left, n_right) >= self._min_leaf)
+        best = np.flatnonzero((gains == np.maximum.reduceat(gains, firsts)[group]) & (gains > 0))
+        best = best[np.diff(node[best], prepend=-1) > 0]
+        return _Splits(node[best], gains[best], sample.rows[draws[ends[best]]], sample.rows[draws[ends[best] + 1]])

@@ -1,0 +1,156 @@
+"""The upper levels of a forest's trees, whose nodes have too many rows for one task.
+
+Each such node draws its features and divides its range on them into bins. Slices tally the rows of the tree's own
+bootstrap sample, Spark adds the tallies up, and the border with the highest gain in variance becomes the split.
+"""
+
+import math
+from typing import NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+
+from heliosweep.functions.draws import uniform_array
+from heliosweep.operators.kernels import Columns
+
+CROWNS = """
+    tree array<int>, feature array<int>, threshold array<double>, left array<int>, size array<bigint>,
+    tries array<int>, lo array<double>, hi array<double>"""
+
+_BINS = 32
+# A try that finds no split narrows the node's range to a bin. So many of them exhaust the precision of any range.
+_MOST_NARROWINGS = 12
+# Up to this mean, bootstrap counts are Poisson numbers; above it, they are uniform with the same mean and variance.
+_POISSON_LIMIT = 30
+
+
+class Crowns(NamedTuple):
+    """Arrays over the nodes of a grove's trees. The roots come first, and a right child follows its left sibling."""
+
+    tree: np.ndarray  # the number in the forest of the node's tree
+    feature: np.ndarray  # -1 at a tip, below which a branch grows
+    threshold: np.ndarray
+    left: np.ndarray
+    size: np.ndarray  # the drawn settings that reach the node; for a root, all settings
+    tries: np.ndarray  # the features that the node has tried without finding a split
+    lo: np.ndarray  # per node and feature, the range in which splits are sought; NaN for a feature without values
+    hi: np.ndarray
+
+    @classmethod
+    def read(cls, row: pa.Table) -> Self:
+        *columns, lo, hi = (row[name][0].values.to_numpy(zero_copy_only=False) for name in cls._fields)
+        return cls(*columns, lo.reshape(len(columns[0]), -1), hi.reshape(len(columns[0]), -1))
+
+    def columns(self) -> Columns:
+        return {name: [values.ravel()] for name, values in self._asdict().items()}
+
+    @property
+    def roots(self) -> np.ndarray:
+        return np.arange(len(self.tree) - 2 * np.count_nonzero(self.feature >= 0))
+
+    @property
+    def n_tried(self) -> int:
+        """A split chooses among the square root of the number of features that have values."""
+        return max(1, math.isqrt(np.count_nonzero(~np.isnan(self.lo[0]))))
+
+    def crowded(self, limit: int) -> np.ndarray:
+        """The tips that are still too large for a branch."""
+        has_hope = (self.tries < _MOST_NARROWINGS * self.lo.shape[1]) & (self.hi > self.lo).any(axis=1)
+        return np.flatnonzero((self.feature < 0) & (self.size > limit) & has_hope)
+
+    def tips(self, root: int, x: np.ndarray) -> np.ndarray:
+        """The tip that each row reaches in one tree."""
+        node, rows = np.full(len(x), root), np.arange(len(x))
+        while len(rows := rows[self.feature[node[rows]] >= 0]):
+            here = node[rows]
+            node[rows] = self.left[here] + (x[rows, self.feature[here]] > self.threshold[here])
+        return node
+
+    def bundles(self, capacity: int) -> np.ndarray:
+        """For each tip, the task in which its branch grows. Tips fill tasks tree by tree."""
+        order = np.argsort(self.tree, kind="stable")
+        load = (self.size * (self.feature < 0))[order]
+        numbers = np.empty(len(order), dtype=np.intp)
+        numbers[order] = (load.cumsum() - load) // capacity
+        return numbers
+
+    def tally(self, nodes: np.ndarray, settings: "Settings", levels: np.ndarray, seed: int) -> np.ndarray:
+        """Settings, draws and summed target ``levels``, by node, tried feature and bin."""
+        tried, place = self._tried(nodes, seed), np.full(len(self.tree), -1)
+        place[nodes] = np.arange(len(nodes))
+        lo, width = self._bins(nodes, tried)
+        totals = np.zeros((3, tried.size * _BINS))
+        for root in self.roots[np.isin(self.tree[self.roots], self.tree[nodes])]:
+            times = settings.bootstrap(self.tree[root], seed)
+            rows = np.flatnonzero(times)
+            node = place[self.tips(root, settings.x[rows])]
+            rows, node = rows[node >= 0], node[node >= 0]
+            for turn in range(tried.shape[1]):
+                slot = node * tried.shape[1] + turn
+                cells = slot * _BINS + _bin(settings.x[rows, tried.take(slot)], lo.take(slot), width.take(slot))
+                for total, amounts in zip(totals, (1.0, times[rows].astype(float), times[rows] * levels[rows])):
+                    np.add.at(total, cells, amounts)
+        return totals
+
+    def split(self, nodes: np.ndarray, totals: np.ndarray, min_leaf: int, seed: int) -> Self:
+        """The crowns with the best split at each of the nodes, or narrower ranges where none is allowed."""
+        tried = self._tried(nodes, seed)
+        start, width = self._bins(nodes, tried)
+        lefts = totals.reshape(3, *tried.shape, _BINS).cumsum(axis=3)
+        (n_left, w_left, y_left), (n_right, w_right, y_right) = lefts, lefts[..., -1:] - lefts
+        gap = y_left / np.maximum(w_left, 1) - y_right / np.maximum(w_right, 1)
+        # The small constant lets a node with a constant target halve, since it is too large to stay as it is.
+        gain = (gap * gap + 1e-9) * w_left * w_right * (np.minimum(n_left, n_right) >= min_leaf)
+
+        lo, hi, tries = self.lo.copy(), self.hi.copy(), self.tries.copy()
+        lo[nodes[:, None], tried] = start + width * (n_left < min_leaf).sum(axis=2)
+        hi[nodes[:, None], tried] = start + width * ((n_right >= min_leaf).sum(axis=2) + 1)
+        tries[nodes] += tried.shape[1]
+
+        found = np.flatnonzero(gain.max(axis=(1, 2)) > 0)
+        turn, cut = np.divmod(gain.reshape(len(nodes), -1).argmax(axis=1)[found], _BINS)
+        parents, children = nodes[found], len(self.tree) + 2 * np.arange(len(found))
+        copied = np.append(np.arange(len(self.tree)), parents.repeat(2))
+        grown = Crowns(*(column[copied] for column in self._replace(lo=lo, hi=hi, tries=tries)))
+        feature, threshold = tried[found, turn], start[found, turn] + width[found, turn] * (cut + 1)
+        grown.feature[parents], grown.threshold[parents], grown.left[parents] = feature, threshold, children
+        grown.size[children], grown.size[children + 1] = n_left[found, turn, cut], n_right[found, turn, cut]
+        grown.hi[children, feature] = grown.lo[children + 1, feature] = threshold
+        grown.tries[len(self.tree) :] = 0
+        return grown
+
+    def _tried(self, nodes: np.ndarray, seed: int) -> np.ndarray:
+        """The next features of each node, in its own random order of those that can vary."""
+        n_features = self.lo.shape[1]
+        lots = uniform_array(nodes[:, None] * n_features + np.arange(n_features), -2 - self.tree[0], seed)
+        varies = self.hi[nodes] > self.lo[nodes]
+        turns = (self.tries[nodes, None] + np.arange(self.n_tried)) % varies.sum(axis=1, keepdims=True)
+        return np.take_along_axis(np.argsort(lots - varies, axis=1), turns, axis=1)
+
+    def _bins(self, nodes: np.ndarray, tried: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        lo, hi = self.lo[nodes[:, None], tried], self.hi[nodes[:, None], tried]
+        return lo, hi / _BINS - lo / _BINS
+
+
+class Settings(NamedTuple):
+    """Runs with equal features as one row, named after the first of them."""
+
+    run_ids: np.ndarray
+    x: np.ndarray
+    y: np.ndarray
+    n_runs: np.ndarray
+
+    def bootstrap(self, tree: int, seed: int) -> np.ndarray:
+        """How often a tree draws each setting. It depends on nothing else, so every task draws alike."""
+        lots = uniform_array(self.run_ids, tree, seed)
+        times = np.rint(self.n_runs + (lots - 0.5) * np.sqrt(12 * self.n_runs)).astype(np.int64)
+        for mean in np.flatnonzero(np.bincount(np.minimum(self.n_runs, _POISSON_LIMIT + 1))[: _POISSON_LIMIT + 1]):
+            chances = np.cumprod(np.append(math.exp(-mean), mean / np.arange(1, 2 * mean + 12)))
+            times[self.n_runs == mean] = np.searchsorted(chances.cumsum(), lots[self.n_runs == mean])
+        return times
+
+
+def _bin(values: np.ndarray, lo: np.ndarray, width: np.ndarray) -> np.ndarray:
+    """The first bin whose upper border ``lo + width * (bin + 1)`` a value does not exceed, or the last."""
+    guess = np.rint((values - lo) / np.where(width > 0, width, 1)).clip(1, _BINS - 1)
+    return (guess - (values <= lo + width * guess)).astype(np.intp)

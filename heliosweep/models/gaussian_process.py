@@ -12,8 +12,9 @@ from functools import cache, lru_cache
 import numpy as np
 
 from heliosweep.functions import acquisition
+from heliosweep.functions.acquisition import Exploration
 
-NOISE = 1e-4
+NOISE = Exploration.noise
 # Length scale and amplitude lie between e^-3 and e^3; tuning starts from the whole exponents.
 LOG_LIMIT = 3
 LOG_GRID = tuple(itertools.product(range(-LOG_LIMIT, LOG_LIMIT + 1), repeat=2))
@@ -51,10 +52,12 @@ def matern(distance: np.ndarray, length_scale: float, amplitude: float = 1.0) ->
 class Process:
     """The posterior given some observations."""
 
-    def __init__(self, points: np.ndarray, values: np.ndarray, length_scale: float = 1.0, amplitude: float = 1.0):
-        self.points, self.length_scale, self.amplitude = points, length_scale, amplitude
+    def __init__(
+        self, points: np.ndarray, values: np.ndarray, length_scale: float, amplitude: float, noise: float = NOISE
+    ):
+        self.points, self.length_scale, self.amplitude, self.noise = points, length_scale, amplitude, noise
         self.best = values.max()
-        covariance = self.prior(points, points) + NOISE * np.eye(len(points))
+        covariance = self.prior(points, points) + noise * np.eye(len(points))
         whitener = _invert_lower(np.linalg.cholesky(covariance))
         self.weights = whitener @ values
         # Bands of rows without their trailing zeros halve the work of every prediction.
@@ -76,6 +79,37 @@ class Process:
         return mean, np.sqrt(np.maximum(self.amplitude**2 - explained, 0))
 
 
+class SparseProcess:
+    """The posterior given any number of runs, with a process's observations as inducing points.
+
+    This is the DTC model of Quiñonero-Candela and Rasmussen (2005). ``gram`` is the sum of `gram_of` over the runs.
+    """
+
+    def __init__(self, inducing: Process, gram: np.ndarray):
+        self._inducing, gram = inducing, gram.reshape(-1, len(inducing.points))
+        strengths, directions = np.linalg.eigh(gram[:-1])
+        self._root = directions / np.sqrt(np.maximum(strengths, 0) + inducing.noise)
+        self._weights = self._root @ (self._root.T @ gram[-1])
+
+    @staticmethod
+    def gram_of(inducing: Process, points: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Some runs' Gram matrix and moments in whitened coordinates, which keep the final solve well conditioned."""
+        total = np.zeros((len(inducing.points) + 1, len(inducing.points)))
+        for block in inducing.whiten(points):
+            total += np.vstack([block.T, values[: len(block)]]) @ block
+            values = values[len(block) :]
+        return total.ravel()
+
+    def predict(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        prior, noise = self._inducing.amplitude**2, self._inducing.noise
+        blocks = [
+            (v @ self._weights, prior - (v * v).sum(axis=1) + noise * ((v @ self._root) ** 2).sum(axis=1))
+            for v in self._inducing.whiten(points)
+        ]
+        mean, variance = map(np.concatenate, zip(*blocks))
+        return mean, np.sqrt(np.maximum(variance, 0))
+
+
 class Belief:
     """The posterior at fixed points, updated by one rank per new observation instead of being refitted."""
 
@@ -87,13 +121,13 @@ class Belief:
         self._variance = process.amplitude**2 - np.einsum("ij,ij->j", known, known)
         self.best, self.settings = process.best, (process.length_scale, process.amplitude)
 
-    def scores(self, rule: str) -> np.ndarray:
-        return score(rule, self._mean, np.sqrt(np.maximum(self._variance, 0)), self.best)
+    def scores(self, rule: str, exploration: Exploration) -> np.ndarray:
+        return score(rule, self._mean, np.sqrt(np.maximum(self._variance, 0)), self.best, exploration)
 
     def observe(self, index: int, value: float) -> None:
         known = self._whitened[: self._rank]
         covariance = self._process.prior(self._points[[index]], self._points)[0] - known[:, index] @ known
-        scale = math.sqrt(self._variance[index] + NOISE)
+        scale = math.sqrt(max(self._variance[index], 0) + self._process.noise)
         self._whitened[self._rank] = row = covariance / scale
         self._mean += row * ((value - self._mean[index]) / scale)
         self._variance -= row * row
@@ -101,12 +135,14 @@ class Belief:
         self.best = max(self.best, value)
 
 
-def score(rule: str, mean: np.ndarray, std: np.ndarray, best: float) -> np.ndarray:
+def score(
+    rule: str, mean: np.ndarray, std: np.ndarray, best: float, exploration: Exploration = Exploration()
+) -> np.ndarray:
     """The rules of ``functions.acquisition`` on arrays, for searches that pick many times within a task."""
     if rule == "ucb":
-        return mean + acquisition.CONFIDENCE * std
+        return mean + exploration.confidence * std
     is_open = std > acquisition.CERTAIN_STD
-    z = np.divide(mean - best - acquisition.MARGIN, std, out=np.zeros_like(mean), where=is_open)
+    z = np.divide(mean - best - exploration.margin, std, out=np.zeros_like(mean), where=is_open)
     distance, bell = np.minimum(np.abs(z), acquisition.TAIL_END), np.exp(-0.5 * z * z)
     tail = bell * np.polyval(acquisition.TAIL_NUMERATOR, distance) / np.polyval(acquisition.TAIL_DENOMINATOR, distance)
     probability = np.where(z > 0, 1 - tail, tail)
@@ -115,20 +151,20 @@ def score(rule: str, mean: np.ndarray, std: np.ndarray, best: float) -> np.ndarr
     return is_open * std * np.maximum(z * probability + bell / math.sqrt(2 * math.pi), 0)
 
 
-def likelihood(points: np.ndarray, values: np.ndarray) -> Callable[[float, float], float]:
+def likelihood(points: np.ndarray, values: np.ndarray, noise: float = NOISE) -> Callable[[float, float], float]:
     """The log marginal likelihood as a function of the logarithms of length scale and amplitude."""
     # Differences, unlike the quicker ``distances``, put equal points at exactly 0, which the fit term is sensitive to.
     n, apart = len(values), np.sqrt(sum((axis[:, None] - axis) ** 2 for axis in points.T))
     correlation = lru_cache(3)(lambda log_length: matern(apart, math.exp(log_length)))
     # With the values as an extra row, the factor's last row is L⁻¹y, and no system needs solving.
     bordered = np.empty((n + 1, n + 1))
-    bordered[n] = bordered[:, n] = np.append(values, 2 * (values @ values) / NOISE + 1)
+    bordered[n] = bordered[:, n] = np.append(values, 2 * (values @ values) / noise + 1)
 
     @cache
     def at(log_length: float, log_amplitude: float) -> float:
         variance = math.exp(2 * log_amplitude)
         np.multiply(correlation(log_length), variance, out=bordered[:n, :n])
-        np.fill_diagonal(bordered[:n, :n], variance + NOISE)
+        np.fill_diagonal(bordered[:n, :n], variance + noise)
         factor = np.linalg.cholesky(bordered.T)
         fit, complexity = factor[n, :n] @ factor[n, :n] / 2, np.log(factor.diagonal()[:n]).sum()
         return float(-fit - complexity - n * math.log(2 * math.pi) / 2)
@@ -143,12 +179,12 @@ class Tuner:
     ceiling on every grid point, and those that cannot have caught up are not evaluated again.
     """
 
-    def __init__(self):
-        self._ceilings = dict.fromkeys(LOG_GRID, math.inf)
+    def __init__(self, noise: float = NOISE):
+        self._noise, self._ceilings = noise, dict.fromkeys(LOG_GRID, math.inf)
 
     def tune(self, points: np.ndarray, values: np.ndarray, start: tuple[float, float]) -> tuple[float, float]:
-        at = likelihood(points, values)
-        allowance = -len(values) * math.log(2 * math.pi * NOISE) / 2
+        at = likelihood(points, values, self._noise)
+        allowance = -len(values) * math.log(2 * math.pi * self._noise) / 2
         best = np.log(start).clip(-LOG_LIMIT, LOG_LIMIT)
         for node in LOG_GRID:
             if self._ceilings[node] + allowance > at(*best):

@@ -9,6 +9,8 @@ import pyarrow as pa
 from heliosweep.operators.kernels import Columns
 
 TREE = "feature array<int>, left array<int>, right array<int>, value array<double>, cover array<double>"
+# A row holds a whole tree, so row groups are kept small enough for readers that load one at a time.
+WIDE_ROWS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 4, "parquet.enable.dictionary": False}
 
 _LEVELS_AT_ONCE = 6
 

@@ -50,19 +50,6 @@ class Cells:
             crowded = levels[-1].attach(placed, row_id="point").where("axis IS NOT NULL")
             placed = crowded.select(*keys, "point", *named(cell=_child(_part("point[axis]"))))
 
-    @classmethod
-    def from_frame(cls, saved: DataFrame, keys: Sequence[str]) -> Self:
-        depth = saved.selectExpr("coalesce(max(level), 0)").first()[0]
-        return cls(list(keys), [Lookup.of(saved.where(f"level = {i}"), [*keys, "cell"]) for i in range(depth + 1)])
-
-    @property
-    def n_cells(self) -> int:
-        return sum(level.n_rows for level in self.levels)
-
-    @property
-    def is_cut(self) -> bool:
-        return len(self.levels) > 1
-
     def to_frame(self) -> DataFrame:
         return union_all(level.frame for level in self.levels)
 
