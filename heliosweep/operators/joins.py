@@ -39,6 +39,10 @@ class Lookup:
             return rows.join(self.frame, self.keys, how)
         return salted_join(rows, self.frame, self.keys, how, row_id)
 
+    def attach_to_costly(self, rows: DataFrame, row_id: str) -> DataFrame:
+        """``attach`` for rows that must not be computed twice, as finding their hot keys would otherwise do."""
+        return self.attach(rows if self.n_rows <= BROADCAST_ROWS.of(rows) else materialise(rows), row_id=row_id)
+
 
 def attach_table(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: str = "run_id") -> DataFrame:
     """Left-join a stored dimension table. If it has fewer bytes than the row limit, it needs no counting."""

@@ -35,11 +35,6 @@ class Limit:
 SLICE_ROWS = Limit("spark.heliosweep.sliceRows", 20_000)
 # Rows up to which a lookup table is broadcast; larger ones are joined with salted keys.
 BROADCAST_ROWS = Limit("spark.heliosweep.broadcastRows", 200_000)
-# Rows up to which a boosted model is fitted inside a task; larger sets go to Spark ML. Up to
-# this size (about 150 MB), one core is done before Spark ML has scheduled its thousands of jobs.
-TASK_FIT_ROWS = Limit("spark.heliosweep.taskFitRows", 2_000_000)
-# Bytes up to which a file is parsed by the task that read it; records of larger files are dealt out.
-TASK_FILE_BYTES = Limit("spark.heliosweep.taskFileBytes", 4 << 20)
 # Observed runs per study that an exact Gaussian process accepts; its memory grows with their square.
 OBSERVED_RUNS = Limit("spark.heliosweep.observedRuns", 10_000)
 

@@ -1,5 +1,6 @@
 """Raw files: unpacking them from an archive table, reading them, and cutting them into records."""
 
+import logging
 import math
 import uuid
 from collections.abc import Iterator
@@ -10,15 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from heliosweep.functions.sql import named, text
-from heliosweep.runtime import TASK_FILE_BYTES, spread
+from heliosweep.runtime import materialise, parallelism, ship_package, spread
 from heliosweep.sources.filesystem import Location, literal_path
 
 _FILES_PER_FOLDER = 10_000
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# The names that Spark passes over. It takes those with an equals sign for partitions.
+_HIDDEN_NAME = "/([.]|_[^/=]*(/|$))"
+_ENTRY = "root string, prefix string, below string, is_folder boolean, modified bigint, length bigint"
 
 # The id in the name of a file written by ``unpack``.
 UNPACKED_ID = r"try_cast(regexp_extract(path, r'/(-?\d+)\.[^./]*\z') AS BIGINT)"
 
+log = logging.getLogger(__name__)
+
 
 def unpack(archive: DataFrame, file_id: str, extension: str, folder: str) -> int:
     """Write each row's ``content`` to a file ``<id><extension>`` below ``folder``; returns their number.
@@ -28,8 +34,7 @@ def unpack(archive: DataFrame, file_id: str, extension: str, folder: str) -> int
     """
     target = Location(archive.sparkSession, folder)
     target.make_folder()
-    # Arrow knows Hadoop's object store connector by its plain scheme.
-    uri = target.uri().replace("s3a://", "s3://", 1)
+    uri = _arrow_uri(target)
     n_folders = max(1, math.ceil(archive.count() / _FILES_PER_FOLDER))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,11 +57,70 @@ def unpack(archive: DataFrame, file_id: str, extension: str, folder: str) -> int
 
 
 def read_files(spark: SparkSession, paths: list[str], pattern: str) -> DataFrame:
-    """One row per non-empty file in or below ``paths`` whose name matches the pattern."""
+    """One row per non-empty file in or below ``paths`` whose name matches the pattern.
+
+    Like all Spark readers, this passes over files and folders whose names start with a dot or an underscore.
+    """
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
     return reader.schema(_FILE_SCHEMA).load([literal_path(path) for path in paths])
 
 
+def read_every_file(spark: SparkSession, paths: list[str], extension: str) -> DataFrame:
+    """One row per file with the extension in or below ``paths``, whatever its name or size."""
+    return read_files(spark, paths, f"*{extension}").union(overlooked_files(spark, paths, extension))
+
+
+def overlooked_files(spark: SparkSession, paths: list[str], extension: str) -> DataFrame:
+    """The files that ``read_files`` passes over, in its form. Executors list the folders, a level at a time."""
+    ship_package(spark)
+    roots = [Location(spark, path) for path in paths]
+    starts = [(_arrow_uri(root), root.spelling(), "", True, 0, 0) for root in roots if _is_reachable(root)]
+    level = spark.createDataFrame(starts, _ENTRY)
+    found = level.limit(0)
+    while not (folders := level.where("is_folder")).isEmpty():
+        level = materialise(folders.repartition(parallelism(folders)).mapInArrow(_list_folders, _ENTRY))
+        found = found.union(level.where("NOT is_folder"))
+    is_hidden = f"if(below = '', concat('/', substring_index(prefix, '/', -1)), below) RLIKE '{_HIDDEN_NAME}'"
+    wanted = found.where(f"{has_extension('concat(prefix, below)', extension)} AND (length = 0 OR {is_hidden})")
+    contents = wanted.repartition(parallelism(wanted)).mapInArrow(_read_entries, f"{_ENTRY}, content binary")
+    described = named(path="concat(prefix, below)", modificationTime="timestamp_millis(modified)")
+    return materialise(contents.select(*described, "length", "content"))
+
+
+def _arrow_uri(location: Location) -> str:
+    """Arrow knows Hadoop's object store connector by its plain scheme."""
+    return location.uri().replace("s3a://", "s3://", 1)
+
+
+def _is_reachable(location: Location) -> bool:
+    try:
+        pyarrow.fs.FileSystem.from_uri(_arrow_uri(location))
+    except (OSError, pa.ArrowException) as error:
+        log.warning("Cannot look for empty files or names with a leading . or _ in %s: %s", location.uri(), error)
+        return False
+    return True
+
+
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries of each folder. A path that turns out to be a file is its own only entry."""
+    for batch in batches:
+        for folder in batch.to_pylist():
+            files, root = pyarrow.fs.FileSystem.from_uri(folder["root"])
+            itself = files.get_file_info(root + folder["below"])
+            entries = [itself] if itself.is_file else files.get_file_info(pyarrow.fs.FileSelector(itself.path))
+            facts = ((e.path[len(root) :], not e.is_file, (e.mtime_ns or 0) // 10**6, e.size) for e in entries if e.type)
+            rows = [folder | dict(zip(("below", "is_folder", "modified", "length"), fact)) for fact in facts]
+            yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+
+def _read_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for place, entry in enumerate(batch.to_pylist()):
+            files, root = pyarrow.fs.FileSystem.from_uri(entry["root"])
+            with files.open_input_file(root + entry["below"]) as stream:
+                yield batch.slice(place, 1).append_column("content", pa.array([stream.read()]))
+
+
 def watch_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int = 10_000) -> DataFrame:
     """``read_files`` as a stream of the files that arrive below a folder."""
     reader = file_stream(spark, files_per_batch).options(pathGlobFilter=pattern, recursiveFileLookup=True)
@@ -71,17 +135,11 @@ def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
 def cut_records(files: DataFrame, pieces: str) -> DataFrame:
     """One row per element of the array ``pieces`` but the first, as ``record_no`` (from 1) and ``record``.
 
-    ``files`` has ``content`` and ``length``; its other columns are kept. The records of ordinary files
-    stay in the task that read them. Those of large files are dealt out, so that no task parses one alone.
+    ``files`` has ``content`` and ``length``; its other columns are kept. Records stay in the task that read their
+    file, so raw text is read once and never shuffled.
     """
     kept = [name for name in files.columns if name not in ("content", "length")]
-    limit = TASK_FILE_BYTES.of(files)
-
-    def cut(size: str) -> DataFrame:
-        records = files.where(size).selectExpr(*kept, f"posexplode({pieces}) AS (record_no, record)")
-        return records.where("record_no > 0")
-
-    return cut(f"length <= {limit}").unionByName(cut(f"length > {limit}").repartition(kept[0], "record_no"))
+    return files.selectExpr(*kept, f"posexplode({pieces}) AS (record_no, record)").where("record_no > 0")
 
 
 def has_extension(path: str, extension: str) -> str:

@@ -21,6 +21,10 @@ class Location:
     def uri(self) -> str:
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
+    def spelling(self) -> str:
+        """The path as the reader of binary files gives it."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

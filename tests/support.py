@@ -20,7 +20,7 @@ from heliosweep.plans import sql
 from heliosweep.schema import PARAMETERS, numbered
 from heliosweep.sources.tables import SCHEMAS
 
-TIGHT_LIMITS = {runtime.SLICE_ROWS.key: 48, runtime.TASK_FILE_BYTES.key: 1_000}
+TIGHT_LIMITS = {runtime.SLICE_ROWS.key: 48}
 NO_BROADCASTS = {runtime.BROADCAST_ROWS.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 # The ``tables`` fixture runs these two variants only with --thorough, unless a test has one of the marks below.

@@ -28,7 +28,7 @@ def test_ingest_writes_all_parameters_and_reports_problems(odd, tmp_path, caplog
     assert_same_rows(to_pandas(store.read("quarantine"))[columns], rejected.rename(columns={"block": "text"})[columns])
 
     exported = pd.concat(map(pd.read_csv, sorted(tmp_path.glob("parsed_csv/*/*.csv"))))
-    assert len(exported) == n_rows and exported.set_index(["file_id", "step"]).index.is_monotonic_increasing
+    assert len(exported) == n_rows and exported.groupby("file_id").step.is_monotonic_increasing.all()
 
 
 def test_files_and_folders_are_discovered(spark, tmp_path):
@@ -39,19 +39,24 @@ def test_files_and_folders_are_discovered(spark, tmp_path):
         "in [1]/other.IV": block(1),
         "single.iv": block(7),
         "unlisted.iv": block(8),
+        "_b.iv": block(3),
+        "in [1]/_old é/c.iv": block(4),
+        "in [1]/.d.iv": block(5),
     }
     for name, content in contents.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content.encode("latin-1"))
-    paths = [tmp_path / name for name in ("in [1]", "single.iv", "gone.iv", "single.iv")]
+    paths = [tmp_path / name for name in ("in [1]", "single.iv", "gone.iv", "single.iv", "_b.iv")]
     store = Store(spark, tmp_path / "out {1}")
     parsed = to_pandas(ingest.ingest(deliveries.discover(spark, paths, absorber="Aa"), store))
 
     rows = parsed.sort_values(["file_id", "block_no"])[["source_file", "step"]]
-    assert rows.values.tolist() == [["b+c v1.2%", 2], ["b+c v1.2%", 1], ["a", 1], ["single", 7]]
+    hidden = [["_b", 3], [".d", 5], ["c", 4]]
+    assert rows.values.tolist() == [*hidden, ["b+c v1.2%", 2], ["b+c v1.2%", 1], ["a", 1], ["single", 7]]
     assert set(parsed.absorber) == {"Aa"} and set(parsed.absorber_thickness_um) == {0.5}
     report = {row.file_path.rpartition("/")[2]: row.status for row in store.read("file_report").collect()}
-    assert report == {"b+c v1.2%.iv": "ok", "a.iv": "ok", "single.iv": "ok", "empty.iv": "no_data", "gone.iv": "absent"}
+    fine = dict.fromkeys(["b+c v1.2%.iv", "a.iv", "single.iv", "_b.iv", "c.iv", ".d.iv"], "ok")
+    assert report == fine | {"empty.iv": "no_data", "gone.iv": "absent"}
 
 
 def test_finding_no_file_is_an_error(spark, tmp_path):

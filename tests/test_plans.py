@@ -3,6 +3,9 @@
 import pytest
 
 from heliosweep.plans.catalog import QUERIES
+from heliosweep.sources.deliveries import through_folder
+from heliosweep.sources.tables import read_table
+from tests.support import NO_BROADCASTS, assert_same_rows, session_options
 
 IN_PYTHON = ("EvalPython", "InArrow", "InPandas")
 ALL_PAIRS = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -34,6 +37,21 @@ def test_top_rows_are_pruned_before_the_shuffle(plan_of):
     assert "TakeOrderedAndProject" in plan_of("plot_subsample")
 
 
-def test_each_metric_is_searched_once_per_block(plan_of):
-    """Once in the branch for ordinary files and once in that for large ones, at most."""
-    assert plan_of("iv_parameter_values").count("J_MPP") <= 2
+@pytest.mark.parametrize("options", [{}, NO_BROADCASTS], ids=["small", "large"])
+def test_raw_files_are_read_and_searched_once(spark, plan_of, options):
+    with session_options(spark, options):
+        plan = plan_of("iv_parameter_values")
+    assert plan.count("content:binary") == 1 and plan.count("J_MPP") == 1
+
+
+def test_blocks_are_parsed_before_their_hot_keys_are_counted(odd, tmp_path, capsys):
+    with session_options(odd.spark, NO_BROADCASTS):
+        through_folder(read_table(odd.spark, odd.folder, "iv_files"), str(tmp_path)).blocks.explain()
+    assert "content" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("name", ["iv_blocks", "factorial_design", "target_profile"])
+def test_generated_code_gives_the_same_results(odd, name):
+    options = {"spark.sql.codegen.factoryMode": "CODEGEN_ONLY", "spark.sql.codegen.wholeStage": True}
+    with session_options(odd.spark, options | {"spark.sql.codegen.fallback": False}):
+        assert_same_rows(odd.run(QUERIES[name]), odd.stated(name))
