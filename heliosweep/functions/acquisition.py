@@ -1,16 +1,14 @@
 """Acquisition rules: how much a candidate is worth evaluating, given a predicted mean and deviation."""
 
 import math
+from dataclasses import dataclass
 
 from heliosweep.functions.numbers import clip
 from heliosweep.functions.sql import double
 
 ACQUISITIONS = ("ei", "ucb", "p_improve")
 
-# The gain below which nothing counts as an improvement, the width of the 99 percent confidence bound,
-# and the deviation up to which a prediction counts as certain.
-MARGIN = 0.01
-CONFIDENCE = 2.576
+# The deviation up to which a prediction counts as certain.
 CERTAIN_STD = 1e-8
 
 # Rational approximation of the normal tail, highest power first (Hart, Computer Approximations, 1968).
@@ -37,6 +35,23 @@ TAIL_DENOMINATOR = (
 TAIL_END = 37.0
 
 
+@dataclass(frozen=True)
+class Exploration:
+    """How a search weighs what it knows against what it does not.
+
+    A gain below ``margin`` is no improvement, ``confidence`` is the width of the upper bound in deviations (by default
+    that of 99 percent), and ``noise`` is the variance that the model allows each observation.
+    """
+
+    margin: float = 0.01
+    confidence: float = 2.576
+    noise: float = 1e-4
+
+    def __post_init__(self):
+        if not self.noise > 0:
+            raise ValueError(f"The noise must be positive, or repeated settings cannot be modelled; got {self.noise}")
+
+
 def normal_pdf(z: str) -> str:
     return f"(exp(-0.5D * {z} * {z}) / {double(math.sqrt(2 * math.pi))})"
 
@@ -48,22 +63,22 @@ def normal_cdf(z: str) -> str:
     return f"abs(if({z} > 0, 1D, 0D) - exp(-0.5D * {z} * {z}) * {ratio})"
 
 
-def probability_of_improvement(mean: str, std: str, best: str) -> str:
-    return normal_cdf(_standard_gain(mean, std, best))
+def probability_of_improvement(mean: str, std: str, best: str, margin: float = Exploration.margin) -> str:
+    return normal_cdf(_standard_gain(mean, std, best, margin))
 
 
-def expected_improvement(mean: str, std: str, best: str) -> str:
-    z = _standard_gain(mean, std, best)
+def expected_improvement(mean: str, std: str, best: str, margin: float = Exploration.margin) -> str:
+    z = _standard_gain(mean, std, best, margin)
     per_deviation = f"greatest({z} * {normal_cdf(z)} + {normal_pdf(z)}, 0D)"
     return f"(if({std} <= {double(CERTAIN_STD)}, 0D, {std}) * {per_deviation})"
 
 
-def upper_confidence_bound(mean: str, std: str) -> str:
-    return f"({mean} + {double(CONFIDENCE)} * {std})"
+def upper_confidence_bound(mean: str, std: str, confidence: float = Exploration.confidence) -> str:
+    return f"({mean} + {double(confidence)} * {std})"
 
 
-def _standard_gain(mean: str, std: str, best: str) -> str:
-    return f"if({std} <= {double(CERTAIN_STD)}, 0D, ({mean} - {best} - {double(MARGIN)}) / {std})"
+def _standard_gain(mean: str, std: str, best: str, margin: float) -> str:
+    return f"if({std} <= {double(CERTAIN_STD)}, 0D, ({mean} - {best} - {double(margin)}) / {std})"
 
 
 def _polynomial(coefficients: tuple[float, ...], x: str) -> str:

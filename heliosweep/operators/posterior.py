@@ -4,7 +4,8 @@ A study has few observed runs but any number of candidates. Candidates are there
 each slice meets its study's observations in a task that fits the model and scores the slice.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -13,9 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from heliosweep.functions import acquisition
+from heliosweep.functions.acquisition import Exploration
 from heliosweep.functions.draws import SEED
 from heliosweep.functions.sql import named
-from heliosweep.models.gaussian_process import LOG_GRID, NOISE, Process, Tuner, likelihood, score
+from heliosweep.models.gaussian_process import LOG_GRID, Process, SparseProcess, Tuner, likelihood, score
+from heliosweep.operators.joins import Lookup, union_all
 from heliosweep.operators.kernels import (
     Columns,
     Kernel,
@@ -35,6 +38,12 @@ from heliosweep.runtime import OBSERVED_RUNS, materialise
 _SCREENED, _CLIMBERS = 1_024, 8
 _STEP_LENGTHS = (0.3, 0.1, 0.03, 0.01, 0.003)
 _WORTHWHILE_GAIN = 1e-5
+_STUDIES_NAMED = 20
+
+# What points are worth under a study's model, and their mean and deviation.
+type _Judge = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+logger = logging.getLogger(__name__)
 
 
 def observed_runs(candidates: DataFrame, log: DataFrame) -> DataFrame:
@@ -46,14 +55,14 @@ def unobserved_runs(candidates: DataFrame, log: DataFrame) -> DataFrame:
     return candidates.join(log.select("study_id", "run_id").distinct(), ["study_id", "run_id"], "left_anti")
 
 
-def with_scores(posterior: DataFrame) -> DataFrame:
+def with_scores(posterior: DataFrame, exploration: Exploration = Exploration()) -> DataFrame:
     """Add the three acquisition scores to rows that have ``post_mean``, ``post_std`` and ``best_pce``."""
     return posterior.select(
         "*",
         *named(
-            ei=acquisition.expected_improvement("post_mean", "post_std", "best_pce"),
-            ucb=acquisition.upper_confidence_bound("post_mean", "post_std"),
-            p_improve=acquisition.probability_of_improvement("post_mean", "post_std", "best_pce"),
+            ei=acquisition.expected_improvement("post_mean", "post_std", "best_pce", exploration.margin),
+            ucb=acquisition.upper_confidence_bound("post_mean", "post_std", exploration.confidence),
+            p_improve=acquisition.probability_of_improvement("post_mean", "post_std", "best_pce", exploration.margin),
         ),
     )
 
@@ -70,14 +79,18 @@ class StudyModels:
 
     @classmethod
     def from_log(cls, space: SearchSpace, log: DataFrame) -> Self:
-        """Models with length scale and amplitude 1 over the runs that a search log names."""
+        """Models with length scale and amplitude 1 over the runs that a search log names.
+
+        A study with more of them than an exact process can hold gets no model and is named in a warning.
+        """
         observed = observed_runs(space.candidates, log).selectExpr("*", "1D AS length_scale", "1D AS amplitude")
         observed, limit = materialise(observed), OBSERVED_RUNS.of(log)
-        if too_long := observed.groupBy("study_id").count().where(f"count > {limit}").first():
-            raise ValueError(
-                f"Study {too_long.study_id} has {too_long['count']} observed runs, more than an exact "
-                f"Gaussian process holds in one task; raise {OBSERVED_RUNS.key} if executors have the memory"
-            )
+        too_long = observed.groupBy("study_id").count().where(f"count > {limit}").select("study_id")
+        if first := too_long.orderBy("study_id").take(_STUDIES_NAMED):
+            skipped = Lookup.of(too_long, ["study_id"])
+            message = "%d studies have over %d observed runs and get no model, beginning with %s; see %s"
+            logger.warning(message, skipped.n_rows, limit, [row.study_id for row in first], OBSERVED_RUNS.key)
+            observed = materialise(skipped.attach(observed, "left_anti"))
         return cls(space, observed)
 
     def predict_candidates(self) -> DataFrame:
@@ -142,7 +155,9 @@ class StudyModels:
         added = "n_observed bigint, length_scale double, amplitude double, log_likelihood double"
         return self._per_study(kernel, added)
 
-    def surfaces(self, n_ticks: int = 60, anchors: Sequence[str] = ("best", "midpoint")) -> DataFrame:
+    def surfaces(
+        self, n_ticks: int = 60, anchors: Sequence[str] = ("best", "midpoint"), exploration: Exploration = Exploration()
+    ) -> DataFrame:
         """Mean, deviation and ``ei`` on a square grid over the first two axes.
 
         The other axes stay at the 'best' observed run or at the 'midpoint' of the cube.
@@ -155,8 +170,8 @@ class StudyModels:
             grid = np.repeat([origins[anchor] for anchor in anchors], n_ticks**2, axis=0)
             i1, i2 = places = np.tile(ticks, len(anchors))
             grid[:, :2] = places.T[:, : grid.shape[1]] / (n_ticks - 1)
-            mean, std = _process(observed).predict(grid)
-            figures = {"post_mean": mean, "post_std": std, "ei": score("ei", mean, std, values.max())}
+            mean, std = _process(observed, exploration.noise).predict(grid)
+            figures = {"post_mean": mean, "post_std": std, "ei": score("ei", mean, std, values.max(), exploration)}
             return {"anchor": np.repeat(anchors, n_ticks**2), "i1": i1, "i2": i2, **figures}
 
         return self._per_study(kernel, "anchor string, i1 int, i2 int, post_mean double, post_std double, ei double")
@@ -187,58 +202,84 @@ class StudyModels:
     def best_points(self, seed: int = SEED) -> DataFrame:
         """Per study, the ``point`` of the unit cube with the highest ``ei``, on or off the grid."""
 
-        def kernel(observed: pa.Table, hints: pa.Table) -> Columns:
-            process, fixed = _process(observed), matrix(hints, "fixed")[0]
-            screened = np.random.default_rng(seed).uniform(-0.25, 1.25, (_SCREENED, len(fixed))).clip(0, 1)
-            starts = np.vstack([screened, process.points, *filter(None, hints["point"].to_pylist())])
-            point = _maximise_improvement(process, np.where(np.isnan(fixed), starts, fixed), np.isnan(fixed))
-            mean, std = process.predict(point[None])
-            return {"point": [point], "post_mean": mean, "post_std": std, "ei": score("ei", mean, std, process.best)}
+        def improvement(model: pa.Table) -> _Judge:
+            def judge(points: np.ndarray) -> tuple:
+                mean, std = process.predict(points)
+                return score("ei", mean, std, process.best), mean, std
+
+            process = _process(model)
+            return judge
 
-        on_grid = self.best_candidates(["ei"]).select("study_id", "point")
-        hints = self.space.fixed_coordinates().join(on_grid, "study_id", "left")
-        return self._per_study(kernel, "point array<double>, post_mean double, post_std double, ei double", hints)
+        return self._summits(self.observed, improvement, seed).toDF("study_id", "point", "ei", "post_mean", "post_std")
 
     def fit_all_runs(self) -> DataFrame:
-        """``fit_mean`` and ``fit_std`` from a sparse process that learns from every run of the study.
+        """``fit_mean`` and ``fit_std`` from a sparse process that learns from every run of the study."""
 
-        The observed runs are its inducing points (the DTC model of Quiñonero-Candela and Rasmussen, 2005).
-        Slices add up a Gram matrix in whitened coordinates, which keeps the final solve well conditioned.
-        """
+        def fitted(rows: pa.Table, model: pa.Table) -> Columns | None:
+            if not model.num_rows:
+                return None
+            mean, std = _sparse_process(model).predict(matrix(rows, "point"))
+            return columns_of(rows) | {"fit_mean": mean, "fit_std": std}
+
+        runs = self.space.candidates
+        schema = output_schema(runs, ["run_id", "study_id", "pce_pct"], "fit_mean double, fit_std double")
+        return self.space.slices.apply(runs, self._sparse_models(), fitted, schema)
+
+    def fitted_optima(self, seed: int = SEED) -> DataFrame:
+        """Per study, the ``point`` of the unit cube at which the process of ``fit_all_runs`` has its highest mean."""
+
+        def fitted_mean(model: pa.Table) -> _Judge:
+            def judge(points: np.ndarray) -> tuple:
+                mean, std = process.predict(points)
+                return mean, mean, std
+
+            process = _sparse_process(model)
+            return judge
+
+        summits = self._summits(materialise(self._sparse_models()), fitted_mean, seed)
+        return summits.drop("worth").toDF("study_id", "point", "fit_mean", "fit_std")
+
+    def _sparse_models(self) -> DataFrame:
+        """The observed runs, and for each study one more row with the ``sums`` that all its slices add up."""
 
         def gram(rows: pa.Table, observed: pa.Table) -> Columns | None:
             if not observed.num_rows:
                 return None
-            total, values = np.zeros((observed.num_rows + 1, observed.num_rows)), vector(rows, "pce_pct")
-            for block in _process(observed).whiten(matrix(rows, "point")):
-                total += np.vstack([block.T, values[: len(block)]]) @ block
-                values = values[len(block) :]
-            return {"slice": scalar(rows, "slice"), "sums": [total.ravel()]}
-
-        def fitted(rows: pa.Table, side: pa.Table) -> Columns | None:
-            if not side.num_rows:
-                return None
-            process = _process(side.filter(side["sums"].is_null()))
-            total = matrix(side.filter(side["sums"].is_valid()), "sums").reshape(-1, len(process.points))
-            strengths, directions = np.linalg.eigh(total[:-1])
-            root = directions / np.sqrt(np.maximum(strengths, 0) + NOISE)
-            weights = root @ (root.T @ total[-1])
-            blocks = [
-                (v @ weights, process.amplitude**2 - (v * v).sum(axis=1) + NOISE * ((v @ root) ** 2).sum(axis=1))
-                for v in process.whiten(matrix(rows, "point"))
-            ]
-            mean, variance = map(np.concatenate, zip(*blocks))
-            return columns_of(rows) | {"fit_mean": mean, "fit_std": np.sqrt(np.maximum(variance, 0))}
+            sums = SparseProcess.gram_of(_process(observed), matrix(rows, "point"), vector(rows, "pce_pct"))
+            return {"slice": scalar(rows, "slice"), "sums": [sums]}
 
         runs, slices = self.space.candidates, self.space.slices
         partial = output_schema(runs, ["study_id"], "slice bigint, sums array<double>")
-        totals = slices.add_up(slices.apply(runs, self.observed, gram, partial))
-        schema = output_schema(runs, ["run_id", "study_id", "pce_pct"], "fit_mean double, fit_std double")
-        return slices.apply(runs, self.observed.unionByName(totals, allowMissingColumns=True), fitted, schema)
+        return union_all([self.observed, slices.add_up(slices.apply(runs, self.observed, gram, partial))])
+
+    def _summits(self, models: DataFrame, judge_of: Callable[[pa.Table], _Judge], seed: int) -> DataFrame:
+        """Per study, a local maximum over its free axes that is no worse than any run moved onto the fixed ones."""
 
-    def _per_study(self, kernel: Kernel, added: str, *side: DataFrame) -> DataFrame:
+        def best_run(rows: pa.Table, model: pa.Table) -> Columns | None:
+            if not model.num_rows:
+                return None
+            points = _on_fixed_axes(matrix(rows, "point"), model)
+            worth = judge_of(model)(points)[0]
+            return {"point": [points[worth.argmax()]], "worth": worth.max()}
+
+        def climb(model: pa.Table, hint: pa.Table) -> Columns:
+            judge, is_free = judge_of(model), np.isnan(matrix(model, "fixed")[0])
+            screened = np.random.default_rng(seed).uniform(-0.25, 1.25, (_SCREENED, len(is_free))).clip(0, 1)
+            known = matrix(model.filter(model["point"].is_valid()), "point")
+            starts = _on_fixed_axes(np.vstack([screened, known, matrix(hint, "point")]), model)
+            point = _compass_search(judge, starts, is_free)
+            return {"point": [point]} | dict(zip(("worth", "mean", "std"), judge(point[None])))
+
+        models = models.join(self.space.fixed_coordinates(), "study_id")
+        schema = output_schema(models, ["study_id", "point"], "worth double")
+        leaders = self.space.slices.apply(self.space.candidates, models, best_run, schema)
+        hints = leaders.groupBy("study_id").agg(*named(point="max(struct(worth, point)).point"))
+        schema = output_schema(models, ["study_id", "point"], "worth double, mean double, std double")
+        return apply_groups([models, hints], ["study_id"], climb, schema, self.space.slices.n_tasks)
+
+    def _per_study(self, kernel: Kernel, added: str) -> DataFrame:
         schema = output_schema(self.observed, ["study_id"], added)
-        return apply_groups([self.observed, *side], ["study_id"], kernel, schema, self.space.slices.n_tasks)
+        return apply_groups([self.observed], ["study_id"], kernel, schema, self.space.slices.n_tasks)
 
 
 def _observations(observed: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -251,8 +292,8 @@ def _kernel_settings(observed: pa.Table) -> tuple[float, float]:
     return scalar(observed, "length_scale"), scalar(observed, "amplitude")
 
 
-def _process(observed: pa.Table) -> Process:
-    return Process(*_observations(observed), *_kernel_settings(observed))
+def _process(observed: pa.Table, noise: float = Exploration.noise) -> Process:
+    return Process(*_observations(observed), *_kernel_settings(observed), noise)
 
 
 def _predicted(rows: pa.Table, observed: pa.Table) -> Columns:
@@ -263,15 +304,25 @@ def _predicted(rows: pa.Table, observed: pa.Table) -> Columns:
     return columns_of(rows) | {"post_mean": mean, "post_std": std, "best_pce": process.best}
 
 
-def _maximise_improvement(process: Process, starts: np.ndarray, is_free: np.ndarray) -> np.ndarray:
-    """Compass search within the cube from the most promising starts, until no single step gains."""
+def _sparse_process(model: pa.Table) -> SparseProcess:
+    inducing = _process(model.filter(model["sums"].is_null()))
+    return SparseProcess(inducing, matrix(model.filter(model["sums"].is_valid()), "sums"))
+
+
+def _on_fixed_axes(points: np.ndarray, model: pa.Table) -> np.ndarray:
+    """The distinct points that result when axes that cannot vary take their one coordinate."""
+    fixed = matrix(model, "fixed")[0]
+    return np.unique(np.where(np.isnan(fixed), points, fixed), axis=0)
+
+
+def _compass_search(judge: _Judge, starts: np.ndarray, is_free: np.ndarray) -> np.ndarray:
+    """Climb within the cube from the most promising starts, until no single step gains."""
 
     def worth(points: np.ndarray) -> np.ndarray:
-        return score("ei", *process.predict(points.reshape(-1, len(is_free))), process.best).reshape(points.shape[:-1])
+        return judge(points.reshape(-1, len(is_free)))[0].reshape(points.shape[:-1])
 
     axes = np.eye(len(is_free))[is_free]
     steps = np.vstack([np.zeros(len(is_free)), *(sign * length * axes for length in _STEP_LENGTHS for sign in (1, -1))])
-    starts = np.unique(starts, axis=0)
     climbing, summits = starts[np.argsort(-worth(starts), kind="stable")[:_CLIMBERS]], []
     while len(climbing):
         around = (climbing[:, None] + steps).clip(0, 1)

@@ -62,9 +62,13 @@ def shuffled(rows: DataFrame, slices: Slices, purpose: str, seed: int = SEED) ->
 def top_rows(rows: DataFrame, keys: Sequence[str], order: str, count: int, name: str) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``name``.
 
-    Up to ``spark.sql.optimizer.windowGroupLimitThreshold`` rows, Spark prunes before the shuffle, so a
-    hot group sends only ``count`` rows per task.
+    A hot group sends only ``count`` rows per task. Up to ``spark.sql.optimizer.windowGroupLimitThreshold``
+    rows Spark prunes so by itself; beyond it, a first ranking within each task's rows does.
     """
+    if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        place = f"row_number() OVER (PARTITION BY {', '.join(keys)}, _task ORDER BY {order})"
+        by_task = rows.selectExpr("*", "spark_partition_id() AS _task").select("*", *named(place=place))
+        rows = by_task.where(f"place <= {count}").drop("_task", "place")
     place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
     kept = rows.select("*", *named(place=place)).where(f"place <= {count}")
     return kept.select("*", *named({name: "bigint(place)"})).drop("place")

@@ -33,6 +33,7 @@ class SearchSpace:
     runs: DataFrame
     parameters: tuple[str, ...]
     studies: Lookup
+    target: str = "pce_pct"
 
     @classmethod
     def of(cls, runs: DataFrame, parameters: Sequence[str] = PARAMETERS) -> Self:
@@ -45,9 +46,13 @@ class SearchSpace:
         studies = runs.groupBy("study_id").agg(*named(axes, n_rows="count(*)"))
         return cls(runs, tuple(parameters), Lookup.of(studies, ["study_id"]))
 
-    def only(self, studies: Lookup) -> Self:
-        """The same space with the runs of some studies alone."""
-        return replace(self, runs=studies.attach(self.runs, "left_semi"))
+    def aimed_at(self, target: str) -> Self:
+        """The same axes with the runs that have a value of ``target``, which is then what candidates carry."""
+        if target == self.target:
+            return self
+        runs = self.runs.where(f"{target} IS NOT NULL")
+        studies = self.studies.frame.drop("n_rows").join(runs.groupBy("study_id").agg(*named(n_rows="count(*)")), "study_id")
+        return replace(self, runs=runs, studies=Lookup.of(studies, ["study_id"]), target=target)
 
     @cached_property
     def slices(self) -> Slices:
@@ -55,8 +60,8 @@ class SearchSpace:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        """The runs as ``run_id``, ``study_id``, ``point`` in the unit cube, and ``pce_pct``."""
-        return self.locate(self.runs).select("run_id", "study_id", "point", "pce_pct")
+        """The runs as ``run_id``, ``study_id``, ``point`` in the unit cube, and the target."""
+        return self.locate(self.runs).select("run_id", "study_id", "point", self.target)
 
     def locate(self, settings: DataFrame, row_id: str = "run_id") -> DataFrame:
         """Add ``point``. Unknown values lie at 0.5, constant axes at 0, and nothing is clipped."""

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from heliosweep.functions.acquisition import ACQUISITIONS
+from heliosweep.jobs.search import write_recipes
 from heliosweep.operators.posterior import unobserved_runs, with_scores
 from heliosweep.operators.space import coordinate_columns
 from heliosweep.plans.inputs import clean_of, recipes_of, study_models_of
 from heliosweep.schema import PARAMETERS
+from heliosweep.sources.store import Store
 from heliosweep.sources.tables import read_table
 
 
@@ -68,3 +70,9 @@ def propose_off_grid_point(spark: SparkSession, data_dir: str) -> DataFrame:
     models = study_models_of(spark, data_dir)
     proposals = models.space.physical(models.best_points())
     return proposals.selectExpr("study_id", *coordinate_columns(), *PARAMETERS, "post_mean", "post_std", "ei")
+
+
+def optimal_recipe(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For each study, the setting between the grid points at which the surface fitted to all its runs is highest."""
+    recipes = write_recipes(study_models_of(spark, data_dir), Store(spark, out_dir))
+    return recipes.selectExpr("study_id", *coordinate_columns(), *PARAMETERS, "fit_mean", "fit_std", "best_pce")

@@ -1,12 +1,17 @@
 """Cleaning and validating the stored runs."""
 
+import logging
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from heliosweep.operators import cleaning, validation
+from heliosweep.operators import cleaning, convergence, profiles, validation
 from heliosweep.plans.inputs import clean_of
 from heliosweep.sources.store import Store
 from heliosweep.sources.tables import read_as_stored, read_table
 
+log = logging.getLogger(__name__)
+
 
 def clean_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the runs that did not fail and stay within their material's physical limit."""
@@ -24,3 +29,25 @@ def validate_sweeps(spark: SparkSession, data_dir: str, out_dir: str | None = No
     absorbers, plans = (read_table(spark, data_dir, name) for name in ("absorbers", "sweep_plans"))
     report = validation.check_rules(read_as_stored(spark, data_dir, "sweep_runs"), absorbers, plans)
     return Store(spark, out_dir).write("rule_report", report)
+
+
+def verify_optimum(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    claims: DataFrame | None = None,
+    tolerances: Mapping[str, validation.Tolerance] = validation.TOLERANCES,
+) -> DataFrame:
+    """Whether each study's claimed optimum agrees with the best device of its full sweep; writes ``failed_checks``.
+
+    ``claims`` has ``study_id`` and the checked columns. By default, each logged search claims its winner.
+    """
+    clean, store = clean_of(spark, data_dir), Store(spark, out_dir)
+    if claims is None:
+        runs = cleaning.with_finite_numbers(read_table(spark, data_dir, "sweep_runs")).drop("pce_pct")
+        winners = convergence.savings(convergence.entries(read_table(spark, data_dir, "evaluations")), runs, clean)
+        claims = winners.where("best_pce IS NOT NULL").withColumnRenamed("best_pce", "pce_pct")
+    checks = store.write("optimum_checks", validation.check_optima(claims, profiles.best_per_study(clean), tolerances))
+    if n_failed := store.write("failed_checks", checks.where("NOT passed"), "csv").count():
+        log.warning("%d checks of claimed optima failed; see %s", n_failed, store.path("failed_checks"))
+    return checks

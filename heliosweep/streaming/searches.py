@@ -1,17 +1,21 @@
 """Following live searches from their stream of evaluations.
 
 A late entry can change everything after it. So the evaluations are kept in a table, and each batch
-recomputes the studies that it touches with the same operators as the batch queries.
+recomputes the studies that it touches with the same operators as the batch queries. Tables are laid out by
+study, so a batch opens only the partitions of its own studies.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from heliosweep.functions.sql import named
+from heliosweep.functions.sql import named, quoted
 from heliosweep.operators import convergence
 from heliosweep.operators.joins import Lookup
 from heliosweep.operators.posterior import StudyModels
 from heliosweep.operators.space import SearchSpace
+from heliosweep.runtime import materialise
 from heliosweep.sources.store import Store
 from heliosweep.streaming import sinks
 
@@ -21,7 +25,7 @@ def track_progress(evaluations: DataFrame, store: Store, interval: str | None =
 
     def handle(batch: DataFrame) -> None:
         _, log = _logs_of_touched_studies(batch, store, "progress_log")
-        sinks.upsert(store, "search_progress", convergence.progress(convergence.entries(log)), ["study_id"])
+        store.upsert("search_progress", convergence.progress(convergence.entries(log)), ["study_id"])
 
     return sinks.start(evaluations, handle, store, "search_progress", interval)
 
@@ -33,15 +37,18 @@ def suggest_next(
 
     def handle(batch: DataFrame) -> None:
         touched, log = _logs_of_touched_studies(batch, store, "suggestion_log")
-        models = StudyModels.from_log(space.only(touched), log)
+        runs = touched.attach(store.read_studies("suggestion_runs", touched.frame), "left_semi")
+        models = StudyModels.from_log(replace(space, runs=materialise(runs)), log)
         seen = models.observed.groupBy("study_id").agg(*named(n_observed="count(*)", best_pce="max(pce_pct)"))
         best = models.best_candidates(["ei"]).selectExpr("study_id", "score AS ei", "run_id AS next_run_id")
-        sinks.upsert(store, "suggestions", seen.join(best, "study_id", "left"), ["study_id"])
+        store.upsert("suggestions", seen.join(best, "study_id", "left"), ["study_id"])
 
+    store.write_by_study("suggestion_runs", space.runs.select("run_id", "study_id", *map(quoted, space.parameters), "pce_pct"))
     return sinks.start(evaluations, handle, store, "suggestions", interval)
 
 
 def _logs_of_touched_studies(batch: DataFrame, store: Store, name: str) -> tuple[Lookup, DataFrame]:
     """Add a batch to a log table; returns its studies and their whole logs. Repeated entries do no harm."""
     touched = Lookup.of(batch.select("study_id").distinct(), ["study_id"])
-    return touched, touched.attach(store.append(name, batch), "left_semi", row_id="n_eval")
+    (store.append if store.is_by_study(name) else store.write_by_study)(name, batch)
+    return touched, touched.attach(store.read_studies(name, touched.frame), "left_semi", row_id="n_eval")
