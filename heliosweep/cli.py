@@ -8,14 +8,14 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from heliosweep.functions.acquisition import ACQUISITIONS
+from heliosweep.functions.acquisition import ACQUISITIONS, Exploration
 from heliosweep.jobs import analysis, ingest, search
 from heliosweep.operators.search import STARTS
 from heliosweep.operators.splits import TEST_SHARE
 from heliosweep.plans.catalog import QUERIES
-from heliosweep.schema import detect_parameters, with_values
-from heliosweep.sources import deliveries
-from heliosweep.sources.files import watch_files
+from heliosweep.schema import TARGETS, detect_parameters, with_values
+from heliosweep.sources import deliveries, iv
+from heliosweep.sources.files import overlooked_files, watch_files
 from heliosweep.sources.store import Store
 from heliosweep.sources.tables import SCHEMAS
 from heliosweep.streaming.ingest import ingest_files
@@ -52,7 +52,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("paths", nargs="+", help="*.csv files, or folders to look for them in")
     load.set_defaults(run=_import_csv)
 
-    watch = commands.add_parser("watch", parents=[study], help="collect new steps from files arriving in a folder")
+    watch = commands.add_parser("watch", parents=[study], help="merge files into the stored runs as they arrive")
     watch.add_argument("folder")
     watch.add_argument("--every", help="how often to look, such as '1 minute'; by default, stop when caught up")
     watch.set_defaults(run=_watch)
@@ -60,6 +60,10 @@ def _parser() -> argparse.ArgumentParser:
     optimise = commands.add_parser("search", help="find the best device among the clean runs of an analysis")
     optimise.add_argument("--out", required=True, help="the folder that 'analyse' wrote to")
     optimise.add_argument("--bounds", help="a Parquet table of physical bounds per material")
+    optimise.add_argument("--target", choices=TARGETS, default="pce_pct", help="what to maximise")
+    optimise.add_argument("--margin", type=float, default=Exploration.margin, help="the least gain that counts")
+    optimise.add_argument("--confidence", type=float, default=Exploration.confidence, help="deviations that 'ucb' adds")
+    optimise.add_argument("--noise", type=float, default=Exploration.noise, help="the variance of an observation")
     optimise.add_argument("--rule", choices=ACQUISITIONS, default="ei")
     optimise.add_argument("--start", choices=STARTS, default="random")
     optimise.add_argument("--n-init", type=int, help="evaluations before the search is guided")
@@ -90,7 +94,8 @@ def _import_csv(spark: SparkSession, given: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, given: argparse.Namespace) -> None:
     store, parse = Store(spark, given.out), partial(deliveries.folder_blocks, absorber=given.absorber)
     files = watch_files(spark, given.folder, deliveries.PATTERN)
-    ingest_files(files, parse, store.find("runs"), store, given.every).awaitTermination()
+    overlooked = overlooked_files(spark, [given.folder], iv.EXTENSION)
+    ingest_files(files, parse, store, given.every, first=overlooked).awaitTermination()
 
 
 def _search(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -98,8 +103,15 @@ def _search(spark: SparkSession, given: argparse.Namespace) -> None:
     clean = store.read("clean")
     bounds = spark.read.schema(SCHEMAS["param_bounds"]).parquet(*filter(None, [given.bounds]))
     parameters = with_values(clean, detect_parameters(clean))
-    search.search(store, bounds, parameters, given.rule, given.start, given.n_init, given.n_guided)
-    store.read("search/optima").show(truncate=False, vertical=True)
+    exploration = Exploration(given.margin, given.confidence, given.noise)
+    strategy = search.Strategy(given.rule, given.start, given.n_init, given.n_guided, exploration=exploration)
+    if given.target == "pce_pct":
+        search.search(store, bounds, parameters, strategy)
+        optima = store.read("search/optima")
+    else:
+        search.search_targets(store, [given.target], parameters, strategy)
+        optima = store.read(f"search/{given.target}/optima")
+    optima.show(truncate=False, vertical=True)
 
 
 def _query(spark: SparkSession, given: argparse.Namespace) -> None:

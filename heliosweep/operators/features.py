@@ -73,6 +73,11 @@ class FeatureTransform:
     def parameters(self) -> list[str]:
         return [feature.param_name for feature in self.features]
 
+    @property
+    def n_imputed(self) -> str:
+        """The expression for how many of a row's features take a median."""
+        return " + ".join(["0L", *(f"bigint({f.unfilled} IS NULL)" for f in self.features if f.median is not None)])
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add the ``x`` and ``z`` columns. Values that have no logarithm are imputed like missing ones."""
         places = list(enumerate(self.features, 1))

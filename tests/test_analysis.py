@@ -87,13 +87,17 @@ def test_command_line_imports_csv_with_its_own_parameters(spark, tmp_path):
     assert sorted((run.run_id, run.xy_thickness_um) for run in runs.collect()) == [(1, 0.5), (2, 0.7), (4, 0.9)]
 
 
-def test_command_line_watches_a_folder(spark, tmp_path):
+def test_watched_files_reach_the_prepare_stage(spark, tmp_path):
     command = ["watch", str(tmp_path / "inbox"), "--out", str(tmp_path / "out")]
     for drop, thicknesses in (("first", [0.3]), ("again, longer", [0.3, 0.5])):
         (tmp_path / "inbox" / drop).mkdir(parents=True)
         write_sweep(tmp_path / "inbox" / drop / "sweep.iv", thicknesses)
         cli.main(command)
-    assert Store(spark, tmp_path / "out").read("added_runs").count() == 30 + 2
+    write_sweep(tmp_path / "inbox" / "_late.iv", [0.7])
+    cli.main(command)
+    cli.main(["analyse", *command[2:], "--stages", "prepare"])
+    store = Store(spark, tmp_path / "out")
+    assert store.read("runs").count() == store.read("prepared").count() == 30 + 2 + 16
 
 
 def test_command_line_runs_queries_and_reports_missing_input(odd, tmp_path, capsys):
