@@ -28,7 +28,8 @@ def whole_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list
         patterns = np.zeros((len(found), len(sizes)), np.int64)
         patterns[:, present] = found
         floors = np.floor(amounts + 10 * _JITTER).astype(np.int64)
-        round_up = [(index, 1) for index in np.argsort(floors - amounts) if amounts[index] - floors[index] > 10 * _JITTER]
+        fractions = amounts - floors
+        round_up = [(index, 1) for index in np.argsort(-fractions) if fractions[index] > 10 * _JITTER]
         uses = np.zeros(len(patterns), np.int64)
         for index, wanted in [*enumerate(floors), *round_up]:
             members = patterns[index] > 0

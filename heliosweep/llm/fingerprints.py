@@ -58,7 +58,8 @@ def triplet_counts(data: bytes) -> np.ndarray:
         size = len(chunk) - _WINDOW + 1
         high, middle = chunk << 16, chunk << 8
         for shape, (first, second) in enumerate(itertools.combinations(range(_WINDOW - 1), 2)):
-            mixed = (high[first : first + size] | middle[second : second + size] | chunk[-size:] | shape << 24) * _MIXERS[0]
+            triplets = high[first : first + size] | middle[second : second + size] | chunk[-size:]
+            mixed = (triplets | shape << 24) * _MIXERS[0]
             mixed = (mixed ^ mixed >> 15) * _MIXERS[1]
             counts += np.bincount(mixed // ((1 << 32) // BUCKETS), minlength=BUCKETS)
     return counts
@@ -71,7 +72,8 @@ def difference(left: Column, right: Column) -> Column:
         return F.conv(F.substring(hexadecimal, 2 * byte + 1, 2 * width), 16, 10).cast("long")
 
     def add_buckets(total: Column, byte: Column) -> Column:
-        (high_a, low_a), (high_b, low_b) = ((number(x, byte, 4), number(x, byte + BUCKETS // 8, 4)) for x in (left, right))
+        high_a, high_b = (number(side, byte, 4) for side in (left, right))
+        low_a, low_b = (number(side, byte + BUCKETS // 8, 4) for side in (left, right))
         return F.aggregate(
             F.array(F.array(high_a.bitwiseXOR(high_b), low_a.bitwiseXOR(low_b), high_a.bitwiseXOR(low_a))),
             total,

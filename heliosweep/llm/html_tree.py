@@ -45,7 +45,17 @@ class Element:
             elements += element.children()
         return elements
 
-    def path(self) -> "Iterator[Element]":
+    def text(self) -> str:
+        """All text below this element, with single spaces."""
+        parts, pending = [], [self]
+        while pending:
+            if isinstance(part := pending.pop(), str):
+                parts.append(part)
+            else:
+                pending += reversed(part.content)
+        return " ".join("".join(parts).split())
+
+    def path(self) -> Iterator["Element"]:
         """This element and its ancestors, up to the body."""
         element = self
         while element:
@@ -53,19 +63,19 @@ class Element:
             element = element.parent
 
 
-def parse(html: str) -> Element:
-    """The body of a page, without comments, scripts, styles, controls and hidden elements."""
+def parse(html: str) -> tuple[str, Element]:
+    """The title of a page, and its body without comments, scripts, styles, controls and hidden elements."""
     builder = _TreeBuilder()
     # Marked sections are comments in HTML, but the standard parser rejects those it does not know.
-    builder.feed(html.removeprefix("﻿").replace("<![", "<! ["))
+    builder.feed(html.removeprefix("\ufeff").replace("<![", "<! ["))
     builder.close()
-    return builder.body
+    return builder.title.text() if builder.title else "", builder.body
 
 
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.body = Element("body", {})
+        self.title, self.body = None, Element("body", {})
         self._current = self.body
         self._open = Counter()
 
@@ -79,6 +89,8 @@ class _TreeBuilder(HTMLParser):
         element = Element(tag, dict(attrs), self._current)
         if tag not in _NOT_PROSE and not (attrs and _is_hidden(element.attributes)):
             self._current.content.append(element)
+        if tag == "title" and not self.title:
+            self.title = element
         if tag not in _VOID:
             self._current = element
             self._open[tag] += 1

@@ -94,7 +94,8 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
     counts = np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), len(labels) * _BUCKETS).reshape(-1, _BUCKETS)
     learned = np.flatnonzero(counts.any(axis=1))
     columns = [*map(_smoothed, counts[learned]), np.full(_BUCKETS, 1 / _BUCKETS)]
-    return LanguageModel(tuple(labels[number] for number in learned), np.log(np.column_stack(columns), dtype=np.float32))
+    languages = tuple(labels[number] for number in learned)
+    return LanguageModel(languages, np.log(np.column_stack(columns), dtype=np.float32))
 
 
 def identify_languages(
@@ -124,7 +125,8 @@ def keep_known_languages(
         return docs.where(F.col("text").rlike(r"\p{L}"))
     parts = F.filter("languages", lambda part: part["lang"].isin(list(wanted or model.languages)))
     share = F.aggregate(parts, F.lit(0.0), lambda total, part: total + part["share"])
-    return unbundled(identify_languages(bundled(docs), model, keep=["text", "others"]).where(share >= min_share), docs.columns)
+    identified = identify_languages(bundled(docs), model, keep=["text", "others"])
+    return unbundled(identified.where(share >= min_share), docs.columns)
 
 
 def select_mixture(likelihoods: np.ndarray, weights: np.ndarray, penalty: float) -> np.ndarray:

@@ -45,7 +45,8 @@ def extract_main_text(pages: DataFrame, keep: Sequence[str] = ("page_id", "url")
 
 
 def main_text(html: str) -> str:
-    body = parse(html)
+    title, body = parse(html)
+    _mark_headline(body, title)
     whole_page = measure(body)
     _remove_furniture(body, whole_page)
     sizes = measure(body)
@@ -134,6 +135,15 @@ def _labels(element: Element) -> set[str]:
     return {word.lower() for word in _WORD.findall(names)}
 
 
+def _mark_headline(body: Element, title: str) -> None:
+    """If headings make up much of the page's title, they alone count as ``h1``, and a site's name does not."""
+    headings = {element: element.text() for element in body.subtree() if element.tag in ("h1", "h2", "h3")}
+    headline = max((text for text in headings.values() if text in title), key=len, default="")
+    if 2 * len(headline) > len(title):
+        for element, text in headings.items():
+            element.tag = "h1" if text == headline else "h2"
+
+
 def _remove_furniture(body: Element, sizes: Sizes) -> None:
     """A wrapper around the article stays whatever it is called, as in ``class="has-sidebar"`` or a page-wide form."""
     prose = sizes[body].chars - sizes[body].link_chars
@@ -151,7 +161,8 @@ def _remove_furniture(body: Element, sizes: Sizes) -> None:
 
     pending = [(body, False)]
     for element, in_article in pending:
-        element.content = [part for part in element.content if isinstance(part, str) or not is_furniture(part, in_article)]
+        unwanted = {child for child in element.children() if is_furniture(child, in_article)}
+        element.content = [part for part in element.content if part not in unwanted]
         pending += [(child, in_article or _declares_article(child)) for child in element.children()]
 
 

@@ -32,7 +32,8 @@ def pack_documents(tokens: DataFrame, capacity: int = 2048, max_padding: float =
     which the result reads them.
     """
     spark = tokens.sparkSession
-    measured = tokens.selectExpr("doc_id", "ids", f"length(ids) div {ID_BYTES} AS doc_tokens", "xxhash64(ids) AS digest")
+    count = f"length(ids) div {ID_BYTES} AS doc_tokens"
+    measured = tokens.selectExpr("doc_id", "ids", count, "xxhash64(ids) AS digest")
     stored = write_table(measured.withColumn("row", F.monotonically_increasing_id()), scratch_folder(spark, "tokens"))
     grain = -(-capacity // _LENGTH_CLASSES)
     room = capacity // grain * grain
@@ -46,7 +47,8 @@ def pack_documents(tokens: DataFrame, capacity: int = 2048, max_padding: float =
         histogram = dict(sorted(pieces.groupBy("size").count().collect()))
         plan = spark.createDataFrame(_plan(histogram, room, grain, max_padding), _PLAN)
         placed = scratch.save(_place(_ranked(pieces, stored, scratch).join(F.broadcast(plan), "size"), room))
-        by_row = placed.frame.groupBy("row").agg(F.expr("collect_list(struct(start, length, sequence_id, offset)) pieces"))
+        place = F.struct("start", "length", "sequence_id", "offset")
+        by_row = placed.frame.groupBy("row").agg(F.collect_list(place).alias("pieces"))
         joined = stored.frame.join(placed.lookup(materialise(by_row)), "row")
     ids = f"substring(ids, int(start * {ID_BYTES} + 1), int(length * {ID_BYTES})) AS ids"
     return joined.selectExpr("doc_id", "ids", "doc_tokens", "inline(pieces)").selectExpr(
@@ -66,7 +68,8 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0)
         return np.pad(ids, (0, padding), constant_values=pad_id), [len(part) // ID_BYTES for part in parts]
 
     gathered = pieces.groupBy("sequence_id").agg(F.expr("sort_array(collect_list(struct(offset, ids))).ids AS parts"))
-    return map_rows(gathered, ["sequence_id"], [F.col("parts")], assemble, "input_ids array<int>, piece_lengths array<int>")
+    schema = "input_ids array<int>, piece_lengths array<int>"
+    return map_rows(gathered, ["sequence_id"], [F.col("parts")], assemble, schema)
 
 
 def _plan(histogram: dict[int, int], room: int, grain: int, max_padding: float) -> list[tuple]:

@@ -37,7 +37,9 @@ class FileTokenizer:
         self._general.no_truncation()
         self._general.no_padding()
         ranks = _merge_ranks(json.loads(self._general.to_str()))
-        self._fast = ranks and tiktoken.Encoding("file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._fast = ranks and tiktoken.Encoding(
+            "file", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
 
     def encode(self, text: str) -> bytes:
         stretches = (text[end - _UNBROKEN_RUN : end] for end in range(_UNBROKEN_RUN, len(text), _UNBROKEN_RUN))

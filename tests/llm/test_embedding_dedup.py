@@ -32,9 +32,12 @@ def test_bounds_and_tiles_lose_no_link(spark, as_if_huge):
 
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
-    usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300]), (None, [1.0, 1.0]), (22, [1.0, 1.0, 0.0])]
+    usable = [
+        (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (21, [1e-300, 1e-300]), (None, [1.0, 1.0]), (22, [1.0, 1.0, 0.0])
+    ]
     frame = spark.createDataFrame([*enumerate(unusable), *usable], "vec_id long, embedding array<double>")
     expected = [(20, 3, 20, True), (21, 3, 20, False), (21, 3, 20, False), (None, 3, 20, False), (22, 0, 22, True)]
     expected += [(place, 0, place, True) for place in range(len(unusable))]
-    assert in_order(embedding_components(frame.selectExpr("*", "0 AS vector", "0 AS id")).collect()) == in_order(expected)
+    clashing = frame.selectExpr("*", "0 AS vector", "0 AS id")
+    assert in_order(embedding_components(clashing).collect()) == in_order(expected)
     assert embedding_components(frame.limit(0)).collect() == []

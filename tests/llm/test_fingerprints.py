@@ -28,12 +28,17 @@ def test_buckets_are_coded_by_their_quartile_over_the_whole_text(monkeypatch):
 def test_likeness_falls_with_the_amount_of_editing(spark):
     text = prose(1, 400)
     others = [edited(text, 0, changes) for changes in (0, 4, 40, 200)] + [prose(2, 400), None]
-    pairs = spark.createDataFrame([(n, text, other) for n, other in enumerate(others)], "doc_id long, text string, other string")
+    pairs = spark.createDataFrame(
+        [(n, text, other) for n, other in enumerate(others)], "doc_id long, text string, other string"
+    )
     a, b = F.col("a"), F.col("b")
-    rows = sorted(fingerprint_texts(pairs, {"a": "text", "b": "other"}).select("*", difference(a, b), likeness(a, b)).collect())
+    rows = sorted(
+        fingerprint_texts(pairs, {"a": "text", "b": "other"}).select("*", difference(a, b), likeness(a, b)).collect()
+    )
     assert [row[3] for row in rows] == [plain_difference(row.a, row.b) for row in rows]
     scores = [row[4] for row in rows]
-    assert scores == sorted(scores, reverse=True) and scores[0] == 1 and scores[1] > 0.85 and 0 <= scores[-1] <= scores[4] < 0.3
+    assert scores == sorted(scores, reverse=True)
+    assert scores[0] == 1 and scores[1] > 0.85 and 0 <= scores[-1] <= scores[4] < 0.3
 
 
 def test_odd_rows(spark):

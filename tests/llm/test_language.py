@@ -22,7 +22,9 @@ def test_held_out_sample_documents_are_named_rightly(sample):
     found = queries.document_languages(sample.spark, sample.folder).collect()
     assert len(found) == len(truth) and all(0 <= row.score <= 1 for row in found)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in found)
-    assert np.mean([row.lang_pred == truth[row.doc_id] for row in found if row.held_out and row.lang_pred != "und"]) > 0.95
+    assert np.mean(
+        [row.lang_pred == truth[row.doc_id] for row in found if row.held_out and row.lang_pred != "und"]
+    ) > 0.95
 
 
 def test_a_mixture_gives_its_languages_and_their_proportions(model):
@@ -41,12 +43,16 @@ def test_a_stray_word_does_not_earn_its_language_a_place(model):
 def test_expectation_maximisation_reaches_the_best_proportion():
     likelihoods = np.random.default_rng(0).random((400, 2)) ** [6, 3]
     _, reached = fit_mixture(likelihoods, np.ones(400), np.array([0.5, 0.5]))
-    assert reached == pytest.approx(max(np.log(likelihoods @ [p, 1 - p]).sum() for p in np.linspace(0, 1, 1001)), abs=0.01)
+    assert reached == pytest.approx(
+        max(np.log(likelihoods @ [p, 1 - p]).sum() for p in np.linspace(0, 1, 1001)), abs=0.01
+    )
 
 
 def test_odd_rows_and_unknown_writing(spark, model):
     known = prose(13, 50, ALPHABETS["cc"]).upper()
-    docs = documents(spark, [(1, None), (2, ""), (3, "12 !? ́"), (4, prose(14, 50, "жщыюя")), (None, known), (None, known)])
+    docs = documents(
+        spark, [(1, None), (2, ""), (3, "12 !? ́"), (4, prose(14, 50, "жщыюя")), (None, known), (None, known)]
+    )
     found = {row.doc_id: row for row in identify_languages(docs, model).collect()}
     assert model.languages == tuple(ALPHABETS) and {found[doc_id][1:3] for doc_id in (1, 2, 3)} == {("und", 0.0)}
     assert found[4].lang_pred in ALPHABETS and found[4].score == 0 and found[None][1:3] == ("cc", 1.0)

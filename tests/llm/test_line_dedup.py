@@ -46,7 +46,9 @@ def test_null_and_repeated_ids(spark):
 def test_a_bucket_gives_the_components_of_all_its_pairs(spark, as_if_huge):
     """Runs of numbers link with their neighbours only, at exactly the threshold, and so hardly with the pivot."""
     sets = [set(range(start, start + 9)) for start in (*range(12), *range(13, 20), 40, 42)]
-    items = spark.createDataFrame([(n, 1, sorted(s)) for n, s in enumerate(sets)], "node long, copies long, item array<long>")
+    items = spark.createDataFrame(
+        [(n, 1, sorted(s)) for n, s in enumerate(sets)], "node long, copies long, item array<long>"
+    )
     with Scratch(spark, "test") as scratch:
         members = scratch.save(items.selectExpr("0L AS bucket", "node"))
         roots = dict(link_buckets(members, scratch.save(items), str, 0.8, scratch).frame.collect())
@@ -54,7 +56,9 @@ def test_a_bucket_gives_the_components_of_all_its_pairs(spark, as_if_huge):
 
 
 def test_crowded_and_small_buckets_are_both_found(spark):
-    entries = spark.range(30_000).selectExpr("CASE WHEN id < 10000 THEN -1 WHEN id < 10002 THEN -2 ELSE id END bucket", "id node")
+    entries = spark.range(30_000).selectExpr(
+        "CASE WHEN id < 10000 THEN -1 WHEN id < 10002 THEN -2 ELSE id END bucket", "id node"
+    )
     with Scratch(spark, "test") as scratch:
         assert dict(shared_entries(entries, scratch).frame.groupBy("bucket").count().collect()) == {-1: 10_000, -2: 2}
 

@@ -20,14 +20,22 @@ LAYOUTS = {
     "declared": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article><header>{HEADLINE}</header>{FIRST}
         <aside>{BLURB}</aside><div class="adSlot">{BLURB}</div>{SECOND}<footer>{BLURB}</footer></article>
         <section id="comments"><article>{REPLIES}</article></section></main><footer>{BLURB}</footer>""",
-    "unnamed boxes": f"<div>{LINKS}</div><div>{BLURB}</div><div>{HEADLINE}{STORY}</div><div>{REPLIES}</div><div>{BLURB}</div>",
+    "unnamed boxes": f"""<div>{LINKS}</div><div>{BLURB}</div><div>{HEADLINE}{STORY}</div><div>{REPLIES}</div>
+        <div>{BLURB}</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{HEADLINE}{STORY}<td>{LINKS}{BLURB}<tr><td>{BLURB}</table>",
-    "divided": f'<div>{LINKS}</div><div>{HEADLINE}<div class="x">{FIRST}</div><div>{LINKS}</div><div class="x">{SECOND}</div></div>',
-    "wrapped": f'<form><div class="has-sidebar"><div class="sidebar">{BLURB}</div><div>{HEADLINE}{STORY}</div></div></form>',
+    "divided": f"""<div>{LINKS}</div><div>{HEADLINE}<div class="x">{FIRST}</div><div>{LINKS}</div>
+        <div class="x">{SECOND}</div></div>""",
+    "wrapped": f"""<form><div class="has-sidebar"><div class="sidebar">{BLURB}</div>
+        <div>{HEADLINE}{STORY}</div></div></form>""",
     "line breaks": f"<div>{LINKS}</div><div>{HEADLINE}{'<br> <br>'.join(PARAGRAPHS)}</div>",
-    "links inside": f"<article>{HEADLINE}{FIRST}{LINKS}<form><p>{BLURB}</p></form><p hidden>{BLURB}</p>{SECOND}</article>",
-    "unclosed": f"<title>Site</title><script>'</p>'</script><![if x]>{LINKS}<div>{HEADLINE}<p><b>{'<p>'.join(PARAGRAPHS)}",
-    "headline apart": f'<div>{LINKS}</div><div><div class="k1">{HEADLINE}</div><div class="k2">{STORY}</div><div class="k3">{BLURB}</div></div>',
+    "links inside": f"""<article>{HEADLINE}{FIRST}{LINKS}<form><p>{BLURB}</p></form>
+        <p hidden>{BLURB}</p>{SECOND}</article>""",
+    "unclosed": f"""<title>Site</title><script>'</p>'</script><![if x]>{LINKS}
+        <div>{HEADLINE}<p><b>{"<p>".join(PARAGRAPHS)}""",
+    "headline apart": f"""<div>{LINKS}</div><div><div class="k1">{HEADLINE}</div><div class="k2">{STORY}</div>
+        <div class="k3">{BLURB}</div></div>""",
+    "headline by title": f"""<title>The headline - Site</title><div><h1>Site</h1><p>{BLURB}</p></div>
+        <div><h2>The headline</h2>{STORY}</div><div><h2>Replies</h2>{REPLIES}</div>""",
 }
 
 
@@ -37,7 +45,8 @@ def test_the_article_is_found(layout):
 
 
 def test_text_inside_a_block_is_decoded_and_tidied():
-    page = '<div><p> A&nbsp;&amp;\n\tB<br>c<i>d</i> <a href="/">e</a>&#33; <!-- no --></p><ul><li>&lt;f&gt;<li>g</ul></div>'
+    page = '<div><p> A&nbsp;&amp;\n\tB<br>c<i>d</i> <a href="/">e</a>&#33; <!-- no --></p>'
+    page += "<ul><li>&lt;f&gt;<li>g</ul></div>"
     assert main_text(page) == "A & B cd e!\n\n<f>\n\ng"
 
 
@@ -50,16 +59,24 @@ def test_density_follows_the_published_formula():
 def test_sample_pages_give_the_text_of_their_article_element(sample):
     def article(page: str) -> str:
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*?)(</article>|$)", page, re.DOTALL)[1])
-        return "\n\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        return "\n\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks))
+        )
 
-    expected = [(page["page_id"], page["url"], text := article(page["html"]), len(text)) for page in read(sample, "pages")]
+    expected = [
+        (page["page_id"], page["url"], text := article(page["html"]), len(text)) for page in read(sample, "pages")
+    ]
     assert in_order(queries.page_texts(sample.spark, sample.folder).collect()) == in_order(expected)
 
 
 def test_odd_pages(spark):
     long_text = prose(0, 100_000)
-    cases = [(None, ""), ("", ""), (f"<nav>{LINKS}</nav>", ""), ("😀", "😀"), ("😀", "😀"), ("<div>" * 5_000 + long_text, long_text)]
-    pages = spark.createDataFrame([(None, None, page, "old") for page, _ in cases], "page_id long, url string, html string, text string")
+    cases = [(None, ""), ("", ""), (f"<nav>{LINKS}</nav>", ""), ("😀", "😀"), ("😀", "😀"), (
+        "<div>" * 5_000 + long_text, long_text
+    )]
+    pages = spark.createDataFrame(
+        [(None, None, page, "old") for page, _ in cases], "page_id long, url string, html string, text string"
+    )
     found = extract_main_text(pages, keep=["page_id", "url", "text"]).collect()
     assert in_order(found) == in_order((None, None, text, len(text)) for _, text in cases)
     assert extract_main_text(pages.limit(0)).collect() == []

@@ -18,7 +18,9 @@ from tests.support import to_pandas
 def ids_of(texts: list[str | None], name: str = queries.PACKING_TOKENIZER) -> list[bytes]:
     tokenizer = Tokenizer.from_file(vocabulary_path(name))
     tokenizer.encode_special_tokens = True
-    return [np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4").tobytes() for text in texts]
+    return [
+        np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4").tobytes() for text in texts
+    ]
 
 
 def padding_share(pieces: pd.DataFrame, capacity: int) -> float:
@@ -66,12 +68,20 @@ def test_the_program_finds_the_best_of_all_bases():
 @pytest.mark.parametrize(("lengths", "n_pieces"), [([40, 24, 17, 47, 128] * 60, 360), ([33] * 256, 384)])
 def test_documents_are_cut_only_where_patterns_would_waste_room(spark, as_if_huge, lengths, n_pieces):
     rows = [(None if n % 2 else 7, np.arange(length, dtype="<u4").tobytes()) for n, length in enumerate(lengths)]
-    pieces = to_pandas(pack_documents(spark.createDataFrame([*rows, (8, None), (9, b"")], "doc_id long, ids binary"), 64))
+    pieces = to_pandas(
+        pack_documents(spark.createDataFrame([*rows, (8, None), (9, b"")], "doc_id long, ids binary"), 64)
+    )
     assert padding_share(pieces, 64) == 0 and len(pieces) == n_pieces and pieces.length.sum() == sum(lengths)
-    assert all(row.ids == np.arange(row.start, row.start + row.length, dtype="<u4").tobytes() for row in pieces.itertuples())
+    assert all(
+        row.ids == np.arange(row.start, row.start + row.length, dtype="<u4").tobytes() for row in pieces.itertuples()
+    )
 
 
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     rows = [(0, 2, [7]), (0, 0, [5, 6]), (1, 0, [1, 2, 3, 4])]
-    pieces = spark.createDataFrame([(*row[:2], np.array(row[2], "<u4").tobytes()) for row in rows], "sequence_id long, offset long, ids binary")
-    assert in_order(assemble_sequences(pieces, 6, pad_id=9).collect()) == [(0, [5, 6, 7, 9, 9, 9], [2, 1]), (1, [1, 2, 3, 4], [4])]
+    pieces = spark.createDataFrame(
+        [(*row[:2], np.array(row[2], "<u4").tobytes()) for row in rows], "sequence_id long, offset long, ids binary"
+    )
+    assert in_order(assemble_sequences(pieces, 6, pad_id=9).collect()) == [
+        (0, [5, 6, 7, 9, 9, 9], [2, 1]), (1, [1, 2, 3, 4], [4])
+    ]

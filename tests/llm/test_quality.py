@@ -15,15 +15,18 @@ def test_held_out_sample_documents_are_judged_rightly(sample):
     assert (judged.keep == judged.quality).mean() >= 0.9
 
 
-def test_a_view_learns_from_the_other_what_no_label_says(spark):
+def test_a_view_learns_from_the_other_what_no_label_says(spark, as_if_huge):
     """Sources 2 and 3 have no labels, so only the content view can tell the metadata view which one is bad."""
     words = [prose(0, 30, letters) for letters in ("abcdefg", "tuvwxyz")]
     rows = [(n, words[n % 2], f"source {n % 4}") for n in range(800)]
-    docs = spark.createDataFrame([*rows, *((None, text, None) for text in [*ODD_TEXTS, prose(1, 50_000)] * 2)], "doc_id long, text string, source string")
-    labels = spark.createDataFrame([(n, n % 2) for n in range(800) if n % 4 < 2] + [(2, None), (3, 0), (3, 1), (None, 1)], "doc_id long, quality int")
+    rows += [(None, text, None) for text in [*ODD_TEXTS, prose(1, 50_000)] * 2]
+    answers = [(n, n % 2) for n in range(800) if n % 4 < 2] + [(2, None), (3, 0), (3, 1), (None, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    labels = spark.createDataFrame(answers, "doc_id long, quality int")
     scores = to_pandas(score_quality(docs, labels, metadata=["source"], training=CoTraining(rounds=1, iterations=8)))
     by_source = scores.groupby(scores.doc_id % 4).metadata_score.mean()
-    assert len(scores) == docs.count() and scores.score.between(0, 1).all() and by_source[2] < 0.1 and by_source[3] > 0.9
+    assert len(scores) == docs.count() and scores.score.between(0, 1).all()
+    assert by_source[2] < 0.1 and by_source[3] > 0.9
     assert scores.dropna().eval("keep == (doc_id % 2 == 1)").all()
 
 
@@ -36,5 +39,7 @@ def test_calibration_recovers_the_true_log_odds():
 
 def test_without_both_classes_everything_gets_the_prior(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int")
-    assert {row.score for row in score_quality(documents(spark, enumerate(ODD_TEXTS)), labels, metadata=[]).collect()} == {0.5}
+    assert {
+        row.score for row in score_quality(documents(spark, enumerate(ODD_TEXTS)), labels, metadata=[]).collect()
+    } == {0.5}
     assert score_quality(documents(spark, []), labels, metadata=[]).collect() == []

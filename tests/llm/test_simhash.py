@@ -36,16 +36,22 @@ def test_sample_documents_match_brute_force(sample):
 def test_no_link_is_lost_in_crowded_cells(spark, as_if_huge):
     rng = random.Random(0)
     centres = [rng.getrandbits(63) for _ in range(3)]
-    prints = sorted({rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(range(63), rng.randint(2, 4))) for _ in range(120)})
+    prints = sorted(
+        {rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(range(63), rng.randint(2, 4))) for _ in range(120)}
+    )
     with Scratch(spark, "test") as scratch:
         nodes = scratch.save(spark.createDataFrame([(value,) for value in prints], "node long"))
         roots = dict(union_find(hamming_links(nodes, 4, scratch), scratch).frame.collect())
-    assert [roots.get(value, value) for value in prints] == [prints[first] for first in first_of_component(prints, near)]
+    assert [roots.get(value, value) for value in prints] == [
+        prints[first] for first in first_of_component(prints, near)
+    ]
 
 
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     text = prose(1, 3_000)
-    rows = [(None, text), (7, edited(text, 0)), (8, text), (3, None), (4, " "), (5, "twice"), (5, "twice"), (None, "alone")]
+    rows = [
+        (None, text), (7, edited(text, 0)), (8, text), (3, None), (4, " "), (5, "twice"), (5, "twice"), (None, "alone")
+    ]
     docs = documents(spark, rows)
     groups = [(None, 7), (7, 7), (8, 7), (3, 3), (4, 3), (5, 5), (5, 5), (None, None)]
     assert in_order(simhash_components(docs).drop("fingerprint").collect()) == in_order(groups)

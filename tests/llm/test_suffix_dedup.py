@@ -22,7 +22,9 @@ def brute_force(texts: list[str | None], window: int) -> list[tuple[bytes, list[
         for at in range(len(data) - window + 1):
             if counts[data[at : at + window]] > 1:
                 marks[at : at + window] = b"x" * window
-        results.append((bytes(b for b, mark in zip(data, marks) if not mark), [m.span() for m in re.finditer(b"x+", marks)]))
+        results.append(
+            (bytes(b for b, mark in zip(data, marks) if not mark), [m.span() for m in re.finditer(b"x+", marks)])
+        )
     return results
 
 
@@ -33,12 +35,12 @@ def test_suffixes_come_out_sorted(symbols):
 
 
 def test_sample_documents_match_brute_force(sample):
-    rows = read(sample, "documents")
-    expected = [
-        (row["doc_id"], size := len(row["text"].encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for row, (kept, spans) in zip(rows, brute_force([row["text"] for row in rows], 200))
-    ]
-    assert in_order(queries.repeated_passages(sample.spark, sample.folder).drop("spans").collect()) == in_order(expected)
+    rows, expected = read(sample, "documents"), []
+    for row, (kept, spans) in zip(rows, brute_force([row["text"] for row in rows], 200)):
+        size = len(row["text"].encode())
+        expected.append((row["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+    found = queries.repeated_passages(sample.spark, sample.folder).drop("spans")
+    assert in_order(found.collect()) == in_order(expected)
 
 
 def test_crowded_anchors_periodic_texts_and_odd_rows(spark, as_if_huge):
