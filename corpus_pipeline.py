@@ -6,7 +6,6 @@ through untouched. No stage limits the length of a text, and an empty table give
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from heliosweep.llm.language import keep_known_languages, train_language_model
 from heliosweep.llm.line_dedup import dedup_lines
