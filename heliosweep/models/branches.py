@@ -53,7 +53,8 @@ class Grower:
             is_given = (crowns.feature[in_crown] >= 0) & (np.bincount(node, minlength=len(owner)) > 0)
             free = np.flatnonzero(~is_given[node])
             feature, threshold = self._split_level(sample, draws[free], node[free], is_usable, rng)
-            feature[is_given], threshold[is_given] = (part[in_crown[is_given]] for part in (crowns.feature, crowns.threshold))
+            given = in_crown[is_given]
+            feature[is_given], threshold[is_given] = crowns.feature[given], crowns.threshold[given]
             below = np.where(is_given[:, None], crowns.left[in_crown, None] + [0, 1], in_crown[:, None])
             in_crown = below[feature >= 0].ravel()
             levels.append((owner, feature, threshold))

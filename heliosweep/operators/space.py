@@ -51,7 +51,8 @@ class SearchSpace:
         if target == self.target:
             return self
         runs = self.runs.where(f"{target} IS NOT NULL")
-        studies = self.studies.frame.drop("n_rows").join(runs.groupBy("study_id").agg(*named(n_rows="count(*)")), "study_id")
+        sizes = runs.groupBy("study_id").agg(*named(n_rows="count(*)"))
+        studies = self.studies.frame.drop("n_rows").join(sizes, "study_id")
         return replace(self, runs=runs, studies=Lookup.of(studies, ["study_id"]), target=target)
 
     @cached_property

@@ -108,7 +108,8 @@ def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             files, root = pyarrow.fs.FileSystem.from_uri(folder["root"])
             itself = files.get_file_info(root + folder["below"])
             entries = [itself] if itself.is_file else files.get_file_info(pyarrow.fs.FileSelector(itself.path))
-            facts = ((e.path[len(root) :], not e.is_file, (e.mtime_ns or 0) // 10**6, e.size) for e in entries if e.type)
+            entries = [entry for entry in entries if entry.is_file or entry.type == pyarrow.fs.FileType.Directory]
+            facts = ((e.path[len(root) :], not e.is_file, (e.mtime_ns or 0) // 10**6, e.size) for e in entries)
             rows = [folder | dict(zip(("below", "is_folder", "modified", "length"), fact)) for fact in facts]
             yield pa.RecordBatch.from_pylist(rows, batch.schema)
 

@@ -81,7 +81,7 @@ class Store:
         return bool(manifest and manifest.buckets)
 
     def read_studies(self, name: str, studies: DataFrame) -> DataFrame:
-        """The partitions of an output of ``write_by_study`` that hold some ``study_id``s, with whatever else is there."""
+        """All rows of those partitions of an output of ``write_by_study`` that hold one of the studies."""
         manifest = self._manifest(name)
         buckets = [row[0] for row in studies.selectExpr(_bucket_of(manifest)).distinct().collect()]
         return self._load(name, manifest, buckets)
@@ -92,14 +92,15 @@ class Store:
 
     def upsert(self, name: str, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Like ``append``, but the rows replace those with the same ``keys``. Null keys match each other."""
-        current = self._manifest(name)
-        schema = self._load(name, current).unionByName(frame, allowMissingColumns=True).schema if current else frame.schema
+        schema = frame.schema
+        if current := self._manifest(name):
+            schema = self._load(name, current).unionByName(frame, allowMissingColumns=True).schema
         manifest = replace(current or _Manifest("parquet", {}, []), schema=schema.jsonValue(), keys=list(keys))
         kept, merges, version = manifest.versions, 0, self._write_part(name, frame, manifest)
         while [manifest.merges.get(old) for old in kept[1 - _MERGED_AT_ONCE :]] == [merges] * (_MERGED_AT_ONCE - 1):
             kept, young = kept[: 1 - _MERGED_AT_ONCE], [*kept[1 - _MERGED_AT_ONCE :], version]
-            version = self._write_part(name, self._load(name, replace(manifest, versions=young)).hint("rebalance"), manifest)
-            merges += 1
+            merged = self._load(name, replace(manifest, versions=young)).hint("rebalance")
+            version, merges = self._write_part(name, merged, manifest), merges + 1
         counts = {old: count for old, count in manifest.merges.items() if old in kept} | {version: merges}
         return self._publish(name, replace(manifest, versions=[*kept, version], merges=counts))
 

@@ -43,7 +43,8 @@ def suggest_next(
         best = models.best_candidates(["ei"]).selectExpr("study_id", "score AS ei", "run_id AS next_run_id")
         store.upsert("suggestions", seen.join(best, "study_id", "left"), ["study_id"])
 
-    store.write_by_study("suggestion_runs", space.runs.select("run_id", "study_id", *map(quoted, space.parameters), "pce_pct"))
+    needed = ("run_id", "study_id", *map(quoted, space.parameters), "pce_pct")
+    store.write_by_study("suggestion_runs", space.runs.select(*needed))
     return sinks.start(evaluations, handle, store, "suggestions", interval)
 
 
