@@ -1,4 +1,4 @@
-"""Components of the items that share a hash bucket and pass an exact test, without listing a bucket's pairs."""
+"""Components of the sets that share a hash bucket and are similar enough, without listing a bucket's pairs."""
 
 from collections.abc import Callable
 
@@ -12,28 +12,65 @@ from heliosweep.runtime import Limit
 # Members of one bucket that are compared in one place; larger buckets are cut into tiles.
 TILE_MEMBERS = Limit("spark.heliosweep.llm.tileMembers", 512)
 
-type PairTest = Callable[[Column, Column], Column]
+_PROBED_ONE_IN = 1_000
 
 
-def link_buckets(members: Table, items: Table, linked: PairTest, scratch: Scratch) -> Table:
-    """The roots of the graph that links two nodes if they share a bucket and ``linked`` holds for their items.
+def shared_entries(entries: DataFrame, scratch: Scratch) -> Table:
+    """The distinct ``(bucket, node)`` rows that are not alone in their bucket.
 
-    ``members`` has ``(bucket, node, copies)`` and ``items`` has ``(node, item)``. First every member is tested against
-    its bucket's most copied member, which is usually the original of a family of near copies and connects it in linear
-    time. Then only pairs that are still in different components are tested, so the components are exactly those
-    that testing all pairs would give.
+    Nearly all are alone, so counting would combine nothing, and sorting is quicker. Buckets in which a thin probe
+    already finds two nodes, as it does in every crowded one, need no sorting and stay out of the shuffle.
     """
-    pivots = members.frame.groupBy("bucket").agg(F.expr("max(struct(copies, node)).node AS pivot"))
-    followers = scratch.save(members.frame.join(members.lookup(pivots), "bucket").where("node != pivot").drop("copies"))
-    spokes = followers.frame.selectExpr("node AS a", "pivot AS b").distinct()
-    tested = spokes.join(items.frame.toDF("a", "item_a"), "a").join(items.frame.toDF("b", "item_b"), "b")
-    roots = union_find(tested.where(linked(F.col("item_a"), F.col("item_b"))), scratch)
-
-    rooted = find(followers.frame.selectExpr("bucket", "node", "node AS root"), "root", roots)
-    unsettled = scratch.save(rooted.join(followers.lookup(_divided_buckets(rooted)), "bucket"))
-    if not unsettled.rows:
+    probed = entries.where(f"pmod(hash(node), {_PROBED_ONE_IN}) = 0").groupBy("bucket").count()
+    crowded = scratch.save(probed.where("count > 1").select("bucket")).lookup()
+    others = entries.join(crowded, "bucket", "left_anti")
+    company = others.toDF("same", "other").hint("merge")
+    found = others.join(company, F.expr("bucket = same AND node != other"), "left_semi")
+    return scratch.save(found.unionByName(entries.join(crowded, "bucket", "left_semi")))
+
+
+def link_buckets(
+    members: Table, items: Table, elements: Callable[[str], str], threshold: float, scratch: Scratch
+) -> Table:
+    """The roots of the graph that links two nodes of a bucket if their Jaccard similarity reaches the threshold.
+
+    ``members`` has ``(bucket, node)`` and ``items`` has ``(node, copies, item)``; ``elements`` turns an item into an
+    array. First every member is compared with its bucket's most copied member, the pivot, which is usually the
+    original of a family of near copies and connects it in linear time. Then only pairs that are still in different
+    components are compared, so the components are exactly those that comparing all pairs would give. Two sets differ
+    just where their few ``changes`` against the pivot differ, which makes those comparisons cheap.
+    """
+    weighted = members.frame.join(items.lookup(items.frame.select("node", "copies")), "node")
+    pivots = scratch.save(weighted.groupBy("bucket").agg(F.expr("max(struct(copies, node)).node AS pivot")))
+    followers = members.frame.join(pivots.lookup(), "bucket").where("node != pivot")
+    spokes = scratch.save(_changes(followers.select("node", "pivot").distinct(), items.frame, elements)).frame
+    near_pivot = _similar(F.col("size") + F.col("pivot_size"), F.size("changes"), threshold)
+    roots = union_find(spokes.where(near_pivot).selectExpr("node AS a", "pivot AS b"), scratch)
+
+    rooted = find(followers.withColumn("root", F.col("node")), "root", roots)
+    divided = scratch.save(_divided_buckets(rooted))
+    if not divided.rows:
         return roots
-    return union_find(_links_between_components(unsettled.frame.join(items.frame, "node"), linked), scratch, roots)
+    unsettled = scratch.save(rooted.join(divided.lookup(), "bucket")).frame.join(spokes, ["node", "pivot"])
+    return union_find(_links_between_components(unsettled, threshold), scratch, roots)
+
+
+def _changes(pairs: DataFrame, items: DataFrame, elements: Callable[[str], str]) -> DataFrame:
+    """For each ``(node, pivot)``: the sizes of both sets, and the elements that only one of them has."""
+    own, pivots = items.selectExpr("node", "item"), items.selectExpr("node AS pivot", "item AS pivot_item")
+    return (
+        pairs.join(pivots, "pivot")
+        .join(own, "node")
+        .selectExpr("node", "pivot", f"{elements('item')} AS a", f"array_distinct({elements('pivot_item')}) AS b")
+        .selectExpr("node", "pivot", "size(b) AS pivot_size", "array_except(a, b) gained", "array_except(b, a) lost")
+        .selectExpr("*", "pivot_size + size(gained) - size(lost) AS size", "concat(gained, lost) AS changes")
+        .drop("gained", "lost")
+    )
+
+
+def _similar(both_sizes: Column, differing: Column, threshold: float) -> Column:
+    """Jaccard similarity in terms of the symmetric difference. The slack keeps rounding from failing an exact tie."""
+    return differing <= both_sizes * ((1 - threshold) / (1 + threshold) + 1e-12)
 
 
 def _divided_buckets(rooted: DataFrame) -> DataFrame:
@@ -44,11 +81,12 @@ def _divided_buckets(rooted: DataFrame) -> DataFrame:
     return parts.groupBy("bucket").agg(tiles, largest, F.count("*").alias("parts")).where("parts > 1").drop("parts")
 
 
-def _links_between_components(members: DataFrame, linked: PairTest) -> DataFrame:
+def _links_between_components(members: DataFrame, threshold: float) -> DataFrame:
     """Each member outside its bucket's largest component visits all tiles; the test is the condition of the join."""
-    homes = members.selectExpr("bucket", "pmod(xxhash64(node), tiles) AS tile", "root AS b", "item AS item_b")
+    homes = members.selectExpr("bucket", "pmod(hash(node), tiles) tile", "root b", "size b_size", "changes b_changes")
     visitors = members.where("root != largest").selectExpr(
-        "bucket", "explode(sequence(0L, tiles - 1)) AS tile", "largest", "root AS a", "item AS item_a"
+        "bucket", "explode(sequence(0L, tiles - 1)) AS tile", "largest", "root AS a", "size", "changes"
     )
-    test = F.when(F.expr("b = largest OR a < b"), linked(F.col("item_a"), F.col("item_b")))
+    differing = F.expr("size(changes) + size(b_changes) - 2 * size(array_intersect(changes, b_changes))")
+    test = F.when(F.expr("b = largest OR a < b"), _similar(F.col("size") + F.col("b_size"), differing, threshold))
     return visitors.join(homes, ["bucket", "tile"]).where(test)

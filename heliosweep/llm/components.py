@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from heliosweep.llm.scratch import Scratch, Table
 
 _LINKS_PER_TASK = 200_000
+_JUMPS_PER_PASS = 4
 
 
 def union_find(links: DataFrame, scratch: Scratch, known: Table | None = None) -> Table:
@@ -34,8 +35,8 @@ def union_find(links: DataFrame, scratch: Scratch, known: Table | None = None) -
 def find(frame: DataFrame, column: str, roots: Table) -> DataFrame:
     """Replace the nodes in ``column`` by their roots."""
     lookup = roots.lookup(roots.frame.toDF("_node", "_root"))
-    joined = frame.join(lookup, F.col(column) == F.col("_node"), "left")
-    return joined.withColumn(column, F.coalesce("_root", column)).drop("_node", "_root")
+    columns = (f"coalesce(_root, {name}) AS {name}" if name == column else name for name in frame.columns)
+    return frame.join(lookup, F.expr(f"{column} = _node"), "left").selectExpr(*columns)
 
 
 def name_components(nodes: DataFrame, roots: Table, scratch: Scratch) -> DataFrame:
@@ -58,7 +59,9 @@ def _compact(table: Table) -> DataFrame:
 
 def _compress_paths(parents: Table, scratch: Scratch) -> Table:
     while True:
-        jumped = find(_compact(parents).withColumn("parent", F.col("root")), "root", parents)
+        jumped = _compact(parents)
+        for _ in range(_JUMPS_PER_PASS):
+            jumped = find(jumped.selectExpr("node", "root", "root AS parent"), "root", parents)
         saved = scratch.save(jumped, moved=F.expr("count_if(root != parent)"))
         parents = Table(saved.frame.drop("parent"), saved.rows, {})
         if not saved.measured["moved"]:

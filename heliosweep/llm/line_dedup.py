@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from heliosweep.llm.buckets import link_buckets
+from heliosweep.llm.buckets import link_buckets, shared_entries
 from heliosweep.llm.components import find
 from heliosweep.llm.scratch import Scratch, Table
 from heliosweep.llm.texts import attach_to_documents, document_key, passed_on
@@ -21,7 +21,7 @@ _RESULTS = ("text", "n_lines", "n_removed")
 class LineSimilarity:
     """When two lines count as copies, and how hard the search for them is.
 
-    Lines are compared without surrounding blanks, as sets of ``shingle`` consecutive characters (UTF-16 units); a
+    Lines are compared without surrounding spaces, as sets of ``shingle`` consecutive characters (UTF-16 units); a
     shorter line is its own only shingle. A pair of Jaccard similarity s is tested with probability
     ``1 - (1 - s ** rows) ** bands``: by default 99.6 % at the threshold and 99.97 % at 0.85.
     """
@@ -45,8 +45,8 @@ def dedup_lines(
     split = F.split("text", "\n")
     lines = (
         docs.select(*document_key(), F.posexplode_outer(split).alias("position", "line"))
-        .withColumn("line", F.btrim("line", F.lit(" \t\r")))
-        .where("line != ''")
+        .withColumn("line", F.trim("line"))
+        .where(r"ascii(line) > 32 OR line RLIKE r'\S'")
         .withColumn("node", F.xxhash64("line"))
     )
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
@@ -64,51 +64,50 @@ def dedup_lines(
     )
 
 
-def band_signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """``(node, copies, buckets)`` of each distinct line: one hash for each band of its MinHash signature.
+def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """``(bucket, node)`` for each distinct line and each band of its MinHash signature.
 
     This is one-permutation hashing with repeated throws (Dahlgaard, Knudsen and Thorup, 2017): a shingle is hashed
-    once and competes for one slot, not for all. Slots that stay empty take the line's overall minimum.
+    once and competes for one slot, not for all. Distinct lines are already partitioned by node, so the minima need
+    no shuffle.
     """
     slots = similarity.bands * similarity.rows
     hashed = (
         _distinct(lines)
-        .selectExpr("node", "copies", "units", f"{_count_shingles('units', similarity)} AS n")
-        .selectExpr("*", f"explode_outer(sequence(0, n * int(ceil({_THROWS_PER_SLOT * slots} / n)) - 1)) AS i")
-        .selectExpr("node", "copies", "i div n AS throw", f"{_shingle('units', 'i % n', similarity)} AS shingle")
-        .selectExpr("node", "copies", "throw", "xxhash64(throw, shingle) AS h")
-        .selectExpr("node", "copies", f"((h >>> 32) * {slots}) >> 32 AS slot", "throw << 32 | h & 4294967295 AS value")
-    )
-    minima = [F.expr(f"min(value) FILTER (WHERE slot = {slot})") for slot in range(slots)]
-    signatures = hashed.groupBy("node", "copies").agg(F.array(*minima).alias("minima"))
-    bands = (
-        ", ".join(f"coalesce(minima[{band * similarity.rows + row}], lowest)" for row in range(similarity.rows))
-        for band in range(similarity.bands)
-    )
-    buckets = ", ".join(f"xxhash64({number}, {band})" for number, band in enumerate(bands))
-    return signatures.selectExpr("*", "array_min(minima) AS lowest").selectExpr(
-        "node", "copies", f"array({buckets}) AS buckets"
+        .selectExpr("node", f"{_units('item')} AS units")
+        .selectExpr("*", f"{_count_shingles('units', similarity)} AS n")
+        .selectExpr("*", f"explode_outer(sequence(0L, ({_THROWS_PER_SLOT * slots} - 1) div n)) AS throw")
+        .selectExpr("*", "explode_outer(sequence(0, n - 1)) AS i")
+        .selectExpr("node", "throw", f"xxhash64(throw, {_shingle('units', 'i', similarity)}) AS h")
+        .selectExpr("node", f"int(((h >>> 32) * {slots}) >> 32) AS slot", "throw << 32 | h & 4294967295 AS value")
     )
+    minima = (f"min(value) FILTER (WHERE slot div {similarity.bands} = {row})" for row in range(similarity.rows))
+    bands = hashed.groupBy("node", F.expr(f"slot % {similarity.bands} AS band"))
+    return bands.agg(F.expr(f"xxhash64({', '.join(minima)}) AS bucket")).select("bucket", "node")
 
 
 def _similar_lines(lines: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> Table:
-    """The components of distinct lines. Shingle sets are built only for the lines that share a bucket."""
-    signatures = scratch.save(band_signatures(lines, similarity))
-    entries = signatures.frame.selectExpr("explode(buckets) AS bucket", "node", "copies")
-    shared = scratch.save(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = scratch.save(entries.join(shared.lookup(), "bucket", "left_semi"))
+    """The components of distinct lines. Only the lines that share a bucket are fetched again, to be compared."""
+
+    def shingles(line: str) -> str:
+        # Bound to a lambda variable, the line is not copied out of its row again for every shingle.
+        positions = f"sequence(0, {_count_shingles('units', similarity)} - 1)"
+        hashes = f"transform({positions}, i -> xxhash64({_shingle('units', 'i', similarity)}))"
+        return f"transform(array({_units(line)}), units -> {hashes})[0]"
+
+    members = shared_entries(scratch.save(band_buckets(lines, similarity)).frame, scratch)
     suspects = scratch.save(members.frame.select("node").distinct())
-    # Bound to a lambda variable, the line is not copied out of its row again for every shingle.
-    positions = f"sequence(0, {_count_shingles('line', similarity)} - 1)"
-    hashes = f"transform(array(units), line -> transform({positions}, i -> xxhash64({_shingle('line', 'i', similarity)})))"
-    texts = _distinct(lines.join(suspects.lookup(), "node", "left_semi"))
-    sets = scratch.save(texts.selectExpr("node", f"array_distinct({hashes}[0]) AS item"))
-    return link_buckets(members, sets, lambda a, b: _jaccard_reaches(a, b, similarity.threshold), scratch)
+    texts = scratch.save(_distinct(lines.join(suspects.lookup(), "node", "left_semi")))
+    return link_buckets(members, texts, shingles, similarity.threshold, scratch)
 
 
 def _distinct(lines: DataFrame) -> DataFrame:
-    """Each line once, in an encoding of fixed width, in which a shingle is found without scanning up to it."""
-    return lines.groupBy("node").agg(F.count("*").alias("copies"), F.encode(F.first("line"), "UTF-16LE").alias("units"))
+    return lines.groupBy("node").agg(F.count("*").alias("copies"), F.first("line").alias("item"))
+
+
+def _units(line: str) -> str:
+    """In an encoding of fixed width, a shingle is found without scanning up to it."""
+    return f"encode({line}, 'UTF-16LE')"
 
 
 def _count_shingles(units: str, similarity: LineSimilarity) -> str:
@@ -116,13 +115,7 @@ def _count_shingles(units: str, similarity: LineSimilarity) -> str:
 
 
 def _shingle(units: str, position: str, similarity: LineSimilarity) -> str:
-    return f"substring({units}, 2 * ({position}) + 1, {2 * similarity.shingle})"
-
-
-def _jaccard_reaches(a: Column, b: Column, threshold: float) -> Column:
-    """Sets of too different sizes are not intersected. The slack keeps rounding from failing an exact tie."""
-    needed = (F.size(a) + F.size(b)) * (threshold / (1 + threshold) - 1e-12)
-    return F.when(F.least(F.size(a), F.size(b)) >= needed, F.size(F.array_intersect(a, b)) >= needed)
+    return f"substring({units}, 2 * {position} + 1, {2 * similarity.shingle})"
 
 
 def _all_but_first(places: Table, scratch: Scratch) -> DataFrame:

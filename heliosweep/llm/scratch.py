@@ -13,6 +13,8 @@ from heliosweep.sources.filesystem import literal_path
 # Rows of a few numbers each up to which one side of a join is broadcast.
 BROADCAST_KEYS = Limit("spark.heliosweep.llm.broadcastKeys", 1_000_000)
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -43,7 +45,8 @@ def write_table(frame: DataFrame, path: str, **measures: Column) -> Table:
 class Scratch:
     """A fresh folder for one operator's tables, removed when the ``with`` block ends.
 
-    A result that is read after the block must be checkpointed inside it.
+    Inside the block, Spark also frees each query's shuffle files as soon as its table is written, rather than at some
+    later garbage collection. A result that is read after the block must be checkpointed inside it.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
@@ -55,8 +58,11 @@ class Scratch:
         return write_table(frame, f"{self._folder}/{next(self._numbers)}", **measures)
 
     def __enter__(self) -> Self:
+        self._cleanup_before = self._spark.conf.get(_SHUFFLE_CLEANUP)
+        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
         return self
 
     def __exit__(self, *error) -> None:
+        self._spark.conf.set(_SHUFFLE_CLEANUP, self._cleanup_before)
         folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
