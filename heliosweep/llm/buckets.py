@@ -12,21 +12,13 @@ from heliosweep.runtime import Limit
 # Members of one bucket that are compared in one place; larger buckets are cut into tiles.
 TILE_MEMBERS = Limit("spark.heliosweep.llm.tileMembers", 512)
 
-_PROBED_ONE_IN = 1_000
+_PARITY_WORDS = 4
 
 
 def shared_entries(entries: DataFrame, scratch: Scratch) -> Table:
-    """The distinct ``(bucket, node)`` rows that are not alone in their bucket.
-
-    Nearly all are alone, so counting would combine nothing, and sorting is quicker. Buckets in which a thin probe
-    already finds two nodes, as it does in every crowded one, need no sorting and stay out of the shuffle.
-    """
-    probed = entries.where(f"pmod(hash(node), {_PROBED_ONE_IN}) = 0").groupBy("bucket").count()
-    crowded = scratch.save(probed.where("count > 1").select("bucket")).lookup()
-    others = entries.join(crowded, "bucket", "left_anti")
-    company = others.toDF("same", "other").hint("merge")
-    found = others.join(company, F.expr("bucket = same AND node != other"), "left_semi")
-    return scratch.save(found.unionByName(entries.join(crowded, "bucket", "left_semi")))
+    """The distinct ``(bucket, node)`` rows that are not alone in their bucket."""
+    shared = scratch.save(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
+    return scratch.save(entries.join(shared.lookup(), "bucket", "left_semi"))
 
 
 def link_buckets(
@@ -56,7 +48,12 @@ def link_buckets(
 
 
 def _changes(pairs: DataFrame, items: DataFrame, elements: Callable[[str], str]) -> DataFrame:
-    """For each ``(node, pivot)``: the sizes of both sets, and the elements that only one of them has."""
+    """For each ``(node, pivot)``: the sizes of both sets, and the elements that only one of them has.
+
+    ``parity`` has a bit for each of 256 classes of elements, set if an odd number of the changes falls into it.
+    """
+    flip = "(bits, x) -> if(pmod(shiftright(x, 6), {}) = {}, bits ^ shiftleft(1L, int(x & 63)), bits)"
+    words = (f"aggregate(changes, 0L, {flip.format(_PARITY_WORDS, word)})" for word in range(_PARITY_WORDS))
     own, pivots = items.selectExpr("node", "item"), items.selectExpr("node AS pivot", "item AS pivot_item")
     return (
         pairs.join(pivots, "pivot")
@@ -64,7 +61,7 @@ def _changes(pairs: DataFrame, items: DataFrame, elements: Callable[[str], str])
         .selectExpr("node", "pivot", f"{elements('item')} AS a", f"array_distinct({elements('pivot_item')}) AS b")
         .selectExpr("node", "pivot", "size(b) AS pivot_size", "array_except(a, b) gained", "array_except(b, a) lost")
         .selectExpr("*", "pivot_size + size(gained) - size(lost) AS size", "concat(gained, lost) AS changes")
-        .drop("gained", "lost")
+        .selectExpr("node", "pivot", "size", "pivot_size", "changes", f"array({', '.join(words)}) AS parity")
     )
 
 
@@ -82,11 +79,16 @@ def _divided_buckets(rooted: DataFrame) -> DataFrame:
 
 
 def _links_between_components(members: DataFrame, threshold: float) -> DataFrame:
-    """Each member outside its bucket's largest component visits all tiles; the test is the condition of the join."""
-    homes = members.selectExpr("bucket", "pmod(hash(node), tiles) tile", "root b", "size b_size", "changes b_changes")
+    """Each member outside its bucket's largest component visits all tiles; the test is the condition of the join.
+
+    Two sets differ in at least as many elements as their parities do in bits, which rules most pairs out at once.
+    """
+    profile = "struct(size, changes, parity)"
+    homes = members.selectExpr("bucket", "pmod(hash(node), tiles) AS tile", "root AS b", f"{profile} AS host")
     visitors = members.where("root != largest").selectExpr(
-        "bucket", "explode(sequence(0L, tiles - 1)) AS tile", "largest", "root AS a", "size", "changes"
+        "bucket", "explode(sequence(0L, tiles - 1)) AS tile", "largest", "root AS a", f"{profile} AS guest"
     )
-    differing = F.expr("size(changes) + size(b_changes) - 2 * size(array_intersect(changes, b_changes))")
-    test = F.when(F.expr("b = largest OR a < b"), _similar(F.col("size") + F.col("b_size"), differing, threshold))
-    return visitors.join(homes, ["bucket", "tile"]).where(test)
+    at_least = " + ".join(f"bit_count(guest.parity[{word}] ^ host.parity[{word}])" for word in range(_PARITY_WORDS))
+    exactly = "size(guest.changes) + size(host.changes) - 2 * size(array_intersect(guest.changes, host.changes))"
+    may_link, links = (_similar(F.expr("guest.size + host.size"), F.expr(n), threshold) for n in (at_least, exactly))
+    return visitors.join(homes, ["bucket", "tile"]).where(F.when(F.expr("b = largest OR a < b") & may_link, links))

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from heliosweep.llm.buckets import link_buckets, shared_entries
 from heliosweep.llm.components import find
-from heliosweep.llm.scratch import Scratch, Table
+from heliosweep.llm.scratch import Scratch, Table, session_option
 from heliosweep.llm.texts import attach_to_documents, document_key, passed_on
 from heliosweep.runtime import materialise
 
 # A short line's shingles are thrown at the signature again and again until each slot has had this many on average.
 _THROWS_PER_SLOT = 3
-_RESULTS = ("text", "n_lines", "n_removed")
+# A task has some hundred thousand bands, which then fit the quicker of the two hash maps of an aggregation.
+_LARGE_FAST_MAP = ("spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20")
 
 
 @dataclass(frozen=True)
@@ -37,29 +38,25 @@ def dedup_lines(
 ) -> DataFrame:
     """Keep one line of each group of equal or similar lines in the corpus: the first by ``doc_id`` and position.
 
-    Returns a row per input row with the remaining ``text``, its former ``n_lines`` and ``n_removed``. Lines end at
+    Returns a row per input row with the remaining ``text`` and the number of lines ``n_removed``. Lines end at
     line feeds and may be of any length; blank ones always stay. A null text stays null and has no lines. A null id
     comes first, different texts under one id are ordered by their hash, and rows equal in id and text are one
     document, whose result each of them gets.
     """
-    split = F.split("text", "\n")
     lines = (
-        docs.select(*document_key(), F.posexplode_outer(split).alias("position", "line"))
+        docs.select(*document_key(), "text")
+        .selectExpr("doc_id", "text_hash", r"posexplode_outer(split(text, '\n')) AS (position, line)")
         .withColumn("line", F.trim("line"))
         .where(r"ascii(line) > 32 OR line RLIKE r'\S'")
         .withColumn("node", F.xxhash64("line"))
     )
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
-        roots = _similar_lines(lines.select("node", "line"), similarity, scratch)
-        places = scratch.save(find(lines.drop("line"), "node", roots))
-        removed = scratch.save(_all_but_first(places, scratch))
+        removed = scratch.save(_all_but_first(_group_lines(lines, similarity, scratch), scratch))
         by_document = removed.frame.groupBy("doc_id", "text_hash").agg(F.collect_set("position").alias("positions"))
         joined, positions = attach_to_documents(docs, removed.lookup(materialise(by_document)), "positions")
-    n_lines = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"))) + 1
     return joined.select(
-        *passed_on(keep, _RESULTS),
-        F.when(positions.isNull(), F.col("text")).otherwise(_without(split, positions)).alias("text"),
-        F.coalesce(n_lines, F.lit(0)).cast("long").alias("n_lines"),
+        *passed_on(keep, ["text", "n_removed"]),
+        F.when(positions.isNull(), F.col("text")).otherwise(_without(F.split("text", "\n"), positions)).alias("text"),
         F.coalesce(F.array_size(positions), F.lit(0)).cast("long").alias("n_removed"),
     )
 
@@ -86,8 +83,8 @@ def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     return bands.agg(F.expr(f"xxhash64({', '.join(minima)}) AS bucket")).select("bucket", "node")
 
 
-def _similar_lines(lines: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> Table:
-    """The components of distinct lines. Only the lines that share a bucket are fetched again, to be compared."""
+def _group_lines(lines: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
+    """Every line's place, with its component as ``node``. Only lines that share a bucket are kept for comparing."""
 
     def shingles(line: str) -> str:
         # Bound to a lambda variable, the line is not copied out of its row again for every shingle.
@@ -95,10 +92,13 @@ def _similar_lines(lines: DataFrame, similarity: LineSimilarity, scratch: Scratc
         hashes = f"transform({positions}, i -> xxhash64({_shingle('units', 'i', similarity)}))"
         return f"transform(array({_units(line)}), units -> {hashes})[0]"
 
-    members = shared_entries(scratch.save(band_buckets(lines, similarity)).frame, scratch)
-    suspects = scratch.save(members.frame.select("node").distinct())
-    texts = scratch.save(_distinct(lines.join(suspects.lookup(), "node", "left_semi")))
-    return link_buckets(members, texts, shingles, similarity.threshold, scratch)
+    with session_option(lines.sparkSession, *_LARGE_FAST_MAP):
+        members = shared_entries(scratch.save(band_buckets(lines, similarity)).frame, scratch)
+    suspects = scratch.save(members.frame.selectExpr("node", "true AS is_suspect").distinct())
+    marked = lines.join(suspects.lookup(), "node", "left")
+    places = scratch.save(marked.withColumn("line", F.expr("if(is_suspect, line, NULL)")).drop("is_suspect")).frame
+    texts = scratch.save(_distinct(places.where("line IS NOT NULL")))
+    return find(places.drop("line"), "node", link_buckets(members, texts, shingles, similarity.threshold, scratch))
 
 
 def _distinct(lines: DataFrame) -> DataFrame:
@@ -118,11 +118,11 @@ def _shingle(units: str, position: str, similarity: LineSimilarity) -> str:
     return f"substring({units}, 2 * {position} + 1, {2 * similarity.shingle})"
 
 
-def _all_but_first(places: Table, scratch: Scratch) -> DataFrame:
-    place = F.struct("doc_id", "text_hash", "position")
-    groups = places.frame.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("size"))
-    firsts = scratch.save(groups.where("size > 1").drop("size"))
-    return places.frame.join(firsts.lookup(), "node").where(place != F.col("first")).drop("node", "first")
+def _all_but_first(places: DataFrame, scratch: Scratch) -> DataFrame:
+    repeated = scratch.save(places.groupBy("node").count().where("count > 1").select("node"))
+    rivals, place = places.join(repeated.lookup(), "node", "left_semi"), F.struct("doc_id", "text_hash", "position")
+    firsts = rivals.groupBy("node").agg(F.min(place).alias("first"))
+    return rivals.join(repeated.lookup(firsts), "node").where(place != F.col("first")).drop("node", "first")
 
 
 def _without(lines: Column, positions: Column) -> Column:

@@ -1,6 +1,8 @@
 """Intermediate tables in the shared checkpoint folder, where they survive the loss of any executor."""
 
 import itertools
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
 
@@ -13,7 +15,8 @@ from heliosweep.sources.filesystem import literal_path
 # Rows of a few numbers each up to which one side of a join is broadcast.
 BROADCAST_KEYS = Limit("spark.heliosweep.llm.broadcastKeys", 1_000_000)
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Once a table is written, the shuffle files behind it are of no use, and need not wait for a garbage collection.
+_FREE_SHUFFLES = ("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 @dataclass(frozen=True)
@@ -33,9 +36,21 @@ class Table:
         return F.broadcast(frame) if self.rows <= BROADCAST_KEYS.of(frame) else frame
 
 
+@contextmanager
+def session_option(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Tune the queries inside a ``with`` block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def write_table(frame: DataFrame, path: str, **measures: Column) -> Table:
     """Write a frame to a new folder and read it back. ``measures`` are aggregates to take of it."""
-    frame.write.parquet(path)
+    with session_option(frame.sparkSession, *_FREE_SHUFFLES):
+        frame.write.parquet(path)
     written = frame.sparkSession.read.schema(frame.schema).parquet(literal_path(path))
     aggregates = [measure.alias(name) for name, measure in measures.items()]
     [measured] = written.agg(F.count("*").alias("rows"), *aggregates).collect()
@@ -45,8 +60,7 @@ def write_table(frame: DataFrame, path: str, **measures: Column) -> Table:
 class Scratch:
     """A fresh folder for one operator's tables, removed when the ``with`` block ends.
 
-    Inside the block, Spark also frees each query's shuffle files as soon as its table is written, rather than at some
-    later garbage collection. A result that is read after the block must be checkpointed inside it.
+    A result that is read after the block must be checkpointed inside it.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
@@ -58,11 +72,8 @@ class Scratch:
         return write_table(frame, f"{self._folder}/{next(self._numbers)}", **measures)
 
     def __enter__(self) -> Self:
-        self._cleanup_before = self._spark.conf.get(_SHUFFLE_CLEANUP)
-        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
         return self
 
     def __exit__(self, *error) -> None:
-        self._spark.conf.set(_SHUFFLE_CLEANUP, self._cleanup_before)
         folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
         folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)

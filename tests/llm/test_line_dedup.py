@@ -21,10 +21,7 @@ def brute_force(texts: list[str | None]) -> list[tuple]:
     firsts = first_of_component([shingles(split[doc][at]) for doc, at in places], similar)
     gone = {place for number, place in enumerate(places) if firsts[number] != number}
     kept = [[line for at, line in enumerate(lines) if (doc, at) not in gone] for doc, lines in enumerate(split)]
-    return [
-        (doc, text and "\n".join(kept[doc]), len(split[doc]), len(split[doc]) - len(kept[doc]))
-        for doc, text in enumerate(texts)
-    ]
+    return [(n, text and "\n".join(kept[n]), len(split[n]) - len(kept[n])) for n, text in enumerate(texts)]
 
 
 def test_one_line_of_each_component_stays(spark, as_if_huge):
@@ -38,7 +35,7 @@ def test_one_line_of_each_component_stays(spark, as_if_huge):
 
 def test_null_and_repeated_ids(spark):
     rows = [(None, "a\nb"), (1, "b\nc\nc"), (1, "b\nc\nc"), (2, "d\na"), (2, "b\ne")]
-    found = dedup_lines(documents(spark, rows), keep=["doc_id", "positions", "a.b"]).drop("n_lines").collect()
+    found = dedup_lines(documents(spark, rows), keep=["doc_id", "positions", "a.b"]).collect()
     expected = [(None, "a\nb", 0), (1, "c", 2), (1, "c", 2), (2, "d", 1), (2, "e", 1)]
     assert in_order(found) == in_order((doc_id, "further", "further", *rest) for doc_id, *rest in expected)
 
