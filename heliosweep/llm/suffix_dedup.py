@@ -56,8 +56,8 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int, scratch: S
     lists = map_rows(texts, [*_DOCUMENT, "origin"], [F.col("data"), F.col("origin")], cut, _PIECES)
     zipped = "inline(arrays_zip(start, length, anchor, digest, hits))"
     pieces = scratch.save(lists.selectExpr(*_DOCUMENT, "origin", zipped)).frame
-    shared = scratch.save(pieces.groupBy("anchor").agg(F.sum("hits").alias("hits")).where("hits > 1").drop("hits"))
-    suspects = scratch.save(pieces.join(shared.lookup(), "anchor", "left_semi")).frame
+    shared = pieces.groupBy("anchor").agg(F.sum("hits").alias("hits")).where("hits > 1").drop("hits")
+    suspects = scratch.save(pieces.join(shared, "anchor", "left_semi")).frame
 
     # Equal pieces are repeats of each other from end to end, and one of them stands for all in the suffix array.
     example = F.min(F.struct(*_DOCUMENT, "origin", "start", "length")).alias("example")
@@ -78,7 +78,9 @@ def _fetch(texts: DataFrame, wanted: Table) -> DataFrame:
         texts.select(source, "data")
         .join(wanted.lookup(orders), "source")
         .selectExpr("source.*", "data", "inline(pieces)")
-        .selectExpr(*_DOCUMENT, "start AS origin", "substring(data, start - origin + 1, length) data", "anchor", "length")
+        .selectExpr(
+            *_DOCUMENT, "start AS origin", "substring(data, start - origin + 1, length) data", "anchor", "length"
+        )
     )
 
 
