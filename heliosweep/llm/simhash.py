@@ -18,6 +18,7 @@ from heliosweep.runtime import materialise
 SEED = 42
 _SHINGLES_AT_ONCE = 1 << 16
 _ENTRIES_PER_SHARD = 50_000
+_PRINTS_PER_TASK = 10_000
 
 
 def simhash_components(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
@@ -80,7 +81,8 @@ def hamming_links(nodes: Table, max_distance: int, scratch: Scratch) -> DataFram
     hashed into shards of even size, each of which verifies its pairs and returns only a spanning forest of them.
     """
     variants = ", ".join(f"xxhash64({bit}, node & {mask}L)" for bit, mask in enumerate(variant_masks(max_distance)))
-    entries = nodes.frame.repartition("node").selectExpr("node", f"explode(array({variants})) AS variant")
+    dealt = nodes.frame.select("node").repartition(nodes.rows // _PRINTS_PER_TASK + 1)
+    entries = dealt.selectExpr("node", f"explode(array({variants})) AS variant")
     sizes = entries.groupBy("variant").count().withColumn("tiles", F.ceil(F.col("count") / TILE_MEMBERS.of(entries)))
     crowded = scratch.save(sizes.where("tiles > 1"), entries=F.expr("coalesce(sum(count * tiles), 0)"))
     shards = (64 * nodes.rows + crowded.measured["entries"]) // _ENTRIES_PER_SHARD + 1
