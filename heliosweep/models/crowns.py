@@ -60,10 +60,13 @@ class Crowns(NamedTuple):
 
     def tips(self, root: int, x: np.ndarray) -> np.ndarray:
         """The tip that each row reaches in one tree."""
-        node, rows = np.full(len(x), root), np.arange(len(x))
-        while len(rows := rows[self.feature[node[rows]] >= 0]):
-            here = node[rows]
-            node[rows] = self.left[here] + (x[rows, self.feature[here]] > self.threshold[here])
+        is_tip, cells = self.feature < 0, x.ravel()
+        # A tip leads to itself, so all rows can take the same number of steps.
+        left = np.where(is_tip, np.arange(len(is_tip)), self.left)
+        feature, threshold = np.maximum(self.feature, 0), np.where(is_tip, np.inf, self.threshold)
+        node, starts = np.full(len(x), root), np.arange(len(x)) * x.shape[1]
+        while not is_tip.take(node).all():
+            node = left.take(node) + (cells.take(starts + feature.take(node)) > threshold.take(node))
         return node
 
     def bundles(self, capacity: int) -> np.ndarray:
