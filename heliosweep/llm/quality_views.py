@@ -44,7 +44,9 @@ def document_views(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
         HashingTF(inputCol="page", outputCol="metadata", numFeatures=_TRAIT_FEATURES),
     ):
         frame = step.transform(frame)
-    return frame.select("doc_id", *VIEWS)
+    # The assembler names every feature in the column's metadata, which would go into each task and each file.
+    size_only = {"ml_attr": {"num_attrs": _WORD_FEATURES + _TRAIT_FEATURES}}
+    return frame.select("doc_id", *VIEWS).withMetadata("content", size_only)
 
 
 def _describe(data: bytes, facts: list[str | None]) -> tuple[np.ndarray, ...]:
