@@ -7,7 +7,7 @@ every pair of neighbours lies in the left encoding, in the window or in the righ
 """
 
 import base64
-import itertools
+import struct
 from collections.abc import Sequence
 
 import numpy as np
@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from heliosweep.llm.texts import as_text, map_rows, utf8
 from heliosweep.llm.vocabularies import SPLIT_PATTERN, per_worker
 
-_CACHED_MATCHES = 300_000
-_CACHED_PARTS = 100_000
+# Together, the caches of a worker take about 300 MB when they are full.
+_CACHED_MATCHES = 1_300_000
+_CACHED_PARTS = 330_000
 _LONGEST_CACHED = 32
 _LEAF_TOKENS = 256
 _NO_MERGE = 1 << 62
@@ -43,7 +44,7 @@ def encode_texts(
 
     def encode(data: bytes) -> tuple:
         ids = tokenizer().encode(as_text(data))
-        return (np.array(ids, np.int32), tokenizer().decode(ids)) if round_trip else (np.array(ids, np.int32),)
+        return (ids, tokenizer().decode(ids.tolist())) if round_trip else (ids,)
 
     return map_rows(docs, keep, [utf8()], encode, "ids array<int>" + ", decoded binary" * round_trip)
 
@@ -85,8 +86,8 @@ class ByteBpe:
         self._halves = _Memo(self._reduce, _CACHED_PARTS)
         self._windows = _Memo(self._re_encode, _CACHED_PARTS)
 
-    def encode(self, text: str) -> list[int]:
-        return list(itertools.chain.from_iterable(map(self._matches.__getitem__, self._pattern.findall(text))))
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self._matches.__getitem__, self._pattern.findall(text))), np.int32)
 
     def decode(self, ids: Sequence[int]) -> bytes:
         if len(ids) <= _LEAF_TOKENS:
@@ -111,10 +112,11 @@ class ByteBpe:
             before *= 1 if left_stable else 2
             after *= 1 if right_stable else 2
 
-    def _encode_match(self, match: str) -> Tokens:
-        """A match that is itself a token is that token, even if no merges lead to it."""
+    def _encode_match(self, match: str) -> bytes:
+        """A match's packed ids. One that is itself a token is that token, even if no merges lead to it."""
         data = match.encode()
-        return (self._ranks[data],) if data in self._ranks else self._reduce(data)
+        ids = (self._ranks[data],) if data in self._ranks else self._reduce(data)
+        return struct.pack(f"{len(ids)}i", *ids)
 
     def _reduce(self, data: bytes) -> Tokens:
         if len(data) <= 1:

@@ -28,7 +28,9 @@ def library() -> tiktoken.Encoding:
 def test_sample_documents_match_tiktoken(sample, library):
     def summary(doc_id: int, text: str) -> tuple:
         ids = library.encode_ordinary(text)
-        return doc_id, len(ids), *(hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text))
+        return doc_id, len(ids), *(
+            hashlib.sha256(part.encode()).hexdigest() for part in (",".join(map(str, ids)), text)
+        )
 
     expected = [summary(row["doc_id"], row["text"]) for row in read(sample, "documents")]
     assert in_order(queries.token_round_trips(sample.spark, sample.folder).collect()) == in_order(expected)
@@ -38,16 +40,22 @@ def test_sample_documents_match_tiktoken(sample, library):
 @settings(deadline=None, max_examples=200)
 def test_joining_is_exact_for_any_ranks(merged, text):
     """Arbitrary vocabularies, in which a change at a seam can ripple far, unlike in trained ones."""
-    rank_file = b"\n".join(b"%s %d" % (base64.b64encode(token.encode()), rank) for rank, token in enumerate(["a", "b", *merged]))
-    assert ByteBpe(rank_file, "[ab]+").encode(text) == library_of(rank_file, "[ab]+").encode_ordinary(text)
+    rank_file = b"\n".join(
+        b"%s %d" % (base64.b64encode(token.encode()), rank) for rank, token in enumerate(["a", "b", *merged])
+    )
+    assert ByteBpe(rank_file, "[ab]+").encode(text).tolist() == library_of(rank_file, "[ab]+").encode_ordinary(text)
 
 
 def test_odd_texts_make_the_round_trip(spark, library):
     texts = [*ODD_TEXTS, "a" * 3_001, " " * 999 + "x", prose(0, 2_000).replace(" ", ""), prose(1, 20_000)]
     rows = [*enumerate(texts), (None, "x"), (None, "x")]
     encoded = encode_texts(documents(spark, rows), RANKS, keep=["doc_id", "ids"])
-    found = [(row.doc_id, row.ids, bytes(row.decoded)) for row in decode_ids(encoded, RANKS, ["doc_id", "ids"]).collect()]
-    assert in_order(found) == in_order((n, library.encode_ordinary(text or ""), (text or "").encode()) for n, text in rows)
+    found = [
+        (row.doc_id, row.ids, bytes(row.decoded)) for row in decode_ids(encoded, RANKS, ["doc_id", "ids"]).collect()
+    ]
+    assert in_order(found) == in_order(
+        (n, library.encode_ordinary(text or ""), (text or "").encode()) for n, text in rows
+    )
     assert encode_texts(documents(spark, []), RANKS).collect() == []
 
 
