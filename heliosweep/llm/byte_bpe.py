@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from heliosweep.llm.texts import as_text, map_rows, utf8
 from heliosweep.llm.vocabularies import SPLIT_PATTERN, per_worker
 
-# Together, the caches of a worker take about 300 MB when they are full.
+# Together, the caches of a worker take about 350 MB when they are full.
 _CACHED_MATCHES = 1_300_000
-_CACHED_PARTS = 330_000
+_CACHED_PARTS = 650_000
 _LONGEST_CACHED = 32
-_LEAF_TOKENS = 256
+_LEAF_TOKENS = 1_024
 _NO_MERGE = 1 << 62
 
 type Tokens = tuple[int, ...]
@@ -44,7 +44,7 @@ def encode_texts(
 
     def encode(data: bytes) -> tuple:
         ids = tokenizer().encode(as_text(data))
-        return (ids, tokenizer().decode(ids.tolist())) if round_trip else (ids,)
+        return (ids, tokenizer().decode(ids)) if round_trip else (ids,)
 
     return map_rows(docs, keep, [utf8()], encode, "ids array<int>" + ", decoded binary" * round_trip)
 
@@ -60,7 +60,7 @@ def decode_ids(encoded: DataFrame, ranks_path: str, keep: Sequence[str] = ("doc_
 
 
 class _Memo(dict):
-    """Remembers a function's results for short arguments, and starts afresh when it is full."""
+    """Remembers a function's results for short arguments. When full, it drops the newest, which are the rarest."""
 
     def __init__(self, function, capacity: int):
         self._function, self._capacity = function, capacity
@@ -69,7 +69,8 @@ class _Memo(dict):
         value = self._function(key)
         if len(key) <= _LONGEST_CACHED:
             if len(self) >= self._capacity:
-                self.clear()
+                for _ in range(self._capacity // 4):
+                    self.popitem()
             self[key] = value
         return value
 
@@ -81,6 +82,7 @@ class ByteBpe:
         entries = map(bytes.split, filter(None, rank_file.splitlines()))
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         self._bytes = {rank: token for token, rank in self._ranks.items()}
+        self._by_id = np.array(list(map(self._bytes.get, range(max(self._bytes) + 1))), dtype=object)
         self._pattern = regex.compile(pattern)
         self._matches = _Memo(self._encode_match, _CACHED_MATCHES)
         self._halves = _Memo(self._reduce, _CACHED_PARTS)
@@ -91,7 +93,7 @@ class ByteBpe:
 
     def decode(self, ids: Sequence[int]) -> bytes:
         if len(ids) <= _LEAF_TOKENS:
-            return b"".join(map(self._bytes.__getitem__, ids))
+            return b"".join(self._by_id.take(ids).tolist())
         return self.decode(ids[: len(ids) // 2]) + self.decode(ids[len(ids) // 2 :])
 
     def knows(self, ids: Sequence[int]) -> bool:
@@ -126,7 +128,7 @@ class ByteBpe:
 
     def _re_encode(self, window: Tokens) -> Tokens:
         """Plain BPE on a window's bytes: merge the neighbours of the lowest rank, the leftmost first."""
-        data, rank = self.decode(window), self._ranks.get
+        data, rank = b"".join(map(self._bytes.__getitem__, window)), self._ranks.get
         parts = [data[at : at + 1] for at in range(len(data))]
         merges = [rank(data[at : at + 2], _NO_MERGE) for at in range(len(data) - 1)]
         while merges and (lowest := min(merges)) != _NO_MERGE:
