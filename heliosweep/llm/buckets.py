@@ -22,12 +22,12 @@ def shared_entries(entries: DataFrame, scratch: Scratch) -> Table:
 
 
 def link_buckets(
-    members: Table, items: Table, elements: Callable[[str], str], threshold: float, scratch: Scratch
+    members: Table, items: Table, compare: Callable[[DataFrame], DataFrame], threshold: float, scratch: Scratch
 ) -> Table:
     """The roots of the graph that links two nodes of a bucket if their Jaccard similarity reaches the threshold.
 
-    ``members`` has ``(bucket, node)`` and ``items`` has ``(node, copies, item)``; ``elements`` turns an item into an
-    array. First every member is compared with its bucket's most copied member, the pivot, which is usually the
+    ``members`` has ``(bucket, node)`` and ``items`` has ``(node, copies, item)``; ``compare`` is as that of
+    `MinHash`. First every member is compared with its bucket's most copied member, the pivot, which is usually the
     original of a family of near copies and connects it in linear time. Then only pairs that are still in different
     components are compared, so the components are exactly those that comparing all pairs would give. Two sets differ
     just where their few ``changes`` against the pivot differ, which makes those comparisons cheap.
@@ -35,7 +35,9 @@ def link_buckets(
     weighted = members.frame.join(items.lookup(items.frame.select("node", "copies")), "node")
     pivots = scratch.save(weighted.groupBy("bucket").agg(F.expr("max(struct(copies, node)).node AS pivot")))
     followers = members.frame.join(pivots.lookup(), "bucket").where("node != pivot")
-    spokes = scratch.save(_changes(followers.select("node", "pivot").distinct(), items.frame, elements)).frame
+    pivot_items = items.frame.selectExpr("node AS pivot", "item AS pivot_item")
+    pairs = followers.select("node", "pivot").distinct().join(pivot_items, "pivot").join(items.frame, "node")
+    spokes = scratch.save(_with_parity(compare(pairs))).frame
     near_pivot = _similar(F.col("size") + F.col("pivot_size"), F.size("changes"), threshold)
     roots = union_find(spokes.where(near_pivot).selectExpr("node AS a", "pivot AS b"), scratch)
 
@@ -47,22 +49,11 @@ def link_buckets(
     return union_find(_links_between_components(unsettled, threshold), scratch, roots)
 
 
-def _changes(pairs: DataFrame, items: DataFrame, elements: Callable[[str], str]) -> DataFrame:
-    """For each ``(node, pivot)``: the sizes of both sets, and the elements that only one of them has.
-
-    ``parity`` has a bit for each of 256 classes of elements, set if an odd number of the changes falls into it.
-    """
+def _with_parity(spokes: DataFrame) -> DataFrame:
+    """Add a bit for each of 256 classes of elements, set if an odd number of the ``changes`` falls into it."""
     flip = "(bits, x) -> if(pmod(shiftright(x, 6), {}) = {}, bits ^ shiftleft(1L, int(x & 63)), bits)"
     words = (f"aggregate(changes, 0L, {flip.format(_PARITY_WORDS, word)})" for word in range(_PARITY_WORDS))
-    own, pivots = items.selectExpr("node", "item"), items.selectExpr("node AS pivot", "item AS pivot_item")
-    return (
-        pairs.join(pivots, "pivot")
-        .join(own, "node")
-        .selectExpr("node", "pivot", f"{elements('item')} AS a", f"array_distinct({elements('pivot_item')}) AS b")
-        .selectExpr("node", "pivot", "size(b) AS pivot_size", "array_except(a, b) gained", "array_except(b, a) lost")
-        .selectExpr("*", "pivot_size + size(gained) - size(lost) AS size", "concat(gained, lost) AS changes")
-        .selectExpr("node", "pivot", "size", "pivot_size", "changes", f"array({', '.join(words)}) AS parity")
-    )
+    return spokes.selectExpr("*", f"array({', '.join(words)}) AS parity")
 
 
 def _similar(both_sizes: Column, differing: Column, threshold: float) -> Column:

@@ -1,47 +1,29 @@
-"""Fuzzy line deduplication by MinHash, in Spark SQL functions alone."""
+"""Fuzzy line deduplication: MinHash bands, exact Jaccard verification and union-find."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heliosweep.llm.buckets import link_buckets, shared_entries
 from heliosweep.llm.components import find
-from heliosweep.llm.scratch import Scratch, Table, session_option
+from heliosweep.llm.minhash import MinHash
+from heliosweep.llm.scratch import Scratch, session_option
 from heliosweep.llm.texts import attach_to_documents, document_key, passed_on
 from heliosweep.runtime import materialise
 
-# A short line's shingles are thrown at the signature again and again until each slot has had this many on average.
-_THROWS_PER_SLOT = 3
 # A task has some hundred thousand bands, which then fit the quicker of the two hash maps of an aggregation.
 _LARGE_FAST_MAP = ("spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20")
 
 
-@dataclass(frozen=True)
-class LineSimilarity:
-    """When two lines count as copies, and how hard the search for them is.
-
-    Lines are compared without surrounding spaces, as sets of ``shingle`` consecutive characters (UTF-16 units); a
-    shorter line is its own only shingle. A pair of Jaccard similarity s is tested with probability
-    ``1 - (1 - s ** rows) ** bands``: by default 99.6 % at the threshold and 99.97 % at 0.85.
-    """
-
-    shingle: int = 7
-    threshold: float = 0.8
-    bands: int = 14
-    rows: int = 5
-
-
-def dedup_lines(
-    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), keep: Sequence[str] = ("doc_id",)
-) -> DataFrame:
+def dedup_lines(docs: DataFrame, minhash: MinHash = MinHash(), keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Keep one line of each group of equal or similar lines in the corpus: the first by ``doc_id`` and position.
 
-    Returns a row per input row with the remaining ``text`` and the number of lines ``n_removed``. Lines end at
-    line feeds and may be of any length; blank ones always stay. A null text stays null and has no lines. A null id
-    comes first, different texts under one id are ordered by their hash, and rows equal in id and text are one
-    document, whose result each of them gets.
+    Returns a row per input row with the remaining ``text`` and the number of lines ``n_removed``. Lines end at line
+    feeds, may be of any length, and are known by a 64-bit hash without their surrounding spaces; blank ones always
+    stay. A null text stays null. A null id comes first, different texts under one id are ordered by their hash, and
+    rows equal in id and text are one document, whose result each of them gets. With the default ``minhash``, no
+    Python runs on the executors.
     """
     lines = (
         docs.select(*document_key(), "text")
@@ -51,7 +33,7 @@ def dedup_lines(
         .withColumn("node", F.xxhash64("line"))
     )
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
-        removed = scratch.save(_all_but_first(_group_lines(lines, similarity, scratch), scratch))
+        removed = scratch.save(_all_but_first(_group_lines(lines, minhash, scratch), scratch))
         by_document = removed.frame.groupBy("doc_id", "text_hash").agg(F.collect_set("position").alias("positions"))
         joined, positions = attach_to_documents(docs, removed.lookup(materialise(by_document)), "positions")
     return joined.select(
@@ -61,61 +43,16 @@ def dedup_lines(
     )
 
 
-def band_buckets(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """``(bucket, node)`` for each distinct line and each band of its MinHash signature.
-
-    This is one-permutation hashing with repeated throws (Dahlgaard, Knudsen and Thorup, 2017): a shingle is hashed
-    once and competes for one slot, not for all. Distinct lines are already partitioned by node, so the minima need
-    no shuffle.
-    """
-    slots = similarity.bands * similarity.rows
-    hashed = (
-        _distinct(lines)
-        .selectExpr("node", f"{_units('item')} AS units")
-        .selectExpr("*", f"{_count_shingles('units', similarity)} AS n")
-        .selectExpr("*", f"explode_outer(sequence(0L, ({_THROWS_PER_SLOT * slots} - 1) div n)) AS throw")
-        .selectExpr("*", "explode_outer(sequence(0, n - 1)) AS i")
-        .selectExpr("node", "throw", f"xxhash64(throw, {_shingle('units', 'i', similarity)}) AS h")
-        .selectExpr("node", f"int(((h >>> 32) * {slots}) >> 32) AS slot", "throw << 32 | h & 4294967295 AS value")
-    )
-    minima = (f"min(value) FILTER (WHERE slot div {similarity.bands} = {row})" for row in range(similarity.rows))
-    bands = hashed.groupBy("node", F.expr(f"slot % {similarity.bands} AS band"))
-    return bands.agg(F.expr(f"xxhash64({', '.join(minima)}) AS bucket")).select("bucket", "node")
-
-
-def _group_lines(lines: DataFrame, similarity: LineSimilarity, scratch: Scratch) -> DataFrame:
+def _group_lines(lines: DataFrame, minhash: MinHash, scratch: Scratch) -> DataFrame:
     """Every line's place, with its component as ``node``. Only lines that share a bucket are kept for comparing."""
-
-    def shingles(line: str) -> str:
-        # Bound to a lambda variable, the line is not copied out of its row again for every shingle.
-        positions = f"sequence(0, {_count_shingles('units', similarity)} - 1)"
-        hashes = f"transform({positions}, i -> xxhash64({_shingle('units', 'i', similarity)}))"
-        return f"transform(array({_units(line)}), units -> {hashes})[0]"
-
     with session_option(lines.sparkSession, *_LARGE_FAST_MAP):
-        members = shared_entries(scratch.save(band_buckets(lines, similarity)).frame, scratch)
+        members = shared_entries(scratch.save(minhash.buckets(lines)).frame, scratch)
     suspects = scratch.save(members.frame.selectExpr("node", "true AS is_suspect").distinct())
     marked = lines.join(suspects.lookup(), "node", "left")
     places = scratch.save(marked.withColumn("line", F.expr("if(is_suspect, line, NULL)")).drop("is_suspect")).frame
-    texts = scratch.save(_distinct(places.where("line IS NOT NULL")))
-    return find(places.drop("line"), "node", link_buckets(members, texts, shingles, similarity.threshold, scratch))
-
-
-def _distinct(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("node").agg(F.count("*").alias("copies"), F.first("line").alias("item"))
-
-
-def _units(line: str) -> str:
-    """In an encoding of fixed width, a shingle is found without scanning up to it."""
-    return f"encode({line}, 'UTF-16LE')"
-
-
-def _count_shingles(units: str, similarity: LineSimilarity) -> str:
-    return f"greatest(shiftright(length({units}), 1) - {similarity.shingle - 1}, 1)"
-
-
-def _shingle(units: str, position: str, similarity: LineSimilarity) -> str:
-    return f"substring({units}, 2 * {position} + 1, {2 * similarity.shingle})"
+    texts = places.where("line IS NOT NULL").groupBy("node").agg(F.expr("count(*) copies"), F.expr("first(line) item"))
+    roots = link_buckets(members, scratch.save(texts), minhash.compare, minhash.threshold, scratch)
+    return find(places.drop("line"), "node", roots)
 
 
 def _all_but_first(places: DataFrame, scratch: Scratch) -> DataFrame:

@@ -1,0 +1,84 @@
+"""The per-character steps of line deduplication in NumPy, for clusters on which Python tasks are welcome."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame
+
+from heliosweep.llm.minhash import THROWS_PER_SLOT, MinHash
+from heliosweep.llm.texts import as_text, map_rows, utf8
+from heliosweep.runtime import ship_package
+
+_LINES_AT_ONCE = 64
+_EMPTY = np.uint64(2**64 - 1)
+# 2**64 over the golden ratio, and the first multiplier of SplitMix64.
+_GOLDEN, _MIXER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
+
+
+class NumpyMinHash(MinHash):
+    """The same shingles, signature scheme and exact comparison as `MinHash`, at a fraction of its processor time."""
+
+    def buckets(self, lines: DataFrame) -> DataFrame:
+        def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                parts = (batch["line"].slice(start, _LINES_AT_ONCE) for start in range(0, len(batch), _LINES_AT_ONCE))
+                minima = np.concatenate([self._signatures(part.to_pylist()) for part in parts])
+                hashes = np.zeros(minima.shape[:2], np.uint64)
+                for row in range(self.rows):
+                    hashes = _mixed(hashes + minima[:, :, row])
+                is_filled = (minima != _EMPTY).any(axis=2)
+                ends = np.append(0, is_filled.sum(axis=1).cumsum())
+                buckets = pa.ListArray.from_arrays(ends, hashes[is_filled].view(np.int64))
+                yield pa.record_batch({"node": batch["node"], "buckets": buckets})
+
+        ship_package(lines.sparkSession)
+        signed = lines.select("node", utf8("line").alias("line")).mapInArrow(sign, "node long, buckets array<long>")
+        return signed.distinct().selectExpr("explode_outer(buckets) AS bucket", "node")
+
+    def compare(self, pairs: DataFrame) -> DataFrame:
+        def differences(line: bytes, pivot_line: bytes) -> tuple:
+            own, other = self._shingle_set(line), self._shingle_set(pivot_line)
+            return len(own), len(other), np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, own ^ other)), np.int64)
+
+        schema = "size int, pivot_size int, changes array<long>"
+        return map_rows(pairs, ["node", "pivot"], [utf8("item"), utf8("pivot_item")], differences, schema)
+
+    def _shingle_set(self, line: bytes) -> set[bytes]:
+        units, width = as_text(line).encode("utf-16-le"), 2 * self.shingle
+        return {units[start : start + width] for start in range(0, max(len(units) - width, 0) + 1, 2)}
+
+    def _signatures(self, lines: list[bytes]) -> np.ndarray:
+        """The minimum in each slot, by line, band and row."""
+        units = [as_text(line).encode("utf-16-le").ljust(2 * self.shingle, b"\xff") for line in lines]
+        lengths, slots = np.array(list(map(len, units))) // 2, self.bands * self.rows
+        counts = lengths - self.shingle + 1
+        throws = -(-THROWS_PER_SLOT * slots // counts)
+        # A turn is one throw of all shingles of a line.
+        line = np.repeat(np.arange(len(lines)), throws)
+        turn, sizes = np.arange(len(line)) - (throws.cumsum() - throws)[line], counts[line]
+        shifts = (lengths.cumsum() - lengths)[line] - (sizes.cumsum() - sizes)
+        places = np.arange(sizes.sum()) + shifts.repeat(sizes)
+        lateness = (turn.astype(np.uint64) << 32).repeat(sizes)
+        hashes = _mixed(self._shingle_hashes(b"".join(units)).take(places) + lateness)
+        cells = (line * slots).repeat(sizes) + ((hashes >> 32) * slots >> 32).view(np.int64)
+        minima = np.full(len(lines) * slots, _EMPTY)
+        np.minimum.at(minima, cells, lateness | hashes & 0xFFFFFFFF)
+        return minima.reshape(len(lines), self.bands, self.rows)
+
+    def _shingle_hashes(self, units: bytes) -> np.ndarray:
+        """A hash of the shingle at each position, read in machine words of four units where it is that long."""
+        step, count = 4 if self.shingle >= 4 else 1, len(units) // 2 - self.shingle + 1
+        words = np.ndarray(len(units) // 2 - step + 1, f"u{2 * step}", units, strides=2).astype(np.uint64)
+        hashes = words[self.shingle - step :]
+        for offset in range(0, self.shingle - step, step):
+            hashes = _mixed(hashes) + words[offset : offset + count]
+        return hashes
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = values * _GOLDEN
+    values ^= values >> 32
+    values *= _MIXER
+    return values

@@ -10,3 +10,10 @@ from tests.support import session_options
 def as_if_huge(spark) -> Iterator[None]:
     with session_options(spark, AS_IF_HUGE):
         yield
+
+
+@pytest.fixture
+def generated_code(spark) -> Iterator[None]:
+    """Spark's default, which the quick session turns off. Without it, a line is copied for each of its shingles."""
+    with session_options(spark, {"spark.sql.codegen.factoryMode": "FALLBACK", "spark.sql.codegen.wholeStage": True}):
+        yield

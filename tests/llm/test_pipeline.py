@@ -11,7 +11,7 @@ def rewrapped(text: str, words_per_line: int) -> str:
     return "\n".join(" ".join(words[start : start + words_per_line]) for start in range(0, len(words), words_per_line))
 
 
-def test_each_stage_takes_out_what_it_is_for_and_leaves_clean_documents_alone(spark, tmp_path):
+def test_each_stage_takes_out_what_it_is_for_and_leaves_clean_documents_alone(spark, generated_code, tmp_path):
     banner, passage, essay = prose(1, 12), prose(2, 60), prose(3, 600)
     texts = {n: prose(100 + n, 200) for n in range(10, 20)} | {None: prose(4, 15_000), 1: None, 2: "12 34"}
     texts |= {3: f"{banner}\n{prose(5, 50)}", 4: f"{prose(6, 50)}\n{banner}", 5: banner}
