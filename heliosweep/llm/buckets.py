@@ -33,19 +33,21 @@ def link_buckets(
     just where their few ``changes`` against the pivot differ, which makes those comparisons cheap.
     """
     weighted = members.frame.join(items.lookup(items.frame.select("node", "copies")), "node")
-    pivots = scratch.save(weighted.groupBy("bucket").agg(F.expr("max(struct(copies, node)).node AS pivot")))
+    most_copied = weighted.groupBy("bucket").agg(F.expr("max(struct(copies, node)).node AS pivot"))
+    pivots = scratch.save(members.compact(most_copied))
     followers = members.frame.join(pivots.lookup(), "bucket").where("node != pivot")
     pivot_items = items.frame.selectExpr("node AS pivot", "item AS pivot_item")
     pairs = followers.select("node", "pivot").distinct().join(pivot_items, "pivot").join(items.frame, "node")
     spokes = scratch.save(_with_parity(compare(pairs))).frame
     near_pivot = _similar(F.col("size") + F.col("pivot_size"), F.size("changes"), threshold)
-    roots = union_find(spokes.where(near_pivot).selectExpr("node AS a", "pivot AS b"), scratch)
+    roots = union_find(members.compact(spokes.where(near_pivot)).selectExpr("node AS a", "pivot AS b"), scratch)
 
     rooted = find(followers.withColumn("root", F.col("node")), "root", roots)
-    divided = scratch.save(_divided_buckets(rooted))
+    divided = scratch.save(members.compact(_divided_buckets(rooted)))
     if not divided.rows:
         return roots
-    unsettled = scratch.save(rooted.join(divided.lookup(), "bucket")).frame.join(spokes, ["node", "pivot"])
+    unsettled = rooted.join(divided.lookup(), "bucket").join(spokes, ["node", "pivot"])
+    unsettled = scratch.save(members.compact(unsettled)).frame
     return union_find(_links_between_components(unsettled, threshold), scratch, roots)
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from heliosweep.llm.scratch import Scratch, Table
 
-_LINKS_PER_TASK = 200_000
 _JUMPS_PER_PASS = 4
 
 
@@ -20,15 +19,15 @@ def union_find(links: DataFrame, scratch: Scratch, known: Table | None = None) -
     roots = known
     open_links = scratch.save(_downward(links))
     while open_links.rows:
-        hooks = _compact(open_links).groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
+        hooks = open_links.compact().groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
         merged = _compress_paths(scratch.save(hooks), scratch)
         if roots is None:
             roots = merged
         else:
-            roots = scratch.save(find(_compact(roots), "root", merged).unionByName(merged.frame))
+            roots = scratch.save(find(roots.compact(), "root", merged).unionByName(merged.frame))
         if open_links.rows == merged.rows:
             break
-        open_links = scratch.save(_downward(find(find(_compact(open_links), "a", merged), "b", merged)))
+        open_links = scratch.save(_downward(find(find(open_links.compact(), "a", merged), "b", merged)))
     return roots or Table(open_links.frame.toDF("node", "root"), 0, {})
 
 
@@ -52,14 +51,9 @@ def _downward(links: DataFrame) -> DataFrame:
     return links.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct()
 
 
-def _compact(table: Table) -> DataFrame:
-    """The graph shrinks quickly, and so should the number of tasks."""
-    return table.frame.coalesce(table.rows // _LINKS_PER_TASK + 1)
-
-
 def _compress_paths(parents: Table, scratch: Scratch) -> Table:
     while True:
-        jumped = _compact(parents)
+        jumped = parents.compact()
         for _ in range(_JUMPS_PER_PASS):
             jumped = find(jumped.selectExpr("node", "root", "root AS parent"), "root", parents)
         saved = scratch.save(jumped, moved=F.expr("count_if(root != parent)"))

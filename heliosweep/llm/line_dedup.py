@@ -47,11 +47,11 @@ def _group_lines(lines: DataFrame, minhash: MinHash, scratch: Scratch) -> DataFr
     """Every line's place, with its component as ``node``. Only lines that share a bucket are kept for comparing."""
     with session_option(lines.sparkSession, *_LARGE_FAST_MAP):
         members = shared_entries(scratch.save(minhash.buckets(lines)).frame, scratch)
-    suspects = scratch.save(members.frame.selectExpr("node", "true AS is_suspect").distinct())
+    suspects = scratch.save(members.compact(members.frame.selectExpr("node", "true AS is_suspect").distinct()))
     marked = lines.join(suspects.lookup(), "node", "left")
     places = scratch.save(marked.withColumn("line", F.expr("if(is_suspect, line, NULL)")).drop("is_suspect")).frame
     texts = places.where("line IS NOT NULL").groupBy("node").agg(F.expr("count(*) copies"), F.expr("first(line) item"))
-    roots = link_buckets(members, scratch.save(texts), minhash.compare, minhash.threshold, scratch)
+    roots = link_buckets(members, scratch.save(members.compact(texts)), minhash.compare, minhash.threshold, scratch)
     return find(places.drop("line"), "node", roots)
 
 

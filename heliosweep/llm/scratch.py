@@ -15,6 +15,7 @@ from heliosweep.sources.filesystem import literal_path
 # Rows of a few numbers each up to which one side of a join is broadcast.
 BROADCAST_KEYS = Limit("spark.heliosweep.llm.broadcastKeys", 1_000_000)
 
+_ROWS_PER_TASK = 50_000
 # Once a table is written, the shuffle files behind it are of no use, and need not wait for a garbage collection.
 _FREE_SHUFFLES = ("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
@@ -35,6 +36,10 @@ class Table:
         frame = self.frame if derived is None else derived
         return F.broadcast(frame) if self.rows <= BROADCAST_KEYS.of(frame) else frame
 
+    def compact(self, derived: DataFrame | None = None) -> DataFrame:
+        """This table, or a frame that takes light work on its rows, in no more tasks than those rows are worth."""
+        return (self.frame if derived is None else derived).coalesce(self.rows // _ROWS_PER_TASK + 1)
+
 
 @contextmanager
 def session_option(spark: SparkSession, key: str, value: str) -> Iterator[None]:
