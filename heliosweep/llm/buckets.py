@@ -12,7 +12,7 @@ from heliosweep.runtime import Limit
 # Members of one bucket that are compared in one place; larger buckets are cut into tiles.
 TILE_MEMBERS = Limit("spark.heliosweep.llm.tileMembers", 512)
 
-_PARITY_WORDS = 4
+_PARITY = [f"parity{word}" for word in range(4)]
 
 
 def shared_entries(entries: DataFrame, scratch: Scratch) -> Table:
@@ -38,7 +38,7 @@ def link_buckets(
     followers = members.frame.join(pivots.lookup(), "bucket").where("node != pivot")
     pivot_items = items.frame.selectExpr("node AS pivot", "item AS pivot_item")
     pairs = followers.select("node", "pivot").distinct().join(pivot_items, "pivot").join(items.frame, "node")
-    spokes = scratch.save(_with_parity(compare(pairs))).frame
+    spokes = scratch.save(compare(pairs)).frame
     near_pivot = _similar(F.col("size") + F.col("pivot_size"), F.size("changes"), threshold)
     roots = union_find(members.compact(spokes.where(near_pivot)).selectExpr("node AS a", "pivot AS b"), scratch)
 
@@ -46,16 +46,16 @@ def link_buckets(
     divided = scratch.save(members.compact(_divided_buckets(rooted)))
     if not divided.rows:
         return roots
-    unsettled = rooted.join(divided.lookup(), "bucket").join(spokes, ["node", "pivot"])
-    unsettled = scratch.save(members.compact(unsettled)).frame
+    unsettled = rooted.join(divided.lookup(), "bucket").join(_parities(spokes), ["node", "pivot"])
+    unsettled = scratch.save(members.compact(unsettled)).frame.join(spokes, ["node", "pivot"])
     return union_find(_links_between_components(unsettled, threshold), scratch, roots)
 
 
-def _with_parity(spokes: DataFrame) -> DataFrame:
-    """Add a bit for each of 256 classes of elements, set if an odd number of the ``changes`` falls into it."""
-    flip = "(bits, x) -> if(pmod(shiftright(x, 6), {}) = {}, bits ^ shiftleft(1L, int(x & 63)), bits)"
-    words = (f"aggregate(changes, 0L, {flip.format(_PARITY_WORDS, word)})" for word in range(_PARITY_WORDS))
-    return spokes.selectExpr("*", f"array({', '.join(words)}) AS parity")
+def _parities(spokes: DataFrame) -> DataFrame:
+    """Per spoke, a bit for each of 256 classes of elements, set if an odd number of the ``changes`` falls into it."""
+    flip = f"if(change >> 6 & {len(_PARITY) - 1} = {{}}, shiftleft(1L, int(change & 63)), 0L)"
+    words = (F.expr(f"bit_xor({flip.format(word)}) AS {name}") for word, name in enumerate(_PARITY))
+    return spokes.selectExpr("node", "pivot", "explode_outer(changes) AS change").groupBy("node", "pivot").agg(*words)
 
 
 def _similar(both_sizes: Column, differing: Column, threshold: float) -> Column:
@@ -76,12 +76,12 @@ def _links_between_components(members: DataFrame, threshold: float) -> DataFrame
 
     Two sets differ in at least as many elements as their parities do in bits, which rules most pairs out at once.
     """
-    profile = "struct(size, changes, parity)"
-    homes = members.selectExpr("bucket", "pmod(hash(node), tiles) AS tile", "root AS b", f"{profile} AS host")
+    host, guest = ([f"{name} AS {side}_{name}" for name in ("size", "changes", *_PARITY)] for side in ("host", "guest"))
+    homes = members.selectExpr("bucket", "pmod(hash(node), tiles) AS tile", "root AS b", *host)
     visitors = members.where("root != largest").selectExpr(
-        "bucket", "explode(sequence(0L, tiles - 1)) AS tile", "largest", "root AS a", f"{profile} AS guest"
+        "bucket", "explode(sequence(0L, tiles - 1)) AS tile", "largest", "root AS a", *guest
     )
-    at_least = " + ".join(f"bit_count(guest.parity[{word}] ^ host.parity[{word}])" for word in range(_PARITY_WORDS))
-    exactly = "size(guest.changes) + size(host.changes) - 2 * size(array_intersect(guest.changes, host.changes))"
-    may_link, links = (_similar(F.expr("guest.size + host.size"), F.expr(n), threshold) for n in (at_least, exactly))
+    at_least = " + ".join(f"bit_count(guest_{word} ^ host_{word})" for word in _PARITY)
+    exactly = "2 * size(array_union(guest_changes, host_changes)) - size(guest_changes) - size(host_changes)"
+    may_link, links = (_similar(F.expr("guest_size + host_size"), F.expr(n), threshold) for n in (at_least, exactly))
     return visitors.join(homes, ["bucket", "tile"]).where(F.when(F.expr("b = largest OR a < b") & may_link, links))

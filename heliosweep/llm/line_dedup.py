@@ -12,7 +12,7 @@ from heliosweep.llm.scratch import Scratch, session_option
 from heliosweep.llm.texts import attach_to_documents, document_key, passed_on
 from heliosweep.runtime import materialise
 
-# A task has some hundred thousand bands, which then fit the quicker of the two hash maps of an aggregation.
+# A task has some hundred thousand buckets, which then fit the quicker of the two hash maps of an aggregation.
 _LARGE_FAST_MAP = ("spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20")
 
 
@@ -22,8 +22,7 @@ def dedup_lines(docs: DataFrame, minhash: MinHash = MinHash(), keep: Sequence[st
     Returns a row per input row with the remaining ``text`` and the number of lines ``n_removed``. Lines end at line
     feeds, may be of any length, and are known by a 64-bit hash without their surrounding spaces; blank ones always
     stay. A null text stays null. A null id comes first, different texts under one id are ordered by their hash, and
-    rows equal in id and text are one document, whose result each of them gets. With the default ``minhash``, no
-    Python runs on the executors.
+    rows equal in id and text are one document, whose result each of them gets. No Python runs on the executors.
     """
     lines = (
         docs.select(*document_key(), "text")
@@ -46,7 +45,7 @@ def dedup_lines(docs: DataFrame, minhash: MinHash = MinHash(), keep: Sequence[st
 def _group_lines(lines: DataFrame, minhash: MinHash, scratch: Scratch) -> DataFrame:
     """Every line's place, with its component as ``node``. Only lines that share a bucket are kept for comparing."""
     with session_option(lines.sparkSession, *_LARGE_FAST_MAP):
-        members = shared_entries(scratch.save(minhash.buckets(lines)).frame, scratch)
+        members = shared_entries(minhash.buckets(scratch.save(minhash.sign(lines)).frame), scratch)
     suspects = scratch.save(members.compact(members.frame.selectExpr("node", "true AS is_suspect").distinct()))
     marked = lines.join(suspects.lookup(), "node", "left")
     places = scratch.save(marked.withColumn("line", F.expr("if(is_suspect, line, NULL)")).drop("is_suspect")).frame

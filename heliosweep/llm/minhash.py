@@ -2,11 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A short line's shingles are thrown at the signature again and again until each slot has had this many on average.
 THROWS_PER_SLOT = 3
+# A throw's hash has 20 bits for the band, 21 for the row and these for its rank in that slot.
+_RANK_BITS = 23
 
 
 @dataclass(frozen=True)
@@ -24,44 +26,59 @@ class MinHash:
     bands: int = 14
     rows: int = 5
 
-    def buckets(self, lines: DataFrame) -> DataFrame:
-        """``(bucket, node)`` for each distinct ``(node, line)`` and each band of its signature.
+    def sign(self, lines: DataFrame) -> DataFrame:
+        """A row for each distinct ``(node, line)``, with the ``node`` and a column for each band's bucket.
 
-        Distinct lines are already partitioned by node, so the minima need no shuffle.
+        The minima are taken before the shuffle, so no text moves, and a task sends one row for all copies of a line.
         """
-        slots = self.bands * self.rows
-        hashed = (
-            lines.groupBy("node")
-            .agg(F.expr(f"{_units('first(line)')} AS units"))
-            .selectExpr("*", f"{self._count} AS n")
-            .selectExpr("*", f"explode_outer(sequence(0L, ({THROWS_PER_SLOT * slots} - 1) div n)) AS throw")
-            .selectExpr("*", "explode_outer(sequence(0, n - 1)) AS i")
-            .selectExpr("node", "throw", f"xxhash64(throw, {self._shingle}) AS h")
-            .selectExpr("node", f"int(((h >>> 32) * {slots}) >> 32) AS slot", "throw << 32 | h & 4294967295 AS value")
+        thrown = (
+            lines.selectExpr("node", f"{_units('line')} AS units")
+            .selectExpr("*", f"{self._starts} AS starts")
+            .selectExpr("*", f"sequence(0L, {THROWS_PER_SLOT * self.bands * self.rows - 1} div size(starts)) AS throws")
+            .selectExpr("node", "units", "throws", "explode_outer(starts) AS start")
+            .selectExpr("node", "throws", f"{self._hash} AS h")
+            .selectExpr("node", "h", "explode_outer(throws) AS throw")
+            .selectExpr("node", "throw", "if(throw = 0, h, xxhash64(h ^ throw)) AS h")
+            .selectExpr(
+                "node",
+                f"((h >>> 44) * {self.bands}) >> 20 AS band",
+                f"((h << 20 >>> 43) * {self.rows}) >> 21 AS slot",
+                f"throw << {_RANK_BITS} | h & {2**_RANK_BITS - 1} AS rank",
+            )
         )
-        minima = (f"min(value) FILTER (WHERE slot div {self.bands} = {row})" for row in range(self.rows))
-        bands = hashed.groupBy("node", F.expr(f"slot % {self.bands} AS band"))
-        return bands.agg(F.expr(f"xxhash64({', '.join(minima)}) AS bucket")).select("bucket", "node")
+        return thrown.groupBy("node").agg(*map(self._bucket, range(self.bands)))
+
+    def buckets(self, signatures: DataFrame) -> DataFrame:
+        """``(bucket, node)`` for each band of the rows of `sign`."""
+        return signatures.select(F.explode(F.array(*signatures.drop("node").columns)).alias("bucket"), "node")
 
     def compare(self, pairs: DataFrame) -> DataFrame:
         """From ``(node, pivot, item, pivot_item)``: both sets' sizes, and the hashed shingles that only one has."""
         # Bound to a lambda variable, a line is not copied out of its row again for every shingle.
-        hashes = f"units -> transform(sequence(0, {self._count} - 1), i -> xxhash64({self._shingle}))"
+        hashes = f"units -> transform({self._starts}, start -> {self._hash})"
         own, other = (f"transform(array({_units(line)}), {hashes})[0]" for line in ("item", "pivot_item"))
         size = "pivot_size + size(gained) - size(lost) AS size"
+        # A union keeps its order: the pivot's distinct shingles, the zero that marks their end, then those gained.
         return (
-            pairs.selectExpr("node", "pivot", f"{own} AS a", f"array_distinct({other}) AS b")
-            .selectExpr("*", "size(b) AS pivot_size", "array_except(a, b) AS gained", "array_except(b, a) AS lost")
+            pairs.selectExpr("node", "pivot", f"{own} AS a", f"{other} AS b")
+            .selectExpr("*", "array_union(array_append(b, 0L), a) AS united", "array_except(b, a) AS lost")
+            .selectExpr("*", "int(array_position(united, 0L)) - 1 AS pivot_size")
+            .selectExpr("*", "slice(united, pivot_size + 2, size(united)) AS gained")
             .selectExpr("node", "pivot", size, "pivot_size", "concat(gained, lost) AS changes")
         )
 
+    def _bucket(self, band: int) -> Column:
+        """A band that no shingle fell into says nothing about its line, and gets a bucket of its own."""
+        minima = ", ".join(f"min(rank) FILTER (WHERE band = {band} AND slot = {slot})" for slot in range(self.rows))
+        return F.expr(f"xxhash64({minima}, coalesce({minima}, node), {band}) AS band{band}")
+
     @property
-    def _count(self) -> str:
-        return f"greatest(shiftright(length(units), 1) - {self.shingle - 1}, 1)"
+    def _starts(self) -> str:
+        return f"sequence(1, greatest(length(units) - {2 * self.shingle - 1}, 1), 2)"
 
     @property
-    def _shingle(self) -> str:
-        return f"substring(units, 2 * i + 1, {2 * self.shingle})"
+    def _hash(self) -> str:
+        return f"xxhash64(substring(units, start, {2 * self.shingle}))"
 
 
 def _units(line: str) -> str:

@@ -8,7 +8,6 @@ from heliosweep.llm.embedding_dedup import embedding_components
 from heliosweep.llm.language import identify_languages, train_language_model
 from heliosweep.llm.line_dedup import dedup_lines
 from heliosweep.llm.main_text import extract_main_text
-from heliosweep.llm.minhash_numpy import NumpyMinHash
 from heliosweep.llm.packing import pack_documents
 from heliosweep.llm.quality import score_quality
 from heliosweep.llm.simhash import simhash_components
@@ -30,7 +29,7 @@ def held_out() -> Column:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines of which an equal or similar one came earlier in the corpus."""
-    return dedup_lines(_documents(spark, data_dir), NumpyMinHash())
+    return dedup_lines(_documents(spark, data_dir))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
