@@ -18,7 +18,8 @@ class MinHash:
     Lines are sets of ``shingle`` consecutive characters (UTF-16 units); a shorter line is its own only shingle. A pair
     of Jaccard similarity s shares a bucket with probability ``1 - (1 - s ** rows) ** bands``: by default 99.6 % at the
     threshold and 99.97 % at 0.85. Signatures come from one-permutation hashing with repeated throws (Dahlgaard, Knudsen
-    and Thorup, 2017): a shingle is hashed once and competes for one slot, not for all.
+    and Thorup, 2017): a shingle is hashed once and competes for one slot, not for all. The number of throws follows
+    a line's length, so lines that repeat a short pattern a very different number of times meet less reliably.
     """
 
     shingle: int = 7
