@@ -7,8 +7,9 @@ every pair of neighbours lies in the left encoding, in the window or in the righ
 """
 
 import base64
+import re
 import struct
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import regex
@@ -59,6 +60,25 @@ def decode_ids(encoded: DataFrame, ranks_path: str, keep: Sequence[str] = ("doc_
     return map_rows(encoded, keep, [F.col("ids")], decode, "decoded binary")
 
 
+def splitter(pattern: str) -> Callable[[str], list[str]]:
+    """A function that lists a text's matches of ``pattern``.
+
+    ``re`` is twice as fast as ``regex``, but knows no Unicode properties and has lookup tables for the basic plane
+    only. So texts within that plane are split by a copy of the standard pattern that has its classes spelled out.
+    """
+    in_any_plane = regex.compile(pattern).findall
+    if pattern != SPLIT_PATTERN:
+        return in_any_plane
+    plane = "".join(map(chr, range(1 << 16)))
+
+    def spelled_out(character_class: re.Match) -> str:
+        runs = regex.finditer(f"{character_class[0]}+", plane)
+        return "[" + "".join(rf"\u{run.start():04x}-\u{run.end() - 1:04x}" for run in runs) + "]"
+
+    in_basic_plane = re.compile(re.sub(r"\[.+?\]|\\p\{\w+\}|\\[sS]", spelled_out, pattern)).findall
+    return lambda text: in_basic_plane(text) if len(text.encode("utf-16-le")) == 2 * len(text) else in_any_plane(text)
+
+
 class _Memo(dict):
     """Remembers a function's results for short arguments. When full, it drops the newest, which are the rarest."""
 
@@ -83,13 +103,13 @@ class ByteBpe:
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         self._bytes = {rank: token for token, rank in self._ranks.items()}
         self._by_id = np.array(list(map(self._bytes.get, range(max(self._bytes) + 1))), dtype=object)
-        self._pattern = regex.compile(pattern)
+        self._split = splitter(pattern)
         self._matches = _Memo(self._encode_match, _CACHED_MATCHES)
         self._halves = _Memo(self._reduce, _CACHED_PARTS)
         self._windows = _Memo(self._re_encode, _CACHED_PARTS)
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self._matches.__getitem__, self._pattern.findall(text))), np.int32)
+        return np.frombuffer(b"".join(map(self._matches.__getitem__, self._split(text))), np.int32)
 
     def decode(self, ids: Sequence[int]) -> bytes:
         if len(ids) <= _LEAF_TOKENS:

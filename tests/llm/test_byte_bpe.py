@@ -3,12 +3,13 @@ import hashlib
 from pathlib import Path
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from heliosweep.llm import queries
-from heliosweep.llm.byte_bpe import ByteBpe, decode_ids, encode_texts
+from heliosweep.llm.byte_bpe import ByteBpe, decode_ids, encode_texts, splitter
 from heliosweep.llm.vocabularies import SPLIT_PATTERN, vocabulary_path
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose, read
 
@@ -46,6 +47,12 @@ def test_joining_is_exact_for_any_ranks(merged, text):
     assert ByteBpe(rank_file, "[ab]+").encode(text).tolist() == library_of(rank_file, "[ab]+").encode_ordinary(text)
 
 
+@pytest.mark.parametrize("codes", [range(0xD800), range(0xE000, 0x10000), range(0x1D400, 0x1F700)])
+def test_every_character_splits_as_the_pattern_says(codes):
+    text = "".join(f"a{c}1{c}!{c} {c}  {c}'s" for c in map(chr, codes))
+    assert splitter(SPLIT_PATTERN)(text) == regex.findall(SPLIT_PATTERN, text)
+
+
 def test_odd_texts_make_the_round_trip(spark, library):
     texts = [*ODD_TEXTS, "a" * 3_001, " " * 999 + "x", prose(0, 2_000).replace(" ", ""), prose(1, 20_000)]
     rows = [*enumerate(texts), (None, "x"), (None, "x")]
