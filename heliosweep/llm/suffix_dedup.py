@@ -57,19 +57,24 @@ def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int, scratch: S
     zipped = "inline(arrays_zip(start, length, anchor, digest, hits))"
     pieces = scratch.save(lists.selectExpr(*_DOCUMENT, "origin", zipped)).frame
     shared = pieces.groupBy("anchor").agg(F.sum("hits").alias("hits")).where("hits > 1").drop("hits")
-    suspects = scratch.save(pieces.join(shared, "anchor", "left_semi")).frame
+    suspects = scratch.save(_with_anchors(pieces, shared, scratch)).frame
 
     # Equal pieces are repeats of each other from end to end, and one of them stands for all in the suffix array.
     example = F.min(F.struct(*_DOCUMENT, "origin", "start", "length")).alias("example")
     distinct = scratch.save(suspects.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), example))
     copied = suspects.join(distinct.frame.where("copies > 1"), ["anchor", "digest"], "left_semi")
     undecided = distinct.frame.where("copies = 1").select("anchor").distinct()
-    wanted = scratch.save(distinct.frame.join(undecided, "anchor").select("anchor", "example.*"))
+    wanted = scratch.save(_with_anchors(distinct.frame, undecided, scratch).select("anchor", "example.*"))
     fetched = scratch.save(_fetch(texts, wanted), bytes=F.sum("length"))
     spans = copied.selectExpr(*_DOCUMENT, "start", "start + length AS end")
     return spans.union(_sort_suffixes(fetched, window, anchor_bytes, scratch)) if fetched.rows else spans
 
 
+def _with_anchors(pieces: DataFrame, anchors: DataFrame, scratch: Scratch) -> DataFrame:
+    """The pieces of these anchors. They are written first: Spark splits a hot key only in a join of plain shuffles."""
+    return pieces.join(scratch.save(anchors).frame.hint("merge"), "anchor", "left_semi")
+
+
 def _fetch(texts: DataFrame, wanted: Table) -> DataFrame:
     """The wanted pieces with their bytes."""
     source = F.struct(*_DOCUMENT, "origin").alias("source")
