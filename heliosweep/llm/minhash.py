@@ -5,10 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A short line's shingles are thrown at the signature again and again until each slot has had this many on average.
-THROWS_PER_SLOT = 3
-# A throw's hash has 20 bits for the band, 21 for the row and these for its rank in that slot.
-_RANK_BITS = 23
+# The hash of a shingle in one throw: the upper half picks the slot, and the lower half is the rank in it.
+_THROWN = "if(throw = 0, h, xxhash64(h ^ throw))"
 
 
 @dataclass(frozen=True)
@@ -18,8 +16,8 @@ class MinHash:
     Lines are sets of ``shingle`` consecutive characters (UTF-16 units); a shorter line is its own only shingle. A pair
     of Jaccard similarity s shares a bucket with probability ``1 - (1 - s ** rows) ** bands``: by default 99.6 % at the
     threshold and 99.97 % at 0.85. Signatures come from one-permutation hashing with repeated throws (Dahlgaard, Knudsen
-    and Thorup, 2017): a shingle is hashed once and competes for one slot, not for all. The number of throws follows
-    a line's length, so lines that repeat a short pattern a very different number of times meet less reliably.
+    and Thorup, 2017): in each throw a shingle competes for one slot, not for all, and earlier throws win. Throws go on
+    until every slot is filled, so a signature depends on the set of shingles alone, however often they repeat.
     """
 
     shingle: int = 7
@@ -33,19 +31,12 @@ class MinHash:
         The minima are taken before the shuffle, so no text moves, and a task sends one row for all copies of a line.
         """
         thrown = (
-            lines.selectExpr("node", f"{_units('line')} AS units")
-            .selectExpr("*", f"{self._starts} AS starts")
-            .selectExpr("*", f"sequence(0L, {THROWS_PER_SLOT * self.bands * self.rows - 1} div size(starts)) AS throws")
-            .selectExpr("node", "units", "throws", "explode_outer(starts) AS start")
-            .selectExpr("node", "throws", f"{self._hash} AS h")
+            lines.selectExpr("node", f"array_distinct({self._hashes('line')}) AS shingles")
+            .selectExpr("*", f"{self._throws} AS throws")
+            .selectExpr("node", "throws", "explode_outer(shingles) AS h")
             .selectExpr("node", "h", "explode_outer(throws) AS throw")
-            .selectExpr("node", "throw", "if(throw = 0, h, xxhash64(h ^ throw)) AS h")
-            .selectExpr(
-                "node",
-                f"((h >>> 44) * {self.bands}) >> 20 AS band",
-                f"((h << 20 >>> 43) * {self.rows}) >> 21 AS slot",
-                f"throw << {_RANK_BITS} | h & {2**_RANK_BITS - 1} AS rank",
-            )
+            .selectExpr("node", "throw", f"{_THROWN} AS h")
+            .selectExpr("node", f"{self._slot('h')} AS slot", f"throw << 32 | h & {2**32 - 1} AS rank")
         )
         return thrown.groupBy("node").agg(*map(self._bucket, range(self.bands)))
 
@@ -55,9 +46,7 @@ class MinHash:
 
     def compare(self, pairs: DataFrame) -> DataFrame:
         """From ``(node, pivot, item, pivot_item)``: both sets' sizes, and the hashed shingles that only one has."""
-        # Bound to a lambda variable, a line is not copied out of its row again for every shingle.
-        hashes = f"units -> transform({self._starts}, start -> {self._hash})"
-        own, other = (f"transform(array({_units(line)}), {hashes})[0]" for line in ("item", "pivot_item"))
+        own, other = self._hashes("item"), self._hashes("pivot_item")
         size = "pivot_size + size(gained) - size(lost) AS size"
         # A union keeps its order: the pivot's distinct shingles, the zero that marks their end, then those gained.
         return (
@@ -69,17 +58,33 @@ class MinHash:
         )
 
     def _bucket(self, band: int) -> Column:
-        """A band that no shingle fell into says nothing about its line, and gets a bucket of its own."""
-        minima = ", ".join(f"min(rank) FILTER (WHERE band = {band} AND slot = {slot})" for slot in range(self.rows))
-        return F.expr(f"xxhash64({minima}, coalesce({minima}, node), {band}) AS band{band}")
+        minima = ", ".join(f"min(rank) FILTER (WHERE slot = {band * self.rows + row})" for row in range(self.rows))
+        return F.expr(f"xxhash64({minima}, {band}) AS band{band}")
+
+    def _hashes(self, line: str) -> str:
+        """Bound to a lambda variable, a line is not copied out of its row again for every shingle."""
+        starts = f"sequence(1, greatest(length(units) - {2 * self.shingle - 1}, 1), 2)"
+        hashes = f"transform({starts}, start -> xxhash64(substring(units, start, {2 * self.shingle})))"
+        return f"transform(array({_units(line)}), units -> {hashes})[0]"
+
+    def _slot(self, thrown: str) -> str:
+        """After as many random throws as there are slots, one is aimed at each slot, so that none can stay empty."""
+        random = f"shiftright(shiftrightunsigned({thrown}, 32) * {self._slots}, 32)"
+        return f"if(throw < {self._slots}, {random}, throw - {self._slots})"
 
     @property
-    def _starts(self) -> str:
-        return f"sequence(1, greatest(length(units) - {2 * self.shingle - 1}, 1), 2)"
+    def _slots(self) -> int:
+        return self.bands * self.rows
 
     @property
-    def _hash(self) -> str:
-        return f"xxhash64(substring(units, start, {2 * self.shingle}))"
+    def _throws(self) -> str:
+        """The throws that ``shingles`` need to fill every slot. Later ones could not change the signature."""
+        still_empty = f"array_except(state.empty, transform(shingles, h -> {self._slot(_THROWN)}))"
+        return f"""aggregate(
+            sequence(0L, {2 * self._slots - 1}L),
+            struct(sequence(0L, {self._slots - 1}L) AS empty, 0L AS latest),
+            (state, throw) -> if(size(state.empty) = 0, state, struct({still_empty} AS empty, throw AS latest)),
+            state -> sequence(0L, state.latest))"""
 
 
 def _units(line: str) -> str:

@@ -7,11 +7,13 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 
-from heliosweep.llm.minhash import THROWS_PER_SLOT, MinHash
+from heliosweep.llm.minhash import MinHash
 from heliosweep.llm.texts import as_text, map_rows, utf8
 from heliosweep.runtime import ship_package
 
 _LINES_AT_ONCE = 64
+# Lines that still have empty slots after this many throws have few distinct shingles, and shed their repeats.
+_THROWS_WITH_REPEATS = 7
 _EMPTY = np.uint64(2**64 - 1)
 # 2**64 over the golden ratio, and the first multiplier of SplitMix64.
 _GOLDEN, _MIXER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
@@ -28,9 +30,8 @@ class NumpyMinHash(MinHash):
                 hashes = np.zeros(minima.shape[:2], np.uint64)
                 for row in range(self.rows):
                     hashes = _mixed(hashes + minima[:, :, row])
-                is_filled = (minima != _EMPTY).any(axis=2)
-                ends = np.append(0, is_filled.sum(axis=1).cumsum())
-                buckets = pa.ListArray.from_arrays(ends, hashes[is_filled].view(np.int64))
+                ends = np.arange(len(hashes) + 1) * self.bands
+                buckets = pa.ListArray.from_arrays(ends, hashes.ravel().view(np.int64))
                 yield pa.record_batch({"node": batch["node"], "buckets": buckets})
 
         ship_package(lines.sparkSession)
@@ -55,19 +56,19 @@ class NumpyMinHash(MinHash):
     def _signatures(self, lines: list[bytes]) -> np.ndarray:
         """The minimum in each slot, by line, band and row."""
         units = [as_text(line).encode("utf-16-le").ljust(2 * self.shingle, b"\xff") for line in lines]
-        lengths, slots = np.array(list(map(len, units))) // 2, self.bands * self.rows
-        counts = lengths - self.shingle + 1
-        throws = -(-THROWS_PER_SLOT * slots // counts)
-        # A turn is one throw of all shingles of a line.
-        line = np.repeat(np.arange(len(lines)), throws)
-        turn, sizes = np.arange(len(line)) - (throws.cumsum() - throws)[line], counts[line]
-        shifts = (lengths.cumsum() - lengths)[line] - (sizes.cumsum() - sizes)
-        places = np.arange(sizes.sum()) + shifts.repeat(sizes)
-        lateness = (turn.astype(np.uint64) << 32).repeat(sizes)
-        hashes = _mixed(self._shingle_hashes(b"".join(units)).take(places) + lateness)
-        cells = (line * slots).repeat(sizes) + ((hashes >> 32) * slots >> 32).view(np.int64)
-        minima = np.full(len(lines) * slots, _EMPTY)
-        np.minimum.at(minima, cells, lateness | hashes & 0xFFFFFFFF)
+        counts, slots = np.array(list(map(len, units))) // 2 - self.shingle + 1, self._slots
+        line = np.repeat(np.arange(len(lines)), counts)
+        shingles = self._shingle_hashes(b"".join(units)).take(np.arange(len(line)) + line * (self.shingle - 1))
+        minima, done = np.full((len(lines), slots), _EMPTY), 0
+        while len(line):
+            if done >= _THROWS_WITH_REPEATS:
+                line, shingles = _distinct_pairs(line, shingles)
+            throws = np.arange(done, min(2 * done + 1, 2 * slots), dtype=np.uint64)[:, None]
+            hashes = _mixed(shingles + throws * _MIXER)
+            slot = np.where(throws < slots, (hashes >> 32) * slots >> 32, throws - slots).view(np.int64)
+            np.minimum.at(minima.ravel(), (line * slots + slot).ravel(), (throws << 32 | hashes & 0xFFFFFFFF).ravel())
+            has_gaps = (minima == _EMPTY).any(axis=1)[line]
+            line, shingles, done = line[has_gaps], shingles[has_gaps], done + len(throws)
         return minima.reshape(len(lines), self.bands, self.rows)
 
     def _shingle_hashes(self, units: bytes) -> np.ndarray:
@@ -80,6 +81,12 @@ class NumpyMinHash(MinHash):
         return hashes
 
 
+def _distinct_pairs(line: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((shingles, line))
+    firsts = order[np.append(True, (np.diff(line[order]) != 0) | (np.diff(shingles[order]) != 0))]
+    return line[firsts], shingles[firsts]
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = values * _GOLDEN
     values ^= values >> 32

@@ -98,3 +98,21 @@ def test_lines_do_not_meet_in_bands_that_they_leave_empty(spark, generated_code,
     rows = [(n, letter * 500) for n, letter in enumerate(string.ascii_letters)]
     entries = minhash.buckets(minhash.sign(spark.createDataFrame(rows, ["node", "line"]))).collect()
     assert len({entry.bucket for entry in entries}) == len(entries) >= len(rows)
+
+
+@BOTH_FORMS
+def test_a_pattern_is_one_line_however_often_it_repeats(spark, generated_code, minhash):
+    # Boilerplate made up for the test.
+    patterns = ["=", "-*", "The", "Buy now!", "Subscribe to our newsletter."]
+    texts = [pattern * times for pattern in patterns for times in (3, 10, 100)]
+    found = dedup_lines(documents(spark, enumerate(texts)), minhash)
+    assert in_order(found.collect()) == in_order(brute_force(texts))
+
+
+@BOTH_FORMS
+def test_equal_sets_share_every_band(spark, generated_code, minhash):
+    patterns = ["=====", "abcd", prose(1, 4), prose(2, 15)]
+    lines = [pattern * times for pattern in patterns for times in (3, 10, 100, 2_000)]
+    entries = minhash.buckets(minhash.sign(spark.createDataFrame(list(enumerate(lines)), ["node", "line"]))).collect()
+    buckets = [{entry.bucket for entry in entries if entry.node == node} for node in range(len(lines))]
+    assert all(len(own) == minhash.bands and own == buckets[node // 4 * 4] for node, own in enumerate(buckets))
