@@ -2,7 +2,8 @@
 
 Every element gets its characters per tag, weighted down by its links. The element whose children's densities have
 the largest sum is the core of the article. The lowest density on its path to the body is the threshold that tells
-further parts of the article from link lists. What the markup itself declares to be furniture is removed first.
+further parts of the article from link lists. Densities are those of the whole page: what the markup calls a headline
+or furniture weighs in the choice of the core, but rules no element out.
 """
 
 import math
@@ -17,23 +18,27 @@ from heliosweep.llm.texts import as_text, map_rows, utf8
 
 # Elements, ARIA roles, and words in classes and ids by which pages mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs complementary
-    consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related search share sharing side sidebar
-    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising".split())
+_COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | _COMMENT_WORDS | frozenset(
+    """alert alertdialog banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright dialog
+    disclaimer discussion foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination
+    popup promo recommended related responses search share sharing side sidebar signup social sponsor sponsored
+    subscribe toolbar topbar widget""".split()
 )
-_COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply responses".split())
+_PARAGRAPHS = frozenset("blockquote dd li p pre td".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # The element that holds the headline is preferred unless another has this many times its density sum.
 _HEADLINE_WEIGHT = 4
+# What is marked as furniture competes with this share of its density.
+_FURNITURE_WEIGHT = 1 / 4
 
 
 def extract_main_text(pages: DataFrame, keep: Sequence[str] = ("page_id", "url")) -> DataFrame:
     """A row per input row with the main ``text`` of its whole ``html``, and that text's code points in ``n_chars``.
 
     Character references are decoded, white space inside a block becomes one space, and blocks are joined in page
-    order by an empty line. Pages that are null, empty or all furniture give an empty text. Broken markup is read as
+    order by an empty line. Pages that are null, empty or all links give an empty text. Broken markup is read as
     far as it goes, and of equally dense elements the outermost and first wins.
     """
 
@@ -47,13 +52,14 @@ def extract_main_text(pages: DataFrame, keep: Sequence[str] = ("page_id", "url")
 def main_text(html: str) -> str:
     title, body = parse(html)
     _mark_headline(body, title)
-    whole_page = measure(body)
-    _remove_furniture(body, whole_page)
     sizes = measure(body)
-    score(sizes, whole_page[body].link_share)
-    core = _core(body, sizes)
+    score(sizes, sizes[body].link_share)
+    marked = _marked_as_furniture(body, sizes)
+    core = _core(body, sizes, marked)
     threshold = min(sizes[element].density for element in core.path())
-    return "\n\n".join(block for part in _article(core, sizes, threshold) for block in _blocks(part, sizes, threshold))
+    parts = _with_headed_articles(_article(core, sizes, threshold, marked), body, sizes, marked)
+    left_out = _left_out(parts, core, sizes, threshold, marked)
+    return "\n\n".join(block for part in parts for block in _blocks(part, left_out))
 
 
 @dataclass(slots=True)
@@ -67,15 +73,29 @@ class Size:
     link_tags: int = 0
     has_headline: bool = False
     has_article: bool = False
+    has_paragraph: bool = False
     density: float = 0.0
     density_sum: float = 0.0
 
+    @property
+    def prose_chars(self) -> int:
+        return self.chars - self.link_chars
+
     @property
     def link_share(self) -> float:
         return self.link_chars / max(self.chars, 1)
 
 
+@dataclass(frozen=True, slots=True)
+class Hint:
+    """The share of its density with which a marked element competes, and whether more than a name marks it."""
+
+    share: float
+    is_structural: bool
+
+
 type Sizes = dict[Element, Size]
+type Hints = dict[Element, Hint]
 
 
 def measure(body: Element) -> Sizes:
@@ -94,6 +114,8 @@ def measure(body: Element) -> Sizes:
             size.link_tags += child.link_tags + _is_link(part)
             size.has_headline |= child.has_headline
             size.has_article |= child.has_article
+            size.has_paragraph |= child.has_paragraph
+        size.has_paragraph |= element.tag in _PARAGRAPHS
         size.chars += size.own_chars
         if _is_link(element):
             size.link_chars, size.own_chars = size.chars, 0
@@ -144,38 +166,60 @@ def _mark_headline(body: Element, title: str) -> None:
             element.tag = "h1" if text == headline else "h2"
 
 
-def _remove_furniture(body: Element, sizes: Sizes) -> None:
-    """A wrapper around the article stays whatever it is called, as in ``class="has-sidebar"`` or a page-wide form."""
-    prose = sizes[body].chars - sizes[body].link_chars
+def _marked_as_furniture(body: Element, sizes: Sizes) -> Hints:
+    """The elements whose tag or labels hint at furniture, other than evident wrappers such as a page-wide form."""
 
-    def is_furniture(element: Element, in_article: bool) -> bool:
-        size, labels = sizes[element], _labels(element) if element.tag not in HEADINGS else set()
-        holds_most = 2 * (size.chars - size.link_chars) > prose
+    def hint(element: Element, labels: set[str], in_article: bool, in_comments: bool) -> Hint | None:
+        size, page = sizes[element], sizes[body]
+        holds_most = 2 * size.prose_chars > page.prose_chars
         if size.has_headline and (size.has_article or holds_most):
-            return False
-        if labels & _COMMENT_WORDS:
-            return True
-        page_header = (element.tag == "header" or "header" in labels) and not in_article
-        marked = page_header or element.tag in _FURNITURE_TAGS or bool(labels & _FURNITURE_WORDS)
-        return marked and not (size.has_article and holds_most and element.tag != "aside")
-
-    pending = [(body, False)]
-    for element, in_article in pending:
-        unwanted = {child for child in element.children() if is_furniture(child, in_article)}
-        element.content = [part for part in element.content if part not in unwanted]
-        pending += [(child, in_article or _declares_article(child)) for child in element.children()]
+            return None
+        if labels & _COMMENT_WORDS and not in_comments and (replies := _replies(element, sizes)) > 1:
+            return Hint(_FURNITURE_WEIGHT / replies, True)
+        may_wrap = holds_most and not page.has_headline and size.has_article == page.has_article
+        if may_wrap and element.tag not in _FURNITURE_TAGS - {"form"}:
+            return None
+        by_tag = element.tag in _FURNITURE_TAGS or (element.tag == "header" and not in_article)
+        by_name = labels & _FURNITURE_WORDS or ("header" in labels and not in_article)
+        return Hint(_FURNITURE_WEIGHT, by_tag) if by_tag or by_name else None
+
+    marked, pending = {}, [(body, False, False)]
+    for element, in_article, in_comments in pending:
+        for child in element.children():
+            labels = _labels(child) if child.attributes and child.tag not in HEADINGS else set()
+            if found := hint(child, labels, in_article, in_comments):
+                marked[child] = found
+            is_comment = in_comments or bool(labels & _COMMENT_WORDS)
+            pending.append((child, in_article or _declares_article(child), is_comment))
+    return marked
+
+
+def _replies(thread: Element, sizes: Sizes) -> int:
+    """The number of separate texts, if there are as many links beside them, such as those to their authors."""
+    paragraphs = [element for element in thread.subtree() if element.tag == "p"]
+    texts = len({paragraph.parent for paragraph in paragraphs})
+    return texts if sizes[thread].link_tags - sum(sizes[p].link_tags for p in paragraphs) >= texts else 0
+
+
+def _core(body: Element, sizes: Sizes, marked: Hints) -> Element:
+    """The container of the largest density sum on the whole page, weighted by the hints of the markup."""
+    declared = {element for article in _headed_articles(sizes) for element in article.subtree()}
+    shares = {}
+    for element in reversed(sizes):
+        shares[element] = shares.get(element.parent, 1) * (marked[element].share if element in marked else 1)
 
+    def weight(element: Element) -> float:
+        size, children = sizes[element], element.children()
+        headed = any(child.tag == "h1" for child in children) and element is not body and size.tags > 1
+        doubtful = sum((1 - marked[child].share) * sizes[child].density for child in children if child in marked)
+        bonus = _HEADLINE_WEIGHT if headed or element in declared else 1
+        return (size.density_sum - doubtful) * shares[element] * bonus
 
-def _core(body: Element, sizes: Sizes) -> Element:
-    """The container of the largest density sum, inside the declared article if there is one with a headline."""
+    return next(element for element in max(shares, key=weight).path() if element.tag in CONTAINERS)
 
-    def weight(element: Element) -> float:
-        headed = any(child.tag == "h1" for child in element.children()) and element is not body
-        return sizes[element].density_sum * (_HEADLINE_WEIGHT if headed and sizes[element].tags > 1 else 1)
 
-    declared = (element for element, size in sizes.items() if size.has_headline and _declares_article(element))
-    candidates = [element for scope in _innermost(list(declared)) or [body] for element in scope.subtree()]
-    return next(element for element in max(candidates, key=weight).path() if element.tag in CONTAINERS)
+def _headed_articles(sizes: Sizes) -> list[Element]:
+    return _innermost([element for element, size in sizes.items() if size.has_headline and _declares_article(element)])
 
 
 def _innermost(elements: list[Element]) -> list[Element]:
@@ -188,8 +232,8 @@ def _innermost(elements: list[Element]) -> list[Element]:
     return [element for element in reversed(elements) if element not in outer]
 
 
-def _article(core: Element, sizes: Sizes, threshold: float) -> list[Element]:
-    """The core, widened to its declared article or joined by its headline and its dense siblings of the same make."""
+def _article(core: Element, sizes: Sizes, threshold: float, marked: Hints) -> list[Element]:
+    """The core, widened to its declared article or joined by its headline and the dense siblings that continue it."""
     for element in core.path():
         if element.tag == "article" or element.attributes.get("role") == "article":
             return [element]
@@ -199,17 +243,60 @@ def _article(core: Element, sizes: Sizes, threshold: float) -> list[Element]:
         return [core]
 
     def belongs(sibling: Element) -> bool:
-        if sizes[sibling].has_headline:
-            return not sizes[core].has_headline and sizes[sibling].link_share < 0.5
-        name = core.attributes.get("class")
-        named_alike = sibling.attributes.get("class") == name and bool(name or not sizes[core].has_headline)
-        return sibling.tag == core.tag and named_alike and sizes[sibling].density >= threshold
+        size, is_fragment = sizes[sibling], not sizes[core].has_headline
+        name, same_tag = core.attributes.get("class"), sibling.tag == core.tag
+        alike = same_tag and sibling.attributes.get("class") == name
+        in_series = (alike and bool(name)) or (same_tag and core.tag == "section")
+        if sibling in marked and (marked[sibling].is_structural or not (in_series or size.has_paragraph)):
+            return False
+        if size.has_headline:
+            return is_fragment and size.link_share < 0.5
+        return size.density >= threshold and (in_series or (is_fragment and (alike or size.has_paragraph)))
 
     return [sibling for sibling in core.parent.children() if sibling is core or belongs(sibling)]
 
 
-def _blocks(root: Element, sizes: Sizes, threshold: float) -> list[str]:
-    """The text of each block, leaving out sparse blocks of links. A line break is a space; two end the block."""
+def _with_headed_articles(parts: list[Element], body: Element, sizes: Sizes, marked: Hints) -> list[Element]:
+    """Parts without a headline are joined by the declared articles that have one, all in page order."""
+    if any(sizes[part].has_headline for part in parts):
+        return parts
+    wanted, wrappers = {*parts, *_headed_articles(sizes)}, set(parts[0].path())
+    joined, pending = [], [body]
+    while pending:
+        if (element := pending.pop()) in wanted:
+            joined.append(element)
+        elif element in wrappers or element not in marked:
+            pending += reversed(element.children())
+    return joined
+
+
+def _left_out(parts: list[Element], core: Element, sizes: Sizes, threshold: float, marked: Hints) -> set[Element]:
+    """Sparse blocks of links, and inserts that are furniture by more than a name. The core and its wrappers stay."""
+    wrappers, prose = set(core.path()), sum(sizes[part].prose_chars for part in parts)
+    elements = [element for part in parts for element in part.subtree()]
+    lengths = [sizes[element].prose_chars for element in elements if element.tag == "p"]
+    usual_length = sum(lengths) / max(len(lengths), 1)
+
+    def is_left_out(element: Element) -> bool:
+        size = sizes[element]
+        if size.link_share > 0.5 and element.tag in BLOCKS and element.tag not in HEADINGS:
+            if size.density <= threshold:
+                return True
+        if element not in marked or element in wrappers:
+            return False
+        if marked[element].is_structural:
+            return size.prose_chars * marked[element].share <= (prose - size.prose_chars) * _FURNITURE_WEIGHT
+        if size.has_paragraph or size.has_headline or element.tag not in BLOCKS or 2 * size.prose_chars > prose:
+            return False
+        is_advert = size.chars < usual_length and bool(_labels(element) & _ADVERT_WORDS)
+        is_label = size.link_tags > 0 or size.chars < usual_length * _FURNITURE_WEIGHT
+        return is_advert or (is_label and size.density < threshold)
+
+    return set(filter(is_left_out, elements))
+
+
+def _blocks(root: Element, left_out: set[Element]) -> list[str]:
+    """The text of each block that is not left out. A line break is a space; two end the block."""
     blocks, pending, after_break = [[]], [root], False
     while pending:
         part = pending.pop()
@@ -223,7 +310,7 @@ def _blocks(root: Element, sizes: Sizes, threshold: float) -> list[str]:
             after_break = True
         elif part.tag not in BLOCKS:
             pending += reversed(part.content)
-        elif sizes[part].link_share > 0.5 and sizes[part].density <= threshold and part.tag not in HEADINGS:
+        elif part in left_out:
             blocks.append([])
         else:
             pending += [None, *reversed(part.content), None]

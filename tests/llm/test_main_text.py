@@ -44,6 +44,44 @@ def test_the_article_is_found(layout):
     assert main_text(LAYOUTS[layout]).split("\n\n") == ["The headline", *PARAGRAPHS]
 
 
+@pytest.mark.parametrize("wrapper", ["article", "main", "div"])
+@pytest.mark.parametrize(
+    "tag, name", [("section", "discussion"), ("section", "related-work"), ("div", "side-effects"), ("div", "ads")]
+)
+def test_a_name_does_not_cut_paragraphs_out_of_the_article(wrapper, tag, name):
+    page = f'<nav>{LINKS}</nav><{wrapper}>{HEADLINE}{FIRST}<{tag} id="{name}">{SECOND}</{tag}></{wrapper}>'
+    assert main_text(page).split("\n\n") == ["The headline", *PARAGRAPHS]
+
+
+@pytest.mark.parametrize("top", ["", "<header><h1>Site</h1></header>"])
+@pytest.mark.parametrize("wrapper", ["<form>{}</form>", '<div class="has-sidebar">{}</div>'])
+def test_a_wrapped_article_needs_no_headline(wrapper, top):
+    page = top + wrapper.format(f'<div>{LINKS}</div><div>{STORY}</div><div class="sidebar">{BLURB}</div>')
+    assert main_text(page).split("\n\n") == PARAGRAPHS
+
+
+@pytest.mark.parametrize("name", ["discussion", "related-work", "side-effects"])
+def test_a_name_does_not_cut_paragraphs_beside_the_core(name):
+    page = f'<nav>{LINKS}</nav><div>{HEADLINE}<div>{STORY * 5}</div><div id="{name}">{SECOND}</div></div>'
+    assert main_text(page).split("\n\n") == ["The headline", *PARAGRAPHS * 5, *PARAGRAPHS[2:]]
+
+
+@pytest.mark.parametrize("wrapper", ["article", "div"])
+def test_a_long_thread_of_replies_does_not_displace_the_article(wrapper):
+    page = f'<{wrapper}>{HEADLINE}{STORY}</{wrapper}><div id="comments"><h2>Replies</h2><div>{REPLIES * 40}</div></div>'
+    assert main_text(page).split("\n\n") == ["The headline", *PARAGRAPHS]
+
+
+def test_dense_text_outside_the_declared_article_is_found():
+    page = f"<nav>{LINKS}</nav><div><article>{HEADLINE}</article></div><div><div>{STORY}</div>{LINKS}</div>"
+    assert main_text(page).split("\n\n") == ["The headline", *PARAGRAPHS]
+
+
+def test_dense_parts_need_not_be_named_alike():
+    page = f'<div>{LINKS}</div><div class="lead">{FIRST}</div><div class="rest">{SECOND}</div>'
+    assert main_text(page).split("\n\n") == PARAGRAPHS
+
+
 def test_text_inside_a_block_is_decoded_and_tidied():
     page = '<div><p> A&nbsp;&amp;\n\tB<br>c<i>d</i> <a href="/">e</a>&#33; <!-- no --></p>'
     page += "<ul><li>&lt;f&gt;<li>g</ul></div>"
