@@ -55,6 +55,11 @@ def unobserved_runs(candidates: DataFrame, log: DataFrame) -> DataFrame:
     return candidates.join(log.select("study_id", "run_id").distinct(), ["study_id", "run_id"], "left_anti")
 
 
+def observed_so_far(observed: DataFrame) -> DataFrame:
+    """Per study, the number of observed runs and their highest efficiency."""
+    return observed.groupBy("study_id").agg(*named(n_observed="count(*)", best_pce="max(pce_pct)"))
+
+
 def with_scores(posterior: DataFrame, exploration: Exploration = Exploration()) -> DataFrame:
     """Add the three acquisition scores to rows that have ``post_mean``, ``post_std`` and ``best_pce``."""
     return posterior.select(
@@ -72,26 +77,28 @@ class StudyModels:
     """A Gaussian process of efficiency for each study that has observed runs.
 
     ``observed`` holds those runs as candidates do, with their study's ``length_scale`` and ``amplitude``.
+    ``skipped``, which `from_log` fills, has ``n_observed`` and ``best_pce`` of each study too large for a model.
     """
 
     space: SearchSpace
     observed: DataFrame
+    skipped: DataFrame | None = None
 
     @classmethod
     def from_log(cls, space: SearchSpace, log: DataFrame) -> Self:
         """Models with length scale and amplitude 1 over the runs that a search log names.
 
-        A study with more of them than an exact process can hold gets no model and is named in a warning.
+        A study with more of them than an exact process can hold gets no model, a warning and a row in ``skipped``.
         """
         observed = observed_runs(space.candidates, log).selectExpr("*", "1D AS length_scale", "1D AS amplitude")
         observed, limit = materialise(observed), OBSERVED_RUNS.of(log)
-        too_long = observed.groupBy("study_id").count().where(f"count > {limit}").select("study_id")
+        too_long = observed_so_far(observed).where(f"n_observed > {limit}")
         if first := too_long.orderBy("study_id").take(_STUDIES_NAMED):
-            skipped = Lookup.of(too_long, ["study_id"])
+            skipped = Lookup.of(too_long.select("study_id"), ["study_id"])
             message = "%d studies have over %d observed runs and get no model, beginning with %s; see %s"
             logger.warning(message, skipped.n_rows, limit, [row.study_id for row in first], OBSERVED_RUNS.key)
             observed = materialise(skipped.attach(observed, "left_anti"))
-        return cls(space, observed)
+        return cls(space, observed, too_long)
 
     def predict_candidates(self) -> DataFrame:
         """The candidates of all modelled studies with ``post_mean``, ``post_std``, ``best_pce`` and ``is_observed``."""

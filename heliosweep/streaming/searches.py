@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from heliosweep.functions.sql import named, quoted
 from heliosweep.operators import convergence
 from heliosweep.operators.joins import Lookup
-from heliosweep.operators.posterior import StudyModels
+from heliosweep.operators.posterior import StudyModels, observed_so_far
 from heliosweep.operators.space import SearchSpace
 from heliosweep.runtime import materialise
 from heliosweep.sources.store import Store
@@ -33,14 +33,20 @@ def track_progress(evaluations: DataFrame, store: Store, interval: str | None =
 def suggest_next(
     evaluations: DataFrame, space: SearchSpace, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep in ``suggestions`` the run of each study that promises the greatest improvement."""
+    """Keep in ``suggestions`` the run of each study that promises the greatest improvement.
+
+    A study too large for a model keeps its true ``n_observed`` and ``best_pce``, gets null for ``ei`` and
+    ``next_run_id``, and is listed in ``skipped_studies``, which exists once there is such a study.
+    """
 
     def handle(batch: DataFrame) -> None:
         touched, log = _logs_of_touched_studies(batch, store, "suggestion_log")
         runs = touched.attach(store.read_studies("suggestion_runs", touched.frame), "left_semi")
         models = StudyModels.from_log(replace(space, runs=materialise(runs)), log)
-        seen = models.observed.groupBy("study_id").agg(*named(n_observed="count(*)", best_pce="max(pce_pct)"))
+        seen = observed_so_far(models.observed).unionByName(models.skipped)
         best = models.best_candidates(["ei"]).selectExpr("study_id", "score AS ei", "run_id AS next_run_id")
+        if not models.skipped.isEmpty():
+            store.upsert("skipped_studies", models.skipped, ["study_id"])
         store.upsert("suggestions", seen.join(best, "study_id", "left"), ["study_id"])
 
     needed = ("run_id", "study_id", *map(quoted, space.parameters), "pce_pct")
