@@ -121,7 +121,7 @@ class Belief:
         self._variance = process.amplitude**2 - np.einsum("ij,ij->j", known, known)
         self.best, self.settings = process.best, (process.length_scale, process.amplitude)
 
-    def scores(self, rule: str, exploration: Exploration) -> np.ndarray:
+    def scores(self, rule: str, exploration: Exploration = Exploration()) -> np.ndarray:
         return score(rule, self._mean, np.sqrt(np.maximum(self._variance, 0)), self.best, exploration)
 
     def observe(self, index: int, value: float) -> None:
