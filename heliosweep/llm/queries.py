@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from heliosweep.llm.byte_bpe import encode_texts
 from heliosweep.llm.embedding_dedup import embedding_components
 from heliosweep.llm.language import identify_languages, train_language_model
+from heliosweep.llm.licenses import scan_licenses
 from heliosweep.llm.line_dedup import dedup_lines
 from heliosweep.llm.main_text import extract_main_text
 from heliosweep.llm.minhash_numpy import NumpyMinHash
@@ -85,6 +86,21 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_checksums(pack_for_training(_documents(spark, data_dir))).drop("ids")
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names, and where it has the four base phrases."""
+    return license_report(_documents(spark, data_dir))
+
+
+def license_report(docs: DataFrame) -> DataFrame:
+    scanned = scan_licenses(docs).selectExpr("*", "filter(detections, detection -> detection.is_base) AS base")
+    return scanned.selectExpr(
+        *("doc_id", "n_words", "bigint(size(base)) AS n_base"),
+        *("array_min(base.start) AS first_word", "array_max(base.start) AS last_word"),
+        "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+        *("array_join(labels, ',') AS labels", "score", "detections"),
+    )
+
+
 def pack_for_training(docs: DataFrame) -> DataFrame:
     return pack_documents(tokenise(docs, vocabulary_path(PACKING_TOKENIZER), END_OF_DOCUMENT))
 

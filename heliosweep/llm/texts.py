@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from heliosweep.runtime import ship_package
 
+DOCUMENT = ["doc_id", "text_hash"]
+
 _SLICE_BYTES = 2 << 20
 
 
@@ -42,13 +44,17 @@ def passed_on(keep: Sequence[str], results: Sequence[str]) -> list[Column]:
     return [F.col(f"`{name.replace('`', '``')}`") for name in keep if name.lower() not in results]
 
 
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow batches in small slices, so that a task's Python objects take a few megabytes."""
+    for batch in batches:
+        step = max(1, len(batch) * _SLICE_BYTES // max(batch.nbytes, 1))
+        yield from (batch.slice(start, step) for start in range(0, len(batch), step))
+
+
 def map_rows(
     frame: DataFrame, keep: Sequence[str], inputs: Sequence[Column], kernel: Callable[..., tuple], schema: str
 ) -> DataFrame:
-    """The ``keep`` columns, followed by the fields of ``schema`` as ``kernel(*inputs)`` gives them for each row.
-
-    Arrow batches are worked off in small slices, so that a task's Python objects take a few megabytes.
-    """
+    """The ``keep`` columns, followed by the fields of ``schema`` as ``kernel(*inputs)`` gives them for each row."""
     ship_package(frame.sparkSession)
     results = StructType.fromDDL(schema)
     types = [to_arrow_type(field.dataType) for field in results]
@@ -57,18 +63,29 @@ def map_rows(
     n_kept, names = len(kept), output.names
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            step = max(1, len(batch) * _SLICE_BYTES // max(batch.nbytes, 1))
-            for start in range(0, len(batch), step):
-                columns = batch.slice(start, step).columns
-                rows = map(kernel, *(column.to_pylist() for column in columns[n_kept:]))
-                made = [pa.array(values, kind) for values, kind in zip(zip(*rows), types)]
-                yield pa.RecordBatch.from_arrays(columns[:n_kept] + made, names)
+        for batch in in_slices(batches):
+            rows = map(kernel, *(column.to_pylist() for column in batch.columns[n_kept:]))
+            made = [pa.array(values, kind) for values, kind in zip(zip(*rows), types)]
+            yield pa.RecordBatch.from_arrays(batch.columns[:n_kept] + made, names)
 
     numbered = [column.alias(f"c{number}") for number, column in enumerate([*kept, *inputs])]
     return frame.select(*numbered).mapInArrow(apply, output)
 
 
+def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge the spans ``(start, end)`` that overlap or touch. ``keys`` name a document, or a part of one."""
+    earlier = f"PARTITION BY {', '.join(keys)} ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    return (
+        spans.groupBy(*keys, "start")
+        .agg(F.max("end").alias("end"))
+        .withColumn("opens", F.expr(f"coalesce(start > max(end) OVER ({earlier} 1 PRECEDING), true)"))
+        .withColumn("run", F.expr(f"count_if(opens) OVER ({earlier} CURRENT ROW)"))
+        .groupBy(*keys, "run")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("run")
+    )
+
+
 def bundled(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and ``others``: a struct in which all columns but the text are safe from being replaced."""
     return docs.select("doc_id", "text", F.struct(*passed_on(docs.columns, ["text"])).alias("others"))
