@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heliosweep.llm.buckets import TILE_MEMBERS
 from heliosweep.llm.embedding_dedup import TILE_VECTORS
+from heliosweep.llm.periodic_runs import TILE_WORDS
 from heliosweep.llm.scratch import BROADCAST_KEYS
 from heliosweep.llm.suffix_dedup import SHARD_BYTES
 from heliosweep.runtime import SLICE_ROWS
@@ -20,6 +21,7 @@ AS_IF_HUGE = {
     BROADCAST_KEYS.key: -1,
     TILE_MEMBERS.key: 4,
     TILE_VECTORS.key: 100,
+    TILE_WORDS.key: 8,
     SHARD_BYTES.key: 1_500,
     SLICE_ROWS.key: 40,
     "spark.sql.autoBroadcastJoinThreshold": -1,
