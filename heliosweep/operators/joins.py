@@ -52,11 +52,22 @@ def attach_table(rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id:
     return Lookup.of(table, keys).attach(rows, "left", row_id)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, row_id: str) -> DataFrame:
-    """A shuffle join that deals each hot key's rows over many tasks and repeats its lookup rows to match."""
-    key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
-    size = SLICE_ROWS.of(rows)
-    heaviest = rows.selectExpr(key_hash).groupBy("_key_hash").count().where(f"count > {size}")
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str,
+    row_id: str,
+    counts: DataFrame | None = None,
+    size: int | None = None,
+) -> DataFrame:
+    """A shuffle join that deals each hot key's rows over many tasks and repeats its lookup rows to match.
+
+    A key is hot above ``size`` rows, by default a slice. ``counts`` has the ``count`` of each key if that is known.
+    """
+    key_hash, size = f"xxhash64({', '.join(keys)}) AS _key_hash", size or SLICE_ROWS.of(rows)
+    tallies = counts.selectExpr(key_hash, "count") if counts else rows.selectExpr(key_hash).groupBy("_key_hash").count()
+    heaviest = tallies.where(f"count > {size}")
     hot = materialise(
         heaviest.orderBy(F.desc("count"))
         .limit(_HOT_KEYS)
