@@ -10,6 +10,8 @@ ACQUISITIONS = ("ei", "ucb", "p_improve")
 
 # The deviation up to which a prediction counts as certain.
 CERTAIN_STD = 1e-8
+# Searches compare scores in such steps, so that rounding errors do not decide a pick.
+SCORE_STEP = 1e-6
 
 # Rational approximation of the normal tail, highest power first (Hart, Computer Approximations, 1968).
 TAIL_NUMERATOR = (
@@ -52,6 +54,15 @@ class Exploration:
             raise ValueError(f"The noise must be positive, or repeated settings cannot be modelled; got {self.noise}")
 
 
+def scores(exploration: Exploration = Exploration(), best: str = "best_pce") -> dict[str, str]:
+    """Each rule's expression over ``post_mean``, ``post_std`` and the value to beat."""
+    return {
+        "ei": expected_improvement("post_mean", "post_std", best, exploration.margin),
+        "ucb": upper_confidence_bound("post_mean", "post_std", exploration.confidence),
+        "p_improve": probability_of_improvement("post_mean", "post_std", best, exploration.margin),
+    }
+
+
 def normal_pdf(z: str) -> str:
     return f"(exp(-0.5D * {z} * {z}) / {double(math.sqrt(2 * math.pi))})"
 

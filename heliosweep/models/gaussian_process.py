@@ -6,7 +6,8 @@ Learning, 2006, chapters 2, 4 and 5).
 
 import itertools
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
 from functools import cache, lru_cache
 
 import numpy as np
@@ -18,6 +19,8 @@ NOISE = Exploration.noise
 # Length scale and amplitude lie between e^-3 and e^3; tuning starts from the whole exponents.
 LOG_LIMIT = 3
 LOG_GRID = tuple(itertools.product(range(-LOG_LIMIT, LOG_LIMIT + 1), repeat=2))
+# What is added to the noise, one after another, until a covariance is no longer numerically singular.
+JITTERS = (0, 1e-6, 1e-5, 1e-4, 1e-3)
 
 _POINTS_AT_ONCE = 128
 _BAND = 96
@@ -38,6 +41,11 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squared, 0, out=squared), out=squared)
 
 
+def exact_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Slower than `distances`, but equal points are exactly 0 apart, which the likelihood is sensitive to."""
+    return np.sqrt(sum((own[:, None] - other) ** 2 for own, other in zip(a.T, b.clip(-_FAR, _FAR).T)))
+
+
 def matern(distance: np.ndarray, length_scale: float, amplitude: float = 1.0) -> np.ndarray:
     """a²(1 + s + s²/3)·exp(-s) with s = √5·distance/l, computed in place because the matrices are large."""
     minus_s = distance * (-math.sqrt(5) / length_scale)
@@ -56,10 +64,10 @@ class Process:
         self, points: np.ndarray, values: np.ndarray, length_scale: float, amplitude: float, noise: float = NOISE
     ):
         self.points, self.length_scale, self.amplitude, self.noise = points, length_scale, amplitude, noise
-        self.best = values.max()
-        covariance = self.prior(points, points) + noise * np.eye(len(points))
-        whitener = _invert_lower(np.linalg.cholesky(covariance))
-        self.weights = whitener @ values
+        self._values, self.best = values, values.max()
+        prior = matern(exact_distances(points, points), length_scale, amplitude)
+        whitener = invert_lower(_cholesky(prior, len(points), amplitude**2 + noise))
+        self.weights, self._log_det = whitener @ values, -2 * np.log(whitener.diagonal()).sum()
         # Bands of rows without their trailing zeros halve the work of every prediction.
         self._bands = [whitener[row : row + _BAND, : row + _BAND] for row in range(0, len(points), _BAND)]
 
@@ -78,6 +86,23 @@ class Process:
         mean, explained = map(np.concatenate, zip(*blocks))
         return mean, np.sqrt(np.maximum(self.amplitude**2 - explained, 0))
 
+    def kernel_weights(self) -> np.ndarray:
+        """K⁻¹y. The mean at a point is the sum of its kernels with the observations, weighted by these."""
+        total = np.zeros(len(self.points))
+        for start, band in zip(itertools.count(0, _BAND), self._bands):
+            total[: band.shape[1]] += self.weights[start : start + _BAND] @ band
+        return total
+
+    def leave_one_out(self) -> tuple[np.ndarray, np.ndarray]:
+        """Mean and deviation at each observation given all others, from the diagonal of K⁻¹ (section 5.4.2)."""
+        precision = np.zeros(len(self.points))
+        for band in self._bands:
+            precision[: band.shape[1]] += np.einsum("ij,ij->j", band, band)
+        return self._values - self.kernel_weights() / precision, np.sqrt(np.maximum(1 / precision - self.noise, 0))
+
+    def log_likelihood(self) -> float:
+        return -float(self.weights @ self.weights + self._log_det + len(self.points) * math.log(2 * math.pi)) / 2
+
 
 class SparseProcess:
     """The posterior given any number of runs, with a process's observations as inducing points.
@@ -119,20 +144,39 @@ class Belief:
         known = np.concatenate([v.T for v in process.whiten(points)], axis=1, out=self._whitened[: self._rank])
         self._mean = process.weights @ known
         self._variance = process.amplitude**2 - np.einsum("ij,ij->j", known, known)
+        self._pending, self._record = [], process.best
         self.best, self.settings = process.best, (process.length_scale, process.amplitude)
 
+    def moments(self, index: int) -> tuple[float, float]:
+        return self._mean[index], math.sqrt(max(self._variance[index], 0))
+
     def scores(self, rule: str, exploration: Exploration = Exploration()) -> np.ndarray:
         return score(rule, self._mean, np.sqrt(np.maximum(self._variance, 0)), self.best, exploration)
 
-    def observe(self, index: int, value: float) -> None:
+    def expect(self, index: int) -> None:
+        """Count a point as observed at its mean (the believer of Ginsbourger, Le Riche and Carraro, 2010).
+
+        No mean changes, but the doubt around the point goes, so the next pick looks elsewhere.
+        """
         known = self._whitened[: self._rank]
         covariance = self._process.prior(self._points[[index]], self._points)[0] - known[:, index] @ known
         scale = math.sqrt(max(self._variance[index], 0) + self._process.noise)
         self._whitened[self._rank] = row = covariance / scale
-        self._mean += row * ((value - self._mean[index]) / scale)
         self._variance -= row * row
         self._rank += 1
-        self.best = max(self.best, value)
+        self._pending.append((index, row, scale))
+        self.best = max(self.best, self._mean[index])
+
+    def reveal(self, values: Sequence[float]) -> None:
+        """Replace what was expected of the pending points by their true values."""
+        for (index, row, scale), value in zip(self._pending, values, strict=True):
+            self._mean += row * ((value - self._mean[index]) / scale)
+        self._pending = []
+        self.best = self._record = max(self._record, *values)
+
+    def observe(self, index: int, value: float) -> None:
+        self.expect(index)
+        self.reveal([value])
 
 
 def score(
@@ -153,8 +197,7 @@ def score(
 
 def likelihood(points: np.ndarray, values: np.ndarray, noise: float = NOISE) -> Callable[[float, float], float]:
     """The log marginal likelihood as a function of the logarithms of length scale and amplitude."""
-    # Differences, unlike the quicker ``distances``, put equal points at exactly 0, which the fit term is sensitive to.
-    n, apart = len(values), np.sqrt(sum((axis[:, None] - axis) ** 2 for axis in points.T))
+    n, apart = len(values), exact_distances(points, points)
     correlation = lru_cache(3)(lambda log_length: matern(apart, math.exp(log_length)))
     # With the values as an extra row, the factor's last row is L⁻¹y, and no system needs solving.
     bordered = np.empty((n + 1, n + 1))
@@ -164,8 +207,7 @@ def likelihood(points: np.ndarray, values: np.ndarray, noise: float = NOISE) ->
     def at(log_length: float, log_amplitude: float) -> float:
         variance = math.exp(2 * log_amplitude)
         np.multiply(correlation(log_length), variance, out=bordered[:n, :n])
-        np.fill_diagonal(bordered[:n, :n], variance + noise)
-        factor = np.linalg.cholesky(bordered.T)
+        factor = _cholesky(bordered, n, variance + noise)
         fit, complexity = factor[n, :n] @ factor[n, :n] / 2, np.log(factor.diagonal()[:n]).sum()
         return float(-fit - complexity - n * math.log(2 * math.pi) / 2)
 
@@ -183,20 +225,32 @@ class Tuner:
         self._noise, self._ceilings = noise, dict.fromkeys(LOG_GRID, math.inf)
 
     def tune(self, points: np.ndarray, values: np.ndarray, start: tuple[float, float]) -> tuple[float, float]:
-        at = likelihood(points, values, self._noise)
-        allowance = -len(values) * math.log(2 * math.pi * self._noise) / 2
+        return tuple(map(math.exp, self.search(likelihood(points, values, self._noise), len(values), start)))
+
+    def search(
+        self,
+        at: Callable[[float, float], float],
+        n_observed: int,
+        start: tuple[float, float],
+        announce: Callable = lambda settings: None,
+    ) -> np.ndarray:
+        """The logarithms of the settings. ``announce`` hears of those that may be needed, to evaluate them together."""
+        allowance = -n_observed * math.log(2 * math.pi * self._noise) / 2
         best = np.log(start).clip(-LOG_LIMIT, LOG_LIMIT)
+        announce(np.vstack([LOG_GRID, best]))
         for node in LOG_GRID:
             if self._ceilings[node] + allowance > at(*best):
                 self._ceilings[node] = at(*node) - allowance
                 best = max(best, node, key=lambda settings: at(*settings))
-        return tuple(map(math.exp, _climb(at, np.array(best, dtype=float))))
+        return _climb(at, np.array(best, dtype=float), announce)
 
 
-def _climb(at: Callable[[float, float], float], here: np.ndarray) -> np.ndarray:
+def _climb(at: Callable[[float, float], float], here: np.ndarray, announce: Callable) -> np.ndarray:
     """Go uphill within the limits, one direction after another, until no probe in any direction gains."""
-    directions, n_level = itertools.cycle(_PROBE * np.array(_DIRECTIONS)), 0
+    steps = _PROBE * np.array(_DIRECTIONS)
+    directions, probes, n_level = itertools.cycle(steps), np.vstack([(0, 0), steps, -steps]), 0
     while n_level < len(_DIRECTIONS):
+        announce((here + probes).clip(-LOG_LIMIT, LOG_LIMIT))
         step, height = next(directions), at(*here)
         moves = [(here + sign * step).clip(-LOG_LIMIT, LOG_LIMIT) for sign in (-1, 1)]
         behind, ahead = (at(*move) for move in moves)
@@ -206,14 +260,24 @@ def _climb(at: Callable[[float, float], float], here: np.ndarray) -> np.ndarray:
         # Also leap towards the top of the parabola through the three values.
         leap = np.clip((ahead - behind) / max(2 * (2 * height - behind - ahead), 1e-9), -_LONGEST_LEAP, _LONGEST_LEAP)
         moves.append((here + leap * step).clip(-LOG_LIMIT, LOG_LIMIT))
+        announce((moves[-1] + probes).clip(-LOG_LIMIT, LOG_LIMIT))
         here, n_level = max(moves, key=lambda move: at(*move)), 0
     return here
 
 
-def _invert_lower(factor: np.ndarray) -> np.ndarray:
+def _cholesky(covariance: np.ndarray, n: int, diagonal: float) -> np.ndarray:
+    """The factor of a matrix whose first ``n`` diagonal entries are set in place, a little higher if need be."""
+    for jitter in JITTERS:
+        np.fill_diagonal(covariance[:n, :n], diagonal + jitter)
+        with suppress(np.linalg.LinAlgError):
+            return np.linalg.cholesky(covariance.T)
+    raise np.linalg.LinAlgError(f"The covariance stays singular with {jitter} added to its noise")
+
+
+def invert_lower(factor: np.ndarray) -> np.ndarray:
     """Invert a triangular matrix by halves; NumPy's own inverse would not use the zeros."""
     half = len(factor) // 2
     if half < 32:
         return np.linalg.inv(factor)
-    top, bottom = _invert_lower(factor[:half, :half]), _invert_lower(factor[half:, half:])
+    top, bottom = invert_lower(factor[:half, :half]), invert_lower(factor[half:, half:])
     return np.block([[top, np.zeros((half, len(bottom)))], [-bottom @ (factor[half:, :half] @ top), bottom]])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
 
-from heliosweep.runtime import ship_package
+from heliosweep.runtime import settle_worker, ship_package
 
 # More tasks than this in one stage would only burden the scheduler; each then takes more groups in turn.
 _MAX_TASKS = 200_000
@@ -69,6 +69,7 @@ def apply_groups(
     arrow_schema = to_arrow_schema(schema)
 
     def run(key: tuple, *tables: pa.Table) -> pa.Table:
+        settle_worker()
         columns = kernel(*tables) if tables[0].num_rows else None
         key_columns = {name: value.as_py() for name, value in zip(keys, key)}
         return to_table(columns and {**columns, **key_columns}, arrow_schema)

@@ -1,6 +1,7 @@
 """What jobs ask of the session: size limits, shared scratch space and durable intermediate results."""
 
 import atexit
+import gc
 import shutil
 import tempfile
 import threading
@@ -10,6 +11,7 @@ import zipfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 from pyspark import SparkFiles, inheritable_thread_target
@@ -35,8 +37,10 @@ class Limit:
 SLICE_ROWS = Limit("spark.heliosweep.sliceRows", 20_000)
 # Rows up to which a lookup table is broadcast; larger ones are joined with salted keys.
 BROADCAST_ROWS = Limit("spark.heliosweep.broadcastRows", 200_000)
-# Observed runs per study that an exact Gaussian process accepts; its memory grows with their square.
-OBSERVED_RUNS = Limit("spark.heliosweep.observedRuns", 10_000)
+# Observations up to which a Gaussian process is fitted in one task; a larger kernel matrix is a table of tiles.
+OBSERVED_RUNS = Limit("spark.heliosweep.observedRuns", 2_048)
+# Bytes up to which one task reads a file whole; larger files are read in splits.
+WHOLE_FILE_BYTES = Limit("spark.heliosweep.wholeFileBytes", 4 << 20)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -75,12 +79,26 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(context)
 
 
+@cache
+def settle_worker() -> None:
+    """A worker collects garbage after every task. Going through all its imports each time outlasts a short task."""
+    gc.freeze()
+
+
 def materialise(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it outlives the loss of any executor."""
     checkpoint_root(frame.sparkSession)
     return frame.checkpoint()
 
 
+def discard(materialised: DataFrame) -> None:
+    """Free the files that `materialise` wrote for a frame, once nothing will read it again."""
+    spark = materialised.sparkSession
+    written = materialised._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(written)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def parallelism(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 

@@ -69,14 +69,14 @@ def to_pandas(frame: DataFrame) -> pd.DataFrame:
     return frame.toArrow().to_pandas()
 
 
-def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, atol: float = 1e-10) -> None:
+def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, atol: float = 1e-10, rtol: float = 1e-12) -> None:
     """Equal columns and equal rows in any order, numbers up to floating-point error."""
 
     def in_order(frame: pd.DataFrame) -> pd.DataFrame:
         return frame.sort_values(sorted(frame, key=lambda name: frame[name].dtype == float), ignore_index=True)
 
     assert list(actual) == list(expected)
-    pd.testing.assert_frame_equal(in_order(actual), in_order(expected), check_dtype=False, rtol=1e-12, atol=atol)
+    pd.testing.assert_frame_equal(in_order(actual), in_order(expected), check_dtype=False, rtol=rtol, atol=atol)
 
 
 def assert_close(actual, expected, atol: float = 1e-9) -> None:
