@@ -1,12 +1,13 @@
 """Gaussian-process jobs for all studies at once: predictions, kernel tuning and what to simulate next.
 
-A study has few observed runs but any number of candidates. Candidates are therefore cut into slices, and
-each slice meets its study's observations in a task that fits the model and scores the slice.
+A study mostly has few observed runs but any number of candidates. Candidates are therefore cut into slices, and
+each slice meets its study's observations in a task that fits the model and scores the slice. A study with too many
+observed runs for that gets the same results from `tiled_posterior`.
 """
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -17,8 +18,9 @@ from heliosweep.functions import acquisition
 from heliosweep.functions.acquisition import Exploration
 from heliosweep.functions.draws import SEED
 from heliosweep.functions.sql import named
+from heliosweep.models.climbing import highest_point, on_fixed_axes, surface_grid
 from heliosweep.models.gaussian_process import LOG_GRID, Process, SparseProcess, Tuner, likelihood, score
-from heliosweep.operators.joins import Lookup, union_all
+from heliosweep.operators.joins import union_all
 from heliosweep.operators.kernels import (
     Columns,
     Kernel,
@@ -32,19 +34,13 @@ from heliosweep.operators.kernels import (
 from heliosweep.operators.metrics import ERRORS
 from heliosweep.operators.slices import Slices
 from heliosweep.operators.space import SearchSpace
-from heliosweep.runtime import OBSERVED_RUNS, materialise
-
-# The off-grid search: random points screened, how many of them are climbed from, and the step lengths tried.
-_SCREENED, _CLIMBERS = 1_024, 8
-_STEP_LENGTHS = (0.3, 0.1, 0.03, 0.01, 0.003)
-_WORTHWHILE_GAIN = 1e-5
-_STUDIES_NAMED = 20
+from heliosweep.operators.tiled_posterior import TiledStudies
+from heliosweep.operators.tiled_process import split_by_length
+from heliosweep.runtime import materialise
 
 # What points are worth under a study's model, and their mean and deviation.
 type _Judge = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
-logger = logging.getLogger(__name__)
-
 
 def observed_runs(candidates: DataFrame, log: DataFrame) -> DataFrame:
     """The candidates that their study's log has asked for."""
@@ -62,43 +58,24 @@ def observed_so_far(observed: DataFrame) -> DataFrame:
 
 def with_scores(posterior: DataFrame, exploration: Exploration = Exploration()) -> DataFrame:
     """Add the three acquisition scores to rows that have ``post_mean``, ``post_std`` and ``best_pce``."""
-    return posterior.select(
-        "*",
-        *named(
-            ei=acquisition.expected_improvement("post_mean", "post_std", "best_pce", exploration.margin),
-            ucb=acquisition.upper_confidence_bound("post_mean", "post_std", exploration.confidence),
-            p_improve=acquisition.probability_of_improvement("post_mean", "post_std", "best_pce", exploration.margin),
-        ),
-    )
+    return posterior.select("*", *named(acquisition.scores(exploration)))
 
 
 @dataclass(frozen=True)
 class StudyModels:
-    """A Gaussian process of efficiency for each study that has observed runs.
+    """An exact Gaussian process of efficiency for each study that has observed runs, however many.
 
     ``observed`` holds those runs as candidates do, with their study's ``length_scale`` and ``amplitude``.
-    ``skipped``, which `from_log` fills, has ``n_observed`` and ``best_pce`` of each study too large for a model.
     """
 
     space: SearchSpace
     observed: DataFrame
-    skipped: DataFrame | None = None
 
     @classmethod
     def from_log(cls, space: SearchSpace, log: DataFrame) -> Self:
-        """Models with length scale and amplitude 1 over the runs that a search log names.
-
-        A study with more of them than an exact process can hold gets no model, a warning and a row in ``skipped``.
-        """
+        """Models with length scale and amplitude 1 over the runs that a search log names."""
         observed = observed_runs(space.candidates, log).selectExpr("*", "1D AS length_scale", "1D AS amplitude")
-        observed, limit = materialise(observed), OBSERVED_RUNS.of(log)
-        too_long = observed_so_far(observed).where(f"n_observed > {limit}")
-        if first := too_long.orderBy("study_id").take(_STUDIES_NAMED):
-            skipped = Lookup.of(too_long.select("study_id"), ["study_id"])
-            message = "%d studies have over %d observed runs and get no model, beginning with %s; see %s"
-            logger.warning(message, skipped.n_rows, limit, [row.study_id for row in first], OBSERVED_RUNS.key)
-            observed = materialise(skipped.attach(observed, "left_anti"))
-        return cls(space, observed, too_long)
+        return cls(space, materialise(observed))
 
     def predict_candidates(self) -> DataFrame:
         """The candidates of all modelled studies with ``post_mean``, ``post_std``, ``best_pce`` and ``is_observed``."""
@@ -112,13 +89,27 @@ class StudyModels:
         candidates = self.space.candidates
         added = "is_observed boolean, best_pce double, post_mean double, post_std double"
         schema = output_schema(candidates, ["run_id", "study_id", "pce_pct"], added)
-        return self.space.slices.apply(candidates, self.observed, kernel, schema)
+        predicted = self.space.slices.apply(candidates, self._in_tasks, kernel, schema)
+        return self._with_tiled(predicted, TiledStudies.predict_candidates)
 
     def predict_settings(self, settings: DataFrame, row_id: str) -> DataFrame:
         """``post_mean`` and ``post_std`` for rows of parameter values; null if their study has no model."""
         points = self.space.locate(settings, row_id).select(row_id, "study_id", "point")
         schema = output_schema(points, [row_id, "study_id"], "post_mean double, post_std double")
-        return Slices.of(settings, ["study_id"]).apply(points, self.observed, _predicted, schema, row_id)
+        others = self._tiled.studies.attach(points, "left_anti", row_id) if self._tiled else points
+        predicted = Slices.of(settings, ["study_id"]).apply(others, self._in_tasks, _predicted, schema, row_id)
+        return self._with_tiled(predicted, TiledStudies.predict, points, row_id)
+
+    def weights(self) -> DataFrame:
+        """The observed runs with the ``weight`` of their kernel in the mean, as `kernel_sums` takes them."""
+
+        def kernel(observed: pa.Table) -> Columns:
+            figures = {"position": range(observed.num_rows), "weight": _process(observed).kernel_weights()}
+            return columns_of(observed.sort_by("run_id")) | figures
+
+        run = "position bigint, run_id bigint, point array<double>"
+        weights = self._per_study(kernel, f"{run}, length_scale double, amplitude double, weight double")
+        return self._with_tiled(weights, TiledStudies.weights)
 
     def holdout_error(self) -> DataFrame:
         """Per study, how well its model predicts the runs that it has not seen."""
@@ -144,7 +135,8 @@ class StudyModels:
                 "log_likelihood": [at(*node) for node in LOG_GRID],
             }
 
-        return self._per_study(kernel, "log_length int, log_amplitude int, n_observed bigint, log_likelihood double")
+        grid = self._per_study(kernel, "log_length int, log_amplitude int, n_observed bigint, log_likelihood double")
+        return self._with_tiled(grid, TiledStudies.likelihood_grid)
 
     def tuned_kernels(self) -> DataFrame:
         """Each study's kernel settings of highest marginal likelihood."""
@@ -160,7 +152,7 @@ class StudyModels:
             }
 
         added = "n_observed bigint, length_scale double, amplitude double, log_likelihood double"
-        return self._per_study(kernel, added)
+        return self._with_tiled(self._per_study(kernel, added), TiledStudies.tuned_kernels)
 
     def surfaces(
         self, n_ticks: int = 60, anchors: Sequence[str] = ("best", "midpoint"), exploration: Exploration = Exploration()
@@ -169,19 +161,15 @@ class StudyModels:
 
         The other axes stay at the 'best' observed run or at the 'midpoint' of the cube.
         """
-        ticks = np.indices((n_ticks, n_ticks)).reshape(2, -1)
 
         def kernel(observed: pa.Table) -> Columns:
             points, values = _observations(observed)
-            origins = {"best": points[values.argmax()], "midpoint": np.full(points.shape[1], 0.5)}
-            grid = np.repeat([origins[anchor] for anchor in anchors], n_ticks**2, axis=0)
-            i1, i2 = places = np.tile(ticks, len(anchors))
-            grid[:, :2] = places.T[:, : grid.shape[1]] / (n_ticks - 1)
-            mean, std = _process(observed, exploration.noise).predict(grid)
-            figures = {"post_mean": mean, "post_std": std, "ei": score("ei", mean, std, values.max(), exploration)}
-            return {"anchor": np.repeat(anchors, n_ticks**2), "i1": i1, "i2": i2, **figures}
+            grid = surface_grid(points[values.argmax()], n_ticks, anchors)
+            mean, std = _process(observed, exploration.noise).predict(grid["point"])
+            return grid | {"post_mean": mean, "post_std": std, "ei": score("ei", mean, std, values.max(), exploration)}
 
-        return self._per_study(kernel, "anchor string, i1 int, i2 int, post_mean double, post_std double, ei double")
+        grids = self._per_study(kernel, "anchor string, i1 int, i2 int, post_mean double, post_std double, ei double")
+        return self._with_tiled(grids, TiledStudies.surfaces, n_ticks, anchors, exploration)
 
     def best_candidates(self, rules: Sequence[str] = acquisition.ACQUISITIONS) -> DataFrame:
         """Per study and rule, the unobserved run with the highest score; of equal settings, the first run."""
@@ -201,7 +189,8 @@ class StudyModels:
         settings = unobserved.groupBy("study_id", "point").agg(*named(run_id="min(run_id)", n_runs="count(*)"))
         added = "acquisition string, score double, post_mean double, post_std double"
         schema = output_schema(settings, settings.columns, added)
-        leaders = self.space.slices.apply(settings, self.observed, kernel, schema)
+        leaders = self.space.slices.apply(settings, self._in_tasks, kernel, schema)
+        leaders = self._with_tiled(leaders, TiledStudies.scored, settings, rules)
         winner = "max_by(struct(score, run_id, post_mean, post_std, point), struct(score, ~run_id))"
         winners = leaders.groupBy("study_id", "acquisition").agg(*named(n_candidates="sum(n_runs)", winner=winner))
         return winners.select("study_id", "acquisition", "n_candidates", "winner.*")
@@ -217,7 +206,8 @@ class StudyModels:
             process = _process(model)
             return judge
 
-        return self._summits(self.observed, improvement, seed).toDF("study_id", "point", "ei", "post_mean", "post_std")
+        summits = self._with_tiled(self._summits(self._in_tasks, improvement, seed), TiledStudies.best_points, seed)
+        return summits.toDF("study_id", "point", "ei", "post_mean", "post_std")
 
     def fit_all_runs(self) -> DataFrame:
         """``fit_mean`` and ``fit_std`` from a sparse process that learns from every run of the study."""
@@ -230,7 +220,8 @@ class StudyModels:
 
         runs = self.space.candidates
         schema = output_schema(runs, ["run_id", "study_id", "pce_pct"], "fit_mean double, fit_std double")
-        return self.space.slices.apply(runs, self._sparse_models(), fitted, schema)
+        in_tasks = self.space.slices.apply(runs, self._sparse_models(), fitted, schema)
+        return self._with_tiled(in_tasks, TiledStudies.fit_all_runs)
 
     def fitted_optima(self, seed: int = SEED) -> DataFrame:
         """Per study, the ``point`` of the unit cube at which the process of ``fit_all_runs`` has its highest mean."""
@@ -244,8 +235,25 @@ class StudyModels:
             return judge
 
         summits = self._summits(materialise(self._sparse_models()), fitted_mean, seed)
+        summits = self._with_tiled(summits, TiledStudies.fitted_optima, seed)
         return summits.drop("worth").toDF("study_id", "point", "fit_mean", "fit_std")
 
+    @cached_property
+    def _by_length(self) -> tuple[DataFrame, DataFrame | None]:
+        return split_by_length(self.observed, ["study_id"])
+
+    @property
+    def _in_tasks(self) -> DataFrame:
+        return self._by_length[0]
+
+    @cached_property
+    def _tiled(self) -> TiledStudies | None:
+        return self._by_length[1] and TiledStudies(self.space, self._by_length[1])
+
+    def _with_tiled(self, result: DataFrame, job: Callable[..., DataFrame], *arguments) -> DataFrame:
+        """Add to what tasks have found the same columns for the studies that need tiles."""
+        return result.union(job(self._tiled, *arguments).select(*result.columns)) if self._tiled else result
+
     def _sparse_models(self) -> DataFrame:
         """The observed runs, and for each study one more row with the ``sums`` that all its slices add up."""
 
@@ -257,7 +265,7 @@ class StudyModels:
 
         runs, slices = self.space.candidates, self.space.slices
         partial = output_schema(runs, ["study_id"], "slice bigint, sums array<double>")
-        return union_all([self.observed, slices.add_up(slices.apply(runs, self.observed, gram, partial))])
+        return union_all([self._in_tasks, slices.add_up(slices.apply(runs, self._in_tasks, gram, partial))])
 
     def _summits(self, models: DataFrame, judge_of: Callable[[pa.Table], _Judge], seed: int) -> DataFrame:
         """Per study, a local maximum over its free axes that is no worse than any run moved onto the fixed ones."""
@@ -265,16 +273,14 @@ class StudyModels:
         def best_run(rows: pa.Table, model: pa.Table) -> Columns | None:
             if not model.num_rows:
                 return None
-            points = _on_fixed_axes(matrix(rows, "point"), model)
+            points = on_fixed_axes(matrix(rows, "point"), matrix(model, "fixed")[0])
             worth = judge_of(model)(points)[0]
             return {"point": [points[worth.argmax()]], "worth": worth.max()}
 
         def climb(model: pa.Table, hint: pa.Table) -> Columns:
-            judge, is_free = judge_of(model), np.isnan(matrix(model, "fixed")[0])
-            screened = np.random.default_rng(seed).uniform(-0.25, 1.25, (_SCREENED, len(is_free))).clip(0, 1)
-            known = matrix(model.filter(model["point"].is_valid()), "point")
-            starts = _on_fixed_axes(np.vstack([screened, known, matrix(hint, "point")]), model)
-            point = _compass_search(judge, starts, is_free)
+            judge, known = judge_of(model), matrix(model.filter(model["point"].is_valid()), "point")
+            hints = np.vstack([known, matrix(hint, "point")])
+            point = highest_point(lambda points: judge(points)[0], hints, matrix(model, "fixed")[0], seed)
             return {"point": [point]} | dict(zip(("worth", "mean", "std"), judge(point[None])))
 
         models = models.join(self.space.fixed_coordinates(), "study_id")
@@ -286,7 +292,7 @@ class StudyModels:
 
     def _per_study(self, kernel: Kernel, added: str) -> DataFrame:
         schema = output_schema(self.observed, ["study_id"], added)
-        return apply_groups([self.observed], ["study_id"], kernel, schema, self.space.slices.n_tasks)
+        return apply_groups([self._in_tasks], ["study_id"], kernel, schema, self.space.slices.n_tasks)
 
 
 def _observations(observed: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -314,27 +320,3 @@ def _predicted(rows: pa.Table, observed: pa.Table) -> Columns:
 def _sparse_process(model: pa.Table) -> SparseProcess:
     inducing = _process(model.filter(model["sums"].is_null()))
     return SparseProcess(inducing, matrix(model.filter(model["sums"].is_valid()), "sums"))
-
-
-def _on_fixed_axes(points: np.ndarray, model: pa.Table) -> np.ndarray:
-    """The distinct points that result when axes that cannot vary take their one coordinate."""
-    fixed = matrix(model, "fixed")[0]
-    return np.unique(np.where(np.isnan(fixed), points, fixed), axis=0)
-
-
-def _compass_search(judge: _Judge, starts: np.ndarray, is_free: np.ndarray) -> np.ndarray:
-    """Climb within the cube from the most promising starts, until no single step gains."""
-
-    def worth(points: np.ndarray) -> np.ndarray:
-        return judge(points.reshape(-1, len(is_free)))[0].reshape(points.shape[:-1])
-
-    axes = np.eye(len(is_free))[is_free]
-    steps = np.vstack([np.zeros(len(is_free)), *(sign * length * axes for length in _STEP_LENGTHS for sign in (1, -1))])
-    climbing, summits = starts[np.argsort(-worth(starts), kind="stable")[:_CLIMBERS]], []
-    while len(climbing):
-        around = (climbing[:, None] + steps).clip(0, 1)
-        values = worth(around)
-        gains = values.max(axis=1) > values[:, 0] + _WORTHWHILE_GAIN
-        summits.extend(climbing[~gains])
-        climbing = around[gains, values[gains].argmax(axis=1)]
-    return summits[worth(np.array(summits)).argmax()]

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heliosweep.functions.acquisition import ACQUISITIONS
 from heliosweep.jobs.search import write_recipes
+from heliosweep.operators.kernel_sums import kernel_sums
+from heliosweep.operators.leave_one_out import leave_one_out
 from heliosweep.operators.posterior import unobserved_runs, with_scores
 from heliosweep.operators.space import coordinate_columns
-from heliosweep.plans.inputs import clean_of, recipes_of, study_models_of
+from heliosweep.plans.inputs import clean_of, recipes_of, space_of, study_models_of
+from heliosweep.runtime import spread
 from heliosweep.schema import PARAMETERS
 from heliosweep.sources.store import Store
 from heliosweep.sources.tables import read_table
@@ -23,6 +26,19 @@ def gp_predict_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
     return study_models_of(spark, data_dir).predict_settings(recipes_of(spark, data_dir), "recipe_id")
 
 
+def gp_saved_means(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Predicted efficiency at every candidate run from the saved ``kernel_weights``, by SQL functions alone."""
+    models = study_models_of(spark, data_dir)
+    weights = Store(spark, out_dir).write("kernel_weights", models.weights())
+    means = kernel_sums(spread(models.space.candidates), weights, ["study_id"], "run_id", "post_mean")
+    return means.select("run_id", "study_id", "post_mean")
+
+
+def gp_leave_one_out(spark: SparkSession, data_dir: str, **kernel: float) -> DataFrame:
+    """Every clean run predicted from the rest of its sweep; ``length_scale``, ``amplitude`` and ``noise`` can be set."""
+    return leave_one_out(space_of(spark, data_dir), **kernel)
+
+
 def gp_likelihood_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marginal likelihood of each study's observations under 49 kernel settings."""
     return study_models_of(spark, data_dir).likelihood_grid()

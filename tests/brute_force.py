@@ -36,8 +36,8 @@ def posterior(
     return pd.DataFrame(scores, index=points.index if isinstance(points, pd.DataFrame) else None)
 
 
-def log_likelihood(observed: pd.DataFrame, length: float, amplitude: float) -> float:
-    matrix, y = covariance(observed, length, amplitude), observed.pce_pct.to_numpy()
+def log_likelihood(observed: pd.DataFrame, length: float, amplitude: float, noise: float = NOISE) -> float:
+    matrix, y = covariance(observed, length, amplitude, noise=noise), observed.pce_pct.to_numpy()
     return -(y @ np.linalg.solve(matrix, y) + np.linalg.slogdet(matrix)[1] + len(y) * math.log(2 * math.pi)) / 2
 
 

@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -8,10 +9,9 @@ from heliosweep.models.gaussian_process import Belief, Process, score
 from heliosweep.operators.posterior import with_scores
 from heliosweep.plans import gaussian_process as queries
 from heliosweep.plans.inputs import recipes_of, space_of
-from heliosweep.runtime import OBSERVED_RUNS
 from heliosweep.schema import PARAMETERS
 from tests import brute_force
-from tests.support import ALSO_SLICED, C, assert_close, session_options, to_pandas
+from tests.support import ALSO_SLICED, C, assert_close, to_pandas
 
 MOMENTS = ["post_mean", "post_std"]
 RULES = ["ei", "ucb", "p_improve"]
@@ -159,11 +159,39 @@ def test_optimal_recipes_are_summits_of_the_fitted_surface(tables, studies):
         assert row.best_pce == runs.pce_pct.max()
 
 
-def test_an_overlong_log_is_reported_while_the_other_studies_finish(spark, odd, caplog):
-    modelled = {study for study, (_, seen) in brute_force.modelled_studies(odd).items() if len(seen) <= 20}
-    with session_options(spark, {OBSERVED_RUNS.key: 20}):
-        assert set(odd.run(queries.gp_posterior).study_id) == modelled
-    assert modelled and "get no model, beginning with [1" in caplog.text
+def test_saved_weights_give_the_posterior_means_without_python(tables, expected, capsys):
+    means = queries.gp_saved_means(tables.spark, tables.folder)
+    found = to_pandas(means).set_index("run_id").sort_index()
+    assert found.index.equals(expected.index)
+    assert_close(found, expected[list(found)], 1e-7)
+    means.explain()
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize("kernel", [{}, {"length_scale": 0.3, "amplitude": 4.0, "noise": 0.01}])
+def test_leaving_one_out_equals_refitting_without_the_run(tables, kernel):
+    found = tables.run(queries.gp_leave_one_out, **kernel).set_index("run_id")
+    sweeps = tables.stated("clean_runs").set_index("run_id").source_file
+    runs = tables.stated("search_coordinates").set_index("run_id").assign(source_file=sweeps)
+    *settings, noise = ({"length_scale": 1.0, "amplitude": 1.0, "noise": brute_force.NOISE} | kernel).values()
+    assert sorted(found.index) == sorted(runs.index)
+    assert found.loc[runs.index[runs.source_file.isna()], "n_runs":].isna().all(axis=None)
+    for _, sweep in runs.groupby(["study_id", "source_file"]):
+        own = found.loc[sweep.index]
+        assert (own.n_runs == len(sweep)).all()
+        assert_close(own.residual, sweep.pce_pct - own.loo_mean)
+        assert_close(own.log_likelihood, brute_force.log_likelihood(sweep, *settings, noise), 1e-4)
+        for run_id in sweep.index[:: len(sweep) // 12 + 1]:
+            others, point = sweep.drop(run_id), sweep.loc[[run_id], C]
+            wanted = brute_force.posterior(others, point, *settings, noise=noise)[MOMENTS]
+            assert_close(own.loc[[run_id], ["loo_mean", "loo_std"]], wanted, 1e-7)
+
+
+def test_a_singular_covariance_is_retried_with_more_noise():
+    points, values = np.zeros((40, 2)), np.full(40, 3.0)
+    assert_close(Process(points, values, 1.0, 1.0, noise=0).predict(points[:1])[0], 3, 1e-6)
+    with pytest.raises(np.linalg.LinAlgError, match="stays singular"):
+        Process(points, values, 1.0, 1.0, noise=-0.1)
 
 
 def test_rules_agree_in_sql_and_numpy_also_at_the_extremes(spark):
