@@ -22,9 +22,13 @@ def ingest_iv_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def iv_blocks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every block of the raw files with its metrics or the reason why it was put in quarantine."""
-    blocks = materialise(_delivery(spark, data_dir).blocks.drop("parameters", "declared_steps"))
-    Store(spark, out_dir).write("quarantine", iv.rejected_blocks(blocks))
-    return blocks.select("file_id", "block_no", "step", "status", *METRICS)
+    return _judged_blocks(_delivery(spark, data_dir), Store(spark, out_dir))
+
+
+def iv_blocks_from_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The same blocks from a folder of files that are all read in splits, so that no task ever holds a whole file."""
+    archive, folder = read_table(spark, data_dir, "iv_files"), scratch_folder(spark, "inbox")
+    return _judged_blocks(deliveries.through_folder(archive, folder, largest_whole=0), Store(spark, out_dir))
 
 
 def iv_parameter_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +69,12 @@ def load_csv_exports(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return loaded.select("export_id", "row_no", "study_id", "source_file", "step", *_MEASURED)
 
 
+def infer_csv_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every column of every CSV table with its type there and over all files, which are also stored as one table."""
+    profile = ingest.infer_csv_archive(read_table(spark, data_dir, "csv_exports"), Store(spark, out_dir))
+    return profile.drop("place", "has_numbers")
+
+
 def export_sweeps_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save all runs as CSV, one folder per study, and return them as they load again."""
     runs = read_table(spark, data_dir, "sweep_runs").select("run_id", *RUN_VALUES)
@@ -75,6 +85,12 @@ def _delivery(spark: SparkSession, data_dir: str) -> deliveries.Delivery:
     return deliveries.from_archive(read_table(spark, data_dir, "iv_files"))
 
 
+def _judged_blocks(delivery: deliveries.Delivery, store: Store) -> DataFrame:
+    blocks = materialise(delivery.blocks.drop("parameters", "declared_steps"))
+    store.write("quarantine", iv.rejected_blocks(blocks))
+    return blocks.select("file_id", "block_no", "step", "status", *METRICS)
+
+
 def _parsed_and_store(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[DataFrame, Store]:
     """The rows of the raw files, and a store whose ``runs`` start as a copy of the input table."""
     store = Store(spark, out_dir)

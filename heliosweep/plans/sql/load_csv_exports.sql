@@ -1,15 +1,8 @@
-WITH lines AS (
-    SELECT export_id, study_id, generate_subscripts(lines, 1) - 1 AS row_no, unnest(lines) AS line
-    FROM (SELECT *, [l FOR l IN regexp_split_to_array(content, '\r?\n|\r$') IF l <> ''] AS lines FROM csv_exports)
-), records AS (
-    SELECT *,
-        [if(f LIKE '"%"', replace(f[2:-2], '""', '"'), f)
-         FOR f IN regexp_extract_all(line || ',', '((?:[^",]|"[^"]*")*),', 1)] AS fields
-    FROM lines WHERE len(regexp_extract_all(line, '"')) % 2 = 0
-), cells AS (
+-- uses: csv_records
+WITH cells AS (
     SELECT export_id, study_id, row_no, generate_subscripts(header, 1) AS place,
         lower(unnest(header)) AS name, unnest(fields) AS field
-    FROM records JOIN (SELECT export_id, fields AS header FROM records WHERE row_no = 0) USING (export_id)
+    FROM csv_records JOIN (SELECT export_id, fields AS header FROM csv_records WHERE row_no = 0) USING (export_id)
     WHERE row_no > 0 AND len(fields) = len(header)
 ), typed AS (
     SELECT *,

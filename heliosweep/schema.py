@@ -21,7 +21,10 @@ METRICS = (*TARGETS, "vmpp_v", "jmpp_ma")
 
 # What a run says, as opposed to where and when it was loaded.
 RUN_VALUES = ("study_id", "absorber", "source_file", "step", *PARAMETERS, *METRICS, "simulation_failed")
-LINEAGE = ("run_id", "file_id", "block_no", "export_id", "row_no", "simulated_at", "written_at", "is_watched")
+# The partition of a row in a table that a stream keeps laid out by study.
+STUDY_BUCKET = "study_bucket"
+_IDS = ("run_id", "file_id", "block_no", "export_id", "row_no")
+LINEAGE = (*_IDS, "simulated_at", "written_at", "is_watched", STUDY_BUCKET)
 
 # Every name that the library gives a meaning of its own; any other numeric column is a swept parameter.
 _ADDED = ("path", "status", "line", "origin", "sq_limit_pct", "limit_pct", "verdict", "split", "study", "point")

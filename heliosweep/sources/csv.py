@@ -1,56 +1,119 @@
-"""Sweep tables as CSV: loading files whose headers differ, and exporting without loss.
+"""Sweep tables as CSV: loading files whose headers differ, finding their columns' types, and exporting without loss.
 
 Spark's CSV reader applies one header to all files, so loading matches each file's own header instead.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from heliosweep.functions.numbers import parse_decimal, parse_integer
-from heliosweep.functions.sql import array, named, quoted, rows_of, text
+from heliosweep.functions.sql import named, quoted, rows_of, text
 from heliosweep.operators.cleaning import with_finite_numbers
-from heliosweep.schema import MAX_COLUMNS, METRICS, PARAMETERS, RESERVED
-from heliosweep.sources.files import cut_records
+from heliosweep.operators.joins import Lookup
+from heliosweep.runtime import materialise
+from heliosweep.schema import MAX_COLUMNS, METRICS, PARAMETERS
+from heliosweep.sources.files import FILE, Files
+from heliosweep.sources.splits import number_pieces
 from heliosweep.sources.store import Store
 
-_LINE_END = r"\r?\n|\r\z"
-_FIRST_LINE = r"\A\uFEFF?(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)"
+UNNAMED = "unnamed: "
+
+_LINE_END = r"\r?\n|\r\z|\A﻿"
 _FIELD = r'((?:[^",]++|"[^"]*+")*+),'
+_MISSING = "('', 'nan', 'inf', '-inf')"
+
+
+def _parse_flag(token: str) -> str:
+    return f"CASE lower({token}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+
+
+# How text is read as each type, in the order in which types are preferred. What does not fit a type gives null.
+_READERS = {"boolean": _parse_flag, "bigint": parse_integer, "double": parse_decimal, "string": str}
 
 
-def parse_lines(files: DataFrame, parameters: Sequence[str] = PARAMETERS) -> DataFrame:
-    """One row per non-empty line after the header, with its file's columns other than ``content``.
+def split_lines(files: Files) -> DataFrame:
+    """One row per non-empty line, with its ``FILE``, its ``fields`` and the ``names`` that the header gives them.
 
-    ``status`` is 'unclosed_quote' or 'field_count' for a rejected ``line``, else 'accepted'. Columns match
-    the header by name in any case and order. Absent columns, empty fields and unreadable values are null.
+    ``row_no`` is 0 for the line whose ``status`` is 'header'. The others are 'accepted', or rejected for an
+    'unclosed_quote' or their 'field_count', and then keep their ``line``. Names are in lower case, an empty one is
+    replaced by its position, and one that the header repeats is null.
     """
-    readers = {"source_file": str, "step": parse_integer}
-    readers |= dict.fromkeys((*parameters, *METRICS), parse_decimal) | {"simulation_failed": _parse_flag}
-    places = array(f"nullif(int(array_position(header, {text(name)})), 0)" for name in readers)
-    headed = files.select("*", *named(header=_header())).select("*", *named(n_fields="size(header)", places=places))
-    lines = cut_records(headed.drop("header"), f"array_remove(split(string(content), r'{_LINE_END}'), '')")
-    kept = [name for name in files.columns if name not in ("content", "length")]
-
-    cells = {f"cell{i}": f"nullif(try_element_at(fields, places[{i}]), '')" for i in range(len(readers))}
-    status = """CASE WHEN (length(record) - length(replace(record, '"'))) % 2 = 1 THEN 'unclosed_quote'
-                     WHEN size(fields) != n_fields THEN 'field_count' ELSE 'accepted' END"""
+    whole = files.whole.select(*FILE, *named(lines=f"array_remove(split(string(content), r'{_LINE_END}'), '')"))
+    lines = _with_names(whole, "get(lines, 0)").selectExpr(*FILE, "names", "posexplode_outer(lines) AS (row_no, line)")
+    lines = lines.where("line IS NOT NULL")
+    if (pieces := files.pieces("\n")) is not None:
+        filled, _ = number_pieces(pieces, "piece NOT IN (X'', X'0D')")
+        line = "string(if(endswith(piece, X'0D'), substring(piece, 1, length(piece) - 1), piece))"
+        numbered = filled.select(*FILE, *named(row_no="rank", line=line))
+        headers = Lookup.of(_with_names(numbered.where("row_no = 0"), "line").select("path", "names"), ["path"])
+        lines = lines.unionByName(headers.attach(numbered, row_id="row_no"))
+
+    status = """CASE WHEN row_no = 0 THEN 'header'
+                     WHEN (length(line) - length(replace(line, '"'))) % 2 = 1 THEN 'unclosed_quote'
+                     WHEN size(fields) != size(names) THEN 'field_count' ELSE 'accepted' END"""
     # Behind a generator a line is split once; in a projection, each later filter would repeat it.
-    split = lines.selectExpr("*", rows_of([{"fields": _fields("record")}])).select("*", *named(cells, status=status))
-    return split.select(
-        *kept,
-        *named(row_no="bigint(record_no)", status="status", line="if(status = 'accepted', NULL, record)"),
-        *named({name: read(cell) for (name, read), cell in zip(readers.items(), cells)}),
+    judged = lines.selectExpr("*", rows_of([{"fields": _fields("line")}])).select("*", *named(status=status))
+    kept = named(row_no="bigint(row_no)", status="status", line="if(status = 'accepted', NULL, line)")
+    return judged.select(*FILE, *kept, "names", "fields")
+
+
+def as_sweep_rows(lines: DataFrame, parameters: Sequence[str] = PARAMETERS, notes: Sequence[Row] = ()) -> DataFrame:
+    """Read fields as the columns of a sweep table. Absent columns, empty fields and unreadable values are null.
+
+    ``notes`` are further rows of `table_columns`, which keep the type that was found for them.
+    """
+    readers = {"source_file": lambda field: f"nullif({field}, '')", "step": parse_integer}
+    readers |= dict.fromkeys((*parameters, *METRICS), parse_decimal) | {"simulation_failed": _parse_flag}
+    return _read(lines, readers | _inferred_readers(notes))
+
+
+def as_typed_table(lines: DataFrame, columns: Sequence[Row]) -> DataFrame:
+    """Read fields as all the columns of `table_columns`. Other columns make way for their names by underscores."""
+    readers = _inferred_readers(columns)
+    kept = lines.drop("names", "fields").columns
+    prefix = ""
+    while any(prefix + name in readers for name in kept):
+        prefix += "_"
+    return _read(lines.withColumnsRenamed({name: prefix + name for name in kept}), readers)
+
+
+def profile_columns(lines: DataFrame, file_id: str) -> DataFrame:
+    """A row per file and ``column_name``: the type of its values there and in all files, their number and extremes.
+
+    A value is summed up as a bit for each type that it fits. A bitwise AND then merges values into files and files into
+    the table, in any order and before the shuffle. 'nan' and 'inf' count as missing, like empty fields.
+    """
+    cells = (
+        lines.where("status IN ('header', 'accepted')")
+        .selectExpr(file_id, "row_no", "posexplode(arrays_zip(names, fields)) AS (place, cell)")
+        .select("*", *named(column_name="cell.names", value=f"if(row_no = 0, NULL, {_present('cell.fields')})"))
+        .where("column_name IS NOT NULL")
+        .select("*", *named(number=parse_decimal("value")))
+    )
+    readings = {kind: read("value") for kind, read in _READERS.items()} | {"double": "number"}
+    fits = " + ".join(f"if({reading} IS NULL, 0, {1 << bit})" for bit, reading in enumerate(readings.values()))
+    figures = {"fits": f"bit_and(if(value IS NULL, NULL, {fits}))", "n_values": "count(value)", "place": "min(place)"}
+    figures |= {f"{end}_{name}": f"{end}({name})" for name in ("number", "value") for end in ("min", "max")}
+    by_file = materialise(cells.groupBy(file_id, "column_name").agg(*named(figures)))
+
+    by_column = by_file.groupBy("column_name").agg(*named(table_type=f"coalesce({_first_type('bit_and(fits)')}, 'double')"))
+    return Lookup.of(by_column, ["column_name"]).attach(by_file, row_id=file_id).select(
+        *(file_id, "column_name", *named(file_type=_first_type("fits")), "table_type", "n_values"),
+        *named({f"{end}_number": f"if(table_type IN ('bigint', 'double'), {end}_number, NULL)" for end in ("min", "max")}),
+        *named({f"{end}_text": f"if(table_type = 'string', {end}_value, NULL)" for end in ("min", "max")}),
+        *named(place="place", has_numbers="min_number IS NOT NULL"),
     )
 
 
-def header_parameters(files: DataFrame) -> list[str]:
-    """The names, in lower case, of all columns in any header that have no fixed meaning."""
-    columns = files.selectExpr(f"posexplode({_header()}) AS (place, name)").groupBy("name")
-    found = columns.agg(*named(place="min(place)")).orderBy("place", "name").take(MAX_COLUMNS + 1)
+def table_columns(profile: DataFrame) -> list[Row]:
+    """``column_name``, ``table_type``, ``n_values`` and ``has_numbers`` of all columns, in the order of the headers."""
+    figures = named(place="min(place)", n_values="sum(n_values)", has_numbers="bool_or(has_numbers)")
+    columns = profile.groupBy("column_name", "table_type").agg(*figures)
+    found = columns.orderBy("place", "column_name").take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"The headers name over {MAX_COLUMNS} columns; some files may lack a header")
-    return [column.name for column in found if column.name and column.name not in RESERVED]
+    return found
 
 
 def export_by_study(runs: DataFrame, store: Store, name: str, order: list[str]) -> DataFrame:
@@ -66,12 +129,28 @@ def export_by_study(runs: DataFrame, store: Store, name: str, order: list[str])
     return store.write(name, ordered, "csv", partition_by=["study"]).drop("study")
 
 
-def _header() -> str:
-    return _fields(f"lower(regexp_extract(string(content), r'{_FIRST_LINE}'))")
+def _read(lines: DataFrame, readers: Mapping[str, Callable[[str], str]]) -> DataFrame:
+    cells = {f"cell{i}": f"get(fields, int(array_position(names, {text(name)})) - 1)" for i, name in enumerate(readers)}
+    values = {name: read(cell) for (name, read), cell in zip(readers.items(), cells)}
+    return lines.select("*", *named(cells)).select(*lines.drop("names", "fields").columns, *named(values))
 
 
-def _parse_flag(token: str) -> str:
-    return f"CASE lower({token}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+def _inferred_readers(columns: Sequence[Row]) -> dict[str, Callable[[str], str]]:
+    return {column.column_name: (_READERS | {"string": _present})[column.table_type] for column in columns}
+
+
+def _present(field: str) -> str:
+    return f"if(lower({field}) IN {_MISSING}, NULL, {field})"
+
+
+def _first_type(fits: str) -> str:
+    return f"CASE {' '.join(f'WHEN {fits} & {1 << bit} > 0 THEN {text(kind)}' for bit, kind in enumerate(_READERS))} END"
+
+
+def _with_names(files: DataFrame, header: str) -> DataFrame:
+    given = f"transform({_fields(f'lower({header})')}, (name, i) -> if(name = '', concat('{UNNAMED}', i), name))"
+    first_of_equals = "transform(given, (name, i) -> if(array_position(given, name) = i + 1, name, NULL))"
+    return files.select("*", *named(given=given)).select(*files.columns, *named(names=first_of_equals))
 
 
 def _fields(line: str) -> str:

@@ -1,9 +1,10 @@
-"""Raw files: unpacking them from an archive table, reading them, and cutting them into records."""
+"""Raw files: unpacking them from an archive table, finding them, and reading them whole or in splits."""
 
 import logging
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import pyarrow.fs
@@ -11,8 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from heliosweep.functions.sql import named, text
-from heliosweep.runtime import materialise, parallelism, ship_package, spread
+from heliosweep.runtime import WHOLE_FILE_BYTES, materialise, parallelism, ship_package, spread
 from heliosweep.sources.filesystem import Location, literal_path
+from heliosweep.sources.splits import scan_pieces
+
+# What rows that come from a file know about it.
+FILE = ("path", "modificationTime")
 
 _FILES_PER_FOLDER = 10_000
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -26,6 +31,31 @@ UNPACKED_ID = r"try_cast(regexp_extract(path, r'/(-?\d+)\.[^./]*\z') AS BIGINT)"
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Files:
+    """``frame`` has a row per file with its ``FILE`` columns, its ``length``, and its ``content`` unless it ``is_large``.
+
+    The large ones are those in or below ``roots`` that match ``pattern``. A batch of a stream has no roots, but a
+    bounded number of files, which are then named one by one.
+    """
+
+    frame: DataFrame
+    roots: Sequence[str] | None = None
+    pattern: str = "*"
+
+    @property
+    def whole(self) -> DataFrame:
+        return self.frame.where("NOT is_large").select(*FILE, "content")
+
+    def pieces(self, separator: str) -> DataFrame | None:
+        """The large files as `scan_pieces` reads them, if there are any."""
+        large = self.frame.where("is_large")
+        if (smallest := large.selectExpr("min(length)").first()[0]) is None:
+            return None
+        paths = self.roots or [file.path for file in large.select("path").collect()]
+        return scan_pieces(large.sparkSession, paths, self.pattern, smallest - 1, separator)
+
+
 def unpack(archive: DataFrame, file_id: str, extension: str, folder: str) -> int:
     """Write each row's ``content`` to a file ``<id><extension>`` below ``folder``; returns their number.
 
@@ -56,22 +86,24 @@ def unpack(archive: DataFrame, file_id: str, extension: str, folder: str) -> int
     return spread(archive.where("content IS NOT NULL").select(*layout)).mapInArrow(write, "name string").count()
 
 
-def read_files(spark: SparkSession, paths: list[str], pattern: str) -> DataFrame:
-    """One row per non-empty file in or below ``paths`` whose name matches the pattern.
+def read_files(spark: SparkSession, paths: list[str], pattern: str, largest_whole: int | None = None) -> Files:
+    """The non-empty files in or below ``paths`` whose name matches the pattern.
 
     Like all Spark readers, this passes over files and folders whose names start with a dot or an underscore.
     """
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return reader.schema(_FILE_SCHEMA).load([literal_path(path) for path in paths])
+    scan = reader.schema(_FILE_SCHEMA).load([literal_path(path) for path in paths])
+    return Files(_by_size(scan, largest_whole), paths, pattern)
 
 
-def read_every_file(spark: SparkSession, paths: list[str], extension: str) -> DataFrame:
-    """One row per file with the extension in or below ``paths``, whatever its name or size."""
-    return read_files(spark, paths, f"*{extension}").union(overlooked_files(spark, paths, extension))
+def read_every_file(spark: SparkSession, paths: list[str], extension: str) -> Files:
+    """The files with the extension in or below ``paths``, whatever their name or size."""
+    files = read_files(spark, paths, f"*{extension}")
+    return replace(files, frame=files.frame.union(overlooked_files(spark, paths, extension)))
 
 
-def overlooked_files(spark: SparkSession, paths: list[str], extension: str) -> DataFrame:
-    """The files that ``read_files`` passes over, in its form. Executors list the folders, a level at a time."""
+def overlooked_files(spark: SparkSession, paths: list[str], extension: str, known: DataFrame | None = None) -> DataFrame:
+    """The files that ``read_files`` passes over, except ``known`` ones, read whole. Executors list the folders."""
     ship_package(spark)
     roots = [Location(spark, path) for path in paths]
     starts = [(_arrow_uri(root), root.spelling(), "", True, 0, 0) for root in roots if _is_reachable(root)]
@@ -82,9 +114,18 @@ def overlooked_files(spark: SparkSession, paths: list[str], extension: str) -> D
         found = found.union(level.where("NOT is_folder"))
     is_hidden = f"if(below = '', concat('/', substring_index(prefix, '/', -1)), below) RLIKE '{_HIDDEN_NAME}'"
     wanted = found.where(f"{has_extension('concat(prefix, below)', extension)} AND (length = 0 OR {is_hidden})")
-    contents = wanted.repartition(parallelism(wanted)).mapInArrow(_read_entries, f"{_ENTRY}, content binary")
     described = named(path="concat(prefix, below)", modificationTime="timestamp_millis(modified)")
-    return materialise(contents.select(*described, "length", "content"))
+    if known is not None:
+        wanted = wanted.select("*", *described).join(known, known.columns, "left_anti").select(*wanted.columns)
+    contents = wanted.repartition(parallelism(wanted)).mapInArrow(_read_entries, f"{_ENTRY}, content binary")
+    return materialise(contents.select(*described, "length", "content", *named(is_large="false")))
+
+
+def _by_size(scan: DataFrame, largest_whole: int | None = None) -> DataFrame:
+    """The scan skips a file by its length, and reads no content where none is asked for."""
+    limit = WHOLE_FILE_BYTES.of(scan) if largest_whole is None else largest_whole
+    large = scan.where(f"length > {limit}").selectExpr(*FILE, "length", "binary(NULL)", "true")
+    return scan.where(f"length <= {limit}").selectExpr("*", "false AS is_large").union(large)
 
 
 def _arrow_uri(location: Location) -> str:
@@ -123,9 +164,9 @@ def _read_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def watch_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int = 10_000) -> DataFrame:
-    """``read_files`` as a stream of the files that arrive below a folder."""
+    """The files that arrive below a folder, as a stream whose batches make `Files`."""
     reader = file_stream(spark, files_per_batch).options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return reader.format("binaryFile").schema(_FILE_SCHEMA).load(literal_path(folder))
+    return _by_size(reader.format("binaryFile").schema(_FILE_SCHEMA).load(literal_path(folder)))
 
 
 def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
@@ -133,15 +174,5 @@ def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
-def cut_records(files: DataFrame, pieces: str) -> DataFrame:
-    """One row per element of the array ``pieces`` but the first, as ``record_no`` (from 1) and ``record``.
-
-    ``files`` has ``content`` and ``length``; its other columns are kept. Records stay in the task that read their
-    file, so raw text is read once and never shuffled.
-    """
-    kept = [name for name in files.columns if name not in ("content", "length")]
-    return files.selectExpr(*kept, f"posexplode({pieces}) AS (record_no, record)").where("record_no > 0")
-
-
 def has_extension(path: str, extension: str) -> str:
     return f"endswith({path}, {text(extension)})"

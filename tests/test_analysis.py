@@ -84,7 +84,8 @@ def test_command_line_imports_csv_with_its_own_parameters(spark, tmp_path):
     cli.main(["import-csv", str(tmp_path / "a.csv"), str(tmp_path / "b.csv"), "--out", str(out)])
     runs = Store(spark, out).read("runs")
     assert detect_parameters(runs) == ["xy_thickness_um", "gap v1.2"]
-    assert sorted((run.run_id, run.xy_thickness_um) for run in runs.collect()) == [(1, 0.5), (2, 0.7), (4, 0.9)]
+    rows = sorted((run.run_id, run.xy_thickness_um, run.note) for run in runs.collect())
+    assert rows == [(1, 0.5, "ok"), (2, 0.7, "ok"), (4, 0.9, None)]
 
 
 def test_watched_files_reach_the_prepare_stage(spark, tmp_path):
