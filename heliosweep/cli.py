@@ -4,7 +4,6 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -14,11 +13,9 @@ from heliosweep.operators.search import STARTS
 from heliosweep.operators.splits import TEST_SHARE
 from heliosweep.plans.catalog import QUERIES
 from heliosweep.schema import TARGETS, detect_parameters, with_values
-from heliosweep.sources import deliveries, iv
-from heliosweep.sources.files import overlooked_files, watch_files
 from heliosweep.sources.store import Store
 from heliosweep.sources.tables import SCHEMAS
-from heliosweep.streaming.ingest import ingest_files
+from heliosweep.streaming.ingest import watch_folder
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -68,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     optimise.add_argument("--start", choices=STARTS, default="random")
     optimise.add_argument("--n-init", type=int, help="evaluations before the search is guided")
     optimise.add_argument("--n-guided", type=int, help="guided evaluations")
+    optimise.add_argument("--batch", type=int, default=1, help="guided evaluations that are chosen together")
     optimise.set_defaults(run=_search)
 
     query = commands.add_parser("query", help="run a ready-made query over a folder of tables")
@@ -92,10 +90,7 @@ def _import_csv(spark: SparkSession, given: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, given: argparse.Namespace) -> None:
-    store, parse = Store(spark, given.out), partial(deliveries.folder_blocks, absorber=given.absorber)
-    files = watch_files(spark, given.folder, deliveries.PATTERN)
-    overlooked = overlooked_files(spark, [given.folder], iv.EXTENSION)
-    ingest_files(files, parse, store, given.every, first=overlooked).awaitTermination()
+    watch_folder(given.folder, Store(spark, given.out), given.absorber, given.every)
 
 
 def _search(spark: SparkSession, given: argparse.Namespace) -> None:
@@ -104,7 +99,8 @@ def _search(spark: SparkSession, given: argparse.Namespace) -> None:
     bounds = spark.read.schema(SCHEMAS["param_bounds"]).parquet(*filter(None, [given.bounds]))
     parameters = with_values(clean, detect_parameters(clean))
     exploration = Exploration(given.margin, given.confidence, given.noise)
-    strategy = search.Strategy(given.rule, given.start, given.n_init, given.n_guided, exploration=exploration)
+    budgets = {"n_init": given.n_init, "n_guided": given.n_guided, "batch": given.batch}
+    strategy = search.Strategy(given.rule, given.start, exploration=exploration, **budgets)
     if given.target == "pce_pct":
         search.search(store, bounds, parameters, strategy)
         optima = store.read("search/optima")

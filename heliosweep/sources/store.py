@@ -1,30 +1,26 @@
 """A folder of named job outputs that a stop at any moment leaves whole.
 
-Every write goes to a new numbered folder, such as ``clean/v000002``, and counts only once its manifest
-is there. Readers take the newest complete version, so a rerun replaces an output without deleting
-anything, and a job can rewrite the very table that it reads. An output has one writer at a time.
-
-Appends and upserts write only their own rows. Whenever eight folders of like age have gathered, they are
-merged into one, so an output of n batches has about log n folders.
+Spark writes every output to a new numbered folder, such as ``clean/v000002``, which counts once the note of its format
+and columns is there. Readers take the newest such folder, so a rerun replaces an output without deleting anything, and
+a job can rewrite the very table that it reads. Appended rows lie in numbered partitions below the folder that they add
+to. An output has one writer at a time.
 """
 
 import json
-import re
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from heliosweep.functions.sql import named, quoted
 from heliosweep.runtime import scratch_folder
 from heliosweep.sources.filesystem import Location, literal_path
 
-_MANIFEST = "_manifest.json"
-_MERGED_AT_ONCE = 8
-_BUCKET = "study_bucket"
-_ROWS_PER_BUCKET, _LEAST_BUCKETS, _MOST_BUCKETS = 2_000_000, 4, 65_536
+# The number of the append that brought a row, or 0.
+BATCH = "_batch"
+
+_NOTE = "_output.json"
+_APPENDED = "_appended"
 
 # CSV as in RFC 4180, with text kept exactly as it is.
 _CSV = {
@@ -43,16 +39,6 @@ class MissingOutputError(FileNotFoundError):
     """A stage needs an output that no earlier stage has written."""
 
 
-@dataclass(frozen=True)
-class _Manifest:
-    format: str
-    schema: dict
-    versions: list[str]
-    merges: dict[str, int] = field(default_factory=dict)  # how often a folder's rows have been merged
-    keys: list[str] = field(default_factory=list)  # of rows equal in these, the newest counts
-    buckets: int = 0  # the number of partitions by a hash of the study
-
-
 class Store:
     """Named outputs under ``root``, or under a new scratch folder if there is none."""
 
@@ -67,102 +53,76 @@ class Store:
         self, name: str, frame: DataFrame, format: str = "parquet", partition_by: Sequence[str] = (), **options
     ) -> DataFrame:
         """Replace an output and return it as read back."""
-        version = self._write_version(name, frame, format, partition_by, options)
-        return self._publish(name, _Manifest(format, frame.schema.jsonValue(), [version]))
-
-    def write_by_study(self, name: str, frame: DataFrame) -> DataFrame:
-        """Replace a Parquet output, laid out so that ``read_studies`` opens few files. Appends keep the layout."""
-        buckets = min(max(frame.count() // _ROWS_PER_BUCKET, _LEAST_BUCKETS), _MOST_BUCKETS)
-        manifest = _Manifest("parquet", frame.schema.jsonValue(), [], buckets=buckets)
-        return self._publish(name, replace(manifest, versions=[self._write_part(name, frame, manifest)]))
-
-    def is_by_study(self, name: str) -> bool:
-        manifest = self._manifest(name)
-        return bool(manifest and manifest.buckets)
-
-    def read_studies(self, name: str, studies: DataFrame) -> DataFrame:
-        """All rows of those partitions of an output of ``write_by_study`` that hold one of the studies."""
-        manifest = self._manifest(name)
-        buckets = [row[0] for row in studies.selectExpr(_bucket_of(manifest)).distinct().collect()]
-        return self._load(name, manifest, buckets)
-
-    def append(self, name: str, frame: DataFrame) -> DataFrame:
-        """Add rows to a Parquet output and return all of it. New columns are null in earlier rows."""
-        return self.upsert(name, frame, [])
-
-    def upsert(self, name: str, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Like ``append``, but the rows replace those with the same ``keys``. Null keys match each other."""
-        schema = frame.schema
-        if current := self._manifest(name):
-            schema = self._load(name, current).unionByName(frame, allowMissingColumns=True).schema
-        manifest = replace(current or _Manifest("parquet", {}, []), schema=schema.jsonValue(), keys=list(keys))
-        kept, merges, version = manifest.versions, 0, self._write_part(name, frame, manifest)
-        while [manifest.merges.get(old) for old in kept[1 - _MERGED_AT_ONCE :]] == [merges] * (_MERGED_AT_ONCE - 1):
-            kept, young = kept[: 1 - _MERGED_AT_ONCE], [*kept[1 - _MERGED_AT_ONCE :], version]
-            merged = self._load(name, replace(manifest, versions=young)).hint("rebalance")
-            version, merges = self._write_part(name, merged, manifest), merges + 1
-        counts = {old: count for old, count in manifest.merges.items() if old in kept} | {version: merges}
-        return self._publish(name, replace(manifest, versions=[*kept, version], merges=counts))
+        folder = self._unused(self.path(name), "v")
+        frame.write.save(folder, format, partitionBy=list(partition_by) or None, **_OPTIONS[format], **options)
+        self._publish(folder, format, frame.schema)
+        return self._load([folder]).drop(BATCH)
+
+    def append(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add rows to a Parquet output that is partitioned alike, and return all of it. It may gain columns."""
+        if not (folders := self.folders(name)):
+            return self.write(name, frame, partition_by=partition_by)
+        schema = self._load(folders).drop(BATCH).unionByName(frame, allowMissingColumns=True).schema
+        folder = self._unused(f"{folders[0]}/{_APPENDED}", f"{BATCH}=")
+        frame.write.parquet(folder, partitionBy=list(partition_by) or None)
+        self._publish(folder, "parquet", schema)
+        return self._load([*folders, folder]).drop(BATCH)
 
     def find(self, name: str) -> DataFrame | None:
         """An output, or None if it was never written to the end."""
-        manifest = self._manifest(name)
-        return manifest and self._load(name, manifest)
+        folders = self.folders(name)
+        return self._load(folders).drop(BATCH) if folders else None
 
     def read(self, name: str) -> DataFrame:
-        frame = self.find(name)
-        if frame is None:
-            raise MissingOutputError(f"There is no '{name}' in {self.root}; run the stage that writes it first")
-        return frame
+        return self.read_batches(name).drop(BATCH)
+
+    def read_batches(self, name: str) -> DataFrame:
+        """An output with the column ``BATCH``."""
+        return self._load(self._required(name))
+
+    def write_pipeline(self, name: str, pipeline: PipelineModel) -> PipelineModel:
+        """Replace a saved Spark ML pipeline and return it as loaded again."""
+        folder = self._unused(self.path(name), "v")
+        pipeline.save(folder)
+        self._publish(folder, "pipeline", StructType())
+        return self.read_pipeline(name)
+
+    def read_pipeline(self, name: str) -> PipelineModel:
+        return PipelineModel.load(literal_path(*self._required(name)))
 
     def folders(self, name: str) -> list[str]:
-        """The folders that hold an output's current files, for tools that read them directly."""
-        manifest = self._manifest(name)
-        return [self.path(f"{name}/{version}") for version in manifest.versions] if manifest else []
-
-    def _numbers(self, name: str) -> list[int]:
-        children = Location(self.spark, self.path(name)).children()
-        return sorted(int(child[1:]) for child in children if re.fullmatch(r"v\d{6,}", child))
-
-    def _manifest(self, name: str) -> _Manifest | None:
-        for number in reversed(self._numbers(name)):
-            file = Location(self.spark, self.path(f"{name}/v{number:06d}/{_MANIFEST}"))
-            if file.exists():
-                return _Manifest(**json.loads(file.read()))
-        return None
-
-    def _write_version(
-        self, name: str, frame: DataFrame, format: str, partition_by: Sequence[str], options: dict
-    ) -> str:
-        version = f"v{max(self._numbers(name), default=0) + 1:06d}"
-        writer = frame.write.format(format).options(**_OPTIONS[format], **options)
-        writer.save(self.path(f"{name}/{version}"), partitionBy=list(partition_by) or None)
-        return version
-
-    def _write_part(self, name: str, frame: DataFrame, manifest: _Manifest) -> str:
-        if manifest.buckets:
-            frame = frame.select("*", *named({_BUCKET: _bucket_of(manifest)})).hint("rebalance", _BUCKET)
-        return self._write_version(name, frame, "parquet", [_BUCKET] * bool(manifest.buckets), {})
-
-    def _publish(self, name: str, manifest: _Manifest) -> DataFrame:
-        file = Location(self.spark, self.path(f"{name}/{manifest.versions[-1]}/{_MANIFEST}"))
-        file.publish(json.dumps(asdict(manifest)).encode())
-        return self._load(name, manifest)
-
-    def _load(self, name: str, manifest: _Manifest, buckets: list[int] | None = None) -> DataFrame:
-        schema = StructType.fromJson(manifest.schema).toNullable()
-        stored = StructType(schema.fields.copy()).add(_BUCKET, "integer") if manifest.buckets else schema
-        reader = self.spark.read.format(manifest.format).options(**_OPTIONS[manifest.format]).schema(stored)
-        folders = [literal_path(self.path(f"{name}/{version}")) for version in manifest.versions]
-        parts = (reader.load(folder).selectExpr("*", f"{age} AS _age") for age, folder in enumerate(reversed(folders)))
-        frame = reduce(DataFrame.union, parts) if len(folders) > 1 else reader.load(folders)
-        if buckets is not None:
-            frame = frame.where(frame[_BUCKET].isin(buckets))
-        if manifest.keys and len(folders) > 1:
-            newest = f"min_by(struct({', '.join(map(quoted, schema.names))}), _age)"
-            frame = frame.groupBy(*manifest.keys).agg(*named(_newest=newest)).select("_newest.*")
-        return frame if frame.columns == schema.names else frame.to(schema)
-
-
-def _bucket_of(manifest: _Manifest) -> str:
-    return f"pmod(hash(bigint(study_id)), {manifest.buckets})"
+        """The folder of an output's last write and those of the appends since, for tools that read them directly."""
+        version = next(filter(self._is_whole, reversed(self._numbered(self.path(name), "v").values())), None)
+        if version is None:
+            return []
+        return [version, *filter(self._is_whole, self._numbered(f"{version}/{_APPENDED}", f"{BATCH}=").values())]
+
+    def _required(self, name: str) -> list[str]:
+        if folders := self.folders(name):
+            return folders
+        raise MissingOutputError(f"There is no '{name}' in {self.root}; run the stage that writes it first")
+
+    def _numbered(self, parent: str, prefix: str) -> dict[int, str]:
+        endings = (child.removeprefix(prefix) for child in Location(self.spark, parent).children() if child.startswith(prefix))
+        return {int(ending): f"{parent}/{prefix}{ending}" for ending in sorted(filter(str.isdecimal, endings), key=int)}
+
+    def _unused(self, parent: str, prefix: str) -> str:
+        return f"{parent}/{prefix}{max(self._numbered(parent, prefix), default=0) + 1:06d}"
+
+    def _is_whole(self, folder: str) -> bool:
+        return Location(self.spark, f"{folder}/{_NOTE}").exists()
+
+    def _publish(self, folder: str, format: str, schema: StructType) -> None:
+        note = json.dumps({"format": format, "schema": schema.toNullable().jsonValue()})
+        Location(self.spark, f"{folder}/{_NOTE}").publish(note.encode())
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        note = json.loads(Location(self.spark, f"{folders[-1]}/{_NOTE}").read())
+        schema, format = StructType.fromJson(note["schema"]), note["format"]
+        with_batch = StructType(schema.fields.copy()).add(BATCH, "integer")
+        version, *appended = map(literal_path, folders)
+        frame = self.spark.read.load(version, format, schema, **_OPTIONS[format]).selectExpr("*", f"0 AS {BATCH}")
+        if appended:
+            later = self.spark.read.load(appended, format, with_batch, basePath=f"{folders[0]}/{_APPENDED}")
+            frame = frame.unionByName(later)
+        return frame if frame.columns == with_batch.names else frame.to(with_batch)

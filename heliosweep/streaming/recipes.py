@@ -10,11 +10,13 @@ from heliosweep.schema import TARGETS
 from heliosweep.sources.store import Store
 from heliosweep.streaming import sinks
 
+SCORED_RECIPES = sinks.Output("scored_recipes")
+
 
 def score_recipes(
     recipes: DataFrame, model_trees: DataFrame, clean: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each recipe once to ``scored_recipes``, flagged if it promises to beat its study's best run.
+    """Append each recipe once to ``SCORED_RECIPES``, flagged if it promises to beat its study's best run.
 
     ``model_trees`` holds the models of one family.
     """
@@ -23,12 +25,12 @@ def score_recipes(
     records = Lookup.of(clean.groupBy("study_id").agg(*named(study_best="max(pce_pct)")), ["study_id"])
 
     def handle(batch: DataFrame) -> None:
-        new = sinks.unseen(store, "scored_recipes", batch, ["recipe_id"])
+        new = sinks.unseen(store, SCORED_RECIPES.name, batch, ["recipe_id"])
         unscored = new.select(*kept, *named(dict.fromkeys(predictions, double(None))))
         scored = models.predict(new, kept) if has_models else unscored
         flagged = records.attach(scored, "left", "recipe_id").select(
             *kept, *predictions, "study_best", *named(is_promising="coalesce(pred_pce_pct > study_best, false)")
         )
-        store.append("scored_recipes", flagged)
+        SCORED_RECIPES.add(store, flagged)
 
-    return sinks.start(recipes, handle, store, "scored_recipes", interval)
+    return sinks.start(recipes, handle, store, SCORED_RECIPES.name, interval)

@@ -13,19 +13,22 @@ from heliosweep.schema import TARGETS
 from heliosweep.sources.store import Store
 from heliosweep.streaming import sinks
 
+BEST_SO_FAR = sinks.Output("best_so_far", ["study_id"])
+DAILY_QUALITY = sinks.Output("daily_quality", ["run_date", "absorber"])
+
 # The UTC date, whatever the session's time zone is.
 _RUN_DATE = "date_from_unix_date(int(floor(unix_seconds(simulated_at) / 86400)))"
 
 
 def track_best(runs: DataFrame, absorbers: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Keep each study's number of clean runs and its best device in ``best_so_far``."""
+    """Keep each study's number of clean runs and its best device in ``BEST_SO_FAR``."""
     device = f"max_by(struct(run_id, {', '.join(TARGETS)}, simulated_at), {MERIT})"
     best = cleaning.clean(runs, absorbers).groupBy("study_id").agg(*named(n_clean="count(*)", device=device))
-    return _keep(best.select("study_id", "n_clean", "device.*"), ["study_id"], store, "best_so_far", interval)
+    return _keep(best.select("study_id", "n_clean", "device.*"), BEST_SO_FAR, store, interval)
 
 
 def track_quality(runs: DataFrame, absorbers: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Keep the failed, unphysical and clean runs of each material and day counted in ``daily_quality``."""
+    """Keep the failed, unphysical and clean runs of each material and day counted in ``DAILY_QUALITY``."""
     efficiency = "if(verdict = 'clean', pce_pct, NULL)"
     days = cleaning.with_verdict(runs, absorbers).groupBy(*named(run_date=_RUN_DATE), "absorber")
     figures = days.agg(
@@ -38,8 +41,8 @@ def track_quality(runs: DataFrame, absorbers: DataFrame, store: Store, interval:
             max_pce=f"max({efficiency})",
         )
     )
-    return _keep(figures, ["run_date", "absorber"], store, "daily_quality", interval)
+    return _keep(figures, DAILY_QUALITY, store, interval)
 
 
-def _keep(figures: DataFrame, keys: list[str], store: Store, name: str, interval: str | None) -> StreamingQuery:
-    return sinks.start(figures, lambda changed: store.upsert(name, changed, keys), store, name, interval)
+def _keep(figures: DataFrame, output: sinks.Output, store: Store, interval: str | None) -> StreamingQuery:
+    return sinks.start(figures, lambda changed: output.add(store, changed), store, output.name, interval)

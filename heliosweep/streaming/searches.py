@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from heliosweep.functions.sql import named, quoted
+from heliosweep.functions.sql import quoted
 from heliosweep.operators import convergence
 from heliosweep.operators.joins import Lookup
 from heliosweep.operators.posterior import StudyModels, observed_so_far
@@ -19,43 +19,43 @@ from heliosweep.runtime import materialise
 from heliosweep.sources.store import Store
 from heliosweep.streaming import sinks
 
+SEARCH_PROGRESS = sinks.Output("search_progress", ["study_id"])
+SUGGESTIONS = sinks.Output("suggestions", ["study_id"])
+
+_CANDIDATES = sinks.Output("suggestion_runs", by_study=True)
+
 
 def track_progress(evaluations: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Keep in ``search_progress`` how far each search has come and how long it has stalled."""
+    """Keep in ``SEARCH_PROGRESS`` how far each search has come and how long it has stalled."""
 
     def handle(batch: DataFrame) -> None:
         _, log = _logs_of_touched_studies(batch, store, "progress_log")
-        store.upsert("search_progress", convergence.progress(convergence.entries(log)), ["study_id"])
+        SEARCH_PROGRESS.add(store, convergence.progress(convergence.entries(log)))
 
-    return sinks.start(evaluations, handle, store, "search_progress", interval)
+    return sinks.start(evaluations, handle, store, SEARCH_PROGRESS.name, interval)
 
 
 def suggest_next(
     evaluations: DataFrame, space: SearchSpace, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep in ``suggestions`` the run of each study that promises the greatest improvement.
-
-    A study too large for a model keeps its true ``n_observed`` and ``best_pce``, gets null for ``ei`` and
-    ``next_run_id``, and is listed in ``skipped_studies``, which exists once there is such a study.
-    """
+    """Keep in ``SUGGESTIONS`` the run of each study that promises the greatest improvement."""
 
     def handle(batch: DataFrame) -> None:
         touched, log = _logs_of_touched_studies(batch, store, "suggestion_log")
-        runs = touched.attach(store.read_studies("suggestion_runs", touched.frame), "left_semi")
+        runs = touched.attach(_CANDIDATES.of_studies(store, touched.frame), "left_semi")
         models = StudyModels.from_log(replace(space, runs=materialise(runs)), log)
-        seen = observed_so_far(models.observed).unionByName(models.skipped)
+        seen = observed_so_far(models.observed)
         best = models.best_candidates(["ei"]).selectExpr("study_id", "score AS ei", "run_id AS next_run_id")
-        if not models.skipped.isEmpty():
-            store.upsert("skipped_studies", models.skipped, ["study_id"])
-        store.upsert("suggestions", seen.join(best, "study_id", "left"), ["study_id"])
+        SUGGESTIONS.add(store, seen.join(best, "study_id", "left"))
 
     needed = ("run_id", "study_id", *map(quoted, space.parameters), "pce_pct")
-    store.write_by_study("suggestion_runs", space.runs.select(*needed))
-    return sinks.start(evaluations, handle, store, "suggestions", interval)
+    _CANDIDATES.rewrite(store, space.runs.select(*needed))
+    return sinks.start(evaluations, handle, store, SUGGESTIONS.name, interval)
 
 
 def _logs_of_touched_studies(batch: DataFrame, store: Store, name: str) -> tuple[Lookup, DataFrame]:
     """Add a batch to a log table; returns its studies and their whole logs. Repeated entries do no harm."""
     touched = Lookup.of(batch.select("study_id").distinct(), ["study_id"])
-    (store.append if store.is_by_study(name) else store.write_by_study)(name, batch)
-    return touched, touched.attach(store.read_studies(name, touched.frame), "left_semi", row_id="n_eval")
+    log = sinks.Output(name, by_study=True)
+    log.add(store, batch)
+    return touched, touched.attach(log.of_studies(store, touched.frame), "left_semi", row_id="n_eval")

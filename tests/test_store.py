@@ -1,10 +1,12 @@
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from heliosweep.runtime import checkpoint_root
 from heliosweep.sources.store import MissingOutputError, Store
+from heliosweep.streaming import sinks
 from tests.support import session_options
 
 
@@ -34,23 +36,23 @@ def test_appended_rows_may_bring_new_columns(spark, tmp_path):
     assert sorted(map(tuple, both.collect())) == [(0, "a", None), (1, None, 2.0)]
 
 
-def test_upserts_write_only_their_rows_and_are_merged_in_time(spark, tmp_path):
-    store = Store(spark, tmp_path)
-    for batch in range(9):
-        rows = spark.range(1, numPartitions=1).selectExpr(f"nullif({batch % 3}, 0) AS key", f"{batch} AS batch")
-        latest = store.upsert("latest", rows, ["key"])
-    assert dict(latest.collect()) == {None: 6, 1: 7, 2: 8}
-    assert [spark.read.parquet(folder).count() for folder in store.folders("latest")] == [3, 1]
+def test_batches_write_only_their_rows_and_are_rewritten_in_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "_BATCHES_PER_REWRITE", 4)
+    store, latest = Store(spark, tmp_path / "out [1]"), sinks.Output("latest", ["key"])
+    for batch in range(6):
+        latest.add(store, spark.range(1, numPartitions=1).selectExpr(f"nullif({batch % 3}, 0) AS key", f"{batch} AS batch"))
+    assert dict(latest.read(store).collect()) == {None: 3, 1: 4, 2: 5}
+    assert [pq.read_table(folder).num_rows for folder in store.folders("latest")] == [3, 1]
 
 
 def test_reading_some_studies_prunes_the_partitions_of_the_others(spark, tmp_path, capsys):
-    store, runs = Store(spark, tmp_path), spark.range(40).toDF("study_id")
-    store.write_by_study("runs", runs)
-    assert store.append("runs", runs).columns == ["study_id"]
-    some = store.read_studies("runs", runs.where("study_id = 7"))
+    store, runs, output = Store(spark, tmp_path), spark.range(40).toDF("study_id"), sinks.Output("runs", by_study=True)
+    for rows in (runs, runs.limit(0), runs):
+        output.add(store, rows)
+    some = output.of_studies(store, runs.where("study_id = 7"))
     some.explain("formatted")
     assert capsys.readouterr().out.count("PartitionFilters: [isnotnull(study_bucket") == 2
-    assert some.where("study_id = 7").count() == 2 and some.count() < 40
+    assert some.columns == ["study_id"] and some.where("study_id = 7").count() == 2 and some.count() < 40
 
 
 def test_scratch_space_is_the_sessions_shared_folder(spark, tmp_path):
