@@ -1,7 +1,6 @@
 """Cutting each group's points into boxes that hold a bounded number of them: a k-d tree kept as a table.
 
-Work that is local in space, such as finding neighbours or growing the lower branches of deep trees, then
-runs cell by cell, however large the group is.
+Work that is local in space, such as finding neighbours, then runs cell by cell, however large the group is.
 """
 
 import itertools
@@ -33,9 +32,9 @@ class Cells:
     levels: list[Lookup]
 
     @classmethod
-    def build(cls, points: DataFrame, keys: Sequence[str], n_dims: int) -> Self:
+    def build(cls, points: DataFrame, keys: Sequence[str], n_dims: int, size: int | None = None) -> Self:
         """Cut ``points``, whose arrays ``point`` are distinct within a group. The layout plays no role."""
-        cell_keys, size = [*keys, "cell"], SLICE_ROWS.of(points)
+        cell_keys, size = [*keys, "cell"], size or SLICE_ROWS.of(points)
         ends = {end: array(f"{f}(point[{i}])" for i in range(n_dims)) for end, f in (("lo", "min"), ("hi", "max"))}
         placed, levels = points.selectExpr(*keys, "point", "'' AS cell"), []
         for level in itertools.count():
@@ -61,6 +60,16 @@ class Cells:
             placed = level.attach(placed, "left", row_id).select(*rows.columns, *named(cell=cell))
         return placed
 
+    def with_reach(self, rows: DataFrame, count: int, radius: str, row_id: str) -> DataFrame:
+        """Lower ``radius`` to the far corner of any box on the way to a row's cell that holds ``count`` points."""
+        spans = "transform(point, (x, i) -> pow(greatest(x - lo[i], hi[i] - x), 2))"
+        corner = f"if(n_rows >= {count}, sqrt(aggregate({spans}, 0D, (total, span) -> total + span)), NULL)"
+        changes = {radius: f"least({radius}, {corner})", "cell": f"if(axis IS NULL, cell, {_child(_part('point[axis]'))})"}
+        placed = rows.selectExpr("*", "'' AS cell")
+        for level in self.levels[:-1]:
+            placed = level.attach(placed, "left", row_id).select(*rows.drop(radius).columns, *named(changes))
+        return placed.select(*rows.columns)
+
     def within(self, rows: DataFrame, radius: str, row_id: str) -> DataFrame:
         """Repeat each row, with ``cell``, for every uncut cell whose box comes within ``radius`` of it."""
         gaps = "transform(point, (x, i) -> pow(greatest(lo[i] - x, x - hi[i], 0D), 2))"

@@ -13,7 +13,8 @@ from heliosweep.operators.space import SearchSpace
 from heliosweep.runtime import materialise
 
 # Runs whose distances differ by no more than this are equally near.
-_TIE = 1e-9
+TIE = 1e-9
+
 _DISTANCES_AT_ONCE = 1 << 20
 _CELL = ["study_id", "cell"]
 
@@ -31,7 +32,7 @@ def nearest_runs(queries: DataFrame, space: SearchSpace, query_id: str) -> DataF
         contenders = _search_by_cell(queries, space, query_id)
     ranked = contenders.select("*", *named(least=f"min(distance) OVER (PARTITION BY {', '.join(keys)})"))
     return (
-        ranked.where(f"distance <= least + {double(_TIE)}")
+        ranked.where(f"distance <= least + {double(TIE)}")
         .groupBy(*keys, "point")
         .agg(*named(run_id="min(run_id)", distance="min(distance)", pce_pct="min_by(pce_pct, run_id)"))
     )
@@ -45,7 +46,7 @@ def _search_by_cell(queries: DataFrame, space: SearchSpace, query_id: str) -> Da
     runs = cells.place(crowded.unionByName(space.slices.small(space.candidates)))
 
     at_home = materialise(_search(cells.place(queries, query_id), runs, _CELL, query_id))
-    radius = f"min(distance) * (1 + 1e-12) + {double(2 * _TIE)}"
+    radius = f"min(distance) * (1 + 1e-12) + {double(2 * TIE)}"
     radii = at_home.where("cell != ''").groupBy(*queries.columns, *named(home="cell")).agg(*named(radius=radius))
     visits = materialise(cells.within(radii, "radius", query_id).where("cell != home").drop("radius", "home"))
     return at_home.unionByName(_search(visits, cells.place(crowded), _CELL, query_id))
@@ -66,7 +67,7 @@ def _contenders(queries: pa.Table, runs: pa.Table) -> Columns | None:
     for start in range(0, len(origins), step):
         # A matrix product orders the runs quickly but roughly; only those near the front are measured exactly.
         block = origins[start : start + step]
-        rough, slack = half_squares - block @ points.T, 4 * _TIE * (1 + np.abs(block)).sum(axis=1, keepdims=True)
+        rough, slack = half_squares - block @ points.T, 4 * TIE * (1 + np.abs(block)).sum(axis=1, keepdims=True)
         query, run = np.nonzero(~(rough > rough.min(axis=1, keepdims=True) + slack))
         distance = pd.Series(np.linalg.norm(block[query] - points[run], axis=1))
         is_record = ~(distance >= distance.groupby(query).cummin().groupby(query).shift())
