@@ -27,10 +27,15 @@ def uniform(purpose: str, *keys: str, seed: int = SEED) -> str:
     return as_fraction(random_key(purpose, *keys, seed=seed))
 
 
-def uniform_array(keys: np.ndarray, stream: int, seed: int = SEED) -> np.ndarray:
-    """Within a task: a number from 0 to below 1 for each key, independent between streams."""
+def random_bits(keys: np.ndarray, stream: int, seed: int = SEED) -> np.ndarray:
+    """Within a task: 64 uniform bits for each key, independent between streams."""
     increment, first, second = _SPLITMIX
     mixed = keys.astype(np.uint64) * increment + (seed * first + (int(stream) + 1) * second) % 2**64
     mixed = (mixed ^ mixed >> 30) * first
     mixed = (mixed ^ mixed >> 27) * second
-    return (mixed >> 11).view(np.int64) * 2.0**-53
+    return mixed ^ mixed >> 31
+
+
+def uniform_array(keys: np.ndarray, stream: int, seed: int = SEED) -> np.ndarray:
+    """The same as a number from 0 to below 1."""
+    return (random_bits(keys, stream, seed) >> 11).view(np.int64) * 2.0**-53

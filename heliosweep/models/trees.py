@@ -13,6 +13,7 @@ TREE = "feature array<int>, left array<int>, right array<int>, value array<doubl
 WIDE_ROWS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 4, "parquet.enable.dictionary": False}
 
 _LEVELS_AT_ONCE = 6
+_ROWS_AT_ONCE = 1_024
 
 
 class Tree(NamedTuple):
@@ -45,6 +46,34 @@ class Tree(NamedTuple):
         return result
 
 
+def leaf_spans(first: np.ndarray, stop: np.ndarray, n_leaves: int) -> np.ndarray:
+    """Sets of neighbouring leaves, each as a row of 64-bit words."""
+    leaves = np.arange(n_leaves + -n_leaves % 64)
+    return np.packbits((first[:, None] <= leaves) & (leaves < stop[:, None]), axis=1, bitorder="little").view(np.uint64)
+
+
+def exit_leaves(
+    bins: np.ndarray, n_trees: int, tree: np.ndarray, feature: np.ndarray, cut: np.ndarray, left_leaves: np.ndarray
+) -> np.ndarray:
+    """For each of a few small trees and each row, the leaf that it reaches, without walking (Lucchese et al., 2015).
+
+    The splits of all trees are listed together. A row above a split's ``cut`` cannot reach its ``left_leaves``, and it
+    ends in the first leaf that no split rules out. That takes one lookup per feature for all the trees.
+    """
+    ruled_out = np.zeros((len(bins), max(bins.max(), cut.max(initial=0)) + 2, n_trees, left_leaves.shape[1]), np.uint64)
+    np.bitwise_or.at(ruled_out, (feature, cut + 1, tree), left_leaves)
+    np.bitwise_or.accumulate(ruled_out, axis=1, out=ruled_out)
+    leaves = np.empty((n_trees, bins.shape[1]), np.min_scalar_type(64 * left_leaves.shape[1]))
+    for rows in (slice(start, start + _ROWS_AT_ONCE) for start in range(0, bins.shape[1], _ROWS_AT_ONCE)):
+        words = ruled_out[0].take(bins[0, rows], axis=0)
+        for table, own in zip(ruled_out[1:], bins[1:]):
+            words |= table.take(own[rows], axis=0)
+        *earlier, leaves[:, rows] = np.bitwise_count(words & ~(words + 1)).T
+        for in_word in reversed(earlier):
+            leaves[:, rows] = in_word + (in_word == 64) * leaves[:, rows]
+    return leaves
+
+
 def read_trees(table: pa.Table) -> Iterator[Tree]:
     """The rows of a tree table in the order of ``tree_no``, so that sums never depend on the layout."""
     columns = [table[name] for name in Tree._fields]

@@ -1,10 +1,11 @@
 """Cutting large groups into slices of bounded size, and combining what the slices compute."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import Any, Self
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -13,13 +14,17 @@ from heliosweep.functions.draws import uniform
 from heliosweep.functions.numbers import ceil_div
 from heliosweep.functions.sql import named
 from heliosweep.operators.joins import Lookup, expand
-from heliosweep.operators.kernels import Columns, Kernel, apply_groups, matrix, output_schema
+from heliosweep.operators.kernels import Columns, Kernel, apply_groups, matrix
 from heliosweep.runtime import SLICE_ROWS, materialise, parallelism
 
 _SLICES_PER_TASK = 8
 _SUMMED_AT_ONCE = 16
 
 
+def _sum_arrays(parts: pa.Table) -> np.ndarray:
+    return matrix(parts, "sums").sum(axis=0)
+
+
 @dataclass(frozen=True)
 class Slices:
     """How the groups of a table are cut. Most groups fit one slice; ``oversize`` lists the others."""
@@ -76,14 +81,14 @@ class Slices:
         copies = expand(self.counted(side, self.keys[0]), "n_slices", "slice", self.keys)
         return apply_groups([sliced, copies], [*self.keys, "slice"], kernel, schema, self.n_tasks)
 
-    def add_up(self, partials: DataFrame) -> DataFrame:
-        """Sum the array ``sums`` over each group's slices, a few at a time and always in the same order."""
+    def add_up(self, partials: DataFrame, total: Callable[[pa.Table], Any] = _sum_arrays) -> DataFrame:
+        """Take the ``total`` of ``sums`` over each group's slices, a few at a time and always in the same order."""
 
         def add(parts: pa.Table) -> Columns:
-            return {"sums": [matrix(parts.sort_by("part"), "sums").sum(axis=0)]}
+            return {"sums": [total(parts.sort_by("part"))]}
 
         keys = [*self.keys, "slice"]
-        schema = output_schema(partials, keys, "sums array<double>")
+        schema = partials.select(*keys, "sums").schema
         remaining = self.most_slices
         while remaining > 1:
             parts = named(part="slice", slice=f"slice DIV {_SUMMED_AT_ONCE}")

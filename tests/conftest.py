@@ -11,6 +11,7 @@ from tests.support import SAMPLE, SLICED, TIGHT_LIMITS, Tables, session_options
 # The tests run thousands of tiny jobs, for which generating code and starting tasks is most of the time.
 QUICK_SESSION = {
     "spark.default.parallelism": 4,
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.python.sql.dataFrameDebugging.enabled": False,
     "spark.sql.codegen.cache.maxEntries": 5_000,
     "spark.sql.codegen.factoryMode": "NO_CODEGEN",
