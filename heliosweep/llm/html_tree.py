@@ -1,7 +1,7 @@
 """A forgiving element tree for real-world HTML. Nothing recurses, so markup may nest to any depth."""
 
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -16,9 +16,12 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _NOT_PROSE = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
+# Stands for all of BLOCKS among the open elements.
+_ANY_BLOCK = ("any block",)
 # An opening tag ends an open element of the first group, unless one of the second lies in between.
 _IMPLIED_ENDS = {
-    "a": ({"a"}, BLOCKS),
+    **dict.fromkeys(HEADINGS, (HEADINGS, ())),
+    "a": ({"a"}, _ANY_BLOCK),
     "li": ({"li"}, {"ul", "ol", "menu"}),
     "dt": ({"dt", "dd"}, {"dl"}),
     "dd": ({"dt", "dd"}, {"dl"}),
@@ -76,14 +79,15 @@ class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__()
         self.title, self.body = None, Element("body", {})
-        self._current = self.body
-        self._open = Counter()
+        self._current, self._depth = self.body, 0
+        # By tag, the depths of the open elements, so that no tag has to search for its partner.
+        self._open = defaultdict(lambda: [0])
 
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "head", "body"):
             return
         if tag in BLOCKS:
-            self._close({"p"}, BLOCKS)
+            self._close({"p"}, _ANY_BLOCK)
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
         element = Element(tag, dict(attrs), self._current)
@@ -92,23 +96,29 @@ class _TreeBuilder(HTMLParser):
         if tag == "title" and not self.title:
             self.title = element
         if tag not in _VOID:
-            self._current = element
-            self._open[tag] += 1
+            self._current, self._depth = element, self._depth + 1
+            for name in _names(tag):
+                self._open[name].append(self._depth)
 
     def handle_endtag(self, tag):
         ends_anything = tag in BLOCKS or tag in _NOT_PROSE or tag == "a"
-        self._close(HEADINGS if tag in HEADINGS else {tag}, () if ends_anything else BLOCKS)
+        self._close(HEADINGS if tag in HEADINGS else {tag}, () if ends_anything else _ANY_BLOCK)
 
     def handle_data(self, data):
         self._current.content.append(data)
 
-    def _close(self, tags, barriers) -> None:
-        if not any(map(self._open.get, tags)):
+    def _close(self, tags: Iterable[str], barriers: Iterable[str]) -> None:
+        target = max([self._open[tag][-1] for tag in tags])
+        if not target or any(self._open[barrier][-1] > target for barrier in barriers):
             return
-        target = next(element for element in self._current.path() if element.tag in tags or element.tag in barriers)
-        while target.tag in tags and self._current is not target.parent:
-            self._open[self._current.tag] -= 1
-            self._current = self._current.parent
+        while self._depth >= target:
+            for name in _names(self._current.tag):
+                self._open[name].pop()
+            self._current, self._depth = self._current.parent, self._depth - 1
+
+
+def _names(tag: str) -> tuple[str, ...]:
+    return (tag, *_ANY_BLOCK) if tag in BLOCKS else (tag,)
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

@@ -6,8 +6,10 @@ further parts of the article from link lists. Densities are those of the whole p
 or furniture weighs in the choice of the core, but rules no element out.
 """
 
+import itertools
 import math
 import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,11 +22,14 @@ from heliosweep.llm.texts import as_text, map_rows, utf8
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _ADVERT_WORDS = frozenset("ad ads advert adverts advertisement advertising".split())
 _COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
-_FURNITURE_WORDS = _ADVERT_WORDS | _COMMENT_WORDS | frozenset(
-    """alert alertdialog banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies copyright dialog
-    disclaimer discussion foot footer gdpr masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo recommended related responses search share sharing side sidebar signup social sponsor sponsored
-    subscribe toolbar topbar widget""".split()
+# These leave no doubt, whereas the further ones below may just as well name a section of the article.
+_CLEAR_WORDS = _ADVERT_WORDS | _COMMENT_WORDS | frozenset(
+    """alertdialog breadcrumb breadcrumbs consent contentinfo cookie cookies footer gdpr masthead navbar newsletter
+    pagination popup promo sidebar signup sponsored subscribe toolbar topbar""".split()
+)
+_FURNITURE_WORDS = _CLEAR_WORDS | frozenset(
+    """alert banner complementary copyright dialog disclaimer discussion foot menu modal nav navigation notice pager
+    recommended related responses search share sharing side social sponsor widget""".split()
 )
 _PARAGRAPHS = frozenset("blockquote dd li p pre td".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -88,10 +93,11 @@ class Size:
 
 @dataclass(frozen=True, slots=True)
 class Hint:
-    """The share of its density with which a marked element competes, and whether more than a name marks it."""
+    """The share of its density with which a marked element competes, and whether its build or a clear name marks it."""
 
     share: float
     is_structural: bool
+    is_clear: bool = False
 
 
 type Sizes = dict[Element, Size]
@@ -174,14 +180,15 @@ def _marked_as_furniture(body: Element, sizes: Sizes) -> Hints:
         holds_most = 2 * size.prose_chars > page.prose_chars
         if size.has_headline and (size.has_article or holds_most):
             return None
-        if labels & _COMMENT_WORDS and not in_comments and (replies := _replies(element, sizes)) > 1:
-            return Hint(_FURNITURE_WEIGHT / replies, True)
+        if labels & _COMMENT_WORDS and not in_comments:
+            if (replies := _replies(element, sizes, needs_links=size.has_headline == page.has_headline)) > 1:
+                return Hint(_FURNITURE_WEIGHT / replies, True)
         may_wrap = holds_most and not page.has_headline and size.has_article == page.has_article
         if may_wrap and element.tag not in _FURNITURE_TAGS - {"form"}:
             return None
         by_tag = element.tag in _FURNITURE_TAGS or (element.tag == "header" and not in_article)
         by_name = labels & _FURNITURE_WORDS or ("header" in labels and not in_article)
-        return Hint(_FURNITURE_WEIGHT, by_tag) if by_tag or by_name else None
+        return Hint(_FURNITURE_WEIGHT, by_tag, bool(labels & _CLEAR_WORDS)) if by_tag or by_name else None
 
     marked, pending = {}, [(body, False, False)]
     for element, in_article, in_comments in pending:
@@ -194,11 +201,12 @@ def _marked_as_furniture(body: Element, sizes: Sizes) -> Hints:
     return marked
 
 
-def _replies(thread: Element, sizes: Sizes) -> int:
-    """The number of separate texts, if there are as many links beside them, such as those to their authors."""
+def _replies(thread: Element, sizes: Sizes, needs_links: bool) -> int:
+    """The number of separate texts. It may be 0 if they lack as many links beside them, such as to their authors."""
     paragraphs = [element for element in thread.subtree() if element.tag == "p"]
     texts = len({paragraph.parent for paragraph in paragraphs})
-    return texts if sizes[thread].link_tags - sum(sizes[p].link_tags for p in paragraphs) >= texts else 0
+    links = sizes[thread].link_tags - sum(sizes[paragraph].link_tags for paragraph in paragraphs)
+    return 0 if needs_links and links < texts else texts
 
 
 def _core(body: Element, sizes: Sizes, marked: Hints) -> Element:
@@ -233,27 +241,45 @@ def _innermost(elements: list[Element]) -> list[Element]:
 
 
 def _article(core: Element, sizes: Sizes, threshold: float, marked: Hints) -> list[Element]:
-    """The core, widened to its declared article or joined by its headline and the dense siblings that continue it."""
+    """The core, widened to its declared article or joined by its headline and the dense text anywhere on the page."""
     for element in core.path():
         if element.tag == "article" or element.attributes.get("role") == "article":
             return [element]
     while core.parent and sizes[core.parent].chars == sizes[core].chars:
         core = core.parent
-    if not core.parent:
-        return [core]
+    name, is_fragment = core.attributes.get("class"), not sizes[core].has_headline
 
-    def belongs(sibling: Element) -> bool:
-        size, is_fragment = sizes[sibling], not sizes[core].has_headline
-        name, same_tag = core.attributes.get("class"), sibling.tag == core.tag
+    def is_next_to_it(sibling: Element) -> bool:
+        size, same_tag = sizes[sibling], sibling.tag == core.tag
         alike = same_tag and sibling.attributes.get("class") == name
         in_series = (alike and bool(name)) or (same_tag and core.tag == "section")
-        if sibling in marked and (marked[sibling].is_structural or not (in_series or size.has_paragraph)):
+        if sibling in marked and not (in_series or size.has_paragraph):
             return False
         if size.has_headline:
             return is_fragment and size.link_share < 0.5
         return size.density >= threshold and (in_series or (is_fragment and (alike or size.has_paragraph)))
 
-    return [sibling for sibling in core.parent.children() if sibling is core or belongs(sibling)]
+    def is_running_text(element: Element) -> bool:
+        """Dense, with several paragraphs together, and no thread of replies."""
+        if element in marked or sizes[element].density < threshold:
+            return False
+        together = Counter(paragraph.parent for paragraph in element.subtree() if paragraph.tag == "p")
+        return max(together.values(), default=0) > 1 and _replies(element, sizes, needs_links=True) < 2
+
+    before, after = [], []
+    for inner, outer in itertools.pairwise(core.path()):
+        earlier = side = []
+        has_begun = not sizes[outer].has_headline
+        for sibling in outer.children():
+            has_begun |= sizes[sibling].has_headline
+            if sibling is inner:
+                side = after
+            elif sibling in marked and (marked[sibling].is_structural or marked[sibling].is_clear):
+                continue
+            elif (inner is core and is_next_to_it(sibling)) or (has_begun and is_running_text(sibling)):
+                side.append(sibling)
+        before += reversed(earlier)
+    return [*reversed(before), core, *after]
 
 
 def _with_headed_articles(parts: list[Element], body: Element, sizes: Sizes, marked: Hints) -> list[Element]:
@@ -271,7 +297,7 @@ def _with_headed_articles(parts: list[Element], body: Element, sizes: Sizes, mar
 
 
 def _left_out(parts: list[Element], core: Element, sizes: Sizes, threshold: float, marked: Hints) -> set[Element]:
-    """Sparse blocks of links, and inserts that are furniture by more than a name. The core and its wrappers stay."""
+    """Sparse blocks of links, and lesser inserts that are clearly furniture. The core and its wrappers stay."""
     wrappers, prose = set(core.path()), sum(sizes[part].prose_chars for part in parts)
     elements = [element for part in parts for element in part.subtree()]
     lengths = [sizes[element].prose_chars for element in elements if element.tag == "p"]
@@ -280,21 +306,26 @@ def _left_out(parts: list[Element], core: Element, sizes: Sizes, threshold: floa
     def is_left_out(element: Element) -> bool:
         size = sizes[element]
         if size.link_share > 0.5 and element.tag in BLOCKS and element.tag not in HEADINGS:
-            if size.density <= threshold:
+            is_sentence = _has_words(element) or size.chars >= usual_length * _FURNITURE_WEIGHT > 0
+            if size.density <= threshold and not (element.tag == "p" and size.link_tags == 1 and is_sentence):
                 return True
         if element not in marked or element in wrappers:
             return False
         if marked[element].is_structural:
             return size.prose_chars * marked[element].share <= (prose - size.prose_chars) * _FURNITURE_WEIGHT
-        if size.has_paragraph or size.has_headline or element.tag not in BLOCKS or 2 * size.prose_chars > prose:
+        if size.has_headline or element.tag not in BLOCKS or 2 * size.prose_chars > prose:
             return False
-        is_advert = size.chars < usual_length and bool(_labels(element) & _ADVERT_WORDS)
         is_label = size.link_tags > 0 or size.chars < usual_length * _FURNITURE_WEIGHT
-        return is_advert or (is_label and size.density < threshold)
+        return marked[element].is_clear or (is_label and not size.has_paragraph and size.density < threshold)
 
     return set(filter(is_left_out, elements))
 
 
+def _has_words(element: Element) -> bool:
+    """Whether there is more than punctuation between the elements inside."""
+    return any(char.isalpha() for part in element.content if isinstance(part, str) for char in part)
+
+
 def _blocks(root: Element, left_out: set[Element]) -> list[str]:
     """The text of each block that is not left out. A line break is a space; two end the block."""
     blocks, pending, after_break = [[]], [root], False

@@ -1,11 +1,13 @@
 import html
 import math
 import re
+import time
 
 import pytest
 
 from heliosweep.llm import queries
-from heliosweep.llm.main_text import Size, composite_density, extract_main_text, main_text
+from heliosweep.llm.html_tree import Element, parse
+from heliosweep.llm.main_text import Size, composite_density, extract_main_text, main_text, measure, score
 from tests.llm.support import in_order, prose, read
 
 PARAGRAPHS = [prose(seed, words) for seed, words in enumerate((60, 3, 45, 80))]
@@ -15,8 +17,17 @@ HEADLINE = "<h1>The headline</h1>"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 3)}</a>' for n in range(10, 18)) + "</ul>"
 BLURB = prose(20, 25)
 REPLIES = "".join(f'<div><a href="/u">user</a><p>{prose(n, 70)}</p></div>' for n in range(30, 42))
+UNLINKED_REPLIES = "".join(f"<div><b>user</b><p>{prose(n, 70)}</p></div>" for n in range(30, 34))
+NAMED_BOXES = "".join(f'<div class="{name}"><p>{BLURB}</p></div>' for name in ("sidebar", "comments", "footer"))
 
 LAYOUTS = {
+    "named inserts": f"""<article>{HEADLINE}<div class="cookie-notice"><p>{BLURB}</p></div>{FIRST}
+        <div class="advert"><p>{BLURB}</p></div>{SECOND}<p class="ad">{BLURB}</p></article>""",
+    "replies without links": f'<article>{HEADLINE}{STORY}<section id="comments">{UNLINKED_REPLIES}</section></article>',
+    "named neighbours": f"<nav>{LINKS}</nav><div>{HEADLINE}<div>{STORY}</div>{NAMED_BOXES}</div>",
+    "two parts": f'<nav>{LINKS}</nav><div class="a">{HEADLINE}{FIRST}</div><div class="b">{SECOND}</div>{NAMED_BOXES}',
+    "parts far apart": f"""<div><div>{LINKS}</div><div>{HEADLINE}{FIRST}</div></div><div>{LINKS}</div>
+        <div><div>{SECOND}</div></div><div><p>{BLURB}</p></div>""",
     "declared": f"""<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article><header>{HEADLINE}</header>{FIRST}
         <aside>{BLURB}</aside><div class="adSlot">{BLURB}</div>{SECOND}<footer>{BLURB}</footer></article>
         <section id="comments"><article>{REPLIES}</article></section></main><footer>{BLURB}</footer>""",
@@ -82,6 +93,46 @@ def test_dense_parts_need_not_be_named_alike():
     assert main_text(page).split("\n\n") == PARAGRAPHS
 
 
+def test_a_paragraph_that_is_mostly_one_link_stays():
+    page = f'<nav>{LINKS}</nav><article>{HEADLINE}{FIRST}<p>See <a href="/">{BLURB}</a></p>{SECOND}</article>'
+    assert main_text(page).split("\n\n") == ["The headline", *PARAGRAPHS[:2], f"See {BLURB}", *PARAGRAPHS[2:]]
+
+
+def test_of_equally_dense_boxes_the_first_wins():
+    page = "".join(f"<div><article>{f'<p>{letter * 300}' * 4}</article>{LINKS}</div>" for letter in "ab")
+    assert main_text(page).split() == ["a" * 300] * 4
+
+
+@pytest.mark.parametrize("opening, closing", [("<h2>x", ""), ("<h2><b>x", ""), ("<span>x", "</i>"), ("<div>x", "<li></li>")])
+def test_broken_markup_takes_linear_time(opening, closing):
+    def seconds(count: int) -> float:
+        started = time.process_time()
+        main_text(f"<li><ul><i><div>{opening * count}{closing * count}")
+        return time.process_time() - started
+
+    assert seconds(16_000) < 80 * seconds(1_000) + 1
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_density_sums_equal_those_of_plain_recursion(layout):
+    def size_of(element: Element) -> Size:
+        below = [(child.tag == "a", size_of(child)) for child in element.children()]
+        chars = own_chars(element) + sum(size.chars for _, size in below)
+        link_chars = chars if element.tag == "a" else sum(size.link_chars for _, size in below)
+        tags = sum(size.tags + 1 for _, size in below), sum(size.link_tags + is_link for is_link, size in below)
+        return Size(0, chars, link_chars, *tags)
+
+    def own_chars(element: Element) -> int:
+        return sum(len(part.strip()) for part in element.content if isinstance(part, str))
+
+    _, body = parse(LAYOUTS[layout])
+    sizes, share = measure(body), size_of(body).link_share
+    score(sizes, share)
+    for element, found in sizes.items():
+        parts = [Size(chars=own_chars(element) * (element.tag != "a")), *map(size_of, element.children())]
+        assert found.density_sum == pytest.approx(sum(composite_density(part, share) for part in parts))
+
+
 def test_text_inside_a_block_is_decoded_and_tidied():
     page = '<div><p> A&nbsp;&amp;\n\tB<br>c<i>d</i> <a href="/">e</a>&#33; <!-- no --></p>'
     page += "<ul><li>&lt;f&gt;<li>g</ul></div>"
