@@ -9,10 +9,13 @@ every pair of neighbours lies in the left encoding, in the window or in the righ
 import base64
 import re
 import struct
+import sys
 from collections.abc import Callable, Sequence
+from functools import cache
 
 import numpy as np
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +28,7 @@ _CACHED_PARTS = 650_000
 _LONGEST_CACHED = 32
 _LEAF_TOKENS = 1_024
 _NO_MERGE = 1 << 62
+_CLASSES, _OTHERS = (r"\p{L}", r"\p{N}", r"\s"), r"[^\s\p{L}\p{N}]"
 
 type Tokens = tuple[int, ...]
 
@@ -63,22 +67,34 @@ def decode_ids(encoded: DataFrame, ranks_path: str, keep: Sequence[str] = ("doc_
 def splitter(pattern: str) -> Callable[[str], list[str]]:
     """A function that lists a text's matches of ``pattern``.
 
-    ``re`` is twice as fast as ``regex``, but knows no Unicode properties and has lookup tables for the basic plane
-    only. So texts within that plane are split by a copy of the standard pattern that has its classes spelled out.
+    Libraries follow different versions of Unicode, so the classes of the standard pattern are spelled out as tiktoken
+    has them. ``re`` has lookup tables for the basic plane only; texts within it get a quicker copy without the rest.
     """
-    in_any_plane = regex.compile(pattern).findall
     if pattern != SPLIT_PATTERN:
-        return in_any_plane
-    plane = "".join(map(chr, range(1 << 16)))
+        return regex.compile(pattern).findall
 
-    def spelled_out(character_class: re.Match) -> str:
-        runs = regex.finditer(f"{character_class[0]}+", plane)
-        return "[" + "".join(rf"\u{run.start():04x}-\u{run.end() - 1:04x}" for run in runs) + "]"
+    def spelled_out(last: int) -> Callable[[str], list[str]]:
+        letter, number, space = (
+            "".join(rf"\U{a:08x}-\U{min(b, last):08x}" for a, b in _code_ranges(name) if a <= last) for name in _CLASSES
+        )
+        classes = dict(zip(_CLASSES, (letter, number, space))) | {r"\S": f"^{space}", _OTHERS: f"^{letter}{number}{space}"}
+        return re.compile(re.sub("|".join(map(re.escape, classes)), lambda found: f"[{classes[found[0]]}]", pattern)).findall
 
-    in_basic_plane = re.compile(re.sub(r"\[.+?\]|\\p\{\w+\}|\\[sS]", spelled_out, pattern)).findall
+    in_basic_plane, in_any_plane = spelled_out(0xFFFF), spelled_out(sys.maxunicode)
     return lambda text: in_basic_plane(text) if len(text.encode("utf-16-le")) == 2 * len(text) else in_any_plane(text)
 
 
+@cache
+def _code_ranges(character_class: str) -> list[tuple[int, int]]:
+    """The runs of code points in a class. An encoding with that class as its pattern passes over all others."""
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    sieve = tiktoken.Encoding(character_class, pat_str=character_class, mergeable_ranks=single_bytes, special_tokens={})
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4")
+    everything = everything[(everything < 0xD800) | (everything > 0xDFFF)].tobytes().decode("utf-32-le")
+    codes = np.frombuffer(bytes(sieve.encode_ordinary(everything)).decode().encode("utf-32-le"), "<u4")
+    return [(int(run[0]), int(run[-1])) for run in np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)]
+
+
 class _Memo(dict):
     """Remembers a function's results for short arguments. When full, it drops the newest, which are the rarest."""
 

@@ -1,4 +1,5 @@
 import base64
+import functools
 import hashlib
 from pathlib import Path
 
@@ -47,10 +48,21 @@ def test_joining_is_exact_for_any_ranks(merged, text):
     assert ByteBpe(rank_file, "[ab]+").encode(text).tolist() == library_of(rank_file, "[ab]+").encode_ordinary(text)
 
 
-@pytest.mark.parametrize("codes", [range(0xD800), range(0xE000, 0x10000), range(0x1D400, 0x1F700)])
-def test_every_character_splits_as_the_pattern_says(codes):
-    text = "".join(f"a{c}1{c}!{c} {c}  {c}'s" for c in map(chr, codes))
-    assert splitter(SPLIT_PATTERN)(text) == regex.findall(SPLIT_PATTERN, text)
+def test_every_character_splits_as_in_tiktoken():
+    """A vocabulary that merges a byte with the letter, digit or mark before it shows which of them it is one of."""
+    tokens = [start + bytes([byte]) for start in (b"", b"a", b"1", b"!") for byte in range(256)]
+    rank_file = b"\n".join(b"%s %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens))
+    library, split = library_of(rank_file), splitter(SPLIT_PATTERN)
+    unsplit = functools.cache(library_of(rank_file, "(?s).+").encode_ordinary)
+    for codes in (range(0xD800), range(0xE000, 0x40000), range(0xE0000, 0xE0200)):
+        text = "".join(f"a{c}\n1{c}\n!{c}\n" for c in map(chr, codes))
+        assert [token for match in split(text) for token in unsplit(match)] == library.encode_ordinary(text)
+
+
+def test_spaces_and_contractions_split_as_the_pattern_says():
+    text = "".join(f"a{c}1{c}!{c} {c}  {c}'s" for c in map(chr, [*range(0x500), *range(0x2000, 0x2070)]))
+    for sample in (text, text + "😀 𝐀"):
+        assert splitter(SPLIT_PATTERN)(sample) == regex.findall(SPLIT_PATTERN, sample)
 
 
 def test_odd_texts_make_the_round_trip(spark, library):
