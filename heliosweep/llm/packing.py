@@ -12,8 +12,9 @@ from heliosweep.llm.texts import map_rows
 from heliosweep.llm.tokenising import ID_BYTES
 from heliosweep.runtime import SLICE_ROWS, materialise, scratch_folder
 
-# Lengths are rounded up to at most this many classes, which are the rows of the linear program.
-_LENGTH_CLASSES = 512
+# The rows of the linear program are classes of lengths. Pieces are rounded up to a grain, this fraction of the
+# capacity, unless they have fewer than so many grains and could gain over 1.2 % that way.
+_GRAINS, _LEAST_ROUNDED = 512, 64
 _PLAN = """
     size long, patterned long, stream_start long,
     runs array<struct<first_rank long, stop_rank long, first_sequence long, per_sequence long>>"""
@@ -28,24 +29,25 @@ def pack_documents(tokens: DataFrame, capacity: int = 2048, max_padding: float =
 
     Returns a row per piece: ``doc_id``, ``start``, ``length``, ``ids``, ``doc_tokens``, ``sequence_id`` and ``offset``.
     Each id lies in exactly one piece, and offsets leave no gaps. Every input row is packed, repeated ones and those
-    with a null id too; a row with null or no ids has no pieces. The tokens stay in the shared checkpoint folder, from
-    which the result reads them.
+    with a null id too; a row with null or no ids has no pieces. Pieces of equal length are ranked by a hash of their
+    document. The tokens stay in the shared checkpoint folder, from which the result reads them.
     """
     spark = tokens.sparkSession
     count = f"length(ids) div {ID_BYTES} AS doc_tokens"
     measured = tokens.selectExpr("doc_id", "ids", count, "xxhash64(ids) AS digest")
     stored = write_table(measured.withColumn("row", F.monotonically_increasing_id()), scratch_folder(spark, "tokens"))
-    grain = -(-capacity // _LENGTH_CLASSES)
+    grain = -(-capacity // _GRAINS)
     room = capacity // grain * grain
+    size = f"if(length < {_LEAST_ROUNDED * grain}, length, (length + {grain - 1}) div {grain} * {grain})"
     pieces = (
         stored.frame.where("doc_tokens > 0")
         .selectExpr("row", "doc_id", "digest", "doc_tokens", f"explode(sequence(0L, doc_tokens - 1, {room})) AS start")
         .withColumn("length", F.expr(f"least(doc_tokens - start, {room})"))
-        .withColumn("size", F.expr(f"(length + {grain - 1}) div {grain} * {grain}"))
+        .withColumn("size", F.expr(size))
     )
     with Scratch(spark, "packing") as scratch:
         histogram = dict(sorted(pieces.groupBy("size").count().collect()))
-        plan = spark.createDataFrame(_plan(histogram, room, grain, max_padding), _PLAN)
+        plan = spark.createDataFrame(_plan(histogram, room, max_padding), _PLAN)
         placed = scratch.save(_place(_ranked(pieces, stored, scratch).join(F.broadcast(plan), "size"), room))
         place = F.struct("start", "length", "sequence_id", "offset")
         by_row = placed.frame.groupBy("row").agg(F.collect_list(place).alias("pieces"))
@@ -72,11 +74,11 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0)
     return map_rows(gathered, ["sequence_id"], [F.col("parts")], assemble, schema)
 
 
-def _plan(histogram: dict[int, int], room: int, grain: int, max_padding: float) -> list[tuple]:
+def _plan(histogram: dict[int, int], room: int, max_padding: float) -> list[tuple]:
     """For each size: the runs of ranks that go to each pattern, and where in the stream its other pieces begin."""
     sizes, demand = np.array(list(histogram), np.int64), np.array(list(histogram.values()), np.int64)
     runs, taken, sequences = defaultdict(list), defaultdict(int), 0
-    for pattern, uses in whole_patterns(sizes // grain, demand, room // grain):
+    for pattern, uses in whole_patterns(sizes, demand, room):
         if pattern @ sizes >= (1 - max_padding) * room:
             for size, slots in zip(sizes[pattern > 0].tolist(), pattern[pattern > 0].tolist()):
                 runs[size].append((taken[size], taken[size] + slots * uses, sequences, slots))

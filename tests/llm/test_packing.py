@@ -77,6 +77,13 @@ def test_documents_are_cut_only_where_patterns_would_waste_room(spark, as_if_hug
     )
 
 
+@pytest.mark.parametrize("length", [5, 9])
+def test_short_documents_leave_little_padding(spark, length):
+    tokens = spark.range(200_000 // length).selectExpr("id AS doc_id", f"binary(repeat('abcd', {length})) AS ids")
+    assert padding_share(to_pandas(pack_documents(tokens).drop("ids")), 2048) < 0.02
+    assert pack_documents(tokens.limit(0)).collect() == []
+
+
 def test_sequences_are_padded_except_at_a_power_of_two(spark):
     rows = [(0, 2, [7]), (0, 0, [5, 6]), (1, 0, [1, 2, 3, 4])]
     pieces = spark.createDataFrame(
