@@ -21,11 +21,13 @@ def surface_grid(best: np.ndarray, n_ticks: int, anchors: Sequence[str]) -> dict
 
 
 def on_fixed_axes(points: np.ndarray, fixed: np.ndarray) -> np.ndarray:
-    """The distinct points that result when axes that cannot vary take their one coordinate; it is NaN for the others."""
+    """The distinct points that result when axes that cannot vary take their one coordinate, which others lack."""
     return np.unique(np.where(np.isnan(fixed), points, fixed), axis=0)
 
 
-def highest_point(worth: Callable[[np.ndarray], np.ndarray], hints: np.ndarray, fixed: np.ndarray, seed: int) -> np.ndarray:
+def highest_point(
+    worth: Callable[[np.ndarray], np.ndarray], hints: np.ndarray, fixed: np.ndarray, seed: int
+) -> np.ndarray:
     """Climb along the free axes from the most promising of the hints and of random points, until no step gains."""
     screened = np.random.default_rng(seed).uniform(-0.25, 1.25, (_SCREENED, len(fixed))).clip(0, 1)
     starts, axes = on_fixed_axes(np.vstack([screened, hints]), fixed), np.eye(len(fixed))[np.isnan(fixed)]

@@ -47,7 +47,9 @@ class Polynomial:
         return nested(())
 
 
-def fit_polynomials(rows: DataFrame, features: Sequence[str], targets: Sequence[str], degree: int) -> dict[str, Polynomial]:
+def fit_polynomials(
+    rows: DataFrame, features: Sequence[str], targets: Sequence[str], degree: int
+) -> dict[str, Polynomial]:
     """For each target, the polynomial with the least squared error over the rows that have a value of it.
 
     Features may not be null. Of polynomials that fit equally well, one with small coefficients is taken.

@@ -56,15 +56,14 @@ class Cells:
         """Add ``cell``, the uncut cell in whose region each row's ``point`` lies."""
         placed = rows.selectExpr("*", "'' AS cell")
         for level in self.levels[:-1]:
-            cell = f"if(axis IS NULL, cell, {_child(_part('point[axis]'))})"
-            placed = level.attach(placed, "left", row_id).select(*rows.columns, *named(cell=cell))
+            placed = level.attach(placed, "left", row_id).select(*rows.columns, *named(cell=_next_cell()))
         return placed
 
     def with_reach(self, rows: DataFrame, count: int, radius: str, row_id: str) -> DataFrame:
         """Lower ``radius`` to the far corner of any box on the way to a row's cell that holds ``count`` points."""
         spans = "transform(point, (x, i) -> pow(greatest(x - lo[i], hi[i] - x), 2))"
         corner = f"if(n_rows >= {count}, sqrt(aggregate({spans}, 0D, (total, span) -> total + span)), NULL)"
-        changes = {radius: f"least({radius}, {corner})", "cell": f"if(axis IS NULL, cell, {_child(_part('point[axis]'))})"}
+        changes = {radius: f"least({radius}, {corner})", "cell": _next_cell()}
         placed = rows.selectExpr("*", "'' AS cell")
         for level in self.levels[:-1]:
             placed = level.attach(placed, "left", row_id).select(*rows.drop(radius).columns, *named(changes))
@@ -93,6 +92,10 @@ def _with_edges(boxes: Lookup, placed: DataFrame, size: int) -> DataFrame:
     return boxes.frame.join(samples, boxes.keys, "left").select(*boxes.frame.columns, *named(edges=edges))
 
 
+def _next_cell() -> str:
+    return f"if(axis IS NULL, cell, {_child(_part('point[axis]'))})"
+
+
 def _part(value: str) -> str:
     return f"size(filter(edges, edge -> edge < {value}))"
 

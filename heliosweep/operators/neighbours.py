@@ -38,8 +38,9 @@ def nearest_neighbours(queries: DataFrame, space: SearchSpace, query_id: str, k:
         raise ValueError(f"At least one neighbour must be asked for; got {k}")
     is_run = "run_id" in queries.columns
     needed = k + is_run
-    runs = top_rows(space.candidates.withColumnRenamed(space.target, "value"), ["study_id", "point"], "run_id", needed, "copy")
-    runs, size = materialise(runs), max(min(SLICE_ROWS.of(runs), _SETTINGS_PER_CELL), needed)
+    runs = space.candidates.withColumnRenamed(space.target, "value")
+    runs = materialise(top_rows(runs, ["study_id", "point"], "run_id", needed, "copy"))
+    size = max(min(SLICE_ROWS.of(runs), _SETTINGS_PER_CELL), needed)
     cells = Cells.build(runs.where("copy = 1"), ["study_id"], len(space.parameters), size)
 
     def search(visits: DataFrame) -> DataFrame:
@@ -51,10 +52,12 @@ def nearest_neighbours(queries: DataFrame, space: SearchSpace, query_id: str, k:
     if len(cells.levels) > 1:
         at_home = materialise(found)
         in_parts = at_home.where("cell != ''")
-        bounded = cells.with_reach(in_parts.drop("contenders").withColumnRenamed("cell", "home"), needed, "radius", query_id)
+        leaving = in_parts.drop("contenders").withColumnRenamed("cell", "home")
+        bounded = cells.with_reach(leaving, needed, "radius", query_id)
         reached = cells.within(bounded, f"(radius * (1 + 1e-12) + {double(2 * TIE)})", query_id)
         elsewhere = search(reached.where("cell != home").drop("radius", "home"))
-        merged = in_parts.union(elsewhere).groupBy(*queries.columns).agg(*named(contenders="flatten(collect_list(contenders))"))
+        by_query = in_parts.union(elsewhere).groupBy(*queries.columns)
+        merged = by_query.agg(*named(contenders="flatten(collect_list(contenders))"))
         found = at_home.where("cell = ''").select(*merged.columns).union(merged)
     others = "filter(contenders, other -> other.run_id != run_id)" if is_run else "contenders"
     return found.select(*queries.columns, *named(neighbours=_chosen_in_turn(f"sort_array({others})", k)))

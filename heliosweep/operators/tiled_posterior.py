@@ -39,7 +39,8 @@ class TiledStudies:
 
     @cached_property
     def studies(self) -> Lookup:
-        figures = named(n_observed="count(*)", best_pce="max(pce_pct)", best_point="max_by(point, struct(pce_pct, ~run_id))")
+        best_point = "max_by(point, struct(pce_pct, ~run_id))"
+        figures = named(n_observed="count(*)", best_pce="max(pce_pct)", best_point=best_point)
         kernels = named({name: f"max({name})" for name in KERNEL})
         return Lookup.of(self.observed.groupBy(*_STUDY).agg(*figures, *kernels), _STUDY)
 
@@ -56,7 +57,8 @@ class TiledStudies:
     def likelihood_grid(self) -> DataFrame:
         grid = array(f"array({length}D, {amplitude}D)" for length, amplitude in LOG_GRID)
         trials = self.studies.frame.selectExpr(*_STUDY, f"posexplode({grid}) AS (position, point)")
-        return try_kernels(self._blocks, trials).select("*", *named(log_length="int(point[0])", log_amplitude="int(point[1])"))
+        exponents = named(log_length="int(point[0])", log_amplitude="int(point[1])")
+        return try_kernels(self._blocks, trials).select("*", *exponents)
 
     def tuned_kernels(self) -> DataFrame:
         return tune_kernels(self._blocks, self.studies.frame).join(self.studies.frame.drop(*KERNEL), _STUDY)
@@ -123,14 +125,17 @@ class TiledStudies:
             return highest_point(lambda points: worth_of(*ask(points).T, best), matrix(hints, "point"), fixed, seed)
 
         def answer(questions: DataFrame) -> DataFrame:
-            return process.predict(PointBlocks.of(questions, _STUDY)).selectExpr("*", "array(post_mean, post_std) AS answer")
+            predicted = process.predict(PointBlocks.of(questions, _STUDY))
+            return predicted.select("*", *named(answer="array(post_mean, post_std)"))
 
         fixed = Lookup.of(self.studies.attach(self.space.fixed_coordinates(), "left_semi", "study_id"), _STUDY)
-        moved = fixed.attach(self._candidates).withColumn("point", *named(point="zip_with(fixed, point, (f, x) -> nvl(f, x))"))
+        on_fixed_axes = named(point="zip_with(fixed, point, (only, own) -> coalesce(only, own))")
+        moved = fixed.attach(self._candidates).withColumn("point", *on_fixed_axes)
         settings = moved.groupBy(*_STUDY, "point").agg(*named(is_observed="bool_or(is_observed)"))
         judged = materialise(self._predict(process, settings, "point").select("*", *named(worth=worth)))
         best_run = top_rows(judged, _STUDY, "worth DESC, point", 1, "place")
         best_observed = top_rows(judged.where("is_observed"), _STUDY, "worth DESC, point", CLIMBERS, "place")
         summits = solve_by_asking(fixed.attach(best_run.union(best_observed), row_id="point"), _STUDY, climb, answer)
-        moments = self.studies.attach(summits, row_id="point").select("*", *named(post_mean="answer[0]", post_std="answer[1]"))
-        return moments.select("*", *named(worth=worth, mean="post_mean", std="post_std"))
+        moments = summits.select("*", *named(post_mean="answer[0]", post_std="answer[1]"))
+        figures = named(worth=worth, mean="post_mean", std="post_std")
+        return self.studies.attach(moments, row_id="point").select("*", *figures)

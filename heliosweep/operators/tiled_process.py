@@ -53,7 +53,8 @@ class PointBlocks:
         placed = rows if "position" in rows.columns else with_position(rows, keys, [row_id])
         member = ", ".join(["position", *placed.drop("position", *keys).columns])
         block = named(block=f"int(position DIV {min(OBSERVED_RUNS.of(rows), _TILE_POINTS)})")
-        frame = materialise(placed.groupBy(*keys, *block).agg(*named(members=f"sort_array(collect_list(struct({member})))")))
+        members = named(members=f"sort_array(collect_list(struct({member})))")
+        frame = materialise(placed.groupBy(*keys, *block).agg(*members))
         counts = materialise(frame.groupBy(*keys).agg(*named(n_tiles="max(block) + 1")))
         n_models, most = counts.selectExpr("count(*)", "coalesce(max(n_tiles), 1)").first()
         return cls(frame, keys, Side(Lookup(counts, keys, n_models), most))
@@ -146,7 +147,8 @@ def try_kernels(observed: PointBlocks, trials: DataFrame, noise: float = NOISE)
     more key of the matrices, so all settings are factored in the same steps.
     """
     keys = [*observed.keys, "position"]
-    kernels = Lookup.of(trials.select(*keys, *named(length_scale="exp(point[0])", amplitude="exp(point[1])")), observed.keys)
+    settings = named(length_scale="exp(point[0])", amplitude="exp(point[1])")
+    kernels = Lookup.of(trials.select(*keys, *settings), observed.keys)
     values = observed.column("value")
     values = replace(values, frame=kernels.attach(values.frame, row_id="i").drop(*KERNEL), keys=keys)
     factors = factorise(_covariances(observed, observed, kernels, "i >= j"), values, noise, invert=False)
@@ -176,7 +178,8 @@ def _covariances(rows: PointBlocks, columns: PointBlocks, kernels: Lookup, neede
         return points.flatten().to_numpy().reshape(len(points), -1)
 
     def kernel(left: pa.Table, right: pa.Table) -> Columns:
-        return stored(matern(exact_distances(points_of(left), points_of(right)), *(scalar(left, name) for name in KERNEL)))
+        apart = exact_distances(points_of(left), points_of(right))
+        return stored(matern(apart, *(scalar(left, name) for name in KERNEL)))
 
     def copies(blocks: PointBlocks, own: str, across: Side, other: str) -> DataFrame:
         points = blocks.frame.select(*blocks.keys, *named({own: "block"}, points="members.point"))
@@ -188,5 +191,6 @@ def _covariances(rows: PointBlocks, columns: PointBlocks, kernels: Lookup, neede
 
 
 def _likelihoods(factors: Factors) -> DataFrame:
-    figures = named(n_observed="size", log_likelihood=f"-(misfit + log_det + size * {double(math.log(2 * math.pi))}) / 2")
+    constant = f"size * {double(math.log(2 * math.pi))}"
+    figures = named(n_observed="size", log_likelihood=f"-(misfit + log_det + {constant}) / 2")
     return factors.figures.select(*factors.whitened.keys, *figures)

@@ -93,7 +93,8 @@ class Tiles:
         def flatten(row: pa.Table) -> Columns:
             return {name: [tile.ravel() for tile in loaded(row, "block").values()]}
 
-        return _each(self.frame.selectExpr("*", "i + j AS block"), [*self.keys, "block"], flatten, f"{name} array<double>")
+        blocks = self.frame.selectExpr("*", "i + j AS block")
+        return _each(blocks, [*self.keys, "block"], flatten, f"{name} array<double>")
 
     def materialised(self) -> Self:
         return replace(self, frame=materialise(self.frame))
@@ -210,7 +211,8 @@ def _panel_tile(k: int, noise: float, pivots: pa.Table, row: pa.Table) -> Column
     except np.linalg.LinAlgError:
         inverse = np.full(pivot.shape, np.nan)
     if j == k:
-        return stored(inverse) | {"i": k, "size": len(pivot), "log_det": -2 * np.log(inverse.diagonal()).sum(), "misfit": 0.0}
+        log_det = -2 * np.log(inverse.diagonal()).sum()
+        return stored(inverse) | {"i": k, "size": len(pivot), "log_det": log_det, "misfit": 0.0}
     tile = inverse @ loaded(row, "j")[scalar(row, "j")]
     return stored(tile) | {"i": k, "size": 0, "log_det": 0.0, "misfit": (tile * tile).sum() if j == _SIDE else 0.0}
 

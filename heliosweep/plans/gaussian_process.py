@@ -35,7 +35,7 @@ def gp_saved_means(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def gp_leave_one_out(spark: SparkSession, data_dir: str, **kernel: float) -> DataFrame:
-    """Every clean run predicted from the rest of its sweep; ``length_scale``, ``amplitude`` and ``noise`` can be set."""
+    """Every clean run predicted from the rest of its sweep. It takes ``length_scale``, ``amplitude`` and ``noise``."""
     return leave_one_out(space_of(spark, data_dir), **kernel)
 
 

@@ -19,7 +19,7 @@ from heliosweep.sources.store import Store
 
 UNNAMED = "unnamed: "
 
-_LINE_END = r"\r?\n|\r\z|\A﻿"
+_LINE_END = r"\r?\n|\r\z|\A\uFEFF"
 _FIELD = r'((?:[^",]++|"[^"]*+")*+),'
 _MISSING = "('', 'nan', 'inf', '-inf')"
 
@@ -97,10 +97,11 @@ def profile_columns(lines: DataFrame, file_id: str) -> DataFrame:
     figures |= {f"{end}_{name}": f"{end}({name})" for name in ("number", "value") for end in ("min", "max")}
     by_file = materialise(cells.groupBy(file_id, "column_name").agg(*named(figures)))
 
-    by_column = by_file.groupBy("column_name").agg(*named(table_type=f"coalesce({_first_type('bit_and(fits)')}, 'double')"))
+    table_type = named(table_type=f"coalesce({_first_type('bit_and(fits)')}, 'double')")
+    by_column, is_numeric = by_file.groupBy("column_name").agg(*table_type), "table_type IN ('bigint', 'double')"
     return Lookup.of(by_column, ["column_name"]).attach(by_file, row_id=file_id).select(
         *(file_id, "column_name", *named(file_type=_first_type("fits")), "table_type", "n_values"),
-        *named({f"{end}_number": f"if(table_type IN ('bigint', 'double'), {end}_number, NULL)" for end in ("min", "max")}),
+        *named({f"{end}_number": f"if({is_numeric}, {end}_number, NULL)" for end in ("min", "max")}),
         *named({f"{end}_text": f"if(table_type = 'string', {end}_value, NULL)" for end in ("min", "max")}),
         *named(place="place", has_numbers="min_number IS NOT NULL"),
     )
@@ -144,7 +145,8 @@ def _present(field: str) -> str:
 
 
 def _first_type(fits: str) -> str:
-    return f"CASE {' '.join(f'WHEN {fits} & {1 << bit} > 0 THEN {text(kind)}' for bit, kind in enumerate(_READERS))} END"
+    cases = (f"WHEN {fits} & {1 << bit} > 0 THEN {text(kind)}" for bit, kind in enumerate(_READERS))
+    return f"CASE {' '.join(cases)} END"
 
 
 def _with_names(files: DataFrame, header: str) -> DataFrame:

@@ -5,6 +5,8 @@ import math
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial, reduce
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -14,7 +16,7 @@ from pyspark.sql.streaming import DataStreamReader
 from heliosweep.functions.sql import named, text
 from heliosweep.runtime import WHOLE_FILE_BYTES, materialise, parallelism, ship_package, spread
 from heliosweep.sources.filesystem import Location, literal_path
-from heliosweep.sources.splits import scan_pieces
+from heliosweep.sources.splits import read_pieces, scan_pieces
 
 # What rows that come from a file know about it.
 FILE = ("path", "modificationTime")
@@ -33,10 +35,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Files:
-    """``frame`` has a row per file with its ``FILE`` columns, its ``length``, and its ``content`` unless it ``is_large``.
+    """``frame`` has a row per file with its ``FILE`` columns, ``length``, and ``content`` unless it ``is_large``.
 
-    The large ones are those in or below ``roots`` that match ``pattern``. A batch of a stream has no roots, but a
-    bounded number of files, which are then named one by one.
+    The large ones are found again in or below ``roots`` by ``pattern``. A batch of a stream has no roots, but a bounded
+    number of files, which are then named one by one. A file that Spark's readers pass over has its ``uri``.
     """
 
     frame: DataFrame
@@ -48,12 +50,15 @@ class Files:
         return self.frame.where("NOT is_large").select(*FILE, "content")
 
     def pieces(self, separator: str) -> DataFrame | None:
-        """The large files as `scan_pieces` reads them, if there are any."""
-        large = self.frame.where("is_large")
-        if (smallest := large.selectExpr("min(length)").first()[0]) is None:
-            return None
-        paths = self.roots or [file.path for file in large.select("path").collect()]
-        return scan_pieces(large.sparkSession, paths, self.pattern, smallest - 1, separator)
+        """The large files as `number_pieces` takes them, if there are any."""
+        large, pieces = self.frame.where("is_large"), []
+        smallest, n_hidden = large.selectExpr("min(if(uri IS NULL, length, NULL))", "count(uri)").first()
+        if smallest is not None:
+            paths = self.roots or [file.path for file in large.where("uri IS NULL").select("path").collect()]
+            pieces.append(scan_pieces(large.sparkSession, paths, self.pattern, smallest - 1, separator))
+        if n_hidden:
+            pieces.append(read_pieces(large.where("uri IS NOT NULL"), max(WHOLE_FILE_BYTES.of(large), 1), separator))
+        return materialise(reduce(DataFrame.union, pieces)) if pieces else None
 
 
 def unpack(archive: DataFrame, file_id: str, extension: str, folder: str) -> int:
@@ -102,8 +107,10 @@ def read_every_file(spark: SparkSession, paths: list[str], extension: str) -> Fi
     return replace(files, frame=files.frame.union(overlooked_files(spark, paths, extension)))
 
 
-def overlooked_files(spark: SparkSession, paths: list[str], extension: str, known: DataFrame | None = None) -> DataFrame:
-    """The files that ``read_files`` passes over, except ``known`` ones, read whole. Executors list the folders."""
+def overlooked_files(
+    spark: SparkSession, paths: list[str], extension: str, known: DataFrame | None = None
+) -> DataFrame:
+    """The files that ``read_files`` passes over, except ``known`` ones. Executors list the folders level by level."""
     ship_package(spark)
     roots = [Location(spark, path) for path in paths]
     starts = [(_arrow_uri(root), root.spelling(), "", True, 0, 0) for root in roots if _is_reachable(root)]
@@ -117,15 +124,17 @@ def overlooked_files(spark: SparkSession, paths: list[str], extension: str, know
     described = named(path="concat(prefix, below)", modificationTime="timestamp_millis(modified)")
     if known is not None:
         wanted = wanted.select("*", *described).join(known, known.columns, "left_anti").select(*wanted.columns)
-    contents = wanted.repartition(parallelism(wanted)).mapInArrow(_read_entries, f"{_ENTRY}, content binary")
-    return materialise(contents.select(*described, "length", "content", *named(is_large="false")))
+    read = partial(_read_entries, largest_whole=WHOLE_FILE_BYTES.of(wanted))
+    contents = wanted.repartition(parallelism(wanted)).mapInArrow(read, f"{_ENTRY}, content binary, uri string")
+    return materialise(contents.select(*described, "length", "content", *named(is_large="content IS NULL"), "uri"))
 
 
 def _by_size(scan: DataFrame, largest_whole: int | None = None) -> DataFrame:
     """The scan skips a file by its length, and reads no content where none is asked for."""
     limit = WHOLE_FILE_BYTES.of(scan) if largest_whole is None else largest_whole
     large = scan.where(f"length > {limit}").selectExpr(*FILE, "length", "binary(NULL)", "true")
-    return scan.where(f"length <= {limit}").selectExpr("*", "false AS is_large").union(large)
+    small = scan.where(f"length <= {limit}").selectExpr("*", "false AS is_large")
+    return small.union(large).selectExpr("*", "string(NULL) AS uri")
 
 
 def _arrow_uri(location: Location) -> str:
@@ -155,12 +164,16 @@ def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_pylist(rows, batch.schema)
 
 
-def _read_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_entries(batches: Iterator[pa.RecordBatch], largest_whole: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for place, entry in enumerate(batch.to_pylist()):
-            files, root = pyarrow.fs.FileSystem.from_uri(entry["root"])
-            with files.open_input_file(root + entry["below"]) as stream:
-                yield batch.slice(place, 1).append_column("content", pa.array([stream.read()]))
+            uri, content = entry["root"] + quote(entry["below"]), None
+            if entry["length"] <= largest_whole:
+                files, path = pyarrow.fs.FileSystem.from_uri(uri)
+                with files.open_input_file(path) as stream:
+                    content = stream.read()
+            with_content = batch.slice(place, 1).append_column("content", pa.array([content], pa.binary()))
+            yield with_content.append_column("uri", pa.array([uri]))
 
 
 def watch_files(spark: SparkSession, folder: str, pattern: str, files_per_batch: int = 10_000) -> DataFrame:

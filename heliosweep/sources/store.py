@@ -103,7 +103,8 @@ class Store:
         raise MissingOutputError(f"There is no '{name}' in {self.root}; run the stage that writes it first")
 
     def _numbered(self, parent: str, prefix: str) -> dict[int, str]:
-        endings = (child.removeprefix(prefix) for child in Location(self.spark, parent).children() if child.startswith(prefix))
+        children = Location(self.spark, parent).children()
+        endings = (child.removeprefix(prefix) for child in children if child.startswith(prefix))
         return {int(ending): f"{parent}/{prefix}{ending}" for ending in sorted(filter(str.isdecimal, endings), key=int)}
 
     def _unused(self, parent: str, prefix: str) -> str:

@@ -41,7 +41,7 @@ def test_any_points_can_ask_for_neighbours(spark, runs, tight_limits):
     points = np.random.default_rng(1).uniform(-1, 2, (40, 2))
     queries = pd.DataFrame({"query": range(40), "study_id": [2, *[1] * 39], "point": points.tolist()})
     space = SearchSpace.of(spark.createDataFrame(runs), ["a", "b"])
-    found = nearest_neighbours(spark.createDataFrame(queries), space, "query", 5).selectExpr("query", "neighbours.run_id")
+    found = nearest_neighbours(spark.createDataFrame(queries), space, "query", 5).select("query", "neighbours.run_id")
     assert dict(found.collect()) == {query: in_turn(runs, points[query], 5) for query in range(1, 40)}
 
 

@@ -8,7 +8,7 @@ import pytest
 from heliosweep.plans import ingest as queries
 from heliosweep.runtime import WHOLE_FILE_BYTES
 from heliosweep.sources import csv, iv
-from heliosweep.sources.files import read_files
+from heliosweep.sources.files import read_every_file, read_files
 from heliosweep.sources.store import Store
 from tests.awkward import block
 from tests.support import NO_BROADCASTS, assert_same_rows, session_options
@@ -23,7 +23,8 @@ def in_splits(size: int) -> dict:
 @pytest.mark.parametrize("options", [in_splits(61), in_splits(1_000) | NO_BROADCASTS], ids=["tiny", "no broadcasts"])
 def test_blocks_keep_their_numbers_and_false_markers_across_splits(spark, tmp_path, options):
     rng = random.Random(0)
-    parts = [f"{MARKER} 1 step 2 µ\r\n", f"{MARKER}7step 1", f"{MARKER} 3 aborted\n", MARKER, "Batch simul", "B", "é" * 70]
+    parts = [f"{MARKER} 1 step 2 µ\r\n", f"{MARKER}7step 1", f"{MARKER} 3 aborted\n", MARKER]
+    parts += ["Batch simul", "B", "é" * 70]
     contents = {
         "many + more 100%.iv": "".join(rng.choices(parts, k=90)) + block(1),
         "no preamble.iv": block(1) + f"{MARKER} x" * 9 + block(2),
@@ -31,13 +32,13 @@ def test_blocks_keep_their_numbers_and_false_markers_across_splits(spark, tmp_pa
         "no marker.iv": "nothing " * 30,
         "small.iv": f"{MARKER}",
     }
-    expected = []
-    for name, content in contents.items():
+    expected, hidden = [], {f"_{name}": content for name, content in contents.items()}
+    for name, content in (contents | hidden).items():
         (tmp_path / name).write_bytes(content.encode("latin-1"))
         records = re.split(rf"{MARKER}(?=\s*\d+\s*step\s+\d)", content)
         expected += [(name, number, record) for number, record in enumerate(records) if number]
     with session_options(spark, options):
-        blocks = iv.cut_files(read_files(spark, [str(tmp_path)], "*.iv"))
+        blocks = iv.cut_files(read_every_file(spark, [str(tmp_path)], ".iv"))
         found = blocks.selectExpr("substring_index(path, '/', -1)", "block_no", "record").collect()
     assert sorted(map(tuple, found)) == sorted(expected)
 
@@ -61,11 +62,12 @@ def test_queries_match_their_statements(odd, query):
 def test_every_line_finds_its_header_and_number(spark, tmp_path):
     ends = ("\n", "\r\n", "\n\r\n\n", "\r\r\n")
     lines = "".join(f'{n},"é, {n}"{"," * (n % 7 == 0)}{ends[n % 4]}' for n in range(40))
-    (tmp_path / "a.csv").write_bytes(f"﻿{'\r\n' * 20}No,Note\r\n{lines}9,last\r".encode())
+    (tmp_path / "a.csv").write_bytes(f"\ufeff{'\r\n' * 20}No,Note\r\n{lines}9,last\r".encode())
     whole = csv.split_lines(read_files(spark, [str(tmp_path)], "*.csv")).collect()
     with session_options(spark, in_splits(29)):
         found = csv.split_lines(read_files(spark, [str(tmp_path)], "*.csv")).orderBy("row_no").collect()
-    assert found == whole and len(found) == 42 and (found[-1].names, found[-1].fields) == (["no", "note"], ["9", "last"])
+    assert found == whole and len(found) == 42
+    assert (found[-1].names, found[-1].fields) == (["no", "note"], ["9", "last"])
 
 
 def test_the_inferred_table_keeps_every_column_in_its_type(odd, tmp_path):

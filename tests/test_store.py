@@ -40,7 +40,8 @@ def test_batches_write_only_their_rows_and_are_rewritten_in_time(spark, tmp_path
     monkeypatch.setattr(sinks, "_BATCHES_PER_REWRITE", 4)
     store, latest = Store(spark, tmp_path / "out [1]"), sinks.Output("latest", ["key"])
     for batch in range(6):
-        latest.add(store, spark.range(1, numPartitions=1).selectExpr(f"nullif({batch % 3}, 0) AS key", f"{batch} AS batch"))
+        rows = spark.range(1, numPartitions=1).selectExpr(f"nullif({batch % 3}, 0) AS key", f"{batch} AS batch")
+        latest.add(store, rows)
     assert dict(latest.read(store).collect()) == {None: 3, 1: 4, 2: 5}
     assert [pq.read_table(folder).num_rows for folder in store.folders("latest")] == [3, 1]
 
