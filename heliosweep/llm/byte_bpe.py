@@ -77,8 +77,10 @@ def splitter(pattern: str) -> Callable[[str], list[str]]:
         letter, number, space = (
             "".join(rf"\U{a:08x}-\U{min(b, last):08x}" for a, b in _code_ranges(name) if a <= last) for name in _CLASSES
         )
-        classes = dict(zip(_CLASSES, (letter, number, space))) | {r"\S": f"^{space}", _OTHERS: f"^{letter}{number}{space}"}
-        return re.compile(re.sub("|".join(map(re.escape, classes)), lambda found: f"[{classes[found[0]]}]", pattern)).findall
+        classes = dict(zip(_CLASSES, (letter, number, space)))
+        classes |= {r"\S": f"^{space}", _OTHERS: f"^{letter}{number}{space}"}
+        plain = re.sub("|".join(map(re.escape, classes)), lambda found: f"[{classes[found[0]]}]", pattern)
+        return re.compile(plain).findall
 
     in_basic_plane, in_any_plane = spelled_out(0xFFFF), spelled_out(sys.maxunicode)
     return lambda text: in_basic_plane(text) if len(text.encode("utf-16-le")) == 2 * len(text) else in_any_plane(text)

@@ -30,7 +30,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     those of the remaining detections and of all base ones, distinct and sorted. ``score`` is the highest confidence
     among the remaining ones, or 0.
 
-    Texts may be of any length, and null counts as empty. Ids may be null or used twice; repeated rows get equal results.
+    Texts may be of any length, and null counts as empty. Ids may be null or used twice, and repeated rows get equal
+    results.
     """
     detections = _with_suppression(_detections(_gated(docs, rules), rules), rules)
     detection = "struct(start, end, rule, label, confidence, is_base, is_suppressed, words)"
@@ -48,7 +49,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 def gates(rules: Sequence[Rule]) -> list[list[str]]:
     """For each rule, the keywords that are asked for. Those that few rules share come first, then the long ones."""
     uses = Counter(keyword for rule in rules for keyword in rule.keywords)
-    return [sorted(rule.keywords, key=lambda word: (uses[word], -len(word), word))[:_KEYWORDS_PER_RULE] for rule in rules]
+    ranked = (sorted(rule.keywords, key=lambda word: (uses[word], -len(word), word)) for rule in rules)
+    return [keywords[:_KEYWORDS_PER_RULE] for keywords in ranked]
 
 
 def _gated(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -82,9 +84,10 @@ def _detections(gated: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         f" {double(rule.confidence)} AS confidence, {rule.is_base} AS is_base)"
         for rule in rules
     )
+    marked = f"regexp_replace(spaced, {patterns}[rule], '<$0>')"
     pieces = (
         gated.selectExpr(*DOCUMENT, "n_words", "spaced", "explode_outer(candidates) AS rule")
-        .selectExpr("*", f"posexplode_outer(split(regexp_replace(spaced, {patterns}[rule], '<$0>'), '<')) AS (no, piece)")
+        .selectExpr("*", f"posexplode_outer(split({marked}, '<')) AS (no, piece)")
         .select("*", *named(advance=_count_words("piece"), words="if(no > 0, substring_index(piece, '>', 1), NULL)"))
         .groupBy(*DOCUMENT, "n_words", "rule", "no", "advance", "words")
         .agg(*named(copies="count(*)"))

@@ -103,7 +103,8 @@ def _with_lcp(ranked: DataFrame) -> DataFrame:
     """Add ``lcp``, the turns shared with the conversation before. It is -1 for the first, where the root begins."""
     previous = ranked.select(*named(position="position + 1", previous="path"))
     agreeing = "array_position(zip_with(path, previous, (own, other) -> own <=> other), false) - 1"
-    return ranked.join(previous, "position", "left").select(*ranked.columns, *named(lcp=f"int(coalesce({agreeing}, -1))"))
+    lcp = named(lcp=f"int(coalesce({agreeing}, -1))")
+    return ranked.join(previous, "position", "left").select(*ranked.columns, *lcp)
 
 
 def _parts(ranked: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ class CoTraining:
     """In each of ``rounds``, each view labels for the other the unlabelled documents that it is surest of.
 
     It offers ``growth`` times as many as there are true labels, at most ``max_offered``, in the proportions of the
-    true classes, and only those to which it gives a probability of at least ``confidence``.
+    true classes, and only those to which it gives a probability of at least ``confidence``. Among documents with equal
+    margins, a hash of the id decides.
     """
 
     rounds: int = 2

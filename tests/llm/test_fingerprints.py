@@ -1,4 +1,8 @@
+import itertools
+import math
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from heliosweep.llm import fingerprints
@@ -16,6 +20,26 @@ def plain_difference(a: str, b: str) -> int:
     return min(8 * header.sum() + np.where(gaps == 3, 6, gaps).sum(), MAX_DIFFERENCE)
 
 
+def plain_digest(data: bytes) -> str:
+    """Byte by byte in whole numbers."""
+    counts, padded = [0] * BUCKETS, bytes(4) + data
+    for end, last in enumerate(data):
+        for shape, (first, second) in enumerate(itertools.combinations(padded[end : end + 4], 2)):
+            mixed = int.from_bytes([shape, first, second, last]) * 0x9E3779B1 % 2**32
+            counts[(mixed ^ mixed >> 15) * 0x85EBCA6B % 2**32 * BUCKETS >> 32] += 1
+    lower, median, upper = quartiles = [sorted(counts)[BUCKETS * quarter // 4 - 1] for quarter in (1, 2, 3)]
+    codes = [sum(count > quartile for quartile in quartiles) for count in counts]
+    bits = "".join(str(code >> shift & 1) for shift in (1, 0) for code in codes)
+    header = round(math.log(len(data) + 1, 1.1)), 16 * lower // max(upper, 1), 16 * median // max(upper, 1)
+    return bytes(header).hex() + int(bits, 2).to_bytes(BUCKETS // 4).hex()
+
+
+@pytest.mark.parametrize("words", [0, 1, 30, 900])
+def test_digests_equal_those_of_a_plain_loop(words):
+    data = prose(0, words, "abcdeé日").encode()
+    assert digest(data) == plain_digest(data)
+
+
 def test_buckets_are_coded_by_their_quartile_over_the_whole_text(monkeypatch):
     data = prose(0, 40_000).encode()
     counts, (_, quarters) = fingerprints.triplet_counts(data), parts(digest(data))

@@ -1,10 +1,19 @@
+import itertools
+import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from heliosweep.llm import queries
-from heliosweep.llm.language import fit_mixture, identify_languages, keep_known_languages, train_language_model
+from heliosweep.llm.language import (
+    fit_mixture,
+    identify_languages,
+    keep_known_languages,
+    select_mixture,
+    train_language_model,
+)
 from tests.llm.support import documents, in_order, prose, read
 
 ALPHABETS = {"aa": "aeiklmn", "bb": "aourstv", "cc": "αεικλμν"}
@@ -48,6 +57,39 @@ def test_expectation_maximisation_reaches_the_best_proportion():
     )
 
 
+def test_words_are_scored_as_by_plain_counts_of_ngrams(spark):
+    def ngrams(text: str) -> list[str]:
+        return [f"  {text} "[end - order : end] for end in range(3, len(text) + 4) for order in (1, 2, 3)]
+
+    samples, word = {"aa": "abba baab abab", "bb": "cab bac ccc ab"}, "abc"
+    model, expected = train_language_model(spark.createDataFrame(samples.items(), "lang string, text string")), []
+    for counts in (Counter(ngrams(text)) for text in samples.values()):
+        unseen = len(counts) / (len(counts) + counts.total())
+        chances = ((1 - unseen) * counts[gram] / counts.total() + unseen / 2**17 for gram in ngrams(word))
+        expected.append(sum(map(math.log, chances)) / 3)
+    [scores], _ = model._score_words(np.array([*map(ord, word), 0], np.uint32))
+    assert list(scores[:2]) == pytest.approx(expected, rel=1e-5)
+
+
+@pytest.mark.parametrize("shares", [(1, 0, 0, 0), (0.6, 0, 0.4, 0), (0.3, 0.3, 0.01, 0.39)])
+def test_the_selected_languages_are_the_best_of_all_sets(shares):
+    rng, weights = np.random.default_rng(0), np.ones(200)
+    likelihoods = np.eye(4)[rng.choice(4, 200, p=shares)] + rng.uniform(0.01, 0.05, (200, 4))
+
+    def penalised(columns: tuple[int, ...]) -> float:
+        reached = fit_mixture(likelihoods[:, columns], weights, np.full(len(columns), 1 / len(columns)))[1]
+        return reached - len(columns) * (10 + math.log(200) / 2)
+
+    best = max((some for size in range(1, 5) for some in itertools.combinations(range(4), size)), key=penalised)
+    assert tuple(np.flatnonzero(select_mixture(likelihoods, weights, penalty=10))) == best
+
+
+def test_tied_languages_go_by_name_and_empty_tables_stay_empty(spark):
+    twins = train_language_model(spark.createDataFrame([("zz", "same"), ("mm", "same")], "lang string, text string"))
+    assert twins.predict("same", penalty=10)[0] == "mm"
+    assert identify_languages(documents(spark, []), twins).collect() == []
+
+
 def test_odd_rows_and_unknown_writing(spark, model):
     known = prose(13, 50, ALPHABETS["cc"]).upper()
     docs = documents(

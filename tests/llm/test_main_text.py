@@ -103,7 +103,9 @@ def test_of_equally_dense_boxes_the_first_wins():
     assert main_text(page).split() == ["a" * 300] * 4
 
 
-@pytest.mark.parametrize("opening, closing", [("<h2>x", ""), ("<h2><b>x", ""), ("<span>x", "</i>"), ("<div>x", "<li></li>")])
+@pytest.mark.parametrize(
+    "opening, closing", [("<h2>x", ""), ("<h2><b>x", ""), ("<span>x", "</i>"), ("<div>x", "<li></li>")]
+)
 def test_broken_markup_takes_linear_time(opening, closing):
     def seconds(count: int) -> float:
         started = time.process_time()

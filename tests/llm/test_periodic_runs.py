@@ -36,7 +36,8 @@ def looping_texts() -> list[str]:
         texts.append(" ".join(words))
     while len(fibonacci[-1]) < 1_500:
         fibonacci.append(f"{fibonacci[-1]} {fibonacci[-2]}")
-    squares = [f"{prose(n, n % 9)} {prose(-n - 0.5, n)}\t{prose(-n - 0.5, n)}" for n in (5, 6, 7, 8, 31, 32, 33, 255, 256)]
+    periods = (5, 6, 7, 8, 31, 32, 33, 255, 256)
+    squares = [f"{prose(n, n % 9)} {prose(-n - 0.5, n)}\t{prose(-n - 0.5, n)}" for n in periods]
     return [*texts, fibonacci[-1], *squares, *(square.rpartition(" ")[0] for square in squares), "a " * 11, "a " * 12]
 
 
@@ -64,6 +65,7 @@ def test_runs_are_stitched_across_small_tiles(spark, as_if_huge, min_length):
 def test_long_texts_and_odd_rows(spark):
     chorus = prose(1, 2_600)
     texts = [f"{prose(2, 700)} {chorus} {chorus}\r\n{chorus[:3_000]} end", "ha " * 9_000, "é  \x0bü " * 8, *ODD_TEXTS]
-    rows = [*enumerate(texts + looping_texts()), (None, "x y " * 7), (None, "x y " * 7), (None, "z " * 13), (0, "w " * 20)]
+    rows = list(enumerate(texts + looping_texts()))
+    rows += [(None, "x y " * 7), (None, "x y " * 7), (None, "z " * 13), (0, "w " * 20)]
     assert_matches_brute_force(spark, rows)
     assert collapse_runs(documents(spark, [])).collect() == []

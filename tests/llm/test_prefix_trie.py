@@ -84,7 +84,8 @@ def test_odd_rows(spark):
     rows = [(1, None, None, "a"), (1, 0, "user", None), (2, 5, "", "a"), (2, 6, "user", ""), (None, 0, "user", "lost")]
     rows += [(3, 0, "user", long_text)] * 2 + [(4, 0, "user", long_text)]
     rows += [(conv_id, turn, "user", "again") for conv_id in (5, 6) for turn in range(500 + conv_id)]
-    expected = dict.fromkeys((1, 2), [("", "a"), ("user", "")]) | {3: [("user", long_text)] * 2, 4: [("user", long_text)]}
+    expected = dict.fromkeys((1, 2), [("", "a"), ("user", "")])
+    expected |= {3: [("user", long_text)] * 2, 4: [("user", long_text)]}
     expected |= {conv_id: [("user", "again")] * (500 + conv_id) for conv_id in (5, 6)}
     assert figures(build_trie(turn_table(spark, rows))) == brute_force(expected)
     assert figures(build_trie(turn_table(spark, []))) == []

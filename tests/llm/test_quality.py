@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 
 from heliosweep.llm import queries
-from heliosweep.llm.quality import CoTraining, fit_logistic, score_quality
+from heliosweep.llm.quality import CoTraining, confident_labels, fit_logistic, score_quality
 from tests.llm.support import ODD_TEXTS, documents, prose, read
 from tests.support import to_pandas
 
@@ -30,6 +30,17 @@ def test_a_view_learns_from_the_other_what_no_label_says(spark, as_if_huge):
     assert scores.dropna().eval("keep == (doc_id % 2 == 1)").all()
 
 
+def test_the_labels_offered_are_those_of_a_plain_sort_with_ties_by_key(spark):
+    rng = np.random.default_rng(0)
+    opinions = list(zip(rng.permutation(300).tolist(), rng.integers(-4, 5, 300).astype(float).tolist()))
+    expected = []
+    for label, sign, quota in ((0.0, -1, 50), (1.0, 1, 200)):
+        sure = [(-sign * margin, key) for key, margin in opinions if 1 / (1 + np.exp(-sign * margin)) >= 0.9]
+        expected += [(key, label) for _, key in sorted(sure)[:quota]]
+    found = confident_labels(spark.createDataFrame(opinions, "key long, margin double"), [50, 200], 0.9)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
 def test_calibration_recovers_the_true_log_odds():
     margins = np.linspace(-6, 6, 25)
     ones = 1e5 / (1 + np.exp(-(0.5 * margins - 1)))

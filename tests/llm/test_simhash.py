@@ -56,3 +56,4 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     groups = [(None, 7), (7, 7), (8, 7), (3, 3), (4, 3), (5, 5), (5, 5), (None, None)]
     assert in_order(simhash_components(docs).drop("fingerprint").collect()) == in_order(groups)
     assert in_order(drop_near_duplicates(docs).collect()) == in_order(documents(spark, rows[1::2]).collect())
+    assert simhash_components(documents(spark, [])).collect() == []
