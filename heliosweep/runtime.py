@@ -87,8 +87,15 @@ def settle_worker() -> None:
 
 def materialise(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where it outlives the loss of any executor."""
-    checkpoint_root(frame.sparkSession)
-    return frame.checkpoint()
+    spark = frame.sparkSession
+    checkpoint_root(spark)
+    saved = frame.checkpoint()
+    plan = saved._jdf.queryExecution().logical()
+    if int(plan.stats().sizeInBytes()) < 2**63:
+        return saved
+    # A checkpoint inherits its estimated size, which every join multiplies. In a loop, the number of its digits would
+    # grow exponentially until planning does nothing else, so an estimate that says nothing any more is left behind.
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False), spark)
 
 
 def discard(materialised: DataFrame) -> None:
