@@ -7,7 +7,7 @@ the difference-cover algorithm and compares adjacent prefixes. Text whose anchor
 leaves its partition, and the pieces of a crowded anchor are dealt out again by longer anchors.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import cache, partial
 
 import numpy as np
@@ -16,18 +16,22 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heliosweep.functions.sql import named
 from heliosweep.llm.scratch import Scratch, Table
 from heliosweep.llm.suffix_array import repeated_windows
-from heliosweep.llm.texts import attach_to_documents, document_key, map_rows, utf8
-from heliosweep.runtime import Limit, materialise
+from heliosweep.llm.texts import DOCUMENT, attach_to_documents, document_key, in_slices, map_rows, merge_spans, utf8
+from heliosweep.operators.joins import salted_join
+from heliosweep.operators.kernels import output_schema
+from heliosweep.runtime import Limit, materialise, ship_package
 
 # Bytes of text in a shard of the suffix array, and the most that one anchor may bring to it.
 SHARD_BYTES = Limit("spark.heliosweep.llm.shardBytes", 1 << 20)
 
 _WINDOWS_AT_ONCE = 1 << 15
 _HASH_BASE = 0x9E3779B97F4A7C15
-_DOCUMENT = ["doc_id", "text_hash"]
-_PIECES = "start array<int>, length array<int>, anchor array<long>, digest array<long>, hits array<int>"
+_PIECES_PER_SALT = 500
+_SOURCE = [*DOCUMENT, "origin"]
+_PIECE = "start int, length int, anchor long, digest long, hits long, copies long"
 
 
 def remove_repeats(
@@ -42,8 +46,8 @@ def remove_repeats(
     """
     texts = docs.select(*document_key(), F.lit(0).alias("origin"), utf8().alias("data"))
     with Scratch(docs.sparkSession, "suffix-dedup") as scratch:
-        spans = scratch.save(_maximal(_repeated_spans(texts, window, max(window // 3, 1), scratch)))
-        by_document = spans.frame.groupBy(*_DOCUMENT).agg(F.expr("sort_array(collect_list(struct(start, end))) spans"))
+        spans = scratch.save(merge_spans(_repeated_spans(texts, window, max(window // 3, 1), scratch), DOCUMENT))
+        by_document = spans.frame.groupBy(*DOCUMENT).agg(F.expr("sort_array(collect_list(struct(start, end))) spans"))
         joined, own_spans = attach_to_documents(docs, spans.lookup(materialise(by_document)), "spans")
     kind = "binary" if as_bytes else "string"
     schema = f"text {kind}, n_bytes long, n_removed long, spans array<struct<start int, end int>>"
@@ -52,39 +56,41 @@ def remove_repeats(
 
 def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int, scratch: Scratch) -> DataFrame:
     """Spans that cover the repeated windows of ``texts``, whose ``data`` begins at byte ``origin`` of a document."""
-    cut = partial(cut_into_pieces, window=window, anchor_bytes=anchor_bytes)
-    lists = map_rows(texts, [*_DOCUMENT, "origin"], [F.col("data"), F.col("origin")], cut, _PIECES)
-    zipped = "inline(arrays_zip(start, length, anchor, digest, hits))"
-    pieces = scratch.save(lists.selectExpr(*_DOCUMENT, "origin", zipped)).frame
-    shared = pieces.groupBy("anchor").agg(F.sum("hits").alias("hits")).where("hits > 1").drop("hits")
-    suspects = scratch.save(_with_anchors(pieces, shared, scratch)).frame
+    ship_package(texts.sparkSession)
+    cut, schema = partial(_cut_texts, window=window, anchor_bytes=anchor_bytes), output_schema(texts, _SOURCE, _PIECE)
+    written = scratch.save(texts.select(*_SOURCE, "data").mapInArrow(cut, schema)).frame
+    pieces = written.where("copies > 0")
+    shared = pieces.groupBy("anchor").agg(*named(hits="sum(hits)", count="count(*)")).where("hits > 1")
+    suspects = scratch.save(_with_keys(pieces, scratch.save(shared).frame, ["anchor"])).frame
 
     # Equal pieces are repeats of each other from end to end, and one of them stands for all in the suffix array.
-    example = F.min(F.struct(*_DOCUMENT, "origin", "start", "length")).alias("example")
-    distinct = scratch.save(suspects.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), example))
-    copied = suspects.join(distinct.frame.where("copies > 1"), ["anchor", "digest"], "left_semi")
-    undecided = distinct.frame.where("copies = 1").select("anchor").distinct()
-    wanted = scratch.save(_with_anchors(distinct.frame, undecided, scratch).select("anchor", "example.*"))
+    figures = named(count="count(*)", copies="sum(copies)", example=f"min(struct({', '.join(_SOURCE)}, start, length))")
+    distinct = scratch.save(suspects.groupBy("anchor", "digest").agg(*figures)).frame
+    copied = _with_keys(suspects.where("copies = 1"), distinct.where("count > 1"), ["anchor", "digest"])
+    undecided = distinct.groupBy("anchor").agg(*named(count="count(*)", fewest="min(copies)")).where("fewest = 1")
+    wanted = scratch.save(_with_keys(distinct.select("anchor", "example.*"), scratch.save(undecided).frame, ["anchor"]))
     fetched = scratch.save(_fetch(texts, wanted), bytes=F.sum("length"))
-    spans = copied.selectExpr(*_DOCUMENT, "start", "start + length AS end")
-    return spans.union(_sort_suffixes(fetched, window, anchor_bytes, scratch)) if fetched.rows else spans
+    spans = written.where("copies = 0").unionByName(copied).selectExpr(*DOCUMENT, "start", "start + length AS end")
+    if not fetched.rows:
+        return spans
+    return spans.union(scratch.save(_sort_suffixes(fetched, window, anchor_bytes, scratch)).frame)
 
 
-def _with_anchors(pieces: DataFrame, anchors: DataFrame, scratch: Scratch) -> DataFrame:
-    """The pieces of these anchors. They are written first: Spark splits a hot key only in a join of plain shuffles."""
-    return pieces.join(scratch.save(anchors).frame.hint("merge"), "anchor", "left_semi")
+def _with_keys(pieces: DataFrame, counted: DataFrame, keys: list[str]) -> DataFrame:
+    """The pieces whose keys are in a table that also has their ``count``, by which the frequent ones are salted."""
+    return salted_join(pieces, counted.select(*keys), keys, "left_semi", "doc_id, start", counted, _PIECES_PER_SALT)
 
 
 def _fetch(texts: DataFrame, wanted: Table) -> DataFrame:
     """The wanted pieces with their bytes."""
-    source = F.struct(*_DOCUMENT, "origin").alias("source")
+    source = F.struct(*DOCUMENT, "origin").alias("source")
     orders = wanted.frame.groupBy(source).agg(F.expr("collect_list(struct(anchor, start, length)) AS pieces"))
     return (
         texts.select(source, "data")
         .join(wanted.lookup(orders), "source")
         .selectExpr("source.*", "data", "inline(pieces)")
         .selectExpr(
-            *_DOCUMENT, "start AS origin", "substring(data, start - origin + 1, length) data", "anchor", "length"
+            *DOCUMENT, "start AS origin", "substring(data, start - origin + 1, length) data", "anchor", "length"
         )
     )
 
@@ -94,7 +100,7 @@ def _sort_suffixes(fetched: Table, window: int, anchor_bytes: int, scratch: Scra
     pieces, limit = fetched.frame, SHARD_BYTES.of(fetched.frame)
     sizes = pieces.groupBy("anchor").agg(F.sum("length").alias("bytes"))
     crowded = scratch.save(sizes.where(f"bytes > {limit} AND {anchor_bytes} < {window}").select("anchor"))
-    schema = pieces.selectExpr(*_DOCUMENT, "origin AS start", "origin AS end").schema
+    schema = pieces.selectExpr(*DOCUMENT, "origin AS start", "origin AS end").schema
     spans = (
         pieces.join(crowded.lookup(), "anchor", "left_anti")
         .withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(fetched.measured["bytes"] // limit + 1)))
@@ -116,23 +122,10 @@ def _repeats_in_shard(shard: pa.Table, window: int) -> pa.Table:
     first, stop = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
     piece = np.searchsorted(ends, first, side="right")
     shift = (shard["origin"].to_numpy() - (ends - lengths))[piece]
-    owners = {name: shard[name].take(piece) for name in _DOCUMENT}
+    owners = {name: shard[name].take(piece) for name in DOCUMENT}
     return pa.table(owners | {"start": np.int32(first + shift), "end": np.int32(stop - 1 + window + shift)})
 
 
-def _maximal(spans: DataFrame) -> DataFrame:
-    """Merge the spans of a document that overlap or touch. A document has at most one span per byte here."""
-    earlier = "PARTITION BY doc_id, text_hash ORDER BY start ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    return (
-        spans.groupBy(*_DOCUMENT, "start")
-        .agg(F.max("end").alias("end"))
-        .withColumn("opens", F.expr(f"coalesce(start > max(end) OVER ({earlier} 1 PRECEDING), true)"))
-        .withColumn("run", F.expr(f"count_if(opens) OVER ({earlier} CURRENT ROW)"))
-        .groupBy(*_DOCUMENT, "run")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    )
-
-
 def _cut_out(data: bytes, spans: list[dict] | None, as_bytes: bool) -> tuple:
     spans = spans or []
     edges = [0, *(edge for span in spans for edge in (span["start"], span["end"])), len(data)]
@@ -141,28 +134,51 @@ def _cut_out(data: bytes, spans: list[dict] | None, as_bytes: bool) -> tuple:
     return text, len(data), len(data) - sum(map(len, kept)), spans
 
 
-def cut_into_pieces(data: bytes, origin: int, window: int, anchor_bytes: int) -> tuple[list[int], ...]:
-    """Start, length, anchor, content hash and ``hits`` of each run of windows with the same anchor.
+def _cut_texts(batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The distinct pieces of each slice of texts, with the number of their ``copies`` in it.
+
+    Pieces that have a copy there, byte for byte, are settled at once. They leave as runs with 0 ``copies``, so a common
+    passage costs a row per occurrence, and its pieces are shuffled only once per slice.
+    """
+    for texts in in_slices(batches):
+        numbers, found = {}, []
+        for row, data in enumerate(texts["data"].to_pylist()):
+            for start, stop, anchor, hits in cut_into_pieces(data, window, anchor_bytes):
+                found.append((row, start, stop, anchor, hits, numbers.setdefault(data[start:stop], len(numbers))))
+        row, start, stop, anchor, hits, number = np.array(found, np.int64).reshape(-1, 6).T
+        first, copies = np.unique(number, return_index=True)[1], np.bincount(number)
+        digests = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64).view(np.int64)
+
+        settled = np.flatnonzero(copies[number] > 1)
+        is_apart = (np.diff(row[settled]) > 0) | (start[settled[1:]] > stop[settled[:-1]])
+        heads = np.concatenate([first, settled[:1], settled[1:][is_apart]])
+        tails = np.concatenate([first, settled[:-1][is_apart], settled[-1:]])
+        sources = texts.select(_SOURCE).take(row[heads])
+        places = {"start": sources["origin"].to_numpy() + start[heads], "length": stop[tails] - start[heads]}
+        figures = {"anchor": anchor[first], "digest": digests, "hits": hits[first] * copies, "copies": copies}
+        yield pa.record_batch(
+            dict(zip(_SOURCE, sources.columns))
+            | {name: np.int32(values) for name, values in places.items()}
+            | {name: np.pad(values, (0, len(heads) - len(first))) for name, values in figures.items()}
+        )
+
+
+def cut_into_pieces(data: bytes, window: int, anchor_bytes: int) -> Iterator[tuple[int, int, int, int]]:
+    """Start, stop, anchor and ``hits`` of each run of windows with the same anchor.
 
     ``hits`` counts the places at which the run finds its anchor. Two equal windows find it at different places, so
     an anchor with one hit in the whole corpus belongs to no repeat.
     """
-    starts, lengths, anchors, digests, hits = [], [], [], [], []
     for offset in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
-        chunk = data[offset : offset + _WINDOWS_AT_ONCE + window - 1]
-        hashes = _rolling_hashes(chunk, anchor_bytes)
+        hashes = _rolling_hashes(data[offset : offset + _WINDOWS_AT_ONCE + window - 1], anchor_bytes)
         lowest = _sliding_minimum(hashes, window - anchor_bytes + 1)
         changes = lowest[1:] != lowest[:-1]
         edges = np.flatnonzero(np.concatenate([[True], changes, [True]]))
         # If the anchor leaves the window and yet stays the minimum, it occurs again.
         found_anew = np.concatenate([[True], changes | (hashes[: len(changes)] == lowest[:-1])])
-        for first, stop in zip(edges[:-1].tolist(), (edges[1:] + window - 1).tolist()):
-            starts.append(origin + offset + first)
-            lengths.append(stop - first)
-            digests.append(xxhash.xxh3_64_intdigest(chunk[first:stop]) - (1 << 63))
-        anchors += lowest[edges[:-1]].tolist()
-        hits += np.add.reduceat(found_anew, edges[:-1]).tolist()
-    return starts, lengths, anchors, digests, hits
+        starts, stops = offset + edges[:-1], offset + edges[1:] + window - 1
+        hits = np.add.reduceat(found_anew, edges[:-1])
+        yield from zip(*map(np.ndarray.tolist, (starts, stops, lowest[edges[:-1]], hits)))
 
 
 def _rolling_hashes(chunk: bytes, length: int) -> np.ndarray:

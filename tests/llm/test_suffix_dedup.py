@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from heliosweep.llm import queries
+from heliosweep.llm import queries, suffix_dedup
 from heliosweep.llm.suffix_array import suffix_array
 from heliosweep.llm.suffix_dedup import remove_repeats
 from tests.llm.support import ODD_TEXTS, documents, edited, in_order, prose, read
@@ -58,3 +58,12 @@ def test_characters_that_a_span_cuts_into_are_dropped(spark):
     passage = prose(0, 60)
     found = remove_repeats(documents(spark, [(1, f"1{passage}é!"), (2, f"2{passage}è?")])).collect()
     assert sorted((row.text, row.n_removed) for row in found) == [("1!", len(passage) + 1), ("2?", len(passage) + 1)]
+
+
+def test_one_very_common_passage_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "_PIECES_PER_SALT", 3)
+    passage = prose(0, 80)
+    texts = [f"{prose(n, 20)} {passage * (n % 3 == 0)} {prose(-n - 0.5, 40)}" for n in range(1, 300)] + [passage] * 2
+    found = remove_repeats(documents(spark, list(enumerate(texts))), as_bytes=True).orderBy("doc_id").collect()
+    assert [(bytes(row.text), list(map(tuple, row.spans))) for row in found] == brute_force(texts, 200)
+    assert remove_repeats(documents(spark, [])).collect() == []
