@@ -19,28 +19,43 @@ from heliosweep.sources.tables import read_as_stored
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, have no letter, or are in none of the languages that the corpus labels."""
+    """Drop the documents that are null, have no letter, or are in none of the languages that the corpus labels.
+
+    Every row is judged alone, so repeated rows and ids all stay or all go with their text.
+    """
     docs = spread(docs)
     return keep_known_languages(docs, train_language_model(docs.where(~held_out())))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of all equal or similar lines. Documents that are left null or blank go."""
+    """Keep the first of all equal or similar lines. Documents that are left null or blank go.
+
+    Rows equal in id and text count as one document, and each of them keeps its lines.
+    """
     return rewrite_texts(docs, dedup_lines)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of documents with close SimHashes: that with the smallest id."""
+    """Keep one row of each group of documents with close SimHashes: that with the smallest id.
+
+    Of repeated rows one stays, also where ids tie. Null and empty texts have the same SimHash and form one group.
+    """
     return drop_near_duplicates(spread(docs), shingle=4, max_distance=4)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out all passages of 200 bytes or more that still occur twice. Documents that are left blank go."""
+    """Cut out all passages of 200 bytes or more that still occur twice. Documents that are left blank go.
+
+    A null text is blank, and a repeated row repeats its passages.
+    """
     return rewrite_texts(spread(docs), remove_repeats)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of a document, with its token ids and its place in a sequence of 2048 tokens."""
+    """A row per piece of a document, with its token ids and its place in a sequence of 2048 tokens.
+
+    A null text is just the end token, and a repeated row is packed again.
+    """
     return with_checksums(pack_for_training(spread(docs)))
 
 

@@ -23,14 +23,15 @@ def test_each_stage_takes_out_what_it_is_for_and_leaves_clean_documents_alone(sp
         {7: ...},
         {8: f"{prose(7, 90)}()", 9: f"{prose(8, 90)}[]"},
     ]
-    docs = corpus(spark, texts.items())
+    docs, n_repeats = corpus(spark, [*texts.items(), (10, texts[10])]), {"language_id": 1, "line_dedup": 1}
     columns = docs.dtypes
     for (name, stage), change in zip(corpus_pipeline.STAGES, changes):
         stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
         texts = {doc_id: text for doc_id, text in (texts | change).items() if text is not ...}
         rows = docs.collect()
-        assert docs.dtypes == columns and len(rows) == len(texts) and {row.doc_id: row.text for row in rows} == texts
+        assert docs.dtypes == columns and {row.doc_id: row.text for row in rows} == texts
+        assert len(rows) == len(texts) + n_repeats.get(name, 0)
         assert all(row.n_chars == len(row.text) and {row[name] for name in CLASHING} == {"further"} for row in rows)
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()
     sizes = {piece.doc_id: piece.doc_tokens for piece in pieces}
