@@ -5,20 +5,24 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heliosweep.functions.sql import named
 from heliosweep.llm.components import find, union_find
 from heliosweep.llm.scratch import Scratch, Table
+from heliosweep.operators.joins import salted_join
 from heliosweep.runtime import Limit
 
 # Members of one bucket that are compared in one place; larger buckets are cut into tiles.
 TILE_MEMBERS = Limit("spark.heliosweep.llm.tileMembers", 512)
 
+# A bucket is crowded if its members outside the largest component fill more than this fraction of a tile.
+_CROWDED = 1 / 8
 _PARITY = [f"parity{word}" for word in range(4)]
 
 
 def shared_entries(entries: DataFrame, scratch: Scratch) -> Table:
     """The distinct ``(bucket, node)`` rows that are not alone in their bucket."""
     shared = scratch.save(entries.groupBy("bucket").count().where("count > 1").select("bucket"))
-    return scratch.save(entries.join(shared.lookup(), "bucket", "left_semi"))
+    return scratch.save(shared.attach(entries, "bucket", "left_semi", "node"))
 
 
 def link_buckets(
@@ -35,20 +39,45 @@ def link_buckets(
     weighted = members.frame.join(items.lookup(items.frame.select("node", "copies")), "node")
     most_copied = weighted.groupBy("bucket").agg(F.expr("max(struct(copies, node)).node AS pivot"))
     pivots = scratch.save(members.compact(most_copied))
-    followers = members.frame.join(pivots.lookup(), "bucket").where("node != pivot")
+    followers = pivots.attach(members.frame, "bucket", "inner", "node").where("node != pivot")
     pivot_items = items.frame.selectExpr("node AS pivot", "item AS pivot_item")
-    pairs = followers.select("node", "pivot").distinct().join(pivot_items, "pivot").join(items.frame, "node")
+    wanted = scratch.save(members.compact(followers.select("node", "pivot").distinct())).frame
+    pairs = salted_join(wanted, pivot_items, ["pivot"], "inner", "node").join(items.frame, "node")
     spokes = scratch.save(compare(pairs)).frame
     near_pivot = _similar(F.col("size") + F.col("pivot_size"), F.size("changes"), threshold)
     roots = union_find(members.compact(spokes.where(near_pivot)).selectExpr("node AS a", "pivot AS b"), scratch)
 
     rooted = find(followers.withColumn("root", F.col("node")), "root", roots)
-    divided = scratch.save(members.compact(_divided_buckets(rooted)))
+    divided = scratch.save(members.compact(_divided_buckets(rooted)), any_crowded=F.bool_or("is_crowded"))
     if not divided.rows:
         return roots
-    unsettled = rooted.join(divided.lookup(), "bucket").join(_parities(spokes), ["node", "pivot"])
-    unsettled = scratch.save(members.compact(unsettled)).frame.join(spokes, ["node", "pivot"])
-    return union_find(_links_between_components(unsettled, threshold), scratch, roots)
+    unsettled = divided.attach(rooted, "bucket", "inner", "node").join(_parities(spokes), ["node", "pivot"])
+    unsettled = scratch.save(members.compact(unsettled)).frame
+    if divided.measured["any_crowded"]:
+        unsettled = _with_loners(unsettled, spokes, threshold, scratch)
+    else:
+        unsettled = unsettled.select("*", *named(is_loner="false", lone_tiles="0L"))
+    return union_find(_links_between_components(unsettled.join(spokes, ["node", "pivot"]), threshold), scratch, roots)
+
+
+def _with_loners(members: DataFrame, spokes: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """Mark the members of crowded buckets that differ too much from all the others there to link with each other.
+
+    A change that no other member of the same pivot has is in its difference with each of them. A *loner* uses up more
+    than its own half of the allowed difference that way, so two loners never link. That is what lines from one template
+    are, which share buckets without being similar enough. Loners get ``lone_tiles`` apart from the others' ``tiles``.
+    """
+    spoke = ["node", "pivot"]
+    changes = spokes.join(members.where("is_crowded"), spoke, "left_semi").selectExpr("*", "explode(changes) AS change")
+    owners = changes.groupBy("pivot", "change").agg(*named(n_owners="count(*)", node="max(node)", size="max(size)"))
+    private = owners.where("n_owners = 1").groupBy(*spoke, "size").count()
+    loners = scratch.save(private.where(~_similar(F.col("size"), F.col("count"), threshold)).select(*spoke))
+    marks = loners.lookup(loners.frame.select("*", *named(is_marked="true")))
+    marked = members.join(marks, spoke, "left").select("*", *named(is_loner="is_crowded AND is_marked IS TRUE"))
+    sizes = {"tiles": "NOT is_loner", "lone_tiles": "is_loner"}
+    counts = {name: f"ceil(count_if({kind}) / {TILE_MEMBERS.of(members)})" for name, kind in sizes.items()}
+    by_bucket = scratch.save(marked.groupBy("bucket").agg(*named(counts)))
+    return by_bucket.attach(marked.drop("tiles"), "bucket", "inner", "node")
 
 
 def _parities(spokes: DataFrame) -> DataFrame:
@@ -67,19 +96,21 @@ def _divided_buckets(rooted: DataFrame) -> DataFrame:
     """The buckets with several components, each with its largest component and its number of tiles."""
     tiles = F.expr(f"ceil(sum(count) / {TILE_MEMBERS.of(rooted)}) AS tiles")
     largest = F.expr("max(struct(count, root)).root AS largest")
-    parts = rooted.groupBy("bucket", "root").count()
-    return parts.groupBy("bucket").agg(tiles, largest, F.count("*").alias("parts")).where("parts > 1").drop("parts")
+    crowded = F.expr(f"sum(count) - max(count) > {TILE_MEMBERS.of(rooted) * _CROWDED} AS is_crowded")
+    parts = rooted.groupBy("bucket", "root").count().groupBy("bucket")
+    return parts.agg(tiles, largest, crowded, F.count("*").alias("parts")).where("parts > 1").drop("parts")
 
 
 def _links_between_components(members: DataFrame, threshold: float) -> DataFrame:
-    """Each member outside its bucket's largest component visits all tiles; the test is the condition of the join.
+    """Each member outside its bucket's largest component visits all tiles that may hold a partner for it.
 
     Two sets differ in at least as many elements as their parities do in bits, which rules most pairs out at once.
     """
     host, guest = ([f"{name} AS {side}_{name}" for name in ("size", "changes", *_PARITY)] for side in ("host", "guest"))
-    homes = members.selectExpr("bucket", "pmod(hash(node), tiles) AS tile", "root AS b", *host)
-    visitors = members.where("root != largest").selectExpr(
-        "bucket", "explode(sequence(0L, tiles - 1)) AS tile", "largest", "root AS a", *guest
+    home = "if(is_loner, tiles + pmod(hash(node), lone_tiles), pmod(hash(node), tiles)) AS tile"
+    homes, n_visits = members.selectExpr("bucket", home, "root AS b", *host), "tiles + if(is_loner, 0, lone_tiles)"
+    visitors = members.where(f"root != largest AND {n_visits} > 0").selectExpr(
+        "bucket", f"explode(sequence(0L, {n_visits} - 1)) AS tile", "largest", "root AS a", *guest
     )
     at_least = " + ".join(f"bit_count(guest_{word} ^ host_{word})" for word in _PARITY)
     exactly = "2 * size(array_union(guest_changes, host_changes)) - size(guest_changes) - size(host_changes)"

@@ -14,6 +14,7 @@ from heliosweep.runtime import materialise
 
 # A task has some hundred thousand buckets, which then fit the quicker of the two hash maps of an aggregation.
 _LARGE_FAST_MAP = ("spark.sql.codegen.aggregate.fastHashMap.capacityBit", "20")
+_PLACE = "doc_id, position"
 
 
 def dedup_lines(docs: DataFrame, minhash: MinHash = MinHash(), keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -22,8 +23,7 @@ def dedup_lines(docs: DataFrame, minhash: MinHash = MinHash(), keep: Sequence[st
     Returns a row per input row with the remaining ``text`` and the number of lines ``n_removed``. Lines end at line
     feeds, may be of any length, and are known by a 64-bit hash without their surrounding spaces; blank ones always
     stay. A null text stays null. A null id comes first, different texts under one id are ordered by their hash, and
-    rows equal in id and text are one document, whose result each of them gets. With the default ``minhash``, no
-    Python runs on the executors.
+    rows equal in id and text are one document, whose result each of them gets. No Python runs on the executors.
     """
     lines = (
         docs.select(*document_key(), "text")
@@ -48,7 +48,7 @@ def _group_lines(lines: DataFrame, minhash: MinHash, scratch: Scratch) -> DataFr
     with session_option(lines.sparkSession, *_LARGE_FAST_MAP):
         members = shared_entries(minhash.buckets(scratch.save(minhash.sign(lines)).frame), scratch)
     suspects = scratch.save(members.compact(members.frame.selectExpr("node", "true AS is_suspect").distinct()))
-    marked = lines.join(suspects.lookup(), "node", "left")
+    marked = suspects.attach(lines, "node", "left", _PLACE)
     places = scratch.save(marked.withColumn("line", F.expr("if(is_suspect, line, NULL)")).drop("is_suspect")).frame
     texts = places.where("line IS NOT NULL").groupBy("node").agg(F.expr("count(*) copies"), F.expr("first(line) item"))
     roots = link_buckets(members, scratch.save(members.compact(texts)), minhash.compare, minhash.threshold, scratch)
@@ -57,9 +57,10 @@ def _group_lines(lines: DataFrame, minhash: MinHash, scratch: Scratch) -> DataFr
 
 def _all_but_first(places: DataFrame, scratch: Scratch) -> DataFrame:
     repeated = scratch.save(places.groupBy("node").count().where("count > 1").select("node"))
-    rivals, place = places.join(repeated.lookup(), "node", "left_semi"), F.struct("doc_id", "text_hash", "position")
+    rivals, place = repeated.attach(places, "node", "left_semi", _PLACE), F.struct("doc_id", "text_hash", "position")
     firsts = rivals.groupBy("node").agg(F.min(place).alias("first"))
-    return rivals.join(repeated.lookup(firsts), "node").where(place != F.col("first")).drop("node", "first")
+    with_first = repeated.attach(rivals, "node", "inner", _PLACE, firsts)
+    return with_first.where(place != F.col("first")).drop("node", "first")
 
 
 def _without(lines: Column, positions: Column) -> Column:

@@ -1,12 +1,14 @@
 """MinHash signatures and exact differences of lines as sets of character shingles, in Spark SQL functions alone."""
 
+import itertools
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The hash of a shingle in one throw: the upper half picks the slot, and the lower half is the rank in it.
-_THROWN = "if(throw = 0, h, xxhash64(h ^ throw))"
+from heliosweep.functions.sql import array, named
+
+_BIDS_PER_ROW = 4
 
 
 @dataclass(frozen=True)
@@ -15,9 +17,9 @@ class MinHash:
 
     Lines are sets of ``shingle`` consecutive characters (UTF-16 units); a shorter line is its own only shingle. A pair
     of Jaccard similarity s shares a bucket with probability ``1 - (1 - s ** rows) ** bands``: by default 99.6 % at the
-    threshold and 99.97 % at 0.85. Signatures come from one-permutation hashing with repeated throws (Dahlgaard, Knudsen
-    and Thorup, 2017): in each throw a shingle competes for one slot, not for all, and earlier throws win. Throws go on
-    until every slot is filled, so a signature depends on the set of shingles alone, however often they repeat.
+    threshold and 99.97 % at 0.85. Signatures come from one-permutation hashing with optimal densification
+    (Shrivastava, 2017): a shingle competes for one slot, not for all, and an empty slot borrows from the first filled
+    one in an order of its own. A signature thus depends on the set of shingles alone, however often they repeat.
     """
 
     shingle: int = 7
@@ -28,17 +30,31 @@ class MinHash:
     def sign(self, lines: DataFrame) -> DataFrame:
         """A row for each distinct ``(node, line)``, with the ``node`` and a column for each band's bucket.
 
-        The minima are taken before the shuffle, so no text moves, and a task sends one row for all copies of a line.
+        Shingles go from the line to the minima within one generated loop, so no text moves, and a task sends one row
+        for all copies of a line. A shingle's *bid* has its slot in the upper half and its rank there in the lower.
+        Asking every slot whether it is concerned costs more than hashing, so that is done for several bids at once.
         """
-        thrown = (
-            lines.selectExpr("node", f"array_distinct({self._hashes('line')}) AS shingles")
-            .selectExpr("*", f"{self._throws} AS throws")
-            .selectExpr("node", "throws", "explode_outer(shingles) AS h")
-            .selectExpr("node", "h", "explode_outer(throws) AS throw")
-            .selectExpr("node", "throw", f"{_THROWN} AS h")
-            .selectExpr("node", f"{self._slot('h')} AS slot", f"throw << 32 | h & {2**32 - 1} AS rank")
+        starts = {f"bid{n}": f"least(start + {2 * n}, {self._last_start})" for n in range(_BIDS_PER_ROW)}
+        bids = {bid: f"shiftrightunsigned({self._hash(start)}, 32) * {self._slots}" for bid, start in starts.items()}
+        concerned = " | ".join(f"shiftleft(1L, int({bid} >> 32))" for bid in bids)
+
+        def minimum(slot: int) -> str:
+            ranks = ", ".join(f"{bid} ^ {slot << 32}L" for bid in bids)
+            lowest = f"min(least({ranks})) FILTER (WHERE shiftleft(concerned, {63 - slot % 64}) < 0)"
+            return f"if({lowest} < {2**32}, {lowest}, NULL)"
+
+        by_band = itertools.batched((f"get(filled, {number})" for number in range(self._slots)), self.rows)
+        bands = {f"band{band}": f"xxhash64({', '.join(rows)}, {band})" for band, rows in enumerate(by_band)}
+        return (
+            lines.select("node", *named(units=_units("line")))
+            .selectExpr("*", f"explode_outer(sequence(1, {self._last_start}, {2 * _BIDS_PER_ROW})) AS start")
+            .select("node", *named(bids))
+            .select("*", *named(concerned=concerned))
+            .groupBy("node")
+            .agg(*named(minima=array(map(minimum, range(self._slots)))))
+            .select("node", *named(filled=self._filled))
+            .select("node", *named(bands))
         )
-        return thrown.groupBy("node").agg(*map(self._bucket, range(self.bands)))
 
     def buckets(self, signatures: DataFrame) -> DataFrame:
         """``(bucket, node)`` for each band of the rows of `sign`."""
@@ -57,34 +73,29 @@ class MinHash:
             .selectExpr("node", "pivot", size, "pivot_size", "concat(gained, lost) AS changes")
         )
 
-    def _bucket(self, band: int) -> Column:
-        minima = ", ".join(f"min(rank) FILTER (WHERE slot = {band * self.rows + row})" for row in range(self.rows))
-        return F.expr(f"xxhash64({minima}, {band}) AS band{band}")
-
     def _hashes(self, line: str) -> str:
         """Bound to a lambda variable, a line is not copied out of its row again for every shingle."""
-        starts = f"sequence(1, greatest(length(units) - {2 * self.shingle - 1}, 1), 2)"
-        hashes = f"transform({starts}, start -> xxhash64(substring(units, start, {2 * self.shingle})))"
+        hashes = f"transform(sequence(1, {self._last_start}, 2), start -> {self._hash('start')})"
         return f"transform(array({_units(line)}), units -> {hashes})[0]"
 
-    def _slot(self, thrown: str) -> str:
-        """After as many random throws as there are slots, one is aimed at each slot, so that none can stay empty."""
-        random = f"shiftright(shiftrightunsigned({thrown}, 32) * {self._slots}, 32)"
-        return f"if(throw < {self._slots}, {random}, throw - {self._slots})"
+    def _hash(self, start: str) -> str:
+        return f"xxhash64(substring(units, {start}, {2 * self.shingle}))"
+
+    @property
+    def _last_start(self) -> str:
+        return f"greatest(length(units) - {2 * self.shingle - 1}, 1)"
 
     @property
     def _slots(self) -> int:
         return self.bands * self.rows
 
     @property
-    def _throws(self) -> str:
-        """The throws that ``shingles`` need to fill every slot. Later ones could not change the signature."""
-        still_empty = f"array_except(state.empty, transform(shingles, h -> {self._slot(_THROWN)}))"
-        return f"""aggregate(
-            sequence(0L, {2 * self._slots - 1}L),
-            struct(sequence(0L, {self._slots - 1}L) AS empty, 0L AS latest),
-            (state, throw) -> if(size(state.empty) = 0, state, struct({still_empty} AS empty, throw AS latest)),
-            state -> sequence(0L, state.latest))"""
+    def _filled(self) -> str:
+        """The ``minima`` without gaps. Each slot probes with its own stride, which modulo a prime reaches them all."""
+        prime = next(n for n in itertools.count(self._slots + 1) if all(n % factor for factor in range(2, n)))
+        strides = array(f"struct({n} AS slot, pmod(hash({n}), {prime - 1}) + 1 AS stride)" for n in range(self._slots))
+        probes = ", ".join(f"get(minima, (walk.slot + {step} * walk.stride) % {prime})" for step in range(1, prime))
+        return f"zip_with(minima, {strides}, (own, walk) -> coalesce(own, {probes}))"
 
 
 def _units(line: str) -> str:

@@ -9,6 +9,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heliosweep.operators.joins import salted_join
 from heliosweep.runtime import Limit, scratch_folder
 from heliosweep.sources.filesystem import literal_path
 
@@ -36,6 +37,12 @@ class Table:
         frame = self.frame if derived is None else derived
         return F.broadcast(frame) if self.rows <= BROADCAST_KEYS.of(frame) else frame
 
+    def attach(self, rows: DataFrame, key: str, how: str, row_id: str, derived: DataFrame | None = None) -> DataFrame:
+        """Join `lookup` to rows that may crowd under one key, which is salted by ``row_id`` unless it is broadcast."""
+        if self.rows <= BROADCAST_KEYS.of(rows):
+            return rows.join(self.lookup(derived), key, how)
+        return salted_join(rows, self.lookup(derived), [key], how, row_id)
+
     def compact(self, derived: DataFrame | None = None) -> DataFrame:
         """This table, or a frame that takes light work on its rows, in no more tasks than those rows are worth."""
         return (self.frame if derived is None else derived).coalesce(self.rows // _ROWS_PER_TASK + 1)

@@ -1,16 +1,14 @@
 import string
 from fractions import Fraction
 
-import pytest
-
+from heliosweep.llm import buckets, queries
 from heliosweep.llm.buckets import link_buckets, shared_entries
 from heliosweep.llm.line_dedup import dedup_lines
 from heliosweep.llm.minhash import MinHash
-from heliosweep.llm.minhash_numpy import NumpyMinHash
 from heliosweep.llm.scratch import Scratch
 from tests.llm.support import ODD_TEXTS, documents, edited, first_of_component, in_order, prose
 
-BOTH_FORMS = pytest.mark.parametrize("minhash", [MinHash(), NumpyMinHash()], ids=["sql", "numpy"])
+MINHASH = MinHash()
 
 
 def shingles(line: str) -> set[bytes]:
@@ -31,14 +29,13 @@ def brute_force(texts: list[str | None]) -> list[tuple]:
     return [(n, text and "\n".join(kept[n]), len(split[n]) - len(kept[n])) for n, text in enumerate(texts)]
 
 
-@BOTH_FORMS
-def test_one_line_of_each_component_stays(spark, generated_code, minhash):
+def test_one_line_of_each_component_stays(spark, generated_code):
     banner, long_line, drifting = prose(1, 30), prose(2, 20_000), [prose(3, 40)]
     for step in range(8):
         drifting.append(edited(drifting[-1], step))
     texts = [f"{prose(10 + i, 12)}\n\n{edited(banner, i, i % 4)}\n  ok " for i in range(40)]
     texts += ["\n".join(drifting[::2]), "\n".join(drifting[1::2]), long_line, edited(long_line, 0, 300), *ODD_TEXTS * 2]
-    found = dedup_lines(documents(spark, enumerate(texts)), minhash)
+    found = dedup_lines(documents(spark, enumerate(texts)))
     assert in_order(found.collect()) == in_order(brute_force(texts))
 
 
@@ -56,10 +53,46 @@ def test_a_bucket_gives_the_components_of_all_its_pairs(spark, as_if_huge):
     items = spark.createDataFrame([(n, 1, line) for n, line in enumerate(lines)], "node long, copies long, item string")
     with Scratch(spark, "test") as scratch:
         members = scratch.save(items.selectExpr("0L AS bucket", "node"))
-        roots = dict(link_buckets(members, scratch.save(items), MinHash().compare, 0.8, scratch).frame.collect())
+        roots = dict(link_buckets(members, scratch.save(items), MINHASH.compare, 0.8, scratch).frame.collect())
     assert [roots.get(node, node) for node in range(len(sets))] == first_of_component(sets, similar)
 
 
+def test_lines_from_one_template_are_not_compared_with_each_other(spark, monkeypatch):
+    template = prose(0, 30)[:100]
+    lines = [template + prose(n + 1, 9)[:20] for n in range(300)]
+    lines += [lines[7][:-3], lines[9] + "!", lines[9] + "!?"]
+    items = spark.createDataFrame([(n, int(n == 0), line) for n, line in enumerate(lines)], ["node", "copies", "item"])
+    find_links, sociable = buckets._links_between_components, []
+
+    def note_and_find(members, threshold):
+        sociable.extend(row.node for row in members.where("NOT is_loner").collect())
+        return find_links(members, threshold)
+
+    monkeypatch.setattr(buckets, "_links_between_components", note_and_find)
+    with Scratch(spark, "test") as scratch:
+        members = scratch.save(items.selectExpr("0L AS bucket", "node"))
+        roots = dict(link_buckets(members, scratch.save(items), MINHASH.compare, 0.8, scratch).frame.collect())
+    sets = list(map(shingles, lines))
+    assert [roots.get(node, node) for node in range(len(sets))] == first_of_component(sets, similar)
+    assert sorted(sociable) == [7, 9, 300, 301, 302]
+
+
+def test_the_query_takes_whole_tables_and_empty_ones(spark, tmp_path):
+    for name, texts in (("some", [f"{prose(1, 30)}\nown", edited(prose(1, 30), 0), None]), ("none", [])):
+        documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        found = queries.deduplicated_lines(spark, f"{tmp_path}/{name}")
+        assert in_order(found.collect()) == in_order(brute_force(texts))
+
+
+def test_short_lines_at_the_threshold_are_found_although_they_fill_few_slots(spark, generated_code):
+    texts = [(prose(n, 30)[: 6 + 10 * shift], shift) for n, shift in enumerate([1, 2, 3, 5] * 500)]
+    pairs = [(text[:-shift], text[shift:]) for text, shift in texts]
+    lines = spark.createDataFrame(list(enumerate(line for pair in pairs for line in pair)), "node long, line string")
+    entries = MINHASH.buckets(MINHASH.sign(lines)).selectExpr("bucket", "node div 2 AS pair")
+    found = entries.groupBy("bucket", "pair").count().where("count = 2")
+    assert found.select("pair").distinct().count() > 0.99 * len(pairs)
+
+
 def test_crowded_and_small_buckets_are_both_found(spark):
     entries = spark.range(30_000).selectExpr(
         "CASE WHEN id < 10000 THEN -1 WHEN id < 10002 THEN -2 ELSE id END bucket", "id node"
@@ -68,51 +101,46 @@ def test_crowded_and_small_buckets_are_both_found(spark):
         assert dict(shared_entries(entries, scratch).frame.groupBy("bucket").count().collect()) == {-1: 10_000, -2: 2}
 
 
-@BOTH_FORMS
-def test_banding_finds_nearly_all_pairs_near_the_threshold(spark, generated_code, capsys, minhash):
+def test_banding_finds_nearly_all_pairs_near_the_threshold(spark, generated_code, capsys):
     pairs = [(text := prose(i, 16 * (1 + i % 4)), edited(text, i, 1 + i % 4)) for i in range(1_500)]
     sets = [tuple(map(shingles, pair)) for pair in pairs]
     close = [pair for pair, (a, b) in zip(pairs, sets) if 0.8 <= len(a & b) / len(a | b) < 0.84]
     lines = spark.createDataFrame(list(enumerate(line for pair in close for line in pair)), "node long, line string")
-    entries = minhash.buckets(minhash.sign(lines))
+    entries = MINHASH.buckets(MINHASH.sign(lines))
     found = entries.selectExpr("bucket", "node div 2 AS pair").groupBy("bucket", "pair").count().where("count = 2")
     assert len(close) > 400 and found.select("pair").distinct().count() > 0.99 * len(close)
     entries.explain()
     plan = capsys.readouterr().out
-    assert plan.count("Exchange") == 1 and ("Python" in plan or "Arrow" in plan) == isinstance(minhash, NumpyMinHash)
+    assert plan.count("Exchange") == 1 and "Python" not in plan and "Arrow" not in plan
 
 
-@BOTH_FORMS
-def test_comparison_gives_the_sizes_of_the_sets_and_of_their_difference(spark, minhash):
+def test_comparison_gives_the_sizes_of_the_sets_and_of_their_difference(spark):
     text = prose(1, 30)
     pairs = [(text, text), (text * 2, text), (text, text * 2), (edited(text, 1, 3), text), ("ab", text), ("a" * 9, "a")]
     rows = [(n, n, *pair) for n, pair in enumerate(pairs)]
-    compared = minhash.compare(spark.createDataFrame(rows, ["node", "pivot", "item", "pivot_item"]))
+    compared = MINHASH.compare(spark.createDataFrame(rows, ["node", "pivot", "item", "pivot_item"]))
     found = compared.selectExpr("node", "size", "pivot_size", "size(changes)").collect()
     sets = [tuple(map(shingles, pair)) for pair in pairs]
     assert in_order(found) == [(n, len(a), len(b), len(a ^ b)) for n, (a, b) in enumerate(sets)]
 
 
-@BOTH_FORMS
-def test_lines_do_not_meet_in_bands_that_they_leave_empty(spark, generated_code, minhash):
+def test_lines_do_not_meet_in_bands_that_they_leave_empty(spark, generated_code):
     rows = [(n, letter * 500) for n, letter in enumerate(string.ascii_letters)]
-    entries = minhash.buckets(minhash.sign(spark.createDataFrame(rows, ["node", "line"]))).collect()
+    entries = MINHASH.buckets(MINHASH.sign(spark.createDataFrame(rows, ["node", "line"]))).collect()
     assert len({entry.bucket for entry in entries}) == len(entries) >= len(rows)
 
 
-@BOTH_FORMS
-def test_a_pattern_is_one_line_however_often_it_repeats(spark, generated_code, minhash):
+def test_a_pattern_is_one_line_however_often_it_repeats(spark, generated_code):
     # Boilerplate made up for the test.
     patterns = ["=", "-*", "The", "Buy now!", "Subscribe to our newsletter."]
     texts = [pattern * times for pattern in patterns for times in (3, 10, 100)]
-    found = dedup_lines(documents(spark, enumerate(texts)), minhash)
+    found = dedup_lines(documents(spark, enumerate(texts)))
     assert in_order(found.collect()) == in_order(brute_force(texts))
 
 
-@BOTH_FORMS
-def test_equal_sets_share_every_band(spark, generated_code, minhash):
+def test_equal_sets_share_every_band(spark, generated_code):
     patterns = ["=====", "abcd", prose(1, 4), prose(2, 15)]
     lines = [pattern * times for pattern in patterns for times in (3, 10, 100, 2_000)]
-    entries = minhash.buckets(minhash.sign(spark.createDataFrame(list(enumerate(lines)), ["node", "line"]))).collect()
+    entries = MINHASH.buckets(MINHASH.sign(spark.createDataFrame(list(enumerate(lines)), ["node", "line"]))).collect()
     buckets = [{entry.bucket for entry in entries if entry.node == node} for node in range(len(lines))]
-    assert all(len(own) == minhash.bands and own == buckets[node // 4 * 4] for node, own in enumerate(buckets))
+    assert all(len(own) == MINHASH.bands and own == buckets[node // 4 * 4] for node, own in enumerate(buckets))
