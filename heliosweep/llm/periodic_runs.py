@@ -11,7 +11,6 @@ import itertools
 import math
 from array import array
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +41,8 @@ def collapse_runs(docs: DataFrame, min_length: int = 12, keep: Sequence[str] = (
     any of them holds it after its first period. Words are separated by ASCII white space and numbered from 0. Texts
     may be of any length and null counts as empty. Ids may be null or used twice; repeated rows get equal results.
     """
-    texts = docs.select(*document_key(), "text")
+    # Behind a generator, a computed text is not computed again for the filters on its length.
+    texts = docs.selectExpr("doc_id", "explode(array(text)) AS text").select(*document_key(), "text")
     is_long = f"octet_length(text) > {_TILES_KEPT_TOGETHER * TILE_WORDS.of(docs)}"
     short, long = (_tiles(texts.where(condition), min_length) for condition in (f"NOT {is_long}", is_long))
     tiles = short.union(long.repartition(*DOCUMENT, "shortest", "first"))
@@ -51,7 +51,8 @@ def collapse_runs(docs: DataFrame, min_length: int = 12, keep: Sequence[str] = (
     stretches = echoes.select(*DOCUMENT, "start", "period", *named(length="end - start + period"))
     with Scratch(docs.sparkSession, "periodic-runs") as scratch:
         runs = scratch.save(stretches.where(f"length >= greatest({min_length}, 2 * period)"))
-        listed = runs.frame.groupBy(*DOCUMENT).agg(*named(runs="sort_array(collect_list(struct(start, period, length)))"))
+        in_order = named(runs="sort_array(collect_list(struct(start, period, length)))")
+        listed = runs.frame.groupBy(*DOCUMENT).agg(*in_order)
         joined, own_runs = attach_to_documents(docs, runs.lookup(materialise(listed)), "runs")
     return map_rows(joined, keep, [utf8(), own_runs], _collapse, _RESULT)
 
