@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from heliosweep.models.trees import TREE
 from heliosweep.operators import attribution
 from heliosweep.plans import analysis, saved_models
 from heliosweep.schema import PARAMETERS, TARGETS
@@ -121,6 +122,29 @@ def test_trained_models_are_explained_exactly(known, tmp_path):
     assert store.read("dependence").count() == 2 * len(found)
 
 
+def test_points_between_the_same_thresholds_are_explained_as_one(spark):
+    """Model 0 has a stump for each of eight thresholds and a tree on both features; model 1 is a single leaf."""
+    stumps = [(0, n, [0, -1, -1], [1, -1, -1], [2, -1, -1], [n / 1, n / 3, -1.0], [9.0, 2.0, 7.0]) for n in range(8)]
+    shape = [1, -1, 0, -1, -1], [1, -1, 3, -1, -1], [2, -1, 4, -1, -1]
+    deeper = (0, 8, *shape, [0.5, 1.0, 3.0, 2.0, 7.0], [9.0, 4.0, 5.0, 2.0, 3.0])
+    leaf = (1, 0, [-1], [-1], [-1], [4.0], [9.0])
+    trees = spark.createDataFrame([*stumps, deeper, leaf], f"model_id long, tree_no int, {TREE}")
+    values = [None, float("nan"), -0.0, *(n / 2 for n in range(-2, 18))]
+    points = [*map(list, itertools.product(values, repeat=2)), *[[3.0, 0.5]] * 300]
+    runs = [(model, run, point) for model in (0, 1) for run, point in enumerate(points)]
+    rows = spark.createDataFrame(runs, "model_id long, run_id long, point array<double>")
+
+    boxes = attribution.with_corners(rows, trees, 2).select("model_id", "corner").distinct()
+    assert dict(boxes.groupBy("model_id").count().collect()) == {0: 9 * 2, 1: 1}
+    with session_options(spark, {"spark.heliosweep.sliceRows": 10}):
+        found = to_pandas(attribution.explain(rows, trees, 2)).sort_values("run_id")
+    assert len(found) == len(runs)
+    for model, own in found.groupby("model_id"):
+        one_by_one = attribution.attributions_of(trees.where(f"model_id = {model}").toArrow(), np.array(points, float))
+        for name, expected in one_by_one.items():
+            assert_close(own[name], expected, 1e-12)
+
+
 def as_nodes(tree) -> dict:
     """A row of a tree table in the form of ``model_trees``."""
     nodes = [
