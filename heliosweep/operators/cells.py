@@ -32,8 +32,13 @@ class Cells:
     levels: list[Lookup]
 
     @classmethod
-    def build(cls, points: DataFrame, keys: Sequence[str], n_dims: int, size: int | None = None) -> Self:
-        """Cut ``points``, whose arrays ``point`` are distinct within a group. The layout plays no role."""
+    def build(
+        cls, points: DataFrame, keys: Sequence[str], n_dims: int, size: int | None = None, max_parts: int = _MAX_PARTS
+    ) -> Self:
+        """Cut ``points``, whose arrays ``point`` are distinct within a group. The layout plays no role.
+
+        A cut has up to ``max_parts`` parts. With fewer, there are more levels, but the boxes are less flat.
+        """
         cell_keys, size = [*keys, "cell"], size or SLICE_ROWS.of(points)
         ends = {end: array(f"{f}(point[{i}])" for i in range(n_dims)) for end, f in (("lo", "min"), ("hi", "max"))}
         placed, levels = points.selectExpr(*keys, "point", "'' AS cell"), []
@@ -45,7 +50,7 @@ class Cells:
             if boxes.frame.where("axis IS NOT NULL").isEmpty():
                 leaves = boxes.frame.selectExpr("*", "CAST(NULL AS ARRAY<DOUBLE>) AS edges")
                 return cls(list(keys), [*levels, Lookup(leaves, cell_keys, boxes.n_rows)])
-            levels.append(Lookup.of(_with_edges(boxes, placed, size), cell_keys))
+            levels.append(Lookup.of(_with_edges(boxes, placed, size, max_parts), cell_keys))
             crowded = levels[-1].attach(placed, row_id="point").where("axis IS NOT NULL")
             placed = crowded.select(*keys, "point", *named(cell=_child(_part("point[axis]"))))
 
@@ -81,12 +86,12 @@ class Cells:
         return reached
 
 
-def _with_edges(boxes: Lookup, placed: DataFrame, size: int) -> DataFrame:
+def _with_edges(boxes: Lookup, placed: DataFrame, size: int, max_parts: int) -> DataFrame:
     """Choose edges at the quantiles of a small sample. They are values below the top, so both sides get points."""
     is_sampled = f"point[axis] < hi[axis] AND {uniform('edges', 'cell', 'point')} * n_rows < {_SAMPLE_SIZE}"
     sampled = boxes.attach(placed, row_id="point").where(is_sampled)
     samples = sampled.groupBy(*boxes.keys).agg(*named(sample="array_sort(collect_list(point[axis]))"))
-    n_parts = f"least({ceil_div('3 * n_rows', 2 * size)}, {_MAX_PARTS})"
+    n_parts = f"least({ceil_div('3 * n_rows', 2 * size)}, {max_parts})"
     quantiles = f"transform(sequence(1, {n_parts} - 1), i -> sample[int(size(sample) * i DIV {n_parts})])"
     edges = f"if(sample IS NULL, array(lo[axis]), array_distinct({quantiles}))"
     return boxes.frame.join(samples, boxes.keys, "left").select(*boxes.frame.columns, *named(edges=edges))

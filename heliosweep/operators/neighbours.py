@@ -5,6 +5,8 @@ matters, so it visits only the other cells within that radius. Every cell hands
 be chosen, and those are merged per point. Of any number of runs with one setting, only the first k can ever be chosen.
 """
 
+import itertools
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -22,8 +24,10 @@ from heliosweep.operators.space import SearchSpace
 from heliosweep.runtime import SLICE_ROWS, materialise
 
 _CELL = ["study_id", "cell"]
-_SETTINGS_PER_CELL = 2_048
-_DISTANCES_AT_ONCE = 1 << 19
+# A ball reaches into few cells only if they are about as wide as long.
+_PARTS_PER_CUT = 4
+_DISTANCES_AT_ONCE = 1 << 22
+_QUERIES_PER_HUDDLE, _HUDDLES_AT_ONCE = 128, 16
 _FOUND = "contenders array<struct<distance double, run_id bigint, value double>>, radius double"
 
 
@@ -40,25 +44,25 @@ def nearest_neighbours(queries: DataFrame, space: SearchSpace, query_id: str, k:
     needed = k + is_run
     runs = space.candidates.withColumnRenamed(space.target, "value")
     runs = materialise(top_rows(runs, ["study_id", "point"], "run_id", needed, "copy"))
-    size = max(min(SLICE_ROWS.of(runs), _SETTINGS_PER_CELL), needed)
-    cells = Cells.build(runs.where("copy = 1"), ["study_id"], len(space.parameters), size)
+    size = max(SLICE_ROWS.of(runs), needed)
+    cells = Cells.build(runs.where("copy = 1"), ["study_id"], len(space.parameters), size, _PARTS_PER_CUT)
 
-    def search(visits: DataFrame) -> DataFrame:
-        visits, kernel = materialise(visits), partial(_contenders, needed=needed)
-        schema = output_schema(visits, visits.columns, _FOUND)
-        return Slices.of(visits, _CELL).apply(visits, cells.place(runs), kernel, schema, query_id)
+    def search(visits: DataFrame, among: str) -> DataFrame:
+        visits, kernel = visits.where(among), partial(_contenders, needed=needed)
+        schema = output_schema(visits, [*queries.columns, "cell"], _FOUND)
+        return Slices.of(visits, _CELL).apply(visits, cells.place(runs).where(among), kernel, schema, query_id)
 
-    found = search(cells.place(queries, query_id))
+    placed = materialise(cells.place(queries, query_id)).select("*", *named(reach="double('inf')"))
+    found = search(placed, "cell = ''")
     if len(cells.levels) > 1:
-        at_home = materialise(found)
-        in_parts = at_home.where("cell != ''")
-        leaving = in_parts.drop("contenders").withColumnRenamed("cell", "home")
+        at_home = materialise(search(placed, "cell != ''"))
+        leaving = at_home.drop("contenders").withColumnRenamed("cell", "home")
         bounded = cells.with_reach(leaving, needed, "radius", query_id)
-        reached = cells.within(bounded, f"(radius * (1 + 1e-12) + {double(2 * TIE)})", query_id)
-        elsewhere = search(reached.where("cell != home").drop("radius", "home"))
-        by_query = in_parts.union(elsewhere).groupBy(*queries.columns)
+        bounded = bounded.select("*", *named(reach=f"radius * (1 + 1e-12) + {double(2 * TIE)}")).drop("radius")
+        visits = materialise(cells.within(bounded, "reach", query_id).where("cell != home").drop("home"))
+        by_query = at_home.union(search(visits, "cell != ''").where("size(contenders) > 0")).groupBy(*queries.columns)
         merged = by_query.agg(*named(contenders="flatten(collect_list(contenders))"))
-        found = at_home.where("cell = ''").select(*merged.columns).union(merged)
+        found = found.select(*merged.columns).union(merged)
     others = "filter(contenders, other -> other.run_id != run_id)" if is_run else "contenders"
     return found.select(*queries.columns, *named(neighbours=_chosen_in_turn(f"sort_array({others})", k)))
 
@@ -86,36 +90,68 @@ def _chosen_in_turn(by_distance: str, k: int) -> str:
 
 
 def _contenders(queries: pa.Table, runs: pa.Table, needed: int) -> Columns | None:
-    """For each query, the runs of one cell that may be among its ``needed`` nearest, and the ``radius`` of so many."""
+    """For each query, a cell's runs in ``reach`` that may be among its ``needed`` nearest, and their ``radius``."""
     if not runs.num_rows:
         return None
-    runs = runs.sort_by("run_id")
+    runs, found = runs.sort_by("run_id"), []
     origins, points = matrix(queries, "point"), matrix(runs, "point")
-    half_squares, last = (points * points).sum(axis=1) / 2, min(needed, len(points)) - 1
-    found, step = [], max(1, _DISTANCES_AT_ONCE // len(points))
-    for start in range(0, len(origins), step):
-        # A matrix product orders the runs quickly but roughly; only those near the front are measured exactly.
-        block = origins[start : start + step]
-        rough, slack = half_squares - block @ points.T, 4 * TIE * (1 + np.abs(block)).sum(axis=1, keepdims=True)
-        query, run = np.nonzero(~(rough > np.partition(rough, last, axis=1)[:, [last]] + slack))
-        distance = np.linalg.norm(block[query] - points[run], axis=1)
+    for pairs in itertools.batched(_near_pairs(origins, vector(queries, "reach"), points, needed), _HUDDLES_AT_ONCE):
+        query, run, distance = map(np.concatenate, zip(*pairs))
         stays = _undominated(query, distance, needed)
-        found.append((start + query[stays], run[stays], distance[stays]))
+        found.append((query[stays], run[stays], distance[stays]))
     query, run, distance = map(np.concatenate, zip(*found))
-    offsets = np.searchsorted(query, np.arange(len(origins) + 1))
-    radius = distance[np.lexsort([distance, query])][offsets[:-1] + last] if len(points) >= needed else np.inf
+    order = np.lexsort([distance, query])
+    run, distance, offsets = run[order], distance[order], np.searchsorted(query[order], np.arange(len(origins) + 1))
+    radius, has_enough = np.full(len(origins), np.inf), np.diff(offsets) >= needed
+    radius[has_enough] = distance[offsets[:-1][has_enough] + needed - 1]
     figures = {"distance": distance} | {name: vector(runs, name)[run] for name in ("run_id", "value")}
     contenders = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(figures.values(), list(figures)))
     return columns_of(queries) | {"contenders": contenders, "radius": radius}
 
 
+def _near_pairs(origins: np.ndarray, reach: np.ndarray, points: np.ndarray, needed: int) -> Iterator[tuple]:
+    """Query, run and distance of the pairs near the front. Queries close together look only at the runs around them."""
+    axes, half_squares = np.ascontiguousarray(points.T), (points * points).sum(axis=1) / 2
+
+    def roughly(block: np.ndarray, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rough, last = half_squares[some] - block @ points[some].T, min(needed, len(some)) - 1
+        return rough, np.partition(rough, last, axis=1)[:, last]
+
+    for own in _huddles(origins, min(_QUERIES_PER_HUDDLE, _DISTANCES_AT_ONCE // len(points) + 1)):
+        block, radius, n_closest = origins[own], reach[own], 2 * len(own) + needed
+        gaps = sum((axis - axis.clip(lo, hi)) ** 2 for axis, lo, hi in zip(axes, block.min(axis=0), block.max(axis=0)))
+        if n_closest < len(points):
+            squares, (_, front) = (block * block).sum(axis=1), roughly(block, gaps.argpartition(n_closest)[:n_closest])
+            radius = np.fmin(radius, np.sqrt(2 * front + squares + TIE * (1 + squares)) + 2 * TIE)
+        if len(around := np.flatnonzero(~(np.sqrt(gaps) > radius.max()))):
+            # A matrix product orders the runs quickly but roughly; only those near the front are measured exactly.
+            rough, front = roughly(block, around)
+            query, run = np.nonzero(~(rough > (front + 4 * TIE * (1 + np.abs(block)).sum(axis=1))[:, None]))
+        else:
+            query = run = around
+        distance = np.linalg.norm(block[query] - points[around[run]], axis=1)
+        in_reach = ~(distance > radius[query])
+        yield own[query[in_reach]], around[run[in_reach]], distance[in_reach]
+
+
+def _huddles(points: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """The places of the points, halved along their widest axis until there are at most ``size`` together."""
+    pending = [np.arange(len(points))]
+    while pending:
+        if len(own := pending.pop()) <= size:
+            yield own
+        else:
+            values, half = points[own], len(own) // 2
+            pending += np.split(own[values[:, values.var(axis=0).argmax()].argpartition(half)], [half])
+
+
 def _undominated(query: np.ndarray, distance: np.ndarray, needed: int) -> np.ndarray:
     """A run cannot be chosen if ``needed`` others with lower ids are at least as near. Runs come in the order of ids.
 
     Each turn takes those that are nearer than all before them, so every run left has such a rival in each turn.
     """
-    stays = np.zeros(len(query), dtype=bool)
-    for _ in range(needed):
+    stays = np.bincount(query)[query] <= needed
+    for _ in range(0 if stays.all() else needed):
         left = pd.Series(distance[~stays], np.flatnonzero(~stays))
         nearest_before = left.groupby(query[~stays]).cummin().groupby(query[~stays]).shift()
         stays[left.index[~(left >= nearest_before)]] = True

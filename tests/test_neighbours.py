@@ -2,9 +2,10 @@ import itertools
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from heliosweep.operators.neighbours import nearest_neighbours, neighbourhoods
+from heliosweep.operators.neighbours import _contenders, nearest_neighbours, neighbourhoods
 from heliosweep.operators.space import SearchSpace
 from heliosweep.plans.design import run_neighbourhoods
 from tests.support import assert_same_rows, to_pandas
@@ -47,3 +48,11 @@ def test_any_points_can_ask_for_neighbours(spark, runs, tight_limits):
 
 def test_five_neighbours_match_the_statement_in_small_cells(odd, tight_limits):
     assert_same_rows(odd.run(run_neighbourhoods), odd.stated("run_neighbourhoods"))
+
+
+def test_a_visited_cell_hands_on_only_the_runs_in_reach():
+    cell = pa.table({"run_id": range(500), "value": [1.0] * 500, "point": [[n / 500, 0.0] for n in range(500)]})
+    visits = pa.table({"point": [[0.0, 0.0], [0.5, 0.9], [1.0, 0.0]], "reach": [0.003, 0.1, np.inf]})
+    found = _contenders(visits, cell, 3)["contenders"].to_pylist()
+    assert [sorted(run["run_id"] for run in own) for own in found] == [[0, 1], [], [497, 498, 499]]
+    assert _contenders(visits.slice(1, 1), cell, 3)["contenders"].to_pylist() == [[]]
