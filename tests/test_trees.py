@@ -1,9 +1,10 @@
 """Finding leaves by sets of bits must agree with walking down the trees."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from heliosweep.models.trees import exit_leaves
+from heliosweep.models.trees import Tree, exit_leaves, predict_sum, tree_columns
 
 
 @pytest.mark.parametrize("depths", [(6, 6, 5, 4, 3, 2, 1, 0), (8, 7, 6, 2), (3, 3, 3), (0,)])
@@ -17,3 +18,17 @@ def test_trees_of_different_depths_share_words(depths):
             tested = feature[tree, node]
             node = 2 * node + 1 + ((tested >= 0) & (bins[tested, np.arange(5_000)] > cut[tree, node]))
         assert np.array_equal(found, node + 1 - 2 ** depths[tree])
+
+
+def test_shallow_trees_are_added_up_without_walking(monkeypatch):
+    rng, trees = np.random.default_rng(1), []
+    for _ in range(300):
+        feature, width = [], 1
+        for level in range(7):
+            tested = rng.choice([-1, 0, 2, 3, 3] if level < 6 else [-1], width)
+            feature, width = [*feature, *tested], 2 * (tested >= 0).sum()
+        trees.append(Tree.in_level_order(np.array(feature), rng.normal(size=len(feature)).round(1), np.ones(1)))
+    x = rng.choice([np.nan, np.inf, -np.inf, *np.arange(-20, 20) / 10], (3_000, 4))
+    walked = sum(tree.predict(x) for tree in trees)
+    monkeypatch.delattr(Tree, "predict")
+    assert np.array_equal(predict_sum(pa.table(tree_columns(trees, range(300))), x), walked)
