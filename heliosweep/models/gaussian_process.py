@@ -24,6 +24,8 @@ JITTERS = (0, 1e-6, 1e-5, 1e-4, 1e-3)
 
 _POINTS_AT_ONCE = 128
 _BAND, _TRIANGLE_BAND = 96, 48
+# With more observations, a covariance is never held as a square matrix.
+_LARGEST_SQUARE = 2_048
 # Coordinates are limited to this, where the kernel has long been zero, so that their squares stay finite.
 _FAR = 1e9
 # Tuning ends when changing a setting by a tenth adds less than this to the log likelihood.
@@ -67,11 +69,16 @@ class Process:
     ):
         self.points, self.length_scale, self.amplitude, self.noise = points, length_scale, amplitude, noise
         self._values, self.best = values, values.max()
-        prior = matern(exact_distances(points, points), length_scale, amplitude)
-        whitener = invert_lower(_cholesky(prior, len(points), amplitude**2 + noise))
-        self.weights, self._log_det = whitener @ values, -2 * np.log(whitener.diagonal()).sum()
         # Bands of rows without their trailing zeros halve the work of every prediction.
-        self._bands = [whitener[row : row + _BAND, : row + _BAND] for row in range(0, len(points), _BAND)]
+        if len(points) > _LARGEST_SQUARE:
+            self._bands = _whitener_bands(points, length_scale, amplitude, noise)
+            self.weights = np.concatenate([band @ values[: band.shape[1]] for band in self._bands])
+        else:
+            prior = matern(exact_distances(points, points), length_scale, amplitude)
+            whitener = invert_lower(_cholesky(prior, len(points), amplitude**2 + noise))
+            self._bands = [whitener[row : row + _BAND, : row + _BAND] for row in range(0, len(points), _BAND)]
+            self.weights = whitener @ values
+        self._log_det = -2 * np.log(np.concatenate([band[:, -len(band) :].diagonal() for band in self._bands])).sum()
 
     def prior(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return matern(distances(a, b), self.length_scale, self.amplitude)
@@ -289,6 +296,36 @@ def _cholesky(covariance: np.ndarray, n: int, diagonal: float) -> np.ndarray:
     raise np.linalg.LinAlgError(f"The covariance stays singular with {jitter} added to its noise")
 
 
+def _whitener_bands(points: np.ndarray, length_scale: float, amplitude: float, noise: float) -> list[np.ndarray]:
+    """L⁻¹ in bands of rows. They are factored and then inverted in place, so one triangle is all that is held."""
+    for jitter in JITTERS:
+        with suppress(np.linalg.LinAlgError):
+            bands = _factor_bands(points, length_scale, amplitude, noise + jitter)
+            break
+    else:
+        raise np.linalg.LinAlgError(f"The covariance stays singular with {jitter} added to its noise")
+    for start, band in zip(itertools.count(0, _BAND), bands):
+        product = np.zeros((len(band), start))
+        for first, above in zip(range(0, start, _BAND), bands):
+            product[:, : first + _BAND] += band[:, first : first + _BAND] @ above
+        band[:, :start] = -band[:, start:] @ product
+    return bands
+
+
+def _factor_bands(points: np.ndarray, length_scale: float, amplitude: float, noise: float) -> list[np.ndarray]:
+    """The Cholesky factor in bands of rows, each of which ends with the inverse of its square on the diagonal."""
+    bands = []
+    for start in range(0, len(points), _BAND):
+        band = matern(exact_distances(points[start : start + _BAND], points[: start + _BAND]), length_scale, amplitude)
+        for first, above in zip(itertools.count(0, _BAND), bands):
+            own = band[:, first : first + _BAND]
+            own[:] = (own - band[:, :first] @ above[:, :first].T) @ above[:, first:].T
+        rest = band[:, start:] + noise * np.eye(len(band)) - band[:, :start] @ band[:, :start].T
+        band[:, start:] = invert_lower(np.linalg.cholesky(rest))
+        bands.append(band)
+    return bands
+
+
 def invert_lower(factor: np.ndarray) -> np.ndarray:
     """Invert a triangular matrix by halves; NumPy's own inverse would not use the zeros."""
     half = len(factor) // 2

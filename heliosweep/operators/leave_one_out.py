@@ -1,5 +1,7 @@
 """Predicting every run from the other runs of its sweep, which exposes doubtful results that cleaning lets pass."""
 
+from dataclasses import replace
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -9,10 +11,13 @@ from heliosweep.operators.joins import Lookup, union_all
 from heliosweep.operators.kernels import Columns, apply_groups, columns_of, matrix, output_schema, vector
 from heliosweep.operators.space import SearchSpace
 from heliosweep.operators.tiled_process import PointBlocks, TiledProcess, split_by_length
-from heliosweep.runtime import materialise
+from heliosweep.runtime import OBSERVED_RUNS, materialise
 
 SWEEP = ["study_id", "source_file"]
 
+# A sweep is factored once and predicts no other points, so its task has room for a triangle of about 420 MB.
+_SWEEP_RUNS = replace(OBSERVED_RUNS, default=10_240)
+
 
 def leave_one_out(
     space: SearchSpace, length_scale: float = 1.0, amplitude: float = 1.0, noise: float = NOISE
@@ -30,7 +35,7 @@ def leave_one_out(
         return columns_of(rows) | figures | dict(zip(("loo_mean", "loo_std"), process.leave_one_out()))
 
     runs = materialise(space.locate(space.runs).select("run_id", *SWEEP, "point", *named(value=space.target)))
-    short, long = split_by_length(runs.dropna(subset=SWEEP), SWEEP)
+    short, long = split_by_length(runs.dropna(subset=SWEEP), SWEEP, limit=_SWEEP_RUNS)
     figures = "n_observed bigint, loo_mean double, loo_std double, log_likelihood double"
     schema = output_schema(runs, ["run_id", *SWEEP, "value"], figures)
     parts = [apply_groups([short], SWEEP, predict, schema, space.slices.n_tasks), runs.where("source_file IS NULL")]
