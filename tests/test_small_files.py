@@ -7,7 +7,7 @@ import pytest
 from heliosweep.runtime import parallelism
 from heliosweep.sources import files
 from heliosweep.sources.store import Store
-from heliosweep.streaming import sinks
+from heliosweep.streaming import ingest, sinks
 from tests.support import session_options
 
 N_FILES = 300
@@ -33,3 +33,12 @@ def test_watched_files_share_tasks(spark, inbox, tmp_path):
         sinks.start(stream, note, Store(spark, tmp_path / "out"), "noted").awaitTermination()
     [(n_tasks, n_files)] = batches
     assert n_files == N_FILES and n_tasks <= 4 * parallelism(stream)
+
+
+def test_a_batch_of_watched_files_is_listed_by_few_tasks(spark, inbox, tmp_path, monkeypatch):
+    tracker, groups = spark.sparkContext.statusTracker(), []
+    monkeypatch.setattr(ingest.Ingestion, "take_in", lambda *_: groups.extend(q.runId for q in spark.streams.active))
+    ingest.watch_folder(str(inbox), Store(spark, tmp_path / "out"))
+    jobs = [tracker.getJobInfo(job) for group in groups for job in tracker.getJobIdsForGroup(group)]
+    n_tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    assert 1 < max(n_tasks) <= 2 * spark.sparkContext.defaultParallelism
