@@ -13,6 +13,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from heliosweep.functions import acquisition
 from heliosweep.functions.acquisition import Exploration
@@ -41,6 +42,8 @@ from heliosweep.runtime import materialise
 # What points are worth under a study's model, and their mean and deviation.
 type _Judge = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
+_SUMMIT = "study_id bigint, point array<double>, worth double, mean double, std double"
+
 
 def observed_runs(candidates: DataFrame, log: DataFrame) -> DataFrame:
     """The candidates that their study's log has asked for."""
@@ -206,7 +209,8 @@ class StudyModels:
             process = _process(model)
             return judge
 
-        summits = self._with_tiled(self._summits(self._in_tasks, improvement, seed), TiledStudies.best_points, seed)
+        summits = self._summits(self.space.candidates, self._in_tasks, improvement, seed)
+        summits = self._with_tiled(summits, TiledStudies.best_points, seed)
         return summits.toDF("study_id", "point", "ei", "post_mean", "post_std")
 
     def fit_all_runs(self) -> DataFrame:
@@ -220,21 +224,32 @@ class StudyModels:
 
         runs = self.space.candidates
         schema = output_schema(runs, ["run_id", "study_id", "pce_pct"], "fit_mean double, fit_std double")
-        in_tasks = self.space.slices.apply(runs, self._sparse_models(), fitted, schema)
+        in_tasks = self.space.slices.apply(runs, self._sparse_models(runs, self._in_tasks), fitted, schema)
         return self._with_tiled(in_tasks, TiledStudies.fit_all_runs)
 
     def fitted_optima(self, seed: int = SEED) -> DataFrame:
         """Per study, the ``point`` of the unit cube at which the process of ``fit_all_runs`` has its highest mean."""
 
-        def fitted_mean(model: pa.Table) -> _Judge:
+        def fitted_mean(process: SparseProcess) -> _Judge:
             def judge(points: np.ndarray) -> tuple:
                 mean, std = process.predict(points)
                 return mean, mean, std
 
-            process = _sparse_process(model)
             return judge
 
-        summits = self._summits(materialise(self._sparse_models()), fitted_mean, seed)
+        def at_once(runs: pa.Table, observed: pa.Table) -> Columns | None:
+            if not observed.num_rows:
+                return None
+            judge = fitted_mean(_fitted_at_once(runs, observed))
+            return _summit(observed, judge, _best_run(runs, observed, judge)["point"], seed)
+
+        slices, fixed = self.space.slices, self.space.fixed_coordinates()
+        small = [slices.small(rows) for rows in (self.space.candidates, self._in_tasks.join(fixed, "study_id"))]
+        summits = apply_groups(small, ["study_id"], at_once, StructType.fromDDL(_SUMMIT), slices.n_tasks)
+        if slices.oversize is not None:
+            runs, observed = slices.large(self.space.candidates), slices.large(self._in_tasks)
+            models = materialise(self._sparse_models(runs, observed))
+            summits = summits.union(self._summits(runs, models, lambda rows: fitted_mean(_sparse_process(rows)), seed))
         summits = self._with_tiled(summits, TiledStudies.fitted_optima, seed)
         return summits.drop("worth").toDF("study_id", "point", "fit_mean", "fit_std")
 
@@ -254,7 +269,7 @@ class StudyModels:
         """Add to what tasks have found the same columns for the studies that need tiles."""
         return result.union(job(self._tiled, *arguments).select(*result.columns)) if self._tiled else result
 
-    def _sparse_models(self) -> DataFrame:
+    def _sparse_models(self, runs: DataFrame, inducing: DataFrame) -> DataFrame:
         """The observed runs, and for each study one more row with the ``sums`` that all its slices add up."""
 
         def gram(rows: pa.Table, observed: pa.Table) -> Columns | None:
@@ -263,31 +278,25 @@ class StudyModels:
             sums = SparseProcess.gram_of(_process(observed), matrix(rows, "point"), vector(rows, "pce_pct"))
             return {"slice": scalar(rows, "slice"), "sums": [sums]}
 
-        runs, slices = self.space.candidates, self.space.slices
-        partial = output_schema(runs, ["study_id"], "slice bigint, sums array<double>")
-        return union_all([self._in_tasks, slices.add_up(slices.apply(runs, self._in_tasks, gram, partial))])
+        slices, partial = self.space.slices, output_schema(runs, ["study_id"], "slice bigint, sums array<double>")
+        return union_all([inducing, slices.add_up(slices.apply(runs, inducing, gram, partial))])
 
-    def _summits(self, models: DataFrame, judge_of: Callable[[pa.Table], _Judge], seed: int) -> DataFrame:
+    def _summits(
+        self, runs: DataFrame, models: DataFrame, judge_of: Callable[[pa.Table], _Judge], seed: int
+    ) -> DataFrame:
         """Per study, a local maximum over its free axes that is no worse than any run moved onto the fixed ones."""
 
         def best_run(rows: pa.Table, model: pa.Table) -> Columns | None:
-            if not model.num_rows:
-                return None
-            points = on_fixed_axes(matrix(rows, "point"), matrix(model, "fixed")[0])
-            worth = judge_of(model)(points)[0]
-            return {"point": [points[worth.argmax()]], "worth": worth.max()}
+            return _best_run(rows, model, judge_of(model)) if model.num_rows else None
 
         def climb(model: pa.Table, hint: pa.Table) -> Columns:
-            judge, known = judge_of(model), matrix(model.filter(model["point"].is_valid()), "point")
-            hints = np.vstack([known, matrix(hint, "point")])
-            point = highest_point(lambda points: judge(points)[0], hints, matrix(model, "fixed")[0], seed)
-            return {"point": [point]} | dict(zip(("worth", "mean", "std"), judge(point[None])))
+            return _summit(model, judge_of(model), matrix(hint, "point"), seed)
 
         models = models.join(self.space.fixed_coordinates(), "study_id")
         schema = output_schema(models, ["study_id", "point"], "worth double")
-        leaders = self.space.slices.apply(self.space.candidates, models, best_run, schema)
+        leaders = self.space.slices.apply(runs, models, best_run, schema)
         hints = leaders.groupBy("study_id").agg(*named(point="max(struct(worth, point)).point"))
-        schema = output_schema(models, ["study_id", "point"], "worth double, mean double, std double")
+        schema = StructType.fromDDL(_SUMMIT)
         return apply_groups([models, hints], ["study_id"], climb, schema, self.space.slices.n_tasks)
 
     def _per_study(self, kernel: Kernel, added: str) -> DataFrame:
@@ -320,3 +329,21 @@ def _predicted(rows: pa.Table, observed: pa.Table) -> Columns:
 def _sparse_process(model: pa.Table) -> SparseProcess:
     inducing = _process(model.filter(model["sums"].is_null()))
     return SparseProcess(inducing, matrix(model.filter(model["sums"].is_valid()), "sums"))
+
+
+def _fitted_at_once(runs: pa.Table, observed: pa.Table) -> SparseProcess:
+    """For a study that fits one slice. Its Gram matrix outweighs its runs, so it is used where it is made."""
+    inducing = _process(observed)
+    return SparseProcess(inducing, SparseProcess.gram_of(inducing, matrix(runs, "point"), vector(runs, "pce_pct")))
+
+
+def _best_run(runs: pa.Table, model: pa.Table, judge: _Judge) -> Columns:
+    points = on_fixed_axes(matrix(runs, "point"), matrix(model, "fixed")[0])
+    worth = judge(points)[0]
+    return {"point": [points[worth.argmax()]], "worth": worth.max()}
+
+
+def _summit(model: pa.Table, judge: _Judge, hints: Sequence[np.ndarray], seed: int) -> Columns:
+    starts = np.vstack([matrix(model.filter(model["point"].is_valid()), "point"), hints])
+    point = highest_point(lambda points: judge(points)[0], starts, matrix(model, "fixed")[0], seed)
+    return {"point": [point]} | dict(zip(("worth", "mean", "std"), judge(point[None])))
