@@ -55,3 +55,8 @@ def test_generated_code_gives_the_same_results(odd, name):
     options = {"spark.sql.codegen.factoryMode": "CODEGEN_ONLY", "spark.sql.codegen.wholeStage": True}
     with session_options(odd.spark, options | {"spark.sql.codegen.fallback": False}):
         assert_same_rows(odd.run(QUERIES[name]), odd.stated(name))
+
+
+def test_kernel_sums_use_no_interpreted_functions(plan_of):
+    plan = plan_of("gp_saved_means")
+    assert "partial_sum" in plan and not [name for name in ("lambdafunction", *IN_PYTHON, *ALL_PAIRS) if name in plan]
