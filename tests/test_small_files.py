@@ -42,3 +42,11 @@ def test_a_batch_of_watched_files_is_listed_by_few_tasks(spark, inbox, tmp_path,
     jobs = [tracker.getJobInfo(job) for group in groups for job in tracker.getJobIdsForGroup(group)]
     n_tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
     assert 1 < max(n_tasks) <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_files_read_whole_share_tasks(spark, inbox, capsys):
+    with session_options(spark, SMALL_PARTITIONS):
+        whole = files.read_files(spark, [str(inbox)], "*.iv").whole
+        assert whole.count() == N_FILES and 1 < whole.rdd.getNumPartitions() <= 2 * parallelism(whole)
+    whole.explain("formatted")
+    assert "LessThanOrEqual(length" in capsys.readouterr().out
