@@ -219,12 +219,15 @@ class StudyModels:
         def fitted(rows: pa.Table, model: pa.Table) -> Columns | None:
             if not model.num_rows:
                 return None
-            mean, std = _sparse_process(model).predict(matrix(rows, "point"))
+            process = _fitted_at_once(rows, model) if scalar(rows, "n_slices") == 1 else _sparse_process(model)
+            mean, std = process.predict(matrix(rows, "point"))
             return columns_of(rows) | {"fit_mean": mean, "fit_std": std}
 
-        runs = self.space.candidates
+        runs, slices, models = self.space.candidates, self.space.slices, self._in_tasks
+        if slices.oversize is not None:
+            models = union_all([slices.small(models), self._sparse_models(slices.large(runs), slices.large(models))])
         schema = output_schema(runs, ["run_id", "study_id", "pce_pct"], "fit_mean double, fit_std double")
-        in_tasks = self.space.slices.apply(runs, self._sparse_models(runs, self._in_tasks), fitted, schema)
+        in_tasks = slices.apply(runs, models, fitted, schema)
         return self._with_tiled(in_tasks, TiledStudies.fit_all_runs)
 
     def fitted_optima(self, seed: int = SEED) -> DataFrame:
