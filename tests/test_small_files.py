@@ -50,3 +50,10 @@ def test_files_read_whole_share_tasks(spark, inbox, capsys):
         assert whole.count() == N_FILES and 1 < whole.rdd.getNumPartitions() <= 2 * parallelism(whole)
     whole.explain("formatted")
     assert "LessThanOrEqual(length" in capsys.readouterr().out
+
+
+def test_files_read_in_splits_share_tasks(spark, inbox):
+    with session_options(spark, SMALL_PARTITIONS):
+        pieces = files.read_files(spark, [str(inbox)], "*.iv", largest_whole=0).pieces(";")
+    assert pieces.select("place").distinct().count() == 2 * N_FILES
+    assert 1 < pieces.rdd.getNumPartitions() <= 2 * parallelism(pieces)
