@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from heliosweep.models.gaussian_process import LOG_GRID, Tuner, likelihood
+from heliosweep.models.gaussian_process import LOG_GRID, NOISE, Likelihood, Tuner, likelihood
 from tests.support import assert_close
 
 
@@ -13,3 +13,21 @@ def test_hopeless_settings_are_not_factored_for_all_observations(monkeypatch):
     from_whole_grid, n_factored = np.exp(Tuner().search(likelihood(points, values), 300, (1, 1))), len(sizes)
     assert_close(Tuner().tune(points, values, (1, 1)), from_whole_grid)
     assert sizes[n_factored:].count(301) < n_factored - len(LOG_GRID) // 2
+
+
+def test_settings_that_come_again_are_not_factored_anew(monkeypatch):
+    points, cholesky, sizes = np.random.default_rng(1).random((301, 5)), np.linalg.cholesky, []
+    values, tuner = 15 + 3 * np.sin(5 * points).sum(axis=1), Tuner()
+    start = tuner.tune(points[:300], values[:300], (1, 1))
+    expected = np.exp(Tuner().search(likelihood(points, values), 301, start))
+    monkeypatch.setattr(np.linalg, "cholesky", lambda matrix: sizes.append(len(matrix)) or cholesky(matrix))
+    assert_close(tuner.tune(points, values, start), expected)
+    assert max(sizes) == 1
+
+
+def test_extended_factors_give_the_likelihood_of_all_observations():
+    points = np.random.default_rng(2).integers(0, 6, (150, 3)) / 5
+    values, growing = 15 + np.sin(5 * points).sum(axis=1), Likelihood(NOISE, len(LOG_GRID))
+    for n in (1, 70, 71, 150):
+        at, afresh = growing.observe(points[:n], values[:n]), likelihood(points[:n], values[:n])
+        assert_close([at(*node) for node in LOG_GRID], [afresh(*node) for node in LOG_GRID], 1e-3)
