@@ -28,7 +28,7 @@ class MinHash:
     rows: int = 5
 
     def sign(self, lines: DataFrame) -> DataFrame:
-        """A row for each distinct ``(node, line)``, with the ``node`` and a column for each band's bucket.
+        """A row for each distinct ``(node, line)``, with the ``node``, its ``copies`` and each band's bucket.
 
         Shingles go from the line to the minima within one generated loop, so no text moves, and a task sends one row
         for all copies of a line. A shingle's *bid* has its slot in the upper half and its rank there in the lower.
@@ -48,17 +48,18 @@ class MinHash:
         return (
             lines.select("node", *named(units=_units("line")))
             .selectExpr("*", f"explode_outer(sequence(1, {self._last_start}, {2 * _BIDS_PER_ROW})) AS start")
-            .select("node", *named(bids))
+            .select("node", *named(bids, is_first="start = 1"))
             .select("*", *named(concerned=concerned))
             .groupBy("node")
-            .agg(*named(minima=array(map(minimum, range(self._slots)))))
-            .select("node", *named(filled=self._filled))
-            .select("node", *named(bands))
+            .agg(*named(copies="count(*) FILTER (WHERE is_first)", minima=array(map(minimum, range(self._slots)))))
+            .select("node", "copies", *named(filled=self._filled))
+            .select("node", "copies", *named(bands))
         )
 
     def buckets(self, signatures: DataFrame) -> DataFrame:
         """``(bucket, node)`` for each band of the rows of `sign`."""
-        return signatures.select(F.explode(F.array(*signatures.drop("node").columns)).alias("bucket"), "node")
+        bands = signatures.drop("node", "copies").columns
+        return signatures.select(F.explode(F.array(*bands)).alias("bucket"), "node")
 
     def compare(self, pairs: DataFrame) -> DataFrame:
         """From ``(node, pivot, item, pivot_item)``: both sets' sizes, and the hashed shingles that only one has."""
@@ -95,7 +96,9 @@ class MinHash:
         prime = next(n for n in itertools.count(self._slots + 1) if all(n % factor for factor in range(2, n)))
         strides = array(f"struct({n} AS slot, pmod(hash({n}), {prime - 1}) + 1 AS stride)" for n in range(self._slots))
         probes = ", ".join(f"get(minima, (walk.slot + {step} * walk.stride) % {prime})" for step in range(1, prime))
-        return f"zip_with(minima, {strides}, (own, walk) -> coalesce(own, {probes}))"
+        # No rank is negative, so the search for one is in vain, and its result is null just if it has met a gap.
+        has_gaps = "array_contains(minima, -1L) IS NULL"
+        return f"if({has_gaps}, zip_with(minima, {strides}, (own, walk) -> coalesce(own, {probes})), minima)"
 
 
 def _units(line: str) -> str:

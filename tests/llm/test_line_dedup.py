@@ -1,7 +1,7 @@
 import string
 from fractions import Fraction
 
-from heliosweep.llm import buckets, queries
+from heliosweep.llm import buckets, line_dedup, queries
 from heliosweep.llm.buckets import link_buckets, shared_entries
 from heliosweep.llm.line_dedup import dedup_lines
 from heliosweep.llm.minhash import MinHash
@@ -144,3 +144,22 @@ def test_equal_sets_share_every_band(spark, generated_code):
     entries = MINHASH.buckets(MINHASH.sign(spark.createDataFrame(list(enumerate(lines)), ["node", "line"]))).collect()
     buckets = [{entry.bucket for entry in entries if entry.node == node} for node in range(len(lines))]
     assert all(len(own) == MINHASH.bands and own == buckets[node // 4 * 4] for node, own in enumerate(buckets))
+
+
+def test_only_lines_that_repeat_or_share_a_bucket_are_followed_up(spark, generated_code):
+    twice, similar_lines = prose(1, 30), [prose(2, 40), prose(2, 40) + "!"]
+    texts = [twice, twice, *similar_lines, *(letter * 50 for letter in string.ascii_letters)]
+    lines = documents(spark, enumerate(texts)).selectExpr(
+        "doc_id", "0L AS text_hash", "0 AS position", "text AS line", "xxhash64(text) AS node"
+    )
+    with Scratch(spark, "test") as scratch:
+        nodes = dict(line_dedup._group_lines(lines, MINHASH, scratch).select("doc_id", "node").collect())
+    assert sorted(nodes) == [0, 1, 2, 3] and nodes[0] == nodes[1] != nodes[2] == nodes[3]
+
+
+def test_parities_show_most_of_a_difference_between_long_lines(spark):
+    spokes = spark.range(20).selectExpr(
+        "id AS node", "-1L AS pivot", "transform(sequence(1, 300), n -> xxhash64(id, n)) AS changes"
+    )
+    set_bits = " + ".join(f"bit_count({word})" for word in buckets._PARITY)
+    assert all(200 <= bound <= 300 for [bound] in buckets._parities(spokes).selectExpr(set_bits).collect())
